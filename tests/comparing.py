@@ -1,5 +1,6 @@
 """Comparing query results with their SQL definitions and with each other."""
 
+import json
 import math
 from pathlib import Path
 
@@ -41,6 +42,22 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def rows_of(result, *columns):
+    """The result's rows, or some of their columns, as sorted tuples."""
+    return sorted(map(tuple, result.select(*columns or "*").collect()), key=repr)
+
+
+def last_report(output_dir):
+    """The figures that the latest run reported."""
+    return json.loads(max(Path(output_dir, "reports").glob("*.json")).read_text())
+
+
+def plan_of(result, capsys):
+    """The physical plan as text."""
+    result.explain("formatted")
+    return capsys.readouterr().out
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]

@@ -3,15 +3,19 @@ from pathlib import Path
 
 import pytest
 
+from tests.building import DataFolder
 from ticketmill.operators.sequences import PIECE_ROWS_SETTING
 from ticketmill.session import build_session
+from ticketmill.sources.files import Location
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        "spark.sql.shuffle.partitions": "4",
+        # Tests are too short to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         # A zone with daylight saving exposes any expression that depends on the session's zone.
@@ -49,3 +53,30 @@ def tiny_pieces(spark):
     spark.conf.set(PIECE_ROWS_SETTING, "3")
     yield
     spark.conf.unset(PIECE_ROWS_SETTING)
+
+
+@pytest.fixture
+def folder(spark, tmp_path):
+    return DataFolder(spark, tmp_path / "input")
+
+
+@pytest.fixture
+def output_dir(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """Makes a job die once, after writing the files for a table's commit with the given number."""
+    publish = Location.publish_json
+
+    def arrange(table, number):
+        def publish_or_die(location, content):
+            if location.path.endswith(f"/{table}/_commits/{number:010d}.json"):
+                monkeypatch.setattr(Location, "publish_json", publish)
+                raise InterruptedError("stopped by the test")
+            publish(location, content)
+
+        monkeypatch.setattr(Location, "publish_json", publish_or_die)
+
+    return arrange

@@ -1,4 +1,6 @@
-"""Turning tag and link lists into flat values."""
+"""Turning lists of entries, tags and links into flat values."""
+
+from collections.abc import Callable
 
 from ticketmill.functions.missing import is_id
 from ticketmill.functions.quoting import Sql, literal
@@ -15,6 +17,17 @@ def joined(values: Sql, separator: str) -> Sql:
     return f"array_join(CAST({values} AS ARRAY<STRING>), {literal(separator)})"
 
 
+def first_entry(entries: Sql, key_field: str, key: Sql, value_of: Callable[[Sql], Sql]) -> Sql:
+    """``value_of`` the first entry with the given key in a list of structs; null if there is none.
+
+    Lookups in one projection share the unpacked list, so each costs only a search through the keys.
+    The lambda also keeps that projection out of whole-stage code generation, which would turn
+    dozens of lookups into one method too long for the JVM to compile.
+    """
+    position = f"int(array_position({entries}.{key_field}, {key})) - 1"
+    return f"get(transform({entries}, entry -> {value_of('entry')}), {position})"
+
+
 def clean_tags(tags: Sql) -> Sql:
     """A tag list as comma-separated text without brackets, apostrophes and spaces."""
     return f"translate(concat_ws(',', {tags}), {literal(TAG_NOISE)}, '')"

@@ -18,7 +18,7 @@ def or_zero(number: Sql) -> Sql:
 
 def blank_to_null(text: Sql) -> Sql:
     """Empty text becomes null."""
-    return f"nullif({text}, '')"
+    return f"if({text} = '', NULL, {text})"
 
 
 def blank_not_applicable(text: Sql) -> Sql:
@@ -36,6 +36,11 @@ def is_finite(number: Sql) -> Sql:
     return f"(abs({number}) < double('Infinity'))"
 
 
+def finite_or_null(number: Sql) -> Sql:
+    """NaN and the infinities become null. Only a finite number is its own remainder by infinity."""
+    return f"nanvl({number} % double('Infinity'), NULL)"
+
+
 def is_id(number: Sql) -> Sql:
     """Whether a number can identify a record; null and 0 cannot."""
     return f"({number} IS NOT NULL AND {number} <> 0)"

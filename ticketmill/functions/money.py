@@ -1,6 +1,6 @@
 """Reading amounts that people typed, with a decimal comma or point."""
 
-from ticketmill.functions.missing import is_finite
+from ticketmill.functions.missing import finite_or_null
 from ticketmill.functions.quoting import Sql, literal
 
 CURRENCY_SYMBOL = "R$"
@@ -9,6 +9,8 @@ _SPACE = r"\p{IsWhite_Space}*+"
 _NUMBER = r"[+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)?"
 _GROUPED_AMOUNT = r"\d{1,3}(?:\.\d\d\d)++(?:,\d\d?)?"
 _PLAIN_AMOUNT = r"\d++(?:[.,]\d\d?)?"
+_AMOUNT = f"[+-]?(?:{_GROUPED_AMOUNT}|{_PLAIN_AMOUNT})"
+_SEPARATOR = r"\.(?=\d\d\d)"
 
 
 def strip_currency(text: Sql, symbol: str = CURRENCY_SYMBOL) -> Sql:
@@ -27,18 +29,21 @@ def decimal_number(text: Sql) -> Sql:
     A comma or a point is always the decimal mark: ``1.234`` is a little over one and ``1.234,56``
     is unreadable. Use ``exact_amount`` where thousands separators occur.
     """
-    number = f"double(replace({_whole_match(text, _NUMBER)}, ',', '.'))"
-    return f"CASE WHEN {text} <> '' AND {is_finite(number)} THEN {number} END"
+    number = f"try_cast(replace({_extract(text, _NUMBER)}, ',', '.') AS DOUBLE)"
+    return f"CASE WHEN {_is_only(text, _NUMBER)} THEN {finite_or_null(number)} END"
 
 
 def exact_amount(text: Sql) -> Sql:
     """An amount as ``decimal(18,2)``; a point before three digits separates thousands."""
-    amount = _whole_match(text, f"[+-]?(?:{_GROUPED_AMOUNT}|{_PLAIN_AMOUNT})")
-    separator = literal(r"\.(?=\d\d\d)")
-    ungrouped = f"regexp_replace({amount}, {separator}, '')"
-    return f"try_cast(replace({ungrouped}, ',', '.') AS DECIMAL(18, 2))"
+    ungrouped = f"regexp_replace({_extract(text, _AMOUNT)}, {literal(_SEPARATOR)}, '')"
+    amount = f"try_cast(replace({ungrouped}, ',', '.') AS DECIMAL(18, 2))"
+    return f"CASE WHEN {_is_only(text, _AMOUNT)} THEN {amount} END"
 
 
-def _whole_match(text: Sql, pattern: str) -> Sql:
-    padded = literal(rf"^{_SPACE}({pattern}){_SPACE}\z")
-    return f"nullif(regexp_extract({text}, {padded}, 1), '')"
+def _is_only(text: Sql, pattern: str) -> Sql:
+    padded = rf"^{_SPACE}{pattern}{_SPACE}\z"
+    return f"{text} RLIKE {literal(padded)}"
+
+
+def _extract(text: Sql, pattern: str) -> Sql:
+    return f"regexp_extract({text}, {literal(pattern)}, 0)"

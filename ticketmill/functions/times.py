@@ -9,14 +9,13 @@ from ticketmill.functions.quoting import Sql, literal
 # The help desk's clock is this far from UTC all year.
 UTC_OFFSET_HOURS = -3
 
+# 1678 to 2261. Other years are placeholders, such as 0001-01-01 for "never".
+_YEAR = r"2[01]\d\d|22[0-5]\d|226[01]|1[7-9]\d\d|16[89]\d|167[89]"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _ZONE = r"[Zz]|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-_ISO_TIME = rf"^\d\d\d\d-\d\d-\d\d(?:[Tt ]{_CLOCK}(?:\.\d++)?(?:{_ZONE})?)?\z"
+_ISO_TIME = rf"^(?:{_YEAR})-\d\d-\d\d(?:[Tt ]{_CLOCK}(?:\.\d++)?(?:{_ZONE})?)?\z"
 _DAYFIRST_DATE = r"^\d\d/\d\d/(?!0000)\d\d\d\d"
 
-# Years outside this range are placeholders, such as 0001-01-01 for "never".
-_FIRST_YEAR, _LAST_YEAR = 1678, 2261
-
 
 def local_time(text: Sql, offset_hours: int = UTC_OFFSET_HOURS) -> Sql:
     """ISO text as local time to the microsecond; null if it is not a real date and time.
@@ -63,13 +62,11 @@ def hours_between(earlier: Sql, later: Sql) -> Sql:
 
 def _to_local(text: Sql, clock_text: Sql, offset_hours: int) -> Sql:
     # The cast to timestamp_ntz ignores a zone suffix, so the suffix is subtracted afterwards.
-    zone = f"""CASE WHEN substr({text}, -6, 1) IN ('+', '-') AND octet_length({text}) > 19
-        THEN try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)
-        ELSE INTERVAL '0:00' HOUR TO MINUTE END"""
-    return f"""CASE WHEN {text} >= '{_FIRST_YEAR}' AND {text} < '{_LAST_YEAR + 1}'
-            AND {text} RLIKE {literal(_ISO_TIME)}
-        THEN try_cast({clock_text} AS TIMESTAMP_NTZ) + (INTERVAL {offset_hours} HOURS - {zone})
-        END"""
+    offset = f"INTERVAL '{offset_hours}:00' HOUR TO MINUTE"
+    zone = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
+    shift = f"if(contains(substr({text}, 20), ':'), {offset} - {zone}, {offset})"
+    return f"""CASE WHEN {text} RLIKE {literal(_ISO_TIME)}
+        THEN try_cast({clock_text} AS TIMESTAMP_NTZ) + {shift} END"""
 
 
 def _from_dayfirst(text: Sql, pattern: str, data_type: str) -> Sql:

@@ -1,14 +1,13 @@
 """The custom fields configured in the help desk, and how a ticket's value for one is found."""
 
-from collections.abc import Iterable
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
 
-from ticketmill.functions.missing import blank_not_applicable
+from ticketmill.functions.lists import first_entry
+from ticketmill.functions.missing import blank_not_applicable, or_blank
 from ticketmill.functions.quoting import Sql
 from ticketmill.operators.latest import latest_per_key
-from ticketmill.operators.nested import pivot_entries
 
 
 class Field(IntEnum):
@@ -43,21 +42,15 @@ class Field(IntEnum):
     SERVICE_DETAIL = 92564
 
 
-def field_column(field_id: int) -> str:
-    """The name of the column that ``with_custom_fields`` makes for a field."""
-    return f"field_{field_id:d}"
-
-
 def entry_text(entry: Sql) -> Sql:
     """What an entry says: its typed value or else its first chosen item. Never null."""
     typed, chosen = f"{entry}.value", f"get({entry}.items, 0).customFieldItem"
     return f"if({typed} <> '', {blank_not_applicable(typed)}, {blank_not_applicable(chosen)})"
 
 
-def with_custom_fields(documents: DataFrame, field_ids: Iterable[int]) -> DataFrame:
-    """Replace ``customFieldValues`` by the text of each field's first entry, even a blank one."""
-    columns = {field_column(field_id): int(field_id) for field_id in field_ids}
-    return pivot_entries(documents, "customFieldValues", "customFieldId", entry_text, columns)
+def field_text(field_id: int) -> Sql:
+    """A document's text for a field: that of the field's first entry, even a blank one."""
+    return or_blank(first_entry("customFieldValues", "customFieldId", f"{field_id:d}L", entry_text))
 
 
 def field_labels(dictionary: DataFrame) -> DataFrame:

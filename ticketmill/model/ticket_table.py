@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from ticketmill.functions import lists, missing, money, times
 from ticketmill.functions.quoting import Sql
-from ticketmill.model.custom_fields import Field, field_column, with_custom_fields
+from ticketmill.model.custom_fields import Field, field_text
 from ticketmill.model.schemas import DOCUMENT_FIELDS
 from ticketmill.operators.cleanse import keep_identified, project
 from ticketmill.operators.nested import snake_case
 
 TICKET_KEY = ("id",)
 TAG_COLUMNS = ("tag1", "tag2", "tag3", "tag4", "tag5")
+TAG_SLOTS = lists.tag_slots("tags")
 
 
 @dataclass(frozen=True)
@@ -46,7 +47,7 @@ CURRENCY_AMOUNT = Rule(
 
 @dataclass(frozen=True)
 class TicketColumn:
-    """A column of the table. ``raw`` is an expression over the result of ``unpack``."""
+    """A column of the table. ``raw`` is an expression over a document."""
 
     name: str
     raw: Sql
@@ -68,7 +69,7 @@ def _standard(rule: Rule, *fields: str) -> list[TicketColumn]:
 
 
 def _custom(rule: Rule, *fields: Field) -> list[TicketColumn]:
-    return [TicketColumn(field.name.lower(), field_column(field), rule) for field in fields]
+    return [TicketColumn(field.name.lower(), field_text(field), rule) for field in fields]
 
 
 # The table's columns in order. Consumers rely on the uneven treatment of money: the estimated cost
@@ -85,7 +86,7 @@ COLUMNS = (
     *_standard(MINUTES, "slaSolutionTime", "slaResponseTime"),
     *_standard(TIME, "slaSolutionDate", "lastActionDate"),
     TicketColumn("relative_tickets", "parentTickets", ROLE),
-    *(TicketColumn(tag, f"get(tag_slots, {slot})", AS_IS) for slot, tag in enumerate(TAG_COLUMNS)),
+    *(TicketColumn(tag, f"get({TAG_SLOTS}, {n})", AS_IS) for n, tag in enumerate(TAG_COLUMNS)),
     *_custom(TEXT, Field.AUTHORIZED_BY),
     *_custom(OPTIONAL_TEXT, Field.ESTIMATED_SERVICE_COST),
     *_custom(CURRENCY_AMOUNT, Field.SERVICE_COST),
@@ -111,16 +112,10 @@ _OTHER_FIELDS = ("id", "createdBy", "clients", "satisfactionSurveyResponses", "c
 SOURCE_FIELDS = tuple(name for name in DOCUMENT_FIELDS if name not in _OTHER_FIELDS)
 
 
-def unpack(documents: DataFrame, more_fields: Sequence[int] = ()) -> DataFrame:
-    """Documents with the tag slots and custom fields that several columns draw on."""
-    slotted = documents.selectExpr("*", f"{lists.tag_slots('tags')} AS tag_slots")
-    return with_custom_fields(slotted, [*Field, *more_fields])
-
-
 def to_ticket_rows(documents: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One table row per document that names a ticket, after the input columns in ``keep``.
 
     This is a projection: no shuffle, no Python. It fails if a source field is absent.
     """
     columns = {name: name for name in keep} | {column.name: column.value for column in COLUMNS}
-    return project(unpack(keep_identified(documents, "id")), columns)
+    return project(keep_identified(documents, "id"), columns)

@@ -18,8 +18,10 @@ def upsert(
 
     Without ``version`` a change always wins, even with nulls or older values. With it, a change
     whose version columns compare below the target's is ignored. Several changes to the same key
-    all stay, so reduce a change log with ``latest_per_key`` first.
+    all stay, so reduce a change log with ``latest_per_key`` first. Columns that only the changes
+    have are added, as null in the other rows. Both inputs are read more than once.
     """
+    target = target.unionByName(changes.limit(0), allowMissingColumns=True)
     if version:
         held = target.selectExpr(
             *[f"{quoted(key)} AS _key{n}" for n, key in enumerate(keys)],

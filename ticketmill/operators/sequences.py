@@ -62,7 +62,7 @@ def with_running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add running aggregates within each key. ``order`` should be unique within a key."""
-    whole, pieces = _cut_long_keys(rows, keys, order)
+    whole, pieces = cut_long_keys(rows, keys, order)
     by_key = _window(keys, order)
     result = whole.selectExpr("*", *[f"{how.over(by_key)} AS {n}" for n, how in columns.items()])
     if pieces is None:
@@ -94,7 +94,7 @@ def collapse_runs(
     ``order`` must be unique within a key.
     """
     values = [name for name in rows.columns if name not in keys]
-    whole, pieces = _cut_long_keys(rows, keys, order)
+    whole, pieces = cut_long_keys(rows, keys, order)
     runs = _runs_within(whole, keys, order, state, values).drop("_state")
     if pieces is None:
         return runs
@@ -102,6 +102,38 @@ def collapse_runs(
     return runs.unionByName(_join_fragments(fragments, keys))
 
 
+def cut_long_keys(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys that stay whole, and those of the other keys with a ``_piece`` number.
+
+    The second is None if the entire input is no longer than a piece.
+    """
+    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
+    rows, total = materialize_counting(rows)
+    if total <= piece_rows:
+        return rows, None
+
+    spacing = max(piece_rows, 2 * total // MAX_CUTS)
+    most_cuts = min(MAX_CUTS, 2 * total // spacing + 16)
+    place, draw = struct_of(order), f"xxhash64({listed([*keys, *order])})"
+    cuts = F.broadcast(
+        rows.where(f"pmod({draw}, {spacing}) = 0")
+        .selectExpr(*keys, f"{place} AS _cut", f"{draw} AS _draw")
+        .orderBy("_draw", *keys, "_cut")
+        .limit(most_cuts)
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
+    )
+    # A binary search for the number of cuts at or before the row. Written as plain projections,
+    # it is compiled together with the join and never copies the list of cuts into a row.
+    pieces = rows.join(cuts, list(keys)).selectExpr("*", "0 AS _piece")
+    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
+        passed = f"get(_cuts, _piece + {step - 1}) <= {place}"
+        pieces = pieces.withColumn("_piece", F.expr(f"_piece + if({passed}, {step}, 0)"))
+    return rows.join(cuts, list(keys), "left_anti"), pieces.drop("_cuts")
+
+
 def _runs_within(
     rows: DataFrame,
     group: Sequence[str],
@@ -172,37 +204,5 @@ def _join_fragments(fragments: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _cut_long_keys(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys that stay whole, and those of the other keys with a ``_piece`` number.
-
-    The second is None if the entire input is no longer than a piece.
-    """
-    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-    rows, total = materialize_counting(rows)
-    if total <= piece_rows:
-        return rows, None
-
-    spacing = max(piece_rows, 2 * total // MAX_CUTS)
-    most_cuts = min(MAX_CUTS, 2 * total // spacing + 16)
-    place, draw = struct_of(order), f"xxhash64({listed([*keys, *order])})"
-    cuts = F.broadcast(
-        rows.where(f"pmod({draw}, {spacing}) = 0")
-        .selectExpr(*keys, f"{place} AS _cut", f"{draw} AS _draw")
-        .orderBy("_draw", *keys, "_cut")
-        .limit(most_cuts)
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(_cut)) AS _cuts"))
-    )
-    # A binary search for the number of cuts at or before the row. Written as plain projections,
-    # it is compiled together with the join and never copies the list of cuts into a row.
-    pieces = rows.join(cuts, list(keys)).selectExpr("*", "0 AS _piece")
-    for step in (2**bit for bit in reversed(range(most_cuts.bit_length()))):
-        passed = f"get(_cuts, _piece + {step - 1}) <= {place}"
-        pieces = pieces.withColumn("_piece", F.expr(f"_piece + if({passed}, {step}, 0)"))
-    return rows.join(cuts, list(keys), "left_anti"), pieces.drop("_cuts")
-
-
 def _window(group: Sequence[str], order: Sequence[str]) -> Sql:
     return f"PARTITION BY {listed(group)} ORDER BY {listed(order)}"

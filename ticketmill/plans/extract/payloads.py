@@ -1,5 +1,7 @@
 """Getting the document of each listed ticket, despite failed attempts."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from ticketmill.functions import json_text
 from ticketmill.model import schemas
 from ticketmill.model.days import LOOKBACK_DAYS, Day, DayRange
 from ticketmill.model.responses import IS_DOCUMENT
-from ticketmill.operators.cleanse import keep_identified
 from ticketmill.operators.latest import latest_per_key
 from ticketmill.plans.extract.listing import Listing
 from ticketmill.scratch import counting, materialize, new_folder
@@ -21,44 +22,76 @@ OUTCOMES = ("fetched", "failed", "unanswered")
 _REQUEST_KEY = ["scan_id", "ticket_id"]
 
 
-def listed_tickets(listing: Listing) -> DataFrame:
-    """The distinct ``(scan_id, ticket_id)`` pairs, written out for the joins with responses."""
-    return materialize(listing.entries().select(*_REQUEST_KEY).distinct())
-
-
-def fetch_outcomes(listed: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per listed ticket, with its attempts and its last successful response."""
-    asked = responses.join(listed, _REQUEST_KEY, "left_semi")
-    successes = asked.where(IS_DOCUMENT).selectExpr("ticket_id", "request_id", "body AS payload")
-    # Counting distinct requests takes two shuffles, so it is done apart from the bodies.
-    attempts = (
-        asked.select("ticket_id", "request_id")
-        .unionByName(listed.select("ticket_id"), allowMissingColumns=True)
-        .groupBy("ticket_id")
-        .agg(F.expr("count(DISTINCT request_id) AS attempts"))
-    )
-    outcome = """CASE WHEN request_id IS NOT NULL THEN 'fetched'
-        WHEN attempts > 0 THEN 'failed' ELSE 'unanswered' END AS outcome"""
-    last_successes = latest_per_key(successes, ["ticket_id"], ["request_id"])
-    return attempts.join(last_successes, "ticket_id", "left").selectExpr(
-        "ticket_id", outcome, "attempts", "request_id", "payload"
-    )
+@dataclass(frozen=True)
+class Extraction:
+    """The ``listed`` pairs of scan and ticket, and the ``responses`` to requests for documents.
 
-
-def fetched_documents(listed: DataFrame, responses: DataFrame) -> DataFrame:
-    """The typed document received last for each ticket, going by the id inside the document.
-
-    Overlapping scans bring a ticket many times, so only the winning body is parsed in full.
+    Creating one writes the table ``broken_scans``.
     """
-    bodies = (
-        responses.join(listed, _REQUEST_KEY, "left_semi")
-        .where(IS_DOCUMENT)
-        .selectExpr(f"inline(array({json_text.parse('body', 'id bigint')}))", "request_id", "body")
-    )
-    last = latest_per_key(keep_identified(bodies, "id"), ["id"], ["request_id"])
-    parsed = last.selectExpr("id", f"{json_text.parse('body', schemas.DOCUMENT)} AS document")
-    content = [f"document.{name}" for name in schemas.DOCUMENT_FIELDS if name != "id"]
-    return parsed.selectExpr("id", *content)
+
+    listed: DataFrame
+    responses: DataFrame
+    broken_scans: int
+
+    @classmethod
+    def from_recording(cls, spark: SparkSession, data_dir: str, output_dir: str) -> "Extraction":
+        """Take the traffic recorded in ``data_dir``."""
+        listing = Listing(read_table(spark, data_dir, "listing_pages"))
+        listed = materialize(listing.entries().select(*_REQUEST_KEY).distinct())
+        responses = read_table(spark, data_dir, "detail_responses")
+        return cls(listed, responses, listing.report_broken_scans(output_dir))
+
+    @classmethod
+    def from_service(
+        cls, spark: SparkSession, service: TicketService, days: DayRange, output_dir: str
+    ) -> "Extraction":
+        """Ask the service, fetching each ticket once however many scans list it.
+
+        The traffic is recorded in the tables ``listing_pages`` and ``detail_responses``. Everything
+        else reads those, so no later step sends a request again.
+        """
+        pages = Table(spark, output_dir, "listing_pages")
+        pages.replace(service.list_changes(spark, days))
+        listing = Listing(pages.read())
+        by_ticket = listing.entries().groupBy("ticket_id")
+        listed = materialize(by_ticket.agg(F.expr("max(scan_id) AS scan_id")))
+        responses = Table(spark, output_dir, "detail_responses")
+        responses.replace(service.fetch_tickets(listed))
+        return cls(listed, responses.read(), listing.report_broken_scans(output_dir))
+
+    def outcomes(self) -> DataFrame:
+        """One row per listed ticket, with its attempts and its last successful response."""
+        asked = self._asked()
+        payloads = asked.where(IS_DOCUMENT).selectExpr("ticket_id", "request_id", "body AS payload")
+        # Counting distinct requests takes two shuffles, so it is done apart from the bodies.
+        attempts = (
+            asked.select("ticket_id", "request_id")
+            .unionByName(self.listed.select("ticket_id"), allowMissingColumns=True)
+            .groupBy("ticket_id")
+            .agg(F.expr("count(DISTINCT request_id) AS attempts"))
+        )
+        outcome = """CASE WHEN request_id IS NOT NULL THEN 'fetched'
+            WHEN attempts > 0 THEN 'failed' ELSE 'unanswered' END AS outcome"""
+        last_payloads = latest_per_key(payloads, ["ticket_id"], ["request_id"])
+        return attempts.join(last_payloads, "ticket_id", "left").selectExpr(
+            "ticket_id", outcome, "attempts", "request_id", "payload"
+        )
+
+    def documents(self) -> DataFrame:
+        """The typed document received last for each ticket, going by the id inside the document.
+
+        Overlapping scans bring a ticket many times, so only the winning body is parsed in full.
+        """
+        # As a generator, the id is parsed once and not again for each filter that mentions it.
+        own_id = f"inline(array({json_text.parse('body', 'id bigint')}))"
+        bodies = self._asked().where(IS_DOCUMENT).selectExpr(own_id, "request_id", "body")
+        document = f"{json_text.parse('body', schemas.DOCUMENT)} AS document"
+        parsed = latest_per_key(bodies, ["id"], ["request_id"]).selectExpr("id", document)
+        content = [f"document.{name}" for name in schemas.DOCUMENT_FIELDS if name != "id"]
+        return parsed.selectExpr("id", *content)
+
+    def _asked(self) -> DataFrame:
+        return self.responses.join(self.listed, _REQUEST_KEY, "left_semi")
 
 
 def extract_changed_tickets(
@@ -70,11 +103,9 @@ def extract_changed_tickets(
     tickets that failed or were never asked for, and ``broken_scans``.
     """
     output_dir = output_dir or new_folder(spark, "extract")
-    listing = Listing(read_table(spark, data_dir, "listing_pages"))
-    broken_scans = listing.report_broken_scans(output_dir)
+    extraction = Extraction.from_recording(spark, data_dir, output_dir)
     outcomes, counts = counting(
-        fetch_outcomes(listed_tickets(listing), read_table(spark, data_dir, "detail_responses")),
-        **{outcome: f"outcome = '{outcome}'" for outcome in OUTCOMES},
+        extraction.outcomes(), **{outcome: f"outcome = '{outcome}'" for outcome in OUTCOMES}
     )
     outcomes = materialize(outcomes)
 
@@ -82,7 +113,7 @@ def extract_changed_tickets(
     Table(spark, output_dir, "payloads").append_new(fetched, "request_id")
     missing = outcomes.where("outcome <> 'fetched'").select("ticket_id", "outcome", "attempts")
     Table(spark, output_dir, "retry_list").replace(missing)
-    write_report(spark, output_dir, "extract", broken_scans=broken_scans, **counts.get)
+    write_report(spark, output_dir, "extract", broken_scans=extraction.broken_scans, **counts.get)
     return outcomes
 
 
@@ -97,8 +128,7 @@ def fetch_from_live_service(
 ) -> DataFrame:
     """Ask the service for the tickets changed up to ``as_of``, and return each ticket's outcome.
 
-    Every request is recorded in the tables ``listing_pages`` and ``detail_responses``, which the
-    sync and the audits read. A ticket is fetched once however many scans list it.
+    The traffic is recorded in ``output_dir``, where the sync and the audits can read it.
 
     Without a ``service`` this is a dry run: the scans recorded in ``data_dir`` are made again, with
     the same paging and retries, and the recordings supply the answers.
@@ -108,13 +138,5 @@ def fetch_from_live_service(
         read_table(spark, data_dir, "listing_pages"),
         read_table(spark, data_dir, "detail_responses"),
     )
-    pages = Table(spark, output_dir, "listing_pages")
-    pages.replace(service.list_changes(spark, DayRange.trailing(as_of, lookback_days)))
-    listing = Listing(pages.read())
-    listing.report_broken_scans(output_dir)
-
-    by_ticket = listing.entries().groupBy("ticket_id")
-    listed = materialize(by_ticket.agg(F.expr("max(scan_id) AS scan_id")))
-    responses = Table(spark, output_dir, "detail_responses")
-    responses.replace(service.fetch_tickets(listed))
-    return fetch_outcomes(listed, responses.read())
+    days = DayRange.trailing(as_of, lookback_days)
+    return Extraction.from_service(spark, service, days, output_dir).outcomes()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions.lists import linked_ids
-from ticketmill.model.custom_fields import Field, with_custom_fields
 from ticketmill.model.ticket_table import COLUMN_BY_NAME
 from ticketmill.model.versions import newest_versions
 from ticketmill.operators import graph
@@ -81,9 +80,12 @@ def ticket_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def descendant_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's service cost plus that of all its follow-up tickets, each counted once."""
     cost = COLUMN_BY_NAME["service_cost"]
-    documents = with_custom_fields(read_table(spark, data_dir, "ticket_docs"), [Field.SERVICE_COST])
-    newest = newest_versions(documents, _PARENTS, cost.raw)
-    tickets = materialize(newest.selectExpr("id AS node", "parents", f"{cost.value} AS own_cost"))
+    documents = read_table(spark, data_dir, "ticket_docs")
+    tickets = materialize(
+        newest_versions(documents, _PARENTS, f"{cost.raw} AS cost_text").selectExpr(
+            "id AS node", "parents", f"{cost.rule.convert('cost_text')} AS own_cost"
+        )
+    )
     links = (
         tickets.selectExpr("node", "explode(parents) AS parent")
         .where("parent <> node")

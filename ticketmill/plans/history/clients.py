@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions.times import hours_between, local_date, local_time
-from ticketmill.model.custom_fields import Field, field_column, with_custom_fields
+from ticketmill.model.custom_fields import Field, field_text
 from ticketmill.model.days import Day, parse_day
 from ticketmill.model.versions import MAIN_CLIENT, newest_undeleted
 from ticketmill.operators.cleanse import keep_identified
@@ -75,15 +75,14 @@ def client_downtime(spark: SparkSession, data_dir: str, *, as_of: Day = "2024-06
 
     An outage without a readable end lasts until ``as_of``.
     """
-    fields = (Field.PLANT_DOWNTIME_START_DATE, Field.PLANT_DOWNTIME_SOLUTION_DATE)
-    start, end = map(field_column, fields)
-    documents = with_custom_fields(read_table(spark, data_dir, "ticket_docs"), fields)
+    start = f"{field_text(Field.PLANT_DOWNTIME_START_DATE)} AS start_text"
+    end = f"{field_text(Field.PLANT_DOWNTIME_SOLUTION_DATE)} AS end_text"
     outages = (
-        newest_undeleted(documents, MAIN_CLIENT, start, end)
+        newest_undeleted(read_table(spark, data_dir, "ticket_docs"), MAIN_CLIENT, start, end)
         .selectExpr(
             "client_id",
-            f"{local_date(start)} AS first_day",
-            f"coalesce({local_date(end)}, DATE '{parse_day(as_of)}') AS last_day",
+            f"{local_date('start_text')} AS first_day",
+            f"coalesce({local_date('end_text')}, DATE '{parse_day(as_of)}') AS last_day",
             "1 AS tickets",
         )
         .where("client_id <> '' AND first_day <= last_day")

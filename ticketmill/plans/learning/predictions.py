@@ -4,13 +4,10 @@ Each model learns from the tickets created before ``split_day`` and scores those
 on. The true outcome is returned beside the prediction, so every run is also a held-out test.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +19,13 @@ from ticketmill.plans.reports.tickets import undeleted_tickets
 from ticketmill.scratch import materialize, materialize_counting, measuring
 
 _LABELS = ("category", "urgency", "service_first_level", "owner_team")
-_FOLDED_LABELS = [f"{folded(label)} AS {label}" for label in _LABELS]
+_LABEL_TRAITS = ", ".join(f"'{label}=' || {folded(label)}" for label in _LABELS)
+
+# A regression has a coefficient for this many traits at most. Rarer and unseen ones have no effect.
+_MAX_TRAITS = 500
 
-# Labels are hashed into this many features, so a model's size does not depend on the data.
-_HASHED_FEATURES = 2**14
+# Pulls coefficients towards zero, about as strongly as this many tickets without any effect would.
+_PRIOR = 5
 
 # Rarer words are mostly names of plants and people, which say nothing about the category.
 _LEAST_WORD_SHARE = 0.003
@@ -35,25 +35,17 @@ def predict_sla_breach(
     spark: SparkSession, data_dir: str, *, split_day: Day = "2023-09-01"
 ) -> DataFrame:
     """The risk that a ticket misses its solution deadline, by logistic regression."""
-    traits = [*_LABELS, "time_allowed"]
+    time_allowed = "concat_ws('=', 'time_allowed', floor(log2(sla_solution_time)))"
     past, new = _split(
         undeleted_tickets(spark, data_dir).where("sla_solution_date IS NOT NULL"),
         split_day,
-        *_FOLDED_LABELS,
-        "string(floor(log2(sla_solution_time))) AS time_allowed",
+        f"array({_LABEL_TRAITS}, {time_allowed}) AS traits",
         "resolved_in > sla_solution_date AS breached",
     )
-    outcomes = past.where("breached IS NOT NULL").selectExpr(*traits, "double(breached) AS label")
-    groups, tickets = _alike_tickets(outcomes, [*traits, "label"])
-    if not tickets:
+    model = _regress_on_traits(past, "int(breached)", family="binomial")
+    if model is None:
         return new.selectExpr("id", "breached", "0.5D AS risk")
-
-    learner = LogisticRegression(
-        weightCol="tickets", regParam=1 / tickets, standardization=False, tol=1e-4
-    )
-    scored = Pipeline(stages=[_hasher(traits), learner]).fit(groups).transform(new)
-    risk = F.round(1 - vector_to_array(F.col("probability"))[0], 6)
-    return scored.select("id", "breached", risk.alias("risk"))
+    return model.transform(new).selectExpr("id", "breached", "round(prediction, 6) AS risk")
 
 
 def estimate_service_cost(
@@ -67,20 +59,14 @@ def estimate_service_cost(
     past, new = _split(
         undeleted_tickets(spark, data_dir),
         split_day,
-        *_FOLDED_LABELS,
+        f"array({_LABEL_TRAITS}) AS traits",
         f"if({is_usable}, service_cost, NULL) AS actual_cost",
     )
-    # Decimal sums do not depend on the order of rows, so the same input gives the same model.
-    mean_logarithm = "double(avg(CAST(ln(actual_cost) AS DECIMAL(9, 6)))) AS label"
-    groups, tickets = _alike_tickets(past.where("actual_cost IS NOT NULL"), _LABELS, mean_logarithm)
-    if not tickets:
+    model = _regress_on_traits(past, "ln(actual_cost)", family="gaussian")
+    if model is None:
         return new.selectExpr("id", "actual_cost", "double(NULL) AS predicted_cost")
-
-    learner = LinearRegression(
-        weightCol="tickets", regParam=1 / tickets, standardization=False, tol=1e-4
-    )
-    scored = Pipeline(stages=[_hasher(_LABELS), learner]).fit(groups).transform(new)
-    return scored.selectExpr("id", "actual_cost", "round(exp(prediction), 2) AS predicted_cost")
+    estimate = "round(exp(prediction), 2) AS predicted_cost"
+    return model.transform(new).selectExpr("id", "actual_cost", estimate)
 
 
 def classify_ticket_category(
@@ -117,18 +103,25 @@ def _split(tickets: DataFrame, split_day: Day, *columns: Sql) -> tuple[DataFrame
     return past.selectExpr(*columns), new.selectExpr("id", *columns)
 
 
-def _alike_tickets(
-    tickets: DataFrame, traits: Sequence[str], *aggregates: Sql
-) -> tuple[DataFrame, int]:
-    """One weighted row per combination of traits, and the number of tickets in all of them.
+def _regress_on_traits(tickets: DataFrame, outcome: Sql, family: str) -> PipelineModel | None:
+    """Fit ``outcome`` to the ``traits`` list. None if no ticket has an outcome.
 
-    A learner passes over its input many times. This way only one pass reads the tickets.
+    Tickets with equal traits become one weighted row. That gives the same fit, and only one of the
+    learner's passes reads the tickets. The mean is decimal, so the order of rows cannot affect it.
     """
-    measures = map(F.expr, ["count(*) AS tickets", *aggregates])
-    groups = tickets.groupBy(*traits).agg(*measures).sortWithinPartitions(*traits)
-    groups, totals = measuring(groups, tickets="coalesce(sum(tickets), 0)")
-    return materialize(groups), totals.get["tickets"]
-
-
-def _hasher(traits: Sequence[str]) -> FeatureHasher:
-    return FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASHED_FEATURES)
+    groups = (
+        tickets.selectExpr("traits", f"CAST({outcome} AS DECIMAL(9, 6)) AS outcome")
+        .where("outcome IS NOT NULL")
+        .groupBy("traits")
+        .agg(F.expr("count(*) AS tickets"), F.expr("double(avg(outcome)) AS label"))
+        .sortWithinPartitions("traits")
+    )
+    groups, totals = measuring(groups, tickets="sum(tickets)")
+    groups = materialize(groups)
+    if not (total := totals.get["tickets"]):
+        return None
+    stages = [
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS),
+        GeneralizedLinearRegression(family=family, weightCol="tickets", regParam=_PRIOR / total),
+    ]
+    return Pipeline(stages=stages).fit(groups)

@@ -1,5 +1,6 @@
 """Recurring problems, found by clustering what tickets say."""
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
@@ -47,7 +48,7 @@ def cluster_ticket_topics(
     clusters = model.stages[-1]
     sizes = clusters.summary.clusterSizes
     descriptions = [
-        ", ".join(vocabulary[n] for n in (-center).argsort()[:words_per_topic] if center[n] > 0)
+        ", ".join(_typical_words(center, vocabulary)[:words_per_topic])
         for center in clusters.clusterCenters()
     ]
     by_size = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
@@ -61,6 +62,13 @@ def cluster_ticket_topics(
     )
 
 
+def _typical_words(center: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """The words that weigh more than a third as much as a topic's heaviest, heaviest first."""
+    by_weight = np.argsort(-center.round(9), kind="stable")
+    least_weight = center.max() / 3
+    return [vocabulary[word] for word in by_weight if center[word] > least_weight]
+
+
 def _recurring_words(tickets: DataFrame, total: int) -> list[str]:
     """The most widespread informative words, in an order that is the same on every run."""
     least, greatest = max(2, total * _LEAST_WORD_SHARE), total * _GREATEST_WORD_SHARE

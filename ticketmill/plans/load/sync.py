@@ -7,35 +7,56 @@ from ticketmill.model.days import LOOKBACK_DAYS, Day, DayRange, parse_day
 from ticketmill.model.ticket_table import COLUMN_NAMES, SOURCE_FIELDS, TICKET_KEY, to_ticket_rows
 from ticketmill.model.versions import VERSION_ORDER, fetches, newest_versions, updated_since
 from ticketmill.operators.latest import latest_per_key
-from ticketmill.plans.extract.listing import Listing
-from ticketmill.plans.extract.payloads import fetched_documents, listed_tickets
+from ticketmill.plans.extract.payloads import Extraction
 from ticketmill.plans.load.target import load_tickets, open_target, read_tickets
 from ticketmill.scratch import counting, materialize, new_folder
+from ticketmill.sources.database import Database, DatabaseTable
 from ticketmill.sources.datasets import read_table
 from ticketmill.sources.files import write_report
+from ticketmill.sources.service import TicketService
 from ticketmill.sources.tables import Table
 
 
-def sync_tickets(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Extract, transform and load the recorded service traffic, and return the ticket table.
+def sync_tickets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    service: TicketService | None = None,
+    as_of: Day = "today",
+    lookback_days: int = LOOKBACK_DAYS,
+    database: Database | None = None,
+    table_name: str = "tickets",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The whole run: list changed tickets, fetch, flatten and upsert them, and return the table.
+
+    With a ``service``, it is asked for the changes of ``as_of`` and the days just before; otherwise
+    the traffic recorded in ``data_dir`` stands in. With a ``database``, its table ``table_name`` is
+    the target; otherwise the ticket table in ``output_dir``.
 
     The document received last replaces the stored row, whatever its age. The tables
     ``broken_scans`` and ``missing_documents`` tell where the run may have missed changes.
     """
     output_dir = output_dir or new_folder(spark, "sync")
-    listing = Listing(read_table(spark, data_dir, "listing_pages"))
-    broken_scans = listing.report_broken_scans(output_dir)
-    listed = listed_tickets(listing)
-    documents = fetched_documents(listed, read_table(spark, data_dir, "detail_responses"))
-    tickets = materialize(to_ticket_rows(documents))
-
-    wanted = listed.selectExpr("ticket_id AS id").distinct()
+    if service:
+        days = DayRange.trailing(as_of, lookback_days)
+        extraction = Extraction.from_service(spark, service, days, output_dir)
+    else:
+        extraction = Extraction.from_recording(spark, data_dir, output_dir)
+    tickets = materialize(to_ticket_rows(extraction.documents()))
+
+    wanted = extraction.listed.selectExpr("ticket_id AS id").distinct()
     missing, gaps = counting(wanted.join(tickets, "id", "left_anti"), missing_documents="true")
     Table(spark, output_dir, "missing_documents").replace(missing)
-
-    target = open_target(spark, data_dir, output_dir)
-    counts = load_tickets(target, tickets)
-    write_report(spark, output_dir, "sync", broken_scans=broken_scans, **gaps.get, **counts)
+    figures = {"broken_scans": extraction.broken_scans, **gaps.get}
+
+    if database:
+        target = DatabaseTable(spark, database, table_name, "id")
+        figures["affected_rows"] = target.upsert(tickets)
+    else:
+        target = open_target(spark, data_dir, output_dir)
+        figures |= load_tickets(target, tickets)
+    write_report(spark, output_dir, "sync", **figures)
     return read_tickets(target)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.model.custom_fields import entry_text, field_labels
-from ticketmill.model.ticket_table import COLUMN_NAMES, COLUMNS, TAG_COLUMNS, unpack
+from ticketmill.model.ticket_table import COLUMN_NAMES, COLUMNS, TAG_COLUMNS
 from ticketmill.model.versions import newest_versions
 from ticketmill.operators.cleanse import fill_by_type, keep_identified
 from ticketmill.operators.statistics import profile_columns
@@ -18,14 +18,14 @@ def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         for column in COLUMNS
         if column.rule.reject_reason
     ]
-    too_many_tags = f"size(tag_slots) > {len(TAG_COLUMNS)}"
-    checks.append((too_many_tags, "tags", "concat_ws(',', tags)", "extra_tags"))
+    tags = "concat_ws(',', tags)"
+    checks.append((f"size(split({tags}, ',', -1)) > {len(TAG_COLUMNS)}", "tags", tags, "extra_tags"))
     cells = ", ".join(
         f"if({is_lost}, struct('{name}' AS name, {raw} AS raw_value, '{reason}' AS reason), NULL)"
         for is_lost, name, raw, reason in checks
     )
     return (
-        unpack(keep_identified(read_table(spark, data_dir, "ticket_docs"), "id"))
+        keep_identified(read_table(spark, data_dir, "ticket_docs"), "id")
         .selectExpr("fetch_id", "id", f"array({cells}) AS cells")
         .selectExpr("fetch_id", "id", "inline(array_compact(cells))")
         .selectExpr("fetch_id", "name AS column_name", "id", "raw_value", "reason")

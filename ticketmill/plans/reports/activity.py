@@ -61,6 +61,8 @@ def approx_busiest_clients(
             F.expr(f"approx_top_k_accumulate(client_id, {_TRACKED_CLIENTS}) AS sketch"),
             F.expr("count(*) AS mentions"),
         )
+        # With a constant key, no mentions give no group. Combining no sketches would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {_TRACKED_CLIENTS}) AS sketch"),
             F.expr("sum(mentions) AS total_mentions"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions.times import hours_between, seconds_between
-from ticketmill.model.custom_fields import Field, field_column, with_custom_fields
+from ticketmill.model.custom_fields import Field, field_text
 from ticketmill.model.days import Day, parse_day
 from ticketmill.model.versions import OWNER_TEAM, newest_undeleted
 from ticketmill.operators.statistics import exact_median
@@ -70,11 +70,10 @@ def approx_resolution_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def survey_response_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """By team, how many satisfaction questionnaires were sent and how many were answered."""
-    field = Field.SATISFACTION_SURVEY_SENT
     tickets = newest_undeleted(
-        with_custom_fields(read_table(spark, data_dir, "ticket_docs"), [field]),
+        read_table(spark, data_dir, "ticket_docs"),
         OWNER_TEAM,
-        f"{field_column(field)} = 'Sim' AS was_sent",
+        f"{field_text(Field.SATISFACTION_SURVEY_SENT)} = 'Sim' AS was_sent",
         "array_size(satisfactionSurveyResponses) > 0 AS has_answer",
     )
     return (

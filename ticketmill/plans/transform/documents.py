@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions import lists, money
-from ticketmill.model.custom_fields import Field, field_column, field_labels, with_custom_fields
-from ticketmill.model.ticket_table import COLUMNS, TAG_COLUMNS, to_ticket_rows, unpack
+from ticketmill.model.custom_fields import Field, field_labels, field_text
+from ticketmill.model.ticket_table import COLUMNS, TAG_COLUMNS, TAG_SLOTS, to_ticket_rows
 from ticketmill.model.versions import newest_versions
 from ticketmill.operators import nested
 from ticketmill.operators.cleanse import keep_identified, project
@@ -51,11 +51,11 @@ def normalize_tickets_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         **_CONTACT_LISTS,
         **_RELATED_IDS,
         **{
-            f"{field_id}_{nested.snake_case(label)}": field_column(field_id)
+            f"{field_id}_{nested.snake_case(label)}": field_text(field_id)
             for field_id, label in labels.items()
         },
     }
-    wide = nested.flatten_structs(project(unpack(documents, list(labels)), columns), _PEOPLE)
+    wide = nested.flatten_structs(project(documents, columns), _PEOPLE)
     return nested.spread_lists(wide, list(_CONTACT_LISTS))
 
 
@@ -109,8 +109,8 @@ def related_ticket_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's custom entries as one text column per configured field."""
-    documents = read_table(spark, data_dir, "ticket_docs")
-    return with_custom_fields(documents.select("fetch_id", "id", "customFieldValues"), Field)
+    fields = [f"{field_text(field)} AS field_{field:d}" for field in Field]
+    return read_table(spark, data_dir, "ticket_docs").selectExpr("fetch_id", "id", *fields)
 
 
 def ticket_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,7 @@ def ticket_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     newest = newest_versions(read_table(spark, data_dir, "ticket_docs"), "tags")
     return (
-        newest.selectExpr("id", f"posexplode({lists.tag_slots('tags')}) AS (position, tag)")
+        newest.selectExpr("id", f"posexplode({TAG_SLOTS}) AS (position, tag)")
         .where("tag <> ''")
         .selectExpr("id", "position + 1 AS slot", "tag", f"position < {len(TAG_COLUMNS)} AS stored")
     )
@@ -132,11 +132,10 @@ def parse_money_with_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
     The ticket table reads ``1.234`` as a little over one and loses ``1.234,56`` altogether. This
     query understands the thousands separator, so it is the one to use for accounting.
     """
-    documents = with_custom_fields(read_table(spark, data_dir, "ticket_docs"), MONEY_FIELDS)
-    pairs = ", ".join(f"{field:d}L, {field_column(field)}" for field in MONEY_FIELDS)
+    pairs = ", ".join(f"{field:d}L, {field_text(field)}" for field in MONEY_FIELDS)
     return (
-        newest_versions(documents, *map(field_column, MONEY_FIELDS))
-        .selectExpr("id", f"stack({len(MONEY_FIELDS)}, {pairs}) AS (field_id, raw_value)")
+        newest_versions(read_table(spark, data_dir, "ticket_docs"), f"map({pairs}) AS fields")
+        .selectExpr("id", "explode(fields) AS (field_id, raw_value)")
         .where("raw_value <> ''")
         .selectExpr("*", f"{money.exact_amount(money.strip_currency('raw_value'))} AS amount")
     )

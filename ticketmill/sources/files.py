@@ -15,6 +15,7 @@ class Location:
     """A path on any file system that Spark can use."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark._jvm
         self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
@@ -47,7 +48,7 @@ class Location:
         finally:
             stream.close()
         if self._system.exists(self._path) or not self._system.rename(draft, self._path):
-            raise FileExistsError(f"Another job has written {self._path.toString()}.")
+            raise FileExistsError(f"Another job has written {self.path}.")
 
     def remove_at_exit(self) -> None:
         """Remove a scratch folder that this application created, when the application ends."""

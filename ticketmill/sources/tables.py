@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from ticketmill.operators import merge
 from ticketmill.operators.latest import top_ranked
+from ticketmill.scratch import materialize
 from ticketmill.sources.files import Location
 
 # Reading applies all pending upserts, so after this many the table is rewritten in one piece.
@@ -38,13 +39,23 @@ class _Commit:
 class Table:
     """The table in ``folder/name``.
 
+    Until its first write it reads as the ``initial`` rows, if any are given.
+
     Writes take an optional ``progress`` mapping, such as the last day or micro-batch loaded. It is
     committed together with the rows, so a restarted job knows exactly where to continue.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        initial: DataFrame | None = None,
+        file_format: str = "parquet",
+    ):
         self.spark = spark
         self.path = posixpath.join(folder, name)
+        self._initial = initial
         latest = Location(spark, f"{self.path}/_commits/*.json").last_match()
         stored = Location(spark, latest).read_json() if latest else {"file_format": file_format}
         self._commit = _Commit(**stored)
@@ -62,7 +73,9 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows. Later writes do not affect the returned DataFrame."""
         if not self.exists:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+            if self._initial is None:
+                raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+            return self._initial
         commit = self._commit
         rows = self._scan(commit.parts)
         if not commit.upserts:
@@ -78,6 +91,8 @@ class Table:
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add ``rows`` to those already there."""
+        if not self.exists and self._initial is not None:
+            rows = self._initial.unionByName(rows)
         if self._commit.upserts:
             self.compact()
         parts = [*self._commit.parts, self._write(rows)]
@@ -99,8 +114,10 @@ class Table:
         version: Sequence[str] = (),
         progress: Mapping | None = None,
     ) -> None:
-        """Apply ``merge.upsert`` to the table, writing only the changes."""
+        """Apply ``merge.upsert`` to the table. Once it exists, only the changes are written."""
         if not self.exists:
+            if self._initial is not None:
+                changes = merge.upsert(self._initial, materialize(changes), keys, version)
             self.replace(changes, progress)
             return
         keys, version = list(keys), list(version)

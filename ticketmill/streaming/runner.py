@@ -25,35 +25,30 @@ _STATE_DEFAULTS = {
 
 
 def run_stream(
-    stream: DataFrame,
-    output_dir: str,
-    name: str,
-    sinks: Mapping[str, Sink],
-    read_repeatedly: bool = False,
+    stream: DataFrame, sinks: Mapping[Table, Sink], read_repeatedly: bool = False
 ) -> None:
-    """Feed all available input to the sinks, which write the tables that they are keyed by.
+    """Feed all available input to each table's sink. The checkpoint is kept with the first table.
 
     After a stop, Spark repeats the unfinished micro-batch. Each table has recorded the last batch
     that it took in, so those that had committed it already are skipped. Set ``read_repeatedly`` if
     a sink uses its batch more than once.
     """
-    marker = f"{name}.batch"
+    checkpoint = posixpath.join(next(iter(sinks)).path, "_checkpoint")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tables = {table: Table(batch.sparkSession, output_dir, table) for table in sinks}
-        taken = {table: tables[table].progress.get(marker, -1) for table in sinks}
+        taken = {table: table.progress.get("batch_id", -1) for table in sinks}
         if max(taken.values()) > batch_id:
-            raise RuntimeError(f"The tables in {output_dir} are ahead of the stream's checkpoint.")
+            raise RuntimeError(f"The tables are ahead of the checkpoint in {checkpoint}.")
         pending = [table for table in sinks if taken[table] < batch_id]
         # Evaluating a batch commits its state. That must happen once, even if no sink is pending.
-        if read_repeatedly or len(pending) != 1:
+        if read_repeatedly or len(sinks) > 1 or not pending:
             batch = materialize(batch)
         for table in pending:
-            sinks[table](tables[table], batch, {marker: batch_id})
+            sinks[table](table, batch, {"batch_id": batch_id})
 
     writer = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", posixpath.join(output_dir, "checkpoints", name))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(apply)
     )
@@ -61,6 +56,11 @@ def run_stream(
         query = writer.start()
     query.awaitTermination()
 
+    # Before the first file arrives there is no batch, but readers should find empty tables.
+    for table, sink in sinks.items():
+        if not table.exists:
+            sink(table, stream.sparkSession.createDataFrame([], stream.schema), {})
+
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key once, in the micro-batch that first brings it, with the least of its other values.

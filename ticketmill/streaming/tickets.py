@@ -30,34 +30,33 @@ def stream_sync_tickets(
     The table is the only state. Rows keep their exact version in two extra columns, because
     ``last_update`` has whole seconds only. Rows from other loads have none and so lose a tie.
     """
-    output_dir = output_dir or new_folder(spark, "stream-sync")
-    open_target(spark, data_dir, output_dir)
+    target = open_target(spark, data_dir, output_dir or new_folder(spark, "stream-sync"))
 
-    def load(target: Table, batch: DataFrame, progress: Mapping) -> None:
+    def load(table: Table, batch: DataFrame, progress: Mapping) -> None:
         newest = versions.newest_versions(batch, *SOURCE_FIELDS)
         tickets = to_ticket_rows(newest, keep=VERSION_ORDER)
-        target.upsert(tickets, TICKET_KEY, ["last_update", *VERSION_ORDER], progress)
+        table.upsert(tickets, TICKET_KEY, ["last_update", *VERSION_ORDER], progress)
 
     documents = _documents(spark, data_dir).selectExpr("id", "fetch_id", *SOURCE_FIELDS)
-    run_stream(documents, output_dir, "sync", {"stored_tickets": load})
-    return read_tickets(Table(spark, output_dir, "stored_tickets"))
+    run_stream(documents, {target: load})
+    return read_tickets(target)
 
 
 def stream_distinct_versions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Append each ticket change to ``ticket_changes`` once, however often it is delivered."""
-    output_dir = output_dir or new_folder(spark, "distinct-versions")
+    passed_on = Table(spark, output_dir or new_folder(spark, "changes"), "ticket_changes")
     changes = first_arrivals(versions.dated_fetches(_documents(spark, data_dir)), _CHANGE_KEY)
-    run_stream(changes, output_dir, "distinct_versions", {"ticket_changes": Table.append})
-    return Table(spark, output_dir, "ticket_changes").read()
+    run_stream(changes, {passed_on: Table.append})
+    return passed_on.read()
 
 
 def stream_daily_updates(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Count changes by the day on which they were made and by team. Late ones correct their day."""
-    output_dir = output_dir or new_folder(spark, "daily-updates")
+    days = Table(spark, output_dir or new_folder(spark, "daily-updates"), "daily_updates")
     rows = versions.dated_fetches(_documents(spark, data_dir), OWNER_TEAM).drop("fetch_id")
     changes = first_arrivals(rows, rows.columns).selectExpr(
         "date(updated_at) AS update_day", "owner_team", "1L AS changes", "updated_at AS last_change"
@@ -65,8 +64,8 @@ def stream_daily_updates(
     count = accumulate(
         ["update_day", "owner_team"], changes="sum(changes)", last_change="max(last_change)"
     )
-    run_stream(changes, output_dir, "daily_updates", {"daily_updates": count})
-    return Table(spark, output_dir, "daily_updates").read()
+    run_stream(changes, {days: count})
+    return days.read()
 
 
 def stream_open_backlog(
@@ -78,6 +77,8 @@ def stream_open_backlog(
     also keeps ``open_tickets``, which grows with the backlog and not with history.
     """
     output_dir = output_dir or new_folder(spark, "open-backlog")
+    open_tickets = Table(spark, output_dir, "open_tickets")
+    backlog = Table(spark, output_dir, "open_backlog")
     newest = versions.newest_versions(
         _documents(spark, data_dir),
         OWNER_TEAM,
@@ -92,7 +93,7 @@ def stream_open_backlog(
         table.replace(tickets.where("is_open"), progress)
 
     def count(table: Table, batch: DataFrame, progress: Mapping) -> None:
-        tickets = Table(batch.sparkSession, output_dir, "open_tickets").read()
+        tickets = open_tickets.read()
         counts = tickets.groupBy("owner_team", "urgency").agg(
             F.expr("count(*) AS open_tickets"),
             F.expr("count_if(is_unassigned) AS unassigned"),
@@ -100,15 +101,15 @@ def stream_open_backlog(
         )
         table.replace(counts, progress)
 
-    run_stream(newest, output_dir, "open_backlog", {"open_tickets": track, "open_backlog": count})
-    return Table(spark, output_dir, "open_backlog").read()
+    run_stream(newest, {open_tickets: track, backlog: count})
+    return backlog.read()
 
 
 def stream_sla_breaches(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Keep one alert per ticket seen open after its deadline: the earliest such sighting."""
-    output_dir = output_dir or new_folder(spark, "sla-breaches")
+    alerts = Table(spark, output_dir or new_folder(spark, "sla-breaches"), "sla_alerts")
     still_open = _documents(spark, data_dir).where(IS_OPEN)
     breaches = (
         versions.fetches(still_open, OWNER_TEAM, f"{local_time('slaSolutionDate')} AS due_at")
@@ -119,9 +120,8 @@ def stream_sla_breaches(
     def alert(table: Table, batch: DataFrame, progress: Mapping) -> None:
         table.upsert(batch, TICKET_KEY, progress=progress)
 
-    earliest = earliest_per_key(breaches, TICKET_KEY, ["seen_at", "fetch_id"])
-    run_stream(earliest, output_dir, "sla_breaches", {"sla_alerts": alert})
-    return Table(spark, output_dir, "sla_alerts").read()
+    run_stream(earliest_per_key(breaches, TICKET_KEY, ["seen_at", "fetch_id"]), {alerts: alert})
+    return alerts.read()
 
 
 def stream_activity_sessions(
@@ -132,7 +132,7 @@ def stream_activity_sessions(
     Spark's session windows close for good at a watermark. Here new changes are merged with the
     written sessions of their tickets instead, so a late change can still join two of them.
     """
-    output_dir = output_dir or new_folder(spark, "activity-sessions")
+    sessions = Table(spark, output_dir or new_folder(spark, "sessions"), "activity_sessions")
     rows = versions.dated_fetches(_documents(spark, data_dir)).drop("fetch_id")
     changes = first_arrivals(rows, _CHANGE_KEY).selectExpr(
         "id", "updated_at AS session_start", "updated_at AS session_end", "1L AS changes"
@@ -142,12 +142,11 @@ def stream_activity_sessions(
         if table.exists:
             touched = batch.select("id").distinct()
             batch = batch.unionByName(table.read().join(touched, "id", "left_semi"))
-        sessions = merge_periods(batch, TICKET_KEY, "session_start", "session_end", "changes")
-        table.upsert(sessions, TICKET_KEY, progress=progress)
+        merged = merge_periods(batch, TICKET_KEY, "session_start", "session_end", "changes")
+        table.upsert(merged, TICKET_KEY, progress=progress)
 
-    sinks = {"activity_sessions": extend}
-    run_stream(changes, output_dir, "activity_sessions", sinks, read_repeatedly=True)
-    return Table(spark, output_dir, "activity_sessions").read()
+    run_stream(changes, {sessions: extend}, read_repeatedly=True)
+    return sessions.read()
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

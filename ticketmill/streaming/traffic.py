@@ -43,14 +43,14 @@ def stream_land_responses(
         .withColumn("route", F.expr(route))
         .withColumn("body", F.expr("if(route = 'quarantine', body, NULL)"))
     )
-    reason = "if(document IS NULL, 'corrupt', 'no_id') AS reason"
-    sinks = {
-        "landed": _land("landed", "document.*"),
-        "quarantine": _land("quarantine", reason, "body"),
-        "failed": _land("failed", "http_status"),
+    kept = {
+        "landed": ["document.*"],
+        "quarantine": ["if(document IS NULL, 'corrupt', 'no_id') AS reason", "body"],
+        "failed": ["http_status"],
     }
-    run_stream(routed, output_dir, "land_responses", sinks)
-    written = stack({name: Table(spark, output_dir, name).read() for name in sinks}, "route")
+    tables = {name: Table(spark, output_dir, name) for name in kept}
+    run_stream(routed, {tables[name]: _land(name, *kept[name]) for name in kept})
+    written = stack({name: table.read() for name, table in tables.items()}, "route")
     return written.selectExpr(
         "request_id", "ticket_id", "route", "reason", "id", "status", f"{UPDATED_AT} AS updated_at"
     )
@@ -60,7 +60,7 @@ def stream_api_error_rate(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """The share of failed requests in ten-minute windows that start every five minutes."""
-    output_dir = output_dir or new_folder(spark, "error-rate")
+    windows = Table(spark, output_dir or new_folder(spark, "error-rate"), "request_windows")
     rows = _responses(spark, data_dir).select("request_id", "requested_at", "http_status")
     requests = first_arrivals(rows, ["request_id"]).selectExpr(
         "window(requested_at, '10 minutes', '5 minutes').start AS window_start",
@@ -69,10 +69,8 @@ def stream_api_error_rate(
         "bigint(http_status <=> 429) AS throttled",
     )
     totals = {name: f"sum({name})" for name in ("requests", "failures", "throttled")}
-    count = accumulate(["window_start"], **totals)
-    run_stream(requests, output_dir, "error_rate", {"request_windows": count})
-    windows = Table(spark, output_dir, "request_windows").read()
-    return windows.selectExpr("*", "failures / requests AS failure_rate")
+    run_stream(requests, {windows: accumulate(["window_start"], **totals)})
+    return windows.read().selectExpr("*", "failures / requests AS failure_rate")
 
 
 def stream_listed_to_fetched(
@@ -85,6 +83,8 @@ def stream_listed_to_fetched(
     those listings that its events can affect.
     """
     output_dir = output_dir or new_folder(spark, "listed-to-fetched")
+    log = Table(spark, output_dir, "fetch_events")
+    matches = Table(spark, output_dir, "listed_to_fetched")
     ticket_id = f"explode(array_distinct({listed_ids(PAGE_ENTRIES)})) AS ticket_id"
     pages = stream_table(spark, data_dir, "listing_pages", schemas.LISTING_PAGES)
     answers = _responses(spark, data_dir).where(IS_DOCUMENT)
@@ -93,15 +93,11 @@ def stream_listed_to_fetched(
     )
 
     def match(table: Table, batch: DataFrame, progress: Mapping) -> None:
-        listings = fetches = batch
-        if table.exists:
-            log = Table(batch.sparkSession, output_dir, "fetch_events").read()
-            listings, fetches = _affected_events(log, batch)
+        listings, fetches = _affected_events(log.read(), batch) if table.exists else (batch, batch)
         table.upsert(_first_fetches(listings, fetches), ["page_id", "ticket_id"], progress=progress)
 
-    sinks = {"fetch_events": Table.append, "listed_to_fetched": match}
-    run_stream(events, output_dir, "listed_to_fetched", sinks)
-    return Table(spark, output_dir, "listed_to_fetched").read()
+    run_stream(events, {log: Table.append, matches: match})
+    return matches.read()
 
 
 def _land(route: str, *columns: Sql) -> Sink:
