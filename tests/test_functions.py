@@ -133,7 +133,7 @@ def test_member_types(check):
         ],
         f'{{"long": "{long_text}"}}': [("long", "string")],
     }
-    check(json_text.member_types, cases)
+    check(lambda text: json_text.member_types(json_text.shape(text)), cases)
 
 
 def test_words_ignore_case_accents_and_unicode_form(check):

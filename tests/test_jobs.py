@@ -112,6 +112,13 @@ def test_the_daily_window_is_whole_local_days(spark, folder, output_dir):
     assert last_report(output_dir)["inserted"] == 0
 
 
+def test_a_new_installation_starts_with_an_empty_table(spark, small_sample, output_dir):
+    Table(spark, output_dir, "ticket_docs").replace(read_table(spark, small_sample, "ticket_docs"))
+    sync.sync_trailing_window(spark, output_dir, output_dir=output_dir)
+    loaded = read_table(spark, output_dir, "stored_tickets").count()
+    assert last_report(output_dir)["inserted"] == loaded > 0
+
+
 def test_the_window_start_reaches_the_scan(spark, small_sample, capsys):
     landed = read_table(spark, small_sample, "ticket_docs")
     plan = plan_of(sync.tickets_last_updated(landed, DayRange.trailing("2024-06-30")), capsys)

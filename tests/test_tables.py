@@ -9,6 +9,7 @@ from tests.comparing import rows_of
 from ticketmill import scratch
 from ticketmill.sources import tables
 from ticketmill.sources.datasets import read_table
+from ticketmill.sources.files import Location
 from ticketmill.sources.tables import Table
 
 
@@ -103,6 +104,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_short_lived_results_are_removed_early(spark, tmp_path):
+    lasting = scratch.materialize(spark.range(3))
+    with scratch.short_lived():
+        [file] = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
+    Location(spark, str(tmp_path)).remove()
+    assert (lasting.count(), Location(spark, file).exists(), tmp_path.exists()) == (3, False, True)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,6 +7,7 @@ returns the fields it got from a cut-off document. The functions here treat all
 from ticketmill.functions.quoting import Sql, literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_TEXT_MAP = "map<string, string>"
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 
 
@@ -31,15 +32,20 @@ def parse_or_null(text: Sql, data_type: str) -> Sql:
     return f"CASE WHEN {is_expected(text)} THEN {parse(text, data_type)} END"
 
 
-def member_types(text: Sql) -> Sql:
-    """The ``name`` and JSON ``type`` of each member of an object, in order, repeats included."""
+def shape(text: Sql) -> Sql:
+    """A short text that is equal for objects with the same keys and types in the same order."""
     # Read as text, "1" and 1 look alike. A letter put at the start of every string keeps them
-    # apart, and then the first character of a value tells its type.
+    # apart, and then the first character of a value tells its type. All numbers are given a 9.
     marked = f"""regexp_replace({text}, {literal(_STRING_TOKEN)}, '"s$1')"""
-    json_type = """CASE left(coalesce(member.value, 'null'), 1)
-        WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
-    return f"""transform(map_entries({parse(marked, "map<string, string>")}),
+    initial = "greatest(left(coalesce(value, 'null'), 1), '9')"
+    return f"to_json(transform_values({parse(marked, _TEXT_MAP)}, (key, value) -> {initial}))"
+
+
+def member_types(object_shape: Sql) -> Sql:
+    """From a ``shape``, the ``name`` and JSON ``type`` of each member, repeats included."""
+    json_type = """CASE member.value WHEN 's' THEN 'string' WHEN '9' THEN 'number'
+        WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null' ELSE 'boolean' END"""
+    return f"""transform(map_entries({parse(object_shape, _TEXT_MAP)}),
         member -> named_struct('name', substr(member.key, 2), 'type', {json_type}))"""
 
 

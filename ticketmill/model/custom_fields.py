@@ -4,7 +4,6 @@ from enum import IntEnum
 
 from pyspark.sql import DataFrame
 
-from ticketmill.functions.lists import first_entry
 from ticketmill.functions.missing import blank_not_applicable, or_blank
 from ticketmill.functions.quoting import Sql
 from ticketmill.operators.latest import latest_per_key
@@ -48,9 +47,17 @@ def entry_text(entry: Sql) -> Sql:
     return f"if({typed} <> '', {blank_not_applicable(typed)}, {blank_not_applicable(chosen)})"
 
 
-def field_text(field_id: int) -> Sql:
-    """A document's text for a field: that of the field's first entry, even a blank one."""
-    return or_blank(first_entry("customFieldValues", "customFieldId", f"{field_id:d}L", entry_text))
+def field_text(field_id: int, *, one_of_many: bool = False) -> Sql:
+    """A document's text for a field: that of the field's first entry, even a blank one.
+
+    Set ``one_of_many`` in a projection that reads more than a few fields. They then share one pass
+    over the entries. Its lambda also keeps the projection out of whole-stage code generation, which
+    would make it a single method too long for the JVM to compile, and several times slower.
+    """
+    position = f"int(array_position(customFieldValues.customFieldId, {field_id:d}L)) - 1"
+    if one_of_many:
+        return or_blank(f"get(transform(customFieldValues, e -> {entry_text('e')}), {position})")
+    return entry_text(f"get(customFieldValues, {position})")
 
 
 def field_labels(dictionary: DataFrame) -> DataFrame:

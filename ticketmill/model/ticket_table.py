@@ -69,7 +69,7 @@ def _standard(rule: Rule, *fields: str) -> list[TicketColumn]:
 
 
 def _custom(rule: Rule, *fields: Field) -> list[TicketColumn]:
-    return [TicketColumn(field.name.lower(), field_text(field), rule) for field in fields]
+    return [TicketColumn(f.name.lower(), field_text(f, one_of_many=True), rule) for f in fields]
 
 
 # The table's columns in order. Consumers rely on the uneven treatment of money: the estimated cost

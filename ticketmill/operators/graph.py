@@ -54,66 +54,54 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbour, each resulting tree shrinks to its root, and the links that are left between roots
     are labelled the same way. The number of nodes at least halves in every two such steps.
     """
-    links, remaining = materialize_counting(
-        links.where("one <> other")
-        .selectExpr("greatest(one, other) AS one", "least(one, other) AS other")
-        .distinct()
-    )
-    if not remaining:
-        return links.toDF("node", "component")
-    hooks = materialize(links.groupBy("one").min("other").toDF("node", "parent"))
-    trees = find_roots(hooks).selectExpr("node", "root AS component")
-    joined_trees = connected_components(relabel(relabel(links, "one", trees), "other", trees))
-    return relabel(trees, "component", joined_trees).unionByName(joined_trees)
+    links, remaining = _distinct_links(links)
+    components = links.toDF("node", "component").limit(0)
+    while remaining:
+        hooks = materialize(links.groupBy("one").min("other").toDF("node", "parent"))
+        trees = find_roots(hooks).selectExpr("node", "root AS component")
+        components = relabel(components, "component", trees).union(trees)
+        links, remaining = _distinct_links(relabel(relabel(links, "one", trees), "other", trees))
+    return components
 
 
 def descendant_totals(nodes: DataFrame, links: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Sum ``amounts`` over each node and all nodes that reach it, each counted once.
 
-    ``nodes`` has ``node`` and the non-null amounts, and is read several times. ``links`` has
-    distinct ``(node, parent)`` pairs of different nodes; shared descendants and loops are allowed.
+    ``nodes`` has ``node`` and the non-null amounts. ``links`` has distinct ``(node, parent)`` pairs
+    of different nodes and is read twice. Shared descendants and loops are allowed.
 
     Listing every node's ancestors would be quadratic on a chain. Instead the graph is cut into
     trees at its junctions: nodes with several parents, and one node on each plain loop. Within a
     tree, sums simply add up. Only junctions are traced individually, each standing for its tree.
     """
-    parents = materialize(links.groupBy("node").agg(F.expr("collect_list(parent) AS parents")))
-    only_parents = parents.where("size(parents) = 1").selectExpr("node", "parents[0] AS parent")
+    only_parent = F.expr("if(count(*) = 1, min(parent), NULL) AS parent")
+    single_links = materialize(links.groupBy("node").agg(only_parent).where("parent IS NOT NULL"))
     members = materialize(
-        nodes.join(parents, "node", "left")
-        .join(find_roots(only_parents), "node", "left")
-        .selectExpr("node", *amounts, "parents", "coalesce(root, node) AS tree")
+        nodes.join(single_links, "node", "left")
+        .join(find_roots(single_links), "node", "left")
+        .selectExpr("node", "parent", "coalesce(root, node) AS tree", *amounts)
     )
-    branches = members.where("node <> tree").selectExpr("node", "parents[0] AS parent")
+    tops, branches = members.where("node = tree"), members.where("node <> tree")
     entries = _reachable_entries(
-        members.where("node = tree")
-        .selectExpr("node AS junction", "explode(parents) AS node")
+        links.join(tops, "node", "left_semi")
+        .selectExpr("node AS junction", "parent AS node")
         .join(members.select("node", "tree"), "node")
     )
 
-    sums = [F.sum(amount).alias(amount) for amount in amounts]
-    tree_totals = members.groupBy(F.expr("tree AS junction")).agg(*sums)
-    shares = members.selectExpr("node", "bigint(NULL) AS junction", "false AS own_tree", *amounts)
-    shares = shares.union(
-        entries.join(tree_totals, "junction").selectExpr(
-            "node", "junction", "junction = tree AS own_tree", *amounts
-        )
+    # A share is an amount on its way up: a node's own, or the total of a junction's tree.
+    own_share = ["node", "bigint(NULL) AS junction", "false AS own_tree", *amounts]
+    tree_totals = members.groupBy("tree").sum(*amounts).toDF("junction", *amounts)
+    junction_shares = entries.join(tree_totals, "junction").selectExpr(
+        "node", "junction", "junction = tree AS own_tree", *amounts
     )
-    # Shares from within the tree add up. A junction's share is the same by every path it takes.
-    merged = [F.expr(f"if(junction IS NULL, sum({a}), max({a})) AS {a}") for a in amounts]
-    for ancestors in _ancestor_levels(branches):
-        shares = (
-            shares.join(ancestors, "node", "left")
-            .withColumn("node", F.expr("explode(coalesce(line, array(node)))"))
-            .groupBy("node", "junction", "own_tree")
-            .agg(*merged)
-        )
+    shares = _pass_up(branches.selectExpr(*own_share).union(junction_shares), branches, amounts)
+
     # On a loop a node is reached by its own tree, whose total already holds the node's subtree.
     totals = [
         F.expr(f"if(any(own_tree), sum({a}) FILTER (WHERE junction IS NOT NULL), sum({a})) AS {a}")
         for a in amounts
     ]
-    return shares.groupBy("node").agg(*totals)
+    return shares.union(tops.selectExpr(*own_share)).groupBy("node").agg(*totals)
 
 
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
@@ -122,6 +110,12 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
+def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
+    """Each link between two different nodes once, the greater first, and the number of links."""
+    ordered = links.selectExpr("greatest(one, other) AS one", "least(one, other) AS other")
+    return materialize_counting(ordered.where("one > other").distinct())
+
+
 def _extend_walks(walks: DataFrame, onward: DataFrame) -> DataFrame:
     # Finished walks join on their own id, which spreads them evenly, and ignore the answer.
     return (
@@ -160,6 +154,20 @@ def _reachable_entries(direct: DataFrame) -> DataFrame:
     return entries
 
 
+def _pass_up(shares: DataFrame, forest: DataFrame, amounts: Sequence[str]) -> DataFrame:
+    """Give every share to its node and to all the node's ancestors in the forest."""
+    # Shares from within the tree add up. A junction's share is the same by every path it takes.
+    merged = [F.expr(f"if(junction IS NULL, sum({a}), max({a})) AS {a}") for a in amounts]
+    for ancestors in _ancestor_levels(forest.select("node", "parent")):
+        shares = (
+            shares.join(ancestors, "node", "left")
+            .withColumn("node", F.expr("explode(coalesce(line, array(node)))"))
+            .groupBy("node", "junction", "own_tree")
+            .agg(*merged)
+        )
+    return shares
+
+
 def _ancestor_levels(links: DataFrame) -> list[DataFrame]:
     """Tables of ``(node, line)`` for a forest, with strides of 1, 4, 16 and so on.
 

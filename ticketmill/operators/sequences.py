@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.quoting import Sql, listed, quoted, struct_of
-from ticketmill.scratch import materialize_counting
+from ticketmill.scratch import materialize, materialize_counting
 
 PIECE_ROWS_SETTING = "spark.ticketmill.pieceRows"
 DEFAULT_PIECE_ROWS = 50_000
@@ -98,7 +98,7 @@ def collapse_runs(
     runs = _runs_within(whole, keys, order, state, values).drop("_state")
     if pieces is None:
         return runs
-    fragments = _runs_within(pieces, [*keys, "_piece"], order, state, values)
+    fragments = materialize(_runs_within(pieces, [*keys, "_piece"], order, state, values))
     return runs.unionByName(_join_fragments(fragments, keys))
 
 

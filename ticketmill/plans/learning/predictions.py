@@ -6,7 +6,7 @@ on. The true outcome is returned beside the prediction, so every run is also a h
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from ticketmill.functions.missing import is_finite
 from ticketmill.functions.quoting import Sql
 from ticketmill.functions.words import distinct_words, folded
 from ticketmill.model.days import Day, parse_day
+from ticketmill.plans.learning.vocabulary import commonest_terms, term_counter
 from ticketmill.plans.reports.tickets import undeleted_tickets
 from ticketmill.scratch import materialize, materialize_counting, measuring
 
@@ -29,6 +30,7 @@ _PRIOR = 5
 
 # Rarer words are mostly names of plants and people, which say nothing about the category.
 _LEAST_WORD_SHARE = 0.003
+_MAX_WORDS = 10_000
 
 
 def predict_sla_breach(
@@ -39,7 +41,7 @@ def predict_sla_breach(
     past, new = _split(
         undeleted_tickets(spark, data_dir).where("sla_solution_date IS NOT NULL"),
         split_day,
-        f"array({_LABEL_TRAITS}, {time_allowed}) AS traits",
+        f"array({_LABEL_TRAITS}, {time_allowed}) AS terms",
         "resolved_in > sla_solution_date AS breached",
     )
     model = _regress_on_traits(past, "int(breached)", family="binomial")
@@ -59,7 +61,7 @@ def estimate_service_cost(
     past, new = _split(
         undeleted_tickets(spark, data_dir),
         split_day,
-        f"array({_LABEL_TRAITS}) AS traits",
+        f"array({_LABEL_TRAITS}) AS terms",
         f"if({is_usable}, service_cost, NULL) AS actual_cost",
     )
     model = _regress_on_traits(past, "ln(actual_cost)", family="gaussian")
@@ -77,16 +79,16 @@ def classify_ticket_category(
         undeleted_tickets(spark, data_dir),
         split_day,
         "nullif(lower(trim(category)), '') AS actual_category",
-        # The word that every subject is given keeps the vocabulary from being empty.
-        f"array_append({distinct_words('subject')}, '*') AS words",
+        f"{distinct_words('subject')} AS terms",
     )
     examples, tickets = materialize_counting(past.where("actual_category IS NOT NULL"))
     if not tickets:
         return new.selectExpr("id", "actual_category", "string(NULL) AS predicted_category")
 
+    vocabulary = commonest_terms(examples, _MAX_WORDS, f"count / {tickets} >= {_LEAST_WORD_SHARE}")
     stages = [
         StringIndexer(inputCol="actual_category", outputCol="label", handleInvalid="keep"),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=_LEAST_WORD_SHARE),
+        term_counter(vocabulary),
         NaiveBayes(),
     ]
     model = Pipeline(stages=stages).fit(examples)
@@ -104,24 +106,24 @@ def _split(tickets: DataFrame, split_day: Day, *columns: Sql) -> tuple[DataFrame
 
 
 def _regress_on_traits(tickets: DataFrame, outcome: Sql, family: str) -> PipelineModel | None:
-    """Fit ``outcome`` to the ``traits`` list. None if no ticket has an outcome.
+    """Fit ``outcome`` to the traits listed in ``terms``. None if no ticket has an outcome.
 
     Tickets with equal traits become one weighted row. That gives the same fit, and only one of the
     learner's passes reads the tickets. The mean is decimal, so the order of rows cannot affect it.
     """
     groups = (
-        tickets.selectExpr("traits", f"CAST({outcome} AS DECIMAL(9, 6)) AS outcome")
+        tickets.selectExpr("terms", f"CAST({outcome} AS DECIMAL(9, 6)) AS outcome")
         .where("outcome IS NOT NULL")
-        .groupBy("traits")
+        .groupBy("terms")
         .agg(F.expr("count(*) AS tickets"), F.expr("double(avg(outcome)) AS label"))
-        .sortWithinPartitions("traits")
+        .sortWithinPartitions("terms")
     )
     groups, totals = measuring(groups, tickets="sum(tickets)")
     groups = materialize(groups)
     if not (total := totals.get["tickets"]):
         return None
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS),
+        term_counter(commonest_terms(groups, _MAX_TRAITS)),
         GeneralizedLinearRegression(family=family, weightCol="tickets", regParam=_PRIOR / total),
     ]
     return Pipeline(stages=stages).fit(groups)

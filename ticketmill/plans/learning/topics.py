@@ -3,20 +3,22 @@
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketmill.functions.quoting import literal
 from ticketmill.functions.words import ACCENTED, PLAIN, distinct_words
+from ticketmill.plans.learning.vocabulary import commonest_terms, term_counter
 from ticketmill.plans.reports.tickets import undeleted_tickets
-from ticketmill.scratch import materialize_counting
+from ticketmill.scratch import materialize, materialize_counting
 
 # The subject names the problem, while notes mostly describe routine work.
 _SUBJECT_WEIGHT = 3
 
 # Words in fewer tickets do not recur, and words in more tickets tell none apart.
 _LEAST_WORD_SHARE, _GREATEST_WORD_SHARE = 0.003, 0.5
-_MAX_VOCABULARY = 2**16
+_MAX_WORDS = 10_000
 
 
 def cluster_ticket_topics(
@@ -28,10 +30,9 @@ def cluster_ticket_topics(
     Topics are numbered from 1, largest first. All are null if no word recurs anywhere.
     """
     subject = f"flatten(array_repeat({distinct_words('subject')}, {_SUBJECT_WEIGHT}))"
-    words = f"concat({subject}, {distinct_words('service_detail')}) AS words"
-    tickets, total = materialize_counting(
-        undeleted_tickets(spark, data_dir).selectExpr("id", words)
-    )
+    terms = f"concat({subject}, {distinct_words('service_detail')}) AS terms"
+    tickets = undeleted_tickets(spark, data_dir).selectExpr("id", terms)
+    tickets, total = materialize_counting(tickets)
     vocabulary = _recurring_words(tickets, total)
     if not vocabulary:
         return tickets.selectExpr(
@@ -39,27 +40,24 @@ def cluster_ticket_topics(
         )
 
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts"),
+        term_counter(vocabulary, output="counts"),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=topics, seed=1, maxIter=10),
     ]
     model = Pipeline(stages=stages).fit(tickets)
-    clusters = model.stages[-1]
-    sizes = clusters.summary.clusterSizes
-    descriptions = [
-        ", ".join(_typical_words(center, vocabulary)[:words_per_topic])
-        for center in clusters.clusterCenters()
-    ]
-    by_size = sorted(range(len(sizes)), key=lambda cluster: -sizes[cluster])
-    numbers = [by_size.index(cluster) + 1 for cluster in range(len(sizes))]
-    cluster = F.col("prediction")
-    return model.transform(tickets).select(
-        "id",
-        F.lit(numbers)[cluster].alias("topic"),
-        F.lit(sizes)[cluster].cast("bigint").alias("topic_tickets"),
-        F.lit(descriptions)[cluster].alias("typical_words"),
-    )
+    assigned = materialize(model.transform(tickets).selectExpr("id", "prediction AS cluster"))
+
+    # At most ``topics`` rows are collected, and their descriptions go back as constants.
+    centers = model.stages[-1].clusterCenters()
+    sizes = assigned.groupBy("cluster").count().orderBy(F.desc("count"), "cluster").take(topics)
+    described = []
+    for topic, (cluster, size) in enumerate(sizes, 1):
+        words = ", ".join(_typical_words(centers[cluster], vocabulary)[:words_per_topic])
+        described.append(f"{cluster}, struct({topic}, {size}L, {literal(words)})")
+    description = f"map({', '.join(described)})[cluster] AS description"
+    labelled = assigned.selectExpr("id", description).select("id", "description.*")
+    return labelled.toDF("id", "topic", "topic_tickets", "typical_words")
 
 
 def _typical_words(center: np.ndarray, vocabulary: list[str]) -> list[str]:
@@ -70,16 +68,8 @@ def _typical_words(center: np.ndarray, vocabulary: list[str]) -> list[str]:
 
 
 def _recurring_words(tickets: DataFrame, total: int) -> list[str]:
-    """The most widespread informative words, in an order that is the same on every run."""
     least, greatest = max(2, total * _LEAST_WORD_SHARE), total * _GREATEST_WORD_SHARE
-    widespread = (
-        tickets.selectExpr("explode(array_distinct(words)) AS word")
-        .groupBy("word")
-        .count()
-        .where(f"count BETWEEN {least} AND {greatest}")
-        .orderBy(F.desc("count"), "word")
-        .take(_MAX_VOCABULARY)
-    )
+    widespread = commonest_terms(tickets, _MAX_WORDS, f"count BETWEEN {least} AND {greatest}")
     unaccented = str.maketrans(ACCENTED, PLAIN)
     filler = {w.translate(unaccented) for w in StopWordsRemover.loadDefaultStopWords("portuguese")}
-    return [row.word for row in widespread if row.word not in filler]
+    return [word for word in widespread if word not in filler]

@@ -1,0 +1,27 @@
+"""Choosing the terms that a model has features for."""
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketmill.functions.quoting import Sql
+
+
+def commonest_terms(rows: DataFrame, at_most: int, condition: Sql = "true") -> list[str]:
+    """The elements of ``terms`` that most rows have, if their ``count`` meets ``condition``.
+
+    Unlike ``CountVectorizer``, this breaks ties alphabetically, so every run gives the same list.
+    """
+    commonest = (
+        rows.selectExpr("explode(array_distinct(terms)) AS term")
+        .groupBy("term")
+        .count()
+        .where(condition)
+        .orderBy(F.desc("count"), "term")
+    )
+    return [row.term for row in commonest.take(at_most)]
+
+
+def term_counter(vocabulary: list[str], output: str = "features") -> CountVectorizerModel:
+    """A stage that turns ``terms`` into a vector of counts. Unknown terms are ignored."""
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "terms", output)

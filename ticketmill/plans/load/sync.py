@@ -93,7 +93,8 @@ def catch_up_daily_runs(
     documents are read and flattened once for all runs.
     """
     requested = DayRange.of(first_day, last_day)
-    target = open_target(spark, data_dir, output_dir or new_folder(spark, "catch-up"))
+    output_dir = output_dir or new_folder(spark, "catch-up")
+    target = open_target(spark, data_dir, output_dir)
     done = target.progress.get("last_run_day")
     pending = [day for day in requested if done is None or day > parse_day(done)]
     if pending:
@@ -103,6 +104,7 @@ def catch_up_daily_runs(
         for day in pending:
             changes = tickets.where(f"run_day = DATE '{day}'").drop("run_day")
             target.upsert(changes, TICKET_KEY, progress={"last_run_day": str(day)})
+    write_report(spark, output_dir, "catch-up", done_before=done, run_days=pending)
     return read_tickets(target)
 
 

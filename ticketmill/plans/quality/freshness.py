@@ -49,3 +49,22 @@ def lookback_coverage(
         "sum(changes) OVER (ORDER BY lag_days) / sum(changes) OVER () AS covered_share",
         f"lag_days > {lookback_days} AS beyond_lookback",
     )
+
+
+def refetch_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's fetches brought a change that had been fetched before.
+
+    This is the price of the lookback, to be weighed against ``lookback_coverage``.
+    """
+    fetch_day = f"{local_day_of_utc('fetched_at')} AS fetch_day"
+    # The window sees one row per change and day, however often the change was fetched.
+    is_new = "fetch_day = min(fetch_day) OVER (PARTITION BY id, updated_at) AS is_new"
+    return (
+        dated_fetches(read_table(spark, data_dir, "ticket_docs"), fetch_day)
+        .groupBy("id", "updated_at", "fetch_day")
+        .agg(F.expr("count(DISTINCT fetch_id) AS fetches"))
+        .selectExpr("fetch_day", "fetches", is_new)
+        .groupBy("fetch_day")
+        .agg(F.expr("sum(fetches) AS fetches"), F.expr("count_if(is_new) AS new_changes"))
+        .selectExpr("*", "(fetches - new_changes) / fetches AS repeated_share")
+    )

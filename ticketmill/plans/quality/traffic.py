@@ -42,9 +42,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     shapes = materialize(
         read_table(spark, data_dir, "detail_responses")
         .where(IS_DOCUMENT)
-        .selectExpr("request_id", "requested_at", f"{json_text.member_types('body')} AS members")
+        .selectExpr("request_id", "requested_at", f"{json_text.shape('body')} AS shape")
         .distinct()
-        .groupBy("members")
+        .groupBy("shape")
         .agg(
             F.expr("count(*) AS documents"),
             F.expr("min(requested_at) AS first_seen"),
@@ -55,7 +55,8 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         NOT array_contains(slice(members.name, position + 2, size(members)), member.name))"""
     all_documents = shapes.select(F.sum("documents")).scalar()
     return (
-        shapes.selectExpr("*", f"inline({last_of_each}) AS (field_name, json_type)")
+        shapes.selectExpr("*", f"{json_text.member_types('shape')} AS members")
+        .selectExpr("*", f"inline({last_of_each}) AS (field_name, json_type)")
         .groupBy("field_name", "json_type")
         .agg(
             F.expr(f"field_name IN ({', '.join(map(literal, DOCUMENT_FIELDS))}) AS declared"),

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions import money
-from ticketmill.functions.missing import is_finite
+from ticketmill.functions.missing import finite_or_null, is_finite, or_zero
+from ticketmill.model.days import Day, parse_day
 from ticketmill.plans.reports.tickets import undeleted_tickets
 
 
@@ -72,3 +73,26 @@ def monthly_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.selectExpr(
         "*", "sum(entry_total + final_total) OVER (ORDER BY payment_month) AS running_total"
     )
+
+
+def unpaid_balances(spark: SparkSession, data_dir: str, *, as_of: Day = "2024-01-31") -> DataFrame:
+    """The tickets resolved by ``as_of`` whose charge the payments up to that day do not cover."""
+    day = f"DATE '{parse_day(as_of)}'"
+    payments = {"payment_entry_date": "entry_value", "final_payment_date": "final_payment_value"}
+    paid = " + ".join(
+        or_zero(f"if({received} <= {day}, {finite_or_null(amount)}, NULL)")
+        for received, amount in payments.items()
+    )
+    return (
+        undeleted_tickets(spark, data_dir, "owner_team")
+        .where(f"date(resolved_in) <= {day} AND {is_finite('real_client_charge')}")
+        .selectExpr(
+            "id",
+            "owner_team",
+            f"datediff({day}, date(resolved_in)) AS days_since_resolved",
+            "real_client_charge AS charged",
+            f"{paid} AS paid",
+        )
+        .selectExpr("*", "round(charged - paid, 2) AS balance")
+        .where("balance > 0")
+    )

@@ -51,7 +51,7 @@ def normalize_tickets_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         **_CONTACT_LISTS,
         **_RELATED_IDS,
         **{
-            f"{field_id}_{nested.snake_case(label)}": field_text(field_id)
+            f"{field_id}_{nested.snake_case(label)}": field_text(field_id, one_of_many=True)
             for field_id, label in labels.items()
         },
     }
@@ -109,7 +109,7 @@ def related_ticket_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's custom entries as one text column per configured field."""
-    fields = [f"{field_text(field)} AS field_{field:d}" for field in Field]
+    fields = [f"{field_text(field, one_of_many=True)} AS field_{field:d}" for field in Field]
     return read_table(spark, data_dir, "ticket_docs").selectExpr("fetch_id", "id", *fields)
 
 
@@ -132,7 +132,7 @@ def parse_money_with_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
     The ticket table reads ``1.234`` as a little over one and loses ``1.234,56`` altogether. This
     query understands the thousands separator, so it is the one to use for accounting.
     """
-    pairs = ", ".join(f"{field:d}L, {field_text(field)}" for field in MONEY_FIELDS)
+    pairs = ", ".join(f"{f:d}L, {field_text(f, one_of_many=True)}" for f in MONEY_FIELDS)
     return (
         newest_versions(read_table(spark, data_dir, "ticket_docs"), f"map({pairs}) AS fields")
         .selectExpr("id", "explode(fields) AS (field_id, raw_value)")

@@ -6,6 +6,9 @@ jobs, and give Spark true sizes when it chooses between a broadcast and a shuffl
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ from pyspark.sql import functions as F
 from ticketmill.functions.quoting import Sql
 from ticketmill.sources.files import Location
 
+_short_lived: ContextVar[list[Location]] = ContextVar("short_lived")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing uses yet and that every executor can reach."""
@@ -24,7 +29,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    Location(spark, folder).remove_at_exit()
+    written = Location(spark, folder)
+    written.remove_at_exit()
+    _short_lived.get([]).append(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -34,6 +41,19 @@ def materialize_counting(rows: DataFrame, condition: Sql = "true") -> tuple[Data
     return materialize(rows), counts.get["matching"]
 
 
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove what is materialized inside the block as soon as the block ends."""
+    written = []
+    token = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in written:
+            folder.remove()
+
+
 def counting(rows: DataFrame, **conditions: Sql) -> tuple[DataFrame, Observation]:
     """Count the rows that meet each condition while the returned DataFrame is being written."""
     return measuring(rows, **{name: f"count_if({test})" for name, test in conditions.items()})

@@ -11,6 +11,12 @@ BATCH_BYTES_SETTING = "spark.ticketmill.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``read_table`` will find the table."""
+    plain = Location(spark, posixpath.join(data_dir, f"{name}.parquet"))
+    return plain.exists() or Table(spark, data_dir, name).exists
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table that a job wrote to ``data_dir/name``, or else ``data_dir/name.parquet``."""
     written = Table(spark, data_dir, name)

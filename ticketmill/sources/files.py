@@ -21,6 +21,10 @@ class Location:
         self._path = self._new_path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path)
+
     def is_file(self) -> bool:
         """Whether the path names a single file and not a folder."""
         return self._system.isFile(self._path)
@@ -47,13 +51,18 @@ class Location:
             stream.write(json.dumps(content, default=str).encode())
         finally:
             stream.close()
-        if self._system.exists(self._path) or not self._system.rename(draft, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"Another job has written {self.path}.")
 
     def remove_at_exit(self) -> None:
         """Remove a scratch folder that this application created, when the application ends."""
         self._system.deleteOnExit(self._path)
 
+    def remove(self) -> None:
+        """Bring ``remove_at_exit`` forward. Any other path is left alone."""
+        if self._system.cancelDeleteOnExit(self._path):
+            self._system.delete(self._path, True)
+
 
 def write_report(spark: SparkSession, output_dir: str, job: str, **figures: object) -> None:
     """Log what a run did and keep it as a JSON file under ``output_dir/reports``."""

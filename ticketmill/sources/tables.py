@@ -85,7 +85,7 @@ class Table:
     def replace(
         self, rows: DataFrame, progress: Mapping | None = None, partition_by: str | None = None
     ) -> None:
-        """Make ``rows`` the whole table, optionally in one folder per value of a column."""
+        """Make ``rows`` the whole table. A partitioned table can only be replaced, not added to."""
         part = self._write(rows, partition_by)
         self._publish(progress, schema=rows.schema.jsonValue(), parts=[part], upserts=[])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions.quoting import Sql
-from ticketmill.scratch import materialize
+from ticketmill.scratch import materialize, short_lived
 from ticketmill.sources.tables import Table
 
 # Applies a micro-batch to a table in a single commit, which records the given progress.
@@ -21,6 +21,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -40,11 +41,12 @@ def run_stream(
         if max(taken.values()) > batch_id:
             raise RuntimeError(f"The tables are ahead of the checkpoint in {checkpoint}.")
         pending = [table for table in sinks if taken[table] < batch_id]
-        # Evaluating a batch commits its state. That must happen once, even if no sink is pending.
-        if read_repeatedly or len(sinks) > 1 or not pending:
-            batch = materialize(batch)
-        for table in pending:
-            sinks[table](table, batch, {"batch_id": batch_id})
+        with short_lived():
+            # Evaluating a batch commits its state, which must happen even if no sink is pending.
+            if read_repeatedly or len(sinks) > 1 or not pending:
+                batch = materialize(batch)
+            for table in pending:
+                sinks[table](table, batch, {"batch_id": batch_id})
 
     writer = (
         stream.writeStream.outputMode("update")
