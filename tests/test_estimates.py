@@ -29,7 +29,8 @@ def test_percentile_ranks(spark, large_sample):
 def test_distinct_counts_per_window(spark, large_sample):
     windows = connect(large_sample).sql(
         f"""WITH changes AS MATERIALIZED (
-            SELECT id, updated_at::DATE AS update_day, [c.id FOR c IN clients IF c.id <> ''] AS named
+            SELECT id, updated_at::DATE AS update_day,
+                [c.id FOR c IN clients IF c.id <> ''] AS named
             FROM ({statement("timed_documents")}))
         SELECT window_end, count(DISTINCT id), len(list_distinct(flatten(list(named))))
         FROM (SELECT DISTINCT update_day AS window_end FROM changes)

@@ -34,7 +34,8 @@ def test_breaches_get_higher_risks(spark, large_sample):
 
 
 def test_most_categories_are_right(spark, large_sample):
-    known = classify_ticket_category(spark, large_sample).toPandas().dropna(subset="actual_category")
+    scored = classify_ticket_category(spark, large_sample).toPandas()
+    known = scored.dropna(subset="actual_category")
     assert (known.actual_category == known.predicted_category).mean() >= 0.78
 
 

@@ -105,7 +105,7 @@ def test_a_dry_run_gets_what_a_plain_client_would_from_the_recording(spark, samp
         LEFT JOIN ({statement("distinct_responses")}) USING (ticket_id)
         GROUP BY ticket_id"""
     )
-    expected = {ticket: next(filter(None, answers), None) for ticket, answers in recorded.fetchall()}
+    expected = {ticket: next(filter(None, bodies), None) for ticket, bodies in recorded.fetchall()}
     outcomes = fetch_from_live_service(spark, sample).collect()
     assert {row.ticket_id: row.payload for row in outcomes} == expected
     assert all(json.loads(row.payload) for row in outcomes if row.outcome == "fetched")

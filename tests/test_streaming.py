@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.building import document
+from tests.building import document, response
 from tests.comparing import assert_matches_definition, rows_of
 from ticketmill.catalog import all_jobs
-from ticketmill.sources.datasets import BATCH_BYTES_SETTING
+from ticketmill.plans.history.timeline import status_transitions
+from ticketmill.sources.datasets import BATCH_BYTES_SETTING, read_table
 from ticketmill.sources.tables import Table
 from ticketmill.streaming import tickets
+from ticketmill.streaming.traffic import stream_land_responses
 
 # The table that each stream writes last in a micro-batch.
 LAST_TABLES = {
@@ -20,7 +22,7 @@ LAST_TABLES = {
     "stream_open_backlog": "open_backlog",
     "stream_sla_breaches": "sla_alerts",
     "stream_activity_sessions": "activity_sessions",
-    "stream_land_responses": "failed",
+    "stream_land_responses": "failures",
     "stream_api_error_rate": "request_windows",
     "stream_listed_to_fetched": "listed_to_fetched",
 }
@@ -75,6 +77,20 @@ def test_a_large_delivery_is_taken_in_several_batches(spark, folder, output_dir)
     assert Table(spark, output_dir, "daily_updates").progress == {"batch_id": 3}
 
 
+def test_jobs_chain_through_one_folder(spark, folder):
+    folder.add(ticket_docs=[document(1, 1, "2024-03-01", status="landed earlier")])
+    for request_id, status in ((2, "opened"), (3, "closed")):
+        body = {"id": 2, "status": status, "lastUpdate": f"2024-03-0{request_id}"}
+        folder.add(detail_responses=[response(request_id, 1, 2, body)])
+        landed = stream_land_responses(spark, folder.path, output_dir=folder.path)
+        tickets.stream_sync_tickets(spark, folder.path, output_dir=folder.path)
+    assert rows_of(landed, "request_id") == [(2,), (3,)]
+    stored = read_table(spark, folder.path, "stored_tickets")
+    assert rows_of(stored, "id", "status") == [(1, "landed earlier"), (2, "closed")]
+    moves = status_transitions(spark, folder.path)
+    assert rows_of(moves, "from_status", "to_status", "max_hours") == [("opened", "closed", 24)]
+
+
 def test_before_any_file_arrives_the_table_is_empty(spark, tmp_path):
     Path(tmp_path, "ticket_docs.parquet").mkdir()
     backlog = tickets.stream_open_backlog(spark, str(tmp_path))

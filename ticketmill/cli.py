@@ -87,10 +87,13 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--jdbc-url", help=f"the login is read from {secrets}")
         command.add_argument("--jdbc-connections", type=int, default=8, metavar="N")
     else:
+        # A fixed day is never a safe default for a scheduled command.
+        required = parameter.annotation in (Day, Sequence[Day]) and parameter.default != "today"
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
+            required=required,
             default=parameter.default,
-            help=None if parameter.default is None else "default: %(default)s",
+            help=None if required or parameter.default is None else "default: %(default)s",
             **_OPTION_FORMS.get(parameter.annotation, {}),
         )
 

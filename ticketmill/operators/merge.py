@@ -68,7 +68,9 @@ def with_differences(target: DataFrame, changes: DataFrame, keys: Sequence[str])
     Both are null for a new key. Null equals null and NaN equals NaN.
     """
     compared = [name for name in target.columns if name not in keys]
-    held = target.selectExpr(*map(quoted, keys), f"{struct_of(compared)} AS old")
+    # Where the changed keys are few, Spark applies this at the scan and shuffles no other row.
+    touched = target.join(changes.selectExpr(*map(quoted, keys)), list(keys), "left_semi")
+    held = touched.selectExpr(*map(quoted, keys), f"{struct_of(compared)} AS old")
     names = ", ".join(
         f"if({quoted(name)} <=> old.{quoted(name)}, NULL, {literal(name)})" for name in compared
     )

@@ -19,7 +19,8 @@ def rejected_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         if column.rule.reject_reason
     ]
     tags = "concat_ws(',', tags)"
-    checks.append((f"size(split({tags}, ',', -1)) > {len(TAG_COLUMNS)}", "tags", tags, "extra_tags"))
+    overflows = f"size(split({tags}, ',', -1)) > {len(TAG_COLUMNS)}"
+    checks.append((overflows, "tags", tags, "extra_tags"))
     cells = ", ".join(
         f"if({is_lost}, struct('{name}' AS name, {raw} AS raw_value, '{reason}' AS reason), NULL)"
         for is_lost, name, raw, reason in checks

@@ -34,7 +34,7 @@ def reconcile_source_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookback_coverage(
     spark: SparkSession, data_dir: str, *, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
-    """How many days late changes are first seen, to judge whether the lookback is long enough."""
+    """How many days late changes are first seen, to tell whether the lookback is long enough."""
     lag_days = f"greatest(datediff({local_day_of_utc('first_seen')}, date(updated_at)), 0)"
     by_lag = (
         dated_fetches(read_table(spark, data_dir, "ticket_docs"), "fetched_at")

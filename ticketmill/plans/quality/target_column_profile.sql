@@ -3,7 +3,8 @@ WITH cells AS (
     UNPIVOT INCLUDE NULLS (cell FOR cell_column IN (COLUMNS(*)))
 ), typed AS (
     SELECT column_name, column_type, cell_column,
-        if(column_type = 'DOUBLE', (nullif(try_cast(cell AS DOUBLE), 'NaN') + 0)::TEXT, cell) AS cell
+        if(column_type = 'DOUBLE', (nullif(try_cast(cell AS DOUBLE), 'NaN') + 0)::TEXT, cell)
+            AS cell
     FROM (DESCRIBE stored_tickets)
     LEFT JOIN cells ON cell_column = column_name
 )

@@ -1,4 +1,8 @@
-"""Reading the input tables of a data folder."""
+"""The tables of a data folder.
+
+A table is either one that a job wrote, in ``<name>``, or plain Parquet in ``<name>.parquet``. Where
+both exist, the written one is the continuation of the plain one and counts alone.
+"""
 
 import posixpath
 
@@ -12,24 +16,38 @@ DEFAULT_BATCH_BYTES = 256 * 1024**3
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether ``read_table`` will find the table."""
-    plain = Location(spark, posixpath.join(data_dir, f"{name}.parquet"))
-    return plain.exists() or Table(spark, data_dir, name).exists
+    """Whether the folder holds the table in either form."""
+    return Location(spark, _plain(data_dir, name)).exists() or Table(spark, data_dir, name).exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table that a job wrote to ``data_dir/name``, or else ``data_dir/name.parquet``."""
+    """The table's current rows."""
     written = Table(spark, data_dir, name)
-    if written.exists:
-        return written.read()
-    return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
+    return written.read() if written.exists else spark.read.parquet(_plain(data_dir, name))
+
+
+def continue_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """The table to write to, starting out with the rows of its plain form if there is one."""
+    written = Table(spark, data_dir, name)
+    if written.exists or not has_table(spark, data_dir, name):
+        return written
+    return Table(spark, data_dir, name, initial=read_table(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    """The files arriving at ``data_dir/name.parquet``, as a stream of bounded micro-batches."""
-    path = posixpath.join(data_dir, f"{name}.parquet")
-    if Location(spark, path).is_file():
+    """The files added to the table, as a stream of bounded micro-batches.
+
+    A written table also delivers the files of stopped and superseded writes, so rows can repeat.
+    """
+    written, path = Table(spark, data_dir, name), _plain(data_dir, name)
+    if written.exists:
+        path = written.parts_pattern
+    elif Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
-        path = posixpath.join(data_dir, f"{{{name}}}.parquet")
+        path = _plain(data_dir, f"{{{name}}}")
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def _plain(data_dir: str, name: str) -> str:
+    return posixpath.join(data_dir, f"{name}.parquet")

@@ -86,10 +86,10 @@ class TicketService:
     def _ask_for_pages(self, requests: DataFrame) -> DataFrame:
         changed = """format_string('lastUpdate ge %s.00z and lastUpdate le %s.00z',
             replace(string(since), ' ', 'T'), replace(string(until), ' ', 'T'))"""
-        paging = {"$skip": "page_skip", "$top": str(PAGE_SIZE)}
-        query = _query({"$filter": changed, "$select": "'id'", **paging})
+        paging = {"$select": "'id'", "$skip": "page_skip", "$top": str(PAGE_SIZE)}
+        requests = requests.selectExpr("*", _query({"$filter": changed, **paging}))
         schema = schemas.LISTING_PAGES.replace("page_id", "request_id")
-        answers = self._send(requests.selectExpr("*", query), ["scan_id", "page_skip"], list, schema)
+        answers = self._send(requests, ["scan_id", "page_skip"], list, schema)
         return answers.withColumnRenamed("request_id", "page_id")
 
     def _send(self, requests: DataFrame, keys: list[str], expected: type, ddl: str) -> DataFrame:

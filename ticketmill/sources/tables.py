@@ -65,6 +65,11 @@ class Table:
         """Whether any write has been completed."""
         return self._commit.number > 0
 
+    @property
+    def parts_pattern(self) -> str:
+        """A pattern for every folder of rows that was ever written, committed or not."""
+        return f"{self.path}/[0-9]*"
+
     @property
     def progress(self) -> Mapping:
         """The progress recorded by the writes so far."""
@@ -92,7 +97,7 @@ class Table:
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add ``rows`` to those already there."""
         if not self.exists and self._initial is not None:
-            rows = self._initial.unionByName(rows)
+            rows = self._initial.unionByName(rows, allowMissingColumns=True)
         if self._commit.upserts:
             self.compact()
         parts = [*self._commit.parts, self._write(rows)]
@@ -100,7 +105,7 @@ class Table:
 
     def append_new(self, rows: DataFrame, key: str, progress: Mapping | None = None) -> None:
         """Add the rows whose ``key`` the table does not hold yet."""
-        if self.exists:
+        if self.exists or self._initial is not None:
             # Bounding the key lets Parquet skip the history when keys grow with time.
             least, greatest = rows.selectExpr(f"min({key})", f"max({key})").first()
             held = self.read().select(key)

@@ -16,7 +16,7 @@ from ticketmill.model.versions import UPDATED_AT
 from ticketmill.operators.cleanse import stack
 from ticketmill.operators.temporal import with_least_within
 from ticketmill.scratch import new_folder
-from ticketmill.sources.datasets import stream_table
+from ticketmill.sources.datasets import continue_table, stream_table
 from ticketmill.sources.tables import Table
 from ticketmill.streaming.runner import Sink, accumulate, first_arrivals, run_stream
 
@@ -29,9 +29,10 @@ _REQUEST_KEY = ["scan_id", "ticket_id"]
 def stream_land_responses(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Send each response once to the table ``landed``, ``quarantine`` or ``failed``.
+    """Send each response once to the table ``ticket_docs``, ``quarantine`` or ``failures``.
 
-    Landed documents are typed and complete. Quarantined bodies are kept unchanged, with a reason.
+    Landed documents are typed and complete, and are the input of the jobs that read
+    ``ticket_docs``. Quarantined bodies are kept unchanged, with a reason.
     """
     output_dir = output_dir or new_folder(spark, "land-responses")
     document = f"if(http_status = 200, {json_text.parse_or_null('body', schemas.DOCUMENT)}, NULL)"
@@ -43,17 +44,22 @@ def stream_land_responses(
         .withColumn("route", F.expr(route))
         .withColumn("body", F.expr("if(route = 'quarantine', body, NULL)"))
     )
-    kept = {
-        "landed": ["document.*"],
-        "quarantine": ["if(document IS NULL, 'corrupt', 'no_id') AS reason", "body"],
-        "failed": ["http_status"],
+    landed = continue_table(spark, output_dir, "ticket_docs")
+    quarantine = Table(spark, output_dir, "quarantine")
+    failures = Table(spark, output_dir, "failures")
+    reason = "if(document IS NULL, 'corrupt', 'no_id') AS reason"
+    sinks = {
+        landed: _land("landed", "document.*"),
+        quarantine: _land("quarantine", reason, "body"),
+        failures: _land("failed", "http_status"),
     }
-    tables = {name: Table(spark, output_dir, name) for name in kept}
-    run_stream(routed, {tables[name]: _land(name, *kept[name]) for name in kept})
-    written = stack({name: table.read() for name, table in tables.items()}, "route")
-    return written.selectExpr(
-        "request_id", "ticket_id", "route", "reason", "id", "status", f"{UPDATED_AT} AS updated_at"
-    )
+    run_stream(routed, sinks)
+
+    routes = {"landed": landed.read(), "quarantine": quarantine.read(), "failed": failures.read()}
+    content = ["id", "status", f"{UPDATED_AT} AS updated_at"]
+    # Documents that came by other ways have no requested ticket.
+    responses = stack(routes, "route").where("ticket_id IS NOT NULL")
+    return responses.selectExpr("fetch_id AS request_id", "ticket_id", "route", "reason", *content)
 
 
 def stream_api_error_rate(
@@ -103,9 +109,9 @@ def stream_listed_to_fetched(
 def _land(route: str, *columns: Sql) -> Sink:
     def sink(table: Table, batch: DataFrame, progress: Mapping) -> None:
         rows = batch.where(f"route = '{route}'").selectExpr(
-            "request_id", *_REQUEST_KEY, "requested_at", *columns
+            "request_id AS fetch_id", "requested_at AS fetched_at", *columns, *_REQUEST_KEY
         )
-        table.append_new(rows.dropDuplicates(["request_id"]), "request_id", progress)
+        table.append_new(rows.dropDuplicates(["fetch_id"]), "fetch_id", progress)
 
     return sink
 
