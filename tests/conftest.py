@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
 from tests.building import DataFolder
 from ticketmill.operators.sequences import PIECE_ROWS_SETTING
 from ticketmill.session import build_session
@@ -47,6 +48,17 @@ def large_sample(sample_root):
     return str(sample_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory):
+    return DataFolder(spark, tmp_path_factory.mktemp("awkward")).add(**awkward_tables(seed=1))
+
+
+@pytest.fixture
+def data_dir(request):
+    """The data folder of the fixture that an indirect parameter names."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def tiny_pieces(spark):
     """Makes ordered operators cut even short keys, as they cut long ones on large tables."""

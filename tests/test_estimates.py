@@ -2,6 +2,8 @@
 
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from tests.building import document
 from tests.comparing import connect, rows_of
 from ticketmill.plans.reports.activity import approx_active_clients, approx_busiest_clients
@@ -10,14 +12,15 @@ from ticketmill.sources.tables import Table
 from ticketmill.statements import statement
 
 
-def test_percentile_ranks(spark, large_sample):
-    groups = connect(large_sample).sql(
+@pytest.mark.parametrize("data_dir", ["awkward", "large_sample"], indirect=True)
+def test_percentile_ranks(spark, data_dir):
+    groups = connect(data_dir).sql(
         f"""SELECT category, urgency,
             list_sort(list(date_diff('second', created_date, resolved_in)))
         FROM ({statement("undeleted_tickets")}) WHERE resolved_in >= created_date GROUP BY ALL"""
     )
     durations = {(category, urgency): seconds for category, urgency, seconds in groups.fetchall()}
-    for row in approx_resolution_percentiles(spark, large_sample).collect():
+    for row in approx_resolution_percentiles(spark, data_dir).collect():
         exact = durations.pop(row[:2])
         assert row.tickets == len(exact)
         for share, estimate in zip((0.5, 0.9, 0.99), row[3:]):
@@ -26,8 +29,9 @@ def test_percentile_ranks(spark, large_sample):
     assert not durations
 
 
-def test_distinct_counts_per_window(spark, large_sample):
-    windows = connect(large_sample).sql(
+@pytest.mark.parametrize("data_dir", ["awkward", "large_sample"], indirect=True)
+def test_distinct_counts_per_window(spark, data_dir):
+    windows = connect(data_dir).sql(
         f"""WITH changes AS MATERIALIZED (
             SELECT id, updated_at::DATE AS update_day,
                 [c.id FOR c IN clients IF c.id <> ''] AS named
@@ -38,7 +42,7 @@ def test_distinct_counts_per_window(spark, large_sample):
         GROUP BY window_end"""
     )
     exact = {day: counts for day, *counts in windows.fetchall()}
-    for day, *estimates in approx_active_clients(spark, large_sample).collect():
+    for day, *estimates in approx_active_clients(spark, data_dir).collect():
         for estimate, count in zip(estimates, exact.pop(day)):
             assert abs(estimate - count) <= max(0.05 * count, 2)
     assert not exact

@@ -121,10 +121,12 @@ def test_flattening_needs_no_shuffle_no_python_and_no_unused_field(spark, small_
     assert not [part for part in ("Exchange", "Python", "clients", "personType") if part in plan]
 
 
-def test_serialized_columns_parse_back_exactly(spark, sample):
+@pytest.mark.parametrize("data_dir", ["awkward", "sample"], indirect=True)
+def test_serialized_columns_parse_back_exactly(spark, data_dir):
     types = {name: kind for name, kind in DOCUMENT_FIELDS.items() if "<" in kind}
-    original = read_table(spark, sample, "ticket_docs").select("fetch_id", "id", "subject", *types)
-    texts = documents.serialize_nested(spark, sample).toDF(*original.columns)
+    landed = read_table(spark, data_dir, "ticket_docs")
+    original = landed.select("fetch_id", "id", "subject", *types)
+    texts = documents.serialize_nested(spark, data_dir).toDF(*original.columns)
     assert {kind for name, kind in texts.dtypes if name in types} == {"string"}
     assert_same_rows(nested.parse_columns(texts, types).collect(), original.collect())
     assert nested.parse_columns(original, types).dtypes == original.dtypes

@@ -54,6 +54,27 @@ def test_the_forecast_beats_the_last_four_weeks(spark, large_sample, stored):
     assert ((days.actual - days.forecast) ** 2).sum() <= 0.5 * ((days.actual - baseline) ** 2).sum()
 
 
+@pytest.mark.parametrize("job", PREDICTIONS)
+def test_a_planted_rule_is_found_whatever_the_spelling(spark, folder, job):
+    late = {"resolved_in": NEW + timedelta(days=9), "service_cost": 900.0}
+    prompt = {"resolved_in": PAST, "service_cost": 50.0}
+    kinds = [
+        {"subject": "Inversor não liga", "category": "Defeito"} | late,
+        {"subject": " INVERSOR NÃO LIGA\t", "category": "DEFEITO "} | late,
+        {"subject": "Segunda via do boleto", "category": "Cobrança"} | prompt,
+        {"subject": "boleto " * 5000, "category": "cobrança", "urgency": ""} | prompt,
+    ]
+    unusable = [{"service_cost": float("nan")}, kinds[0] | prompt | {"is_deleted": True}]
+    tickets = [kind | {"created_date": PAST} for kind in [kinds[0], kinds[2], *unusable] * 100]
+    tickets += [kind | {"created_date": NEW} for kind in kinds]
+    rows = [ticket | {"id": n, "sla_solution_date": NEW} for n, ticket in enumerate(tickets)]
+    scored = job(spark, folder.add(stored_tickets=rows)).collect()
+    assert len(scored) == len(kinds)
+    for _, actual, predicted in scored:
+        expected = actual if isinstance(actual, str) else pytest.approx(float(actual), 0.1, 0.1)
+        assert predicted == expected
+
+
 def test_a_steady_team_is_forecast_exactly_whatever_happens_later(spark, folder):
     days = [datetime(2023, 1, 1) + timedelta(days=n) for n in range(365)]
     created = [(day, None) for day in days * 2 + [datetime(2024, 1, 2)] * 50]

@@ -98,14 +98,15 @@ def test_from_the_service_into_a_database(spark, output_dir):
     assert streaks == [(fake_desk.FLAKY_TICKET, 2, True), (fake_desk.LOST_TICKET, 5, False)]
 
 
-def test_a_dry_run_gets_what_a_plain_client_would_from_the_recording(spark, sample):
-    recorded = connect(sample).sql(
+@pytest.mark.parametrize("data_dir", ["awkward", "sample"], indirect=True)
+def test_a_dry_run_gets_what_a_plain_client_would_from_the_recording(spark, data_dir):
+    recorded = connect(data_dir).sql(
         f"""SELECT ticket_id, list(document ORDER BY request_id)[:{Endpoint.max_attempts}]
         FROM (SELECT DISTINCT ticket_id FROM ({statement("paged_key_scan")}))
         LEFT JOIN ({statement("distinct_responses")}) USING (ticket_id)
         GROUP BY ticket_id"""
     )
     expected = {ticket: next(filter(None, bodies), None) for ticket, bodies in recorded.fetchall()}
-    outcomes = fetch_from_live_service(spark, sample).collect()
+    outcomes = fetch_from_live_service(spark, data_dir).collect()
     assert {row.ticket_id: row.payload for row in outcomes} == expected
     assert all(json.loads(row.payload) for row in outcomes if row.outcome == "fetched")

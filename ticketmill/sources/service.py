@@ -24,6 +24,7 @@ from ticketmill.sources.endpoint import MAX_CONNECTIONS, Endpoint, ReplayEndpoin
 
 cloudpickle.register_pickle_by_value(endpoint_module)
 
+_PAGE_KEY = ["scan_id", "page_skip"]
 _FIRST_WAVE_PAGES = 8
 _SECONDS_PER_DAY = 24 * 60 * 60
 
@@ -89,13 +90,17 @@ class TicketService:
         paging = {"$select": "'id'", "$skip": "page_skip", "$top": str(PAGE_SIZE)}
         requests = requests.selectExpr("*", _query({"$filter": changed, **paging}))
         schema = schemas.LISTING_PAGES.replace("page_id", "request_id")
-        answers = self._send(requests, ["scan_id", "page_skip"], list, schema)
+        answers = self._send(requests, _PAGE_KEY, list, schema)
         return answers.withColumnRenamed("request_id", "page_id")
 
     def _send(self, requests: DataFrame, keys: list[str], expected: type, ddl: str) -> DataFrame:
         schema = StructType.fromDDL(ddl)
         send = partial(send_all, self.endpoint, expected, to_arrow_schema(schema))
-        return requests.repartition(self.connections, *keys).mapInArrow(send, schema)
+        return self._dispatch(requests, keys).mapInArrow(send, schema)
+
+    def _dispatch(self, requests: DataFrame, keys: list[str]) -> DataFrame:
+        """One partition, and so one task, per connection."""
+        return requests.repartition(self.connections, *keys)
 
 
 class RecordedService(TicketService):
@@ -115,9 +120,9 @@ class RecordedService(TicketService):
         )
         return scans.selectExpr("*", "start_date AS since", "end_date AS until")
 
-    def _send(self, requests: DataFrame, keys: list[str], expected: type, ddl: str) -> DataFrame:
+    def _dispatch(self, requests: DataFrame, keys: list[str]) -> DataFrame:
         """Join each request with as many of its recorded answers as it can have attempts."""
-        traffic = self._pages if expected is list else self._responses
+        traffic = self._pages if keys == _PAGE_KEY else self._responses
         attempt = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY request_id) AS attempt"
         recorded = (
             traffic.select(*keys, "request_id", "http_status", "body")
@@ -127,7 +132,7 @@ class RecordedService(TicketService):
             .groupBy(*keys)
             .agg(F.expr("sort_array(collect_list(struct(attempt, http_status, body))) AS recorded"))
         )
-        return super()._send(requests.join(recorded, keys, "left"), keys, expected, ddl)
+        return requests.join(recorded, keys, "left").coalesce(self.connections)
 
 
 def _query(parameters: Mapping[str, Sql]) -> Sql:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from ticketmill.operators import merge
 from ticketmill.operators.latest import top_ranked
-from ticketmill.scratch import materialize
+from ticketmill.scratch import materialize, short_lived
 from ticketmill.sources.files import Location
 
 # Reading applies all pending upserts, so after this many the table is rewritten in one piece.
@@ -121,9 +121,10 @@ class Table:
     ) -> None:
         """Apply ``merge.upsert`` to the table. Once it exists, only the changes are written."""
         if not self.exists:
-            if self._initial is not None:
-                changes = merge.upsert(self._initial, materialize(changes), keys, version)
-            self.replace(changes, progress)
+            with short_lived():
+                if self._initial is not None:
+                    changes = merge.upsert(self._initial, materialize(changes), keys, version)
+                self.replace(changes, progress)
             return
         keys, version = list(keys), list(version)
         if self._commit.upserts and (keys, version) != (self._commit.keys, self._commit.version):

@@ -54,7 +54,7 @@ def run_stream(
         .trigger(availableNow=True)
         .foreachBatch(apply)
     )
-    with _defaults(stream.sparkSession, _STATE_DEFAULTS):
+    with _state_defaults(stream.sparkSession):
         query = writer.start()
     query.awaitTermination()
 
@@ -89,15 +89,19 @@ def accumulate(keys: Sequence[str], **totals: Sql) -> Sink:
     aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
 
     def sink(table: Table, batch: DataFrame, progress: Mapping) -> None:
-        rows = batch.unionByName(table.read()) if table.exists else batch
+        rows = table.read().unionByName(batch) if table.exists else batch
         table.replace(rows.groupBy(*keys).agg(*aggregates), progress)
 
     return sink
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session lacks, for as long as it takes a query to copy them."""
+    settings = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition opens a state store, and Spark never merges those. 200 swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

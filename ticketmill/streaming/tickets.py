@@ -141,7 +141,7 @@ def stream_activity_sessions(
     def extend(table: Table, batch: DataFrame, progress: Mapping) -> None:
         if table.exists:
             touched = batch.select("id").distinct()
-            batch = batch.unionByName(table.read().join(touched, "id", "left_semi"))
+            batch = table.read().join(touched, "id", "left_semi").unionByName(batch)
         merged = merge_periods(batch, TICKET_KEY, "session_start", "session_end", "changes")
         table.upsert(merged, TICKET_KEY, progress=progress)
 

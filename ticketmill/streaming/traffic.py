@@ -15,7 +15,7 @@ from ticketmill.model.responses import IS_DOCUMENT, PAGE_ENTRIES, listed_ids
 from ticketmill.model.versions import UPDATED_AT
 from ticketmill.operators.cleanse import stack
 from ticketmill.operators.temporal import with_least_within
-from ticketmill.scratch import new_folder
+from ticketmill.scratch import materialize, new_folder
 from ticketmill.sources.datasets import continue_table, stream_table
 from ticketmill.sources.tables import Table
 from ticketmill.streaming.runner import Sink, accumulate, first_arrivals, run_stream
@@ -121,7 +121,8 @@ def _affected_events(log: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataF
     first, last = (batch.select(bound("requested_at")).scalar() for bound in (F.min, F.max))
     time = F.col("requested_at")
     nearby = log.where(time.between(first - FETCH_DEADLINE, last + FETCH_DEADLINE))
-    related = nearby.join(batch.select(*_REQUEST_KEY).distinct(), _REQUEST_KEY, "left_semi")
+    touched = materialize(batch.select(*_REQUEST_KEY).distinct())
+    related = nearby.join(touched, _REQUEST_KEY, "left_semi")
     return related.where(time <= last), related
 
 
