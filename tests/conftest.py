@@ -7,6 +7,7 @@ from tests.awkward import awkward_tables
 from tests.building import DataFolder
 from ticketmill.operators.sequences import PIECE_ROWS_SETTING
 from ticketmill.session import build_session
+from ticketmill.sources.database import in_process_database
 from ticketmill.sources.files import Location
 
 
@@ -77,6 +78,12 @@ def output_dir(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def database(spark):
+    with in_process_database(spark) as stand_in:
+        yield stand_in
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Makes a job die once, after writing the files for a table's commit with the given number."""

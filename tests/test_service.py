@@ -16,7 +16,6 @@ from ticketmill.plans.extract.payloads import fetch_from_live_service
 from ticketmill.plans.load.sync import sync_tickets
 from ticketmill.plans.quality.traffic import fetch_retry_report
 from ticketmill.sources import endpoint
-from ticketmill.sources.database import Database
 from ticketmill.sources.endpoint import Endpoint
 from ticketmill.sources.service import TicketService
 from ticketmill.statements import statement
@@ -78,14 +77,14 @@ def test_failed_requests_share_one_wait_between_attempts(monkeypatch):
     assert [wait for wait in waits if wait > 1] == [60, 60, 60]
 
 
-def test_from_the_service_into_a_database(spark, output_dir):
+def test_from_the_service_into_a_database(spark, database, output_dir):
     tickets = sync_tickets(
         spark,
         output_dir,
         service=TicketService(fake_desk.FakeDesk(URL, "sesame", retry_seconds=0), connections=2),
         as_of="2024-07-08",
         lookback_days=0,
-        database=Database.in_process(spark),
+        database=database,
         output_dir=output_dir,
     )
     assert {row.id for row in tickets.collect()} == {*range(1, 206), 300} - {fake_desk.LOST_TICKET}
