@@ -58,6 +58,12 @@ def test_sync_reports_its_gaps_and_survives_a_stop(spark, traffic, output_dir, s
     assert rows_of(read_table(spark, output_dir, "missing_documents")) == [(3,), (4,)]
 
 
+def test_a_strict_sync_loads_what_it_got_and_then_fails(spark, traffic, output_dir):
+    with pytest.raises(RuntimeError, match="'broken_scans': 1"):
+        sync.sync_tickets(spark, traffic, fail_on_gaps=True, output_dir=output_dir)
+    assert read_table(spark, output_dir, "stored_tickets").count() == 3
+
+
 def test_extract_lands_no_payload_twice_and_lists_what_to_retry(spark, traffic, output_dir):
     for _ in range(2):
         payloads.extract_changed_tickets(spark, traffic, output_dir=output_dir)

@@ -104,12 +104,12 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_only_short_lived_results_are_removed_early(spark, tmp_path):
+def test_only_short_lived_results_are_removed_early(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.short_lived():
         [file] = scratch.materialize(spark.range(1, numPartitions=1)).inputFiles()
-    Location(spark, str(tmp_path)).remove()
-    assert (lasting.count(), Location(spark, file).exists(), tmp_path.exists()) == (3, False, True)
+    assert not Location(spark, file).exists()
+    assert lasting.count() == 3
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -25,6 +25,7 @@ _OPTION_FORMS = {
     int: {"type": int},
     int | None: {"type": lambda text: None if text == "all" else int(text), "metavar": "N|all"},
     float: {"type": float},
+    bool: {"action": "store_true"},
 }
 
 

@@ -35,7 +35,10 @@ def fetches(documents: DataFrame, *columns: Sql) -> DataFrame:
 
 def dated_fetches(documents: DataFrame, *columns: Sql) -> DataFrame:
     """Every row that names a ticket and says when it changed."""
-    return fetches(documents, *columns).where("updated_at IS NOT NULL")
+    # Spark would copy a plain expression into the filter and parse twice. It stops at a generator.
+    updated_at = f"explode(array({UPDATED_AT})) AS updated_at"
+    rows = keep_identified(documents, "id").selectExpr("id", "fetch_id", updated_at, *columns)
+    return rows.where("updated_at IS NOT NULL")
 
 
 def distinct_versions(documents: DataFrame, *columns: Sql, **aggregates: Sql) -> DataFrame:
@@ -55,11 +58,10 @@ def newest_undeleted(documents: DataFrame, *columns: Sql) -> DataFrame:
     return newest.where("isDeleted IS NOT TRUE").drop("isDeleted")
 
 
-def updated_since(documents: DataFrame, day: date) -> DataFrame:
-    """The documents whose ``lastUpdate`` falls on the local ``day`` or later.
+def possibly_updated_since(documents: DataFrame, day: date) -> DataFrame:
+    """All documents whose ``lastUpdate`` falls on the local ``day`` or later, and a few others.
 
     No zone moves a time by a whole day, so the text starts with the previous date at the earliest.
-    Unlike the exact test, that comparison reaches the scan and skips older row groups.
+    Unlike an exact test, that comparison reaches the scan and skips older row groups.
     """
-    plausible = documents.where(f"lastUpdate >= '{day - timedelta(days=1)}'")
-    return plausible.where(f"date({UPDATED_AT}) >= DATE '{day}'")
+    return documents.where(f"lastUpdate >= '{day - timedelta(days=1)}'")

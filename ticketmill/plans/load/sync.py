@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketmill.functions.times import local_day_of_utc
 from ticketmill.model.days import LOOKBACK_DAYS, Day, DayRange, parse_day
 from ticketmill.model.ticket_table import COLUMN_NAMES, SOURCE_FIELDS, TICKET_KEY, to_ticket_rows
-from ticketmill.model.versions import VERSION_ORDER, fetches, newest_versions, updated_since
+from ticketmill.model.versions import (
+    VERSION_ORDER,
+    fetches,
+    newest_versions,
+    possibly_updated_since,
+)
 from ticketmill.operators.latest import latest_per_key
 from ticketmill.plans.extract.payloads import Extraction
 from ticketmill.plans.load.target import load_tickets, open_target, read_tickets
@@ -26,6 +31,7 @@ def sync_tickets(
     lookback_days: int = LOOKBACK_DAYS,
     database: Database | None = None,
     table_name: str = "tickets",
+    fail_on_gaps: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The whole run: list changed tickets, fetch, flatten and upsert them, and return the table.
@@ -35,7 +41,8 @@ def sync_tickets(
     the target; otherwise the ticket table in ``output_dir``.
 
     The document received last replaces the stored row, whatever its age. The tables
-    ``broken_scans`` and ``missing_documents`` tell where the run may have missed changes.
+    ``broken_scans`` and ``missing_documents`` tell where the run may have missed changes. With
+    ``fail_on_gaps``, such a run still loads what it got, and then raises an error.
     """
     output_dir = output_dir or new_folder(spark, "sync")
     if service:
@@ -46,17 +53,19 @@ def sync_tickets(
     tickets = materialize(to_ticket_rows(extraction.documents()))
 
     wanted = extraction.listed.selectExpr("ticket_id AS id").distinct()
-    missing, gaps = counting(wanted.join(tickets, "id", "left_anti"), missing_documents="true")
+    missing, counts = counting(wanted.join(tickets, "id", "left_anti"), missing_documents="true")
     Table(spark, output_dir, "missing_documents").replace(missing)
-    figures = {"broken_scans": extraction.broken_scans, **gaps.get}
+    gaps = {"broken_scans": extraction.broken_scans, **counts.get}
 
     if database:
         target = DatabaseTable(spark, database, table_name, "id")
-        figures["affected_rows"] = target.upsert(tickets)
+        loaded = {"affected_rows": target.upsert(tickets)}
     else:
         target = open_target(spark, data_dir, output_dir)
-        figures |= load_tickets(target, tickets)
-    write_report(spark, output_dir, "sync", **figures)
+        loaded = load_tickets(target, tickets)
+    write_report(spark, output_dir, "sync", **gaps, **loaded)
+    if fail_on_gaps and any(gaps.values()):
+        raise RuntimeError(f"The run may have missed changes: {gaps}. See {output_dir}.")
     return read_tickets(target)
 
 
@@ -135,7 +144,7 @@ def tickets_last_updated(documents: DataFrame, days: DayRange) -> DataFrame:
     Earlier versions are dropped at the scan. Later ones must take part, because they disqualify
     their ticket; otherwise loading past days would restore old state.
     """
-    newest = newest_versions(updated_since(documents, days.first), *SOURCE_FIELDS)
+    newest = newest_versions(possibly_updated_since(documents, days.first), *SOURCE_FIELDS)
     return to_ticket_rows(newest.where(days.contains("updated_at")))
 
 
@@ -146,7 +155,7 @@ def _versions_by_run(documents: DataFrame, runs: DayRange, lookback_days: int) -
     """
     earliest = DayRange.trailing(runs.first, lookback_days).first
     seen_day = f"greatest({local_day_of_utc('fetched_at')}, DATE '{runs.first}') AS seen_day"
-    seen = fetches(updated_since(documents, earliest), seen_day, *SOURCE_FIELDS)
+    seen = fetches(possibly_updated_since(documents, earliest), seen_day, *SOURCE_FIELDS)
     # After this a ticket has at most one row per run, however often it changed.
     daily = latest_per_key(
         seen.where(f"seen_day <= DATE '{runs.last}'"), ["id", "seen_day"], VERSION_ORDER

@@ -39,6 +39,7 @@ def sla_delay_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("resolved_in > sla_solution_date")
         .selectExpr(*keys, f"{hours_between('sla_solution_date', 'resolved_in')} AS hours")
     )
+    # Reasons are picked from a list, so the windows see few rows per team.
     return exact_median(delays, keys, "hours").selectExpr(
         *keys,
         "size AS tickets",

@@ -16,7 +16,21 @@ from pyspark.sql import functions as F
 from ticketmill.functions.quoting import Sql
 from ticketmill.sources.files import Location
 
-_short_lived: ContextVar[list[Location]] = ContextVar("short_lived")
+
+class _StepFolder(Location):
+    """A newly named folder for one result: the only kind of path that this package removes."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_folder(spark, "step"))
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now and not when the application ends."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
+
+_short_lived: ContextVar[list[_StepFolder]] = ContextVar("short_lived")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -27,12 +41,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them from files that last until the application ends."""
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    written = Location(spark, folder)
-    written.remove_at_exit()
-    _short_lived.get([]).append(written)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _StepFolder(spark)
+    _short_lived.get([]).append(folder)
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def materialize_counting(rows: DataFrame, condition: Sql = "true") -> tuple[DataFrame, int]:

@@ -9,8 +9,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One ticket or client can hold a large share of a join; splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, and 51 columns in one method exceed that length.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

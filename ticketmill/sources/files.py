@@ -54,15 +54,6 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"Another job has written {self.path}.")
 
-    def remove_at_exit(self) -> None:
-        """Remove a scratch folder that this application created, when the application ends."""
-        self._system.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        """Bring ``remove_at_exit`` forward. Any other path is left alone."""
-        if self._system.cancelDeleteOnExit(self._path):
-            self._system.delete(self._path, True)
-
 
 def write_report(spark: SparkSession, output_dir: str, job: str, **figures: object) -> None:
     """Log what a run did and keep it as a JSON file under ``output_dir/reports``."""
