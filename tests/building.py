@@ -3,6 +3,7 @@
 import json
 import uuid
 from datetime import date, datetime
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -27,30 +28,33 @@ SHEET = ", ".join(
 )
 
 
+@cache
+def table_schemas(spark):
+    tickets = to_ticket_rows(spark.createDataFrame([], schemas.DOCUMENT))
+    ticket = ", ".join(f"{name} {kind}" for name, kind in tickets.dtypes)
+    definitions = {
+        "ticket_docs": schemas.TICKET_DOCS,
+        "listing_pages": schemas.LISTING_PAGES,
+        "detail_responses": schemas.DETAIL_RESPONSES,
+        "stored_tickets": ticket,
+        "staged_tickets": f"load_id bigint, batch_date date, {ticket}",
+        "ticket_sheets": SHEET,
+        "custom_fields": "entry_no bigint, field_id bigint, field_label string",
+    }
+    return {name: to_arrow_schema(StructType.fromDDL(ddl)) for name, ddl in definitions.items()}
+
+
 class DataFolder:
     """A folder with all input tables. Only the field dictionary has rows to begin with."""
 
     def __init__(self, spark, path):
         self.path = str(path)
-        tickets = to_ticket_rows(spark.createDataFrame([], schemas.DOCUMENT))
-        ticket = ", ".join(f"{name} {kind}" for name, kind in tickets.dtypes)
-        definitions = {
-            "ticket_docs": schemas.TICKET_DOCS,
-            "listing_pages": schemas.LISTING_PAGES,
-            "detail_responses": schemas.DETAIL_RESPONSES,
-            "stored_tickets": ticket,
-            "staged_tickets": f"load_id bigint, batch_date date, {ticket}",
-            "ticket_sheets": SHEET,
-            "custom_fields": "entry_no bigint, field_id bigint, field_label string",
-        }
-        self._schemas = {
-            name: to_arrow_schema(StructType.fromDDL(ddl)) for name, ddl in definitions.items()
-        }
+        self._schemas = table_schemas(spark)
         dictionary = [
             {"entry_no": number, "field_id": int(field), "field_label": field.name.title()}
             for number, field in enumerate(Field)
         ]
-        self.add(**dict.fromkeys(definitions, []) | {"custom_fields": dictionary})
+        self.add(**dict.fromkeys(self._schemas, []) | {"custom_fields": dictionary})
 
     def add(self, **tables):
         """Add a file with the given rows to each named table. Absent columns are null."""

@@ -12,6 +12,8 @@ from ticketmill.plans.learning.predictions import (
     predict_sla_breach,
 )
 from ticketmill.plans.learning.topics import cluster_ticket_topics
+from ticketmill.sources.datasets import read_table
+from ticketmill.sources.tables import Table
 from ticketmill.statements import statement
 
 PAST, NEW = datetime(2023, 5, 1), datetime(2023, 9, 1)
@@ -85,19 +87,20 @@ def test_a_steady_team_is_forecast_exactly_whatever_happens_later(spark, folder)
     assert (set(result.owner_team), result.actual.sum()) == ({""}, 50)
 
 
-@pytest.mark.parametrize("job", [*PREDICTIONS, cluster_ticket_topics])
+@pytest.mark.parametrize("job", PREDICTIONS)
 def test_the_same_input_gives_the_same_result(spark, sample, job):
     assert rows_of(job(spark, sample)) == rows_of(job(spark, sample))
 
 
-@pytest.mark.parametrize("job, expected", zip(PREDICTIONS, [0.5, None, None]))
+@pytest.mark.parametrize("job, expected", list(zip(PREDICTIONS, [0.5, None, None])))
 def test_nothing_to_learn_from(spark, folder, job, expected):
     data_dir = folder.add(stored_tickets=[{"id": 1, "created_date": NEW, "sla_solution_date": NEW}])
     assert rows_of(job(spark, data_dir)) == [(1, None, expected)]
 
 
 @pytest.mark.parametrize(
-    "job, expected", zip(PREDICTIONS, [pytest.approx(1, abs=0.4), "defeito", pytest.approx(80)])
+    "job, expected",
+    list(zip(PREDICTIONS, [pytest.approx(1, abs=0.4), "defeito", pytest.approx(80)])),
 )
 def test_one_bare_ticket_to_learn_from_and_unseen_values(spark, folder, job, expected):
     outcome = {"resolved_in": NEW, "category": " Defeito", "service_cost": 80.0}
@@ -123,6 +126,13 @@ def test_planted_problems_become_topics(spark, folder):
     ]
 
 
+def test_topics_do_not_depend_on_the_file_layout(spark, sample, output_dir):
+    reshuffled = read_table(spark, sample, "stored_tickets").repartition(5)
+    Table(spark, output_dir, "stored_tickets").replace(reshuffled)
+    first, second = (cluster_ticket_topics(spark, data_dir) for data_dir in (sample, output_dir))
+    assert rows_of(first) == rows_of(second)
+
+
 def test_no_recurring_word_gives_no_topic(spark, folder):
     data_dir = folder.add(stored_tickets=[{"id": 1}, {"id": 2, "subject": "único"}])
     assert rows_of(cluster_ticket_topics(spark, data_dir), "id", "topic") == [(1, None), (2, None)]

@@ -139,4 +139,5 @@ def fetch_from_live_service(
         read_table(spark, data_dir, "detail_responses"),
     )
     days = DayRange.trailing(as_of, lookback_days)
-    return Extraction.from_service(spark, service, days, output_dir).outcomes()
+    outcomes = Extraction.from_service(spark, service, days, output_dir).outcomes()
+    return outcomes.select("ticket_id", "outcome", "attempts", "payload")

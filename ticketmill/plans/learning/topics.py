@@ -20,6 +20,8 @@ _SUBJECT_WEIGHT = 3
 _LEAST_WORD_SHARE, _GREATEST_WORD_SHARE = 0.003, 0.5
 _MAX_WORDS = 10_000
 
+_TICKETS_PER_PARTITION = 250_000
+
 
 def cluster_ticket_topics(
     spark: SparkSession, data_dir: str, *, topics: int = 40, words_per_topic: int = 5
@@ -43,13 +45,17 @@ def cluster_ticket_topics(
         term_counter(vocabulary, output="counts"),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, seed=1, maxIter=10),
     ]
-    model = Pipeline(stages=stages).fit(tickets)
-    assigned = materialize(model.transform(tickets).selectExpr("id", "prediction AS cluster"))
+    vectors = Pipeline(stages=stages).fit(tickets).transform(tickets).select("id", "features")
+    # K-means draws its first centers partition by partition. Laying the rows out by the data alone
+    # gives the same topics whatever the files and the session look like.
+    partitions = 4 + total // _TICKETS_PER_PARTITION
+    laid_out = vectors.repartition(partitions, "id").sortWithinPartitions("id")
+    model = KMeans(k=topics, seed=1, maxIter=10).fit(laid_out)
+    assigned = materialize(model.transform(vectors).selectExpr("id", "prediction AS cluster"))
 
     # At most ``topics`` rows are collected, and their descriptions go back as constants.
-    centers = model.stages[-1].clusterCenters()
+    centers = model.clusterCenters()
     sizes = assigned.groupBy("cluster").count().orderBy(F.desc("count"), "cluster").take(topics)
     described = []
     for topic, (cluster, size) in enumerate(sizes, 1):
