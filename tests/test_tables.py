@@ -1,6 +1,9 @@
 """Committed tables and the shared scratch folder."""
 
+import subprocess
+import sys
 from pathlib import Path
+from textwrap import dedent
 from types import SimpleNamespace
 
 import pytest
@@ -87,6 +90,13 @@ def test_columns_can_be_added_but_not_retyped(reopen, rows):
         reopen().append(rows(("3", 1, "c")))
 
 
+def test_an_upsert_replaces_the_whole_row_even_with_fewer_columns(reopen, rows):
+    initial = rows((1, 1, "a"), (2, 1, "b"), (3, 1, "c"))
+    reopen(initial=initial).upsert(rows((1, 2, "d")).drop("version"), ["k"])
+    reopen().upsert(rows((2, 2, "e")).drop("version"), ["k"])
+    assert rows_of(reopen().read()) == [(1, None, "d"), (2, None, "e"), (3, 1, "c")]
+
+
 def test_append_new_skips_known_keys(reopen, rows):
     reopen().append_new(rows((1, 1, "a"), (5, 1, "b")), "k")
     reopen().append_new(rows((5, 2, "again"), (3, 1, "c")), "k")
@@ -112,6 +122,20 @@ def test_only_short_lived_results_are_removed_early(spark):
     assert lasting.count() == 3
 
 
+def test_intermediate_results_end_with_the_application(tmp_path):
+    program = f"""
+        from ticketmill.scratch import materialize
+        from ticketmill.session import build_session
+        spark = build_session("local[1]", {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+        print(*materialize(spark.range(1)).inputFiles())
+    """
+    package_root = Path(scratch.__file__).parent.parent
+    command = [sys.executable, "-c", dedent(program)]
+    run = subprocess.run(command, cwd=package_root, capture_output=True, text=True, timeout=300)
+    assert f"{tmp_path}/step-" in run.stdout
+    assert not list(tmp_path.glob("step-*"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -18,8 +18,8 @@ def upsert(
 
     Without ``version`` a change always wins, even with nulls or older values. With it, a change
     whose version columns compare below the target's is ignored. Several changes to the same key
-    all stay, so reduce a change log with ``latest_per_key`` first. Columns that only the changes
-    have are added, as null in the other rows. Both inputs are read more than once.
+    all stay, so reduce a change log with ``latest_per_key`` first. A column that only one side has
+    is null in the other's rows. Both inputs are read more than once.
     """
     target = target.unionByName(changes.limit(0), allowMissingColumns=True)
     if version:
@@ -31,7 +31,8 @@ def upsert(
         outdated = F.expr(f"{same_key} AND {struct_of(version)} < _version")
         changes = changes.join(held, outdated, "left_anti")
     kept = target.join(changes.selectExpr(*map(quoted, keys)), list(keys), "left_anti")
-    return kept.unionByName(changes).selectExpr(*map(quoted, target.columns))
+    merged = kept.unionByName(changes, allowMissingColumns=True)
+    return merged.selectExpr(*map(quoted, target.columns))
 
 
 def with_action(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,10 +18,11 @@ from ticketmill.sources.files import Location
 
 
 class _StepFolder(Location):
-    """A newly named folder for one result: the only kind of path that this package removes."""
+    """A new folder for one result: the only kind of path that this package removes."""
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_folder(spark, "step"))
+        self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
@@ -43,7 +44,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = _StepFolder(spark)
     _short_lived.get([]).append(folder)
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
