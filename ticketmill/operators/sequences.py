@@ -117,6 +117,7 @@ def cut_long_keys(
     spacing = max(piece_rows, 2 * total // MAX_CUTS)
     most_cuts = min(MAX_CUTS, 2 * total // spacing + 16)
     place, draw = struct_of(order), f"xxhash64({listed([*keys, *order])})"
+    # Only the places to cut are sampled and limited. Every row ends up in one of the two results.
     cuts = F.broadcast(
         rows.where(f"pmod({draw}, {spacing}) = 0")
         .selectExpr(*keys, f"{place} AS _cut", f"{draw} AS _draw")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.missing import nan_to_null
-from ticketmill.functions.quoting import literal, quoted
+from ticketmill.functions.quoting import listed, literal, quoted
 from ticketmill.operators.sequences import Running, with_running
 
 
@@ -28,6 +28,23 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return ranked.where(in_middle).groupBy(*keys, "size").agg(F.avg(value).alias("median"))
 
 
+def with_share_and_rank(rows: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Add each row's ``share`` of its key's total ``size``, and its ``rank``, largest first.
+
+    Rows of equal size have the same share and rank, so the window sees each size once. Sizes that
+    add up to N take fewer than 2 * sqrt(N) different values. ``rows`` is read twice.
+    """
+    by_key = f"PARTITION BY {listed(keys)}"
+    tiers = rows.groupBy(*keys, size).agg(F.expr("count(*) AS _tied"))
+    ranked = tiers.selectExpr(
+        *keys,
+        size,
+        f"{size} / sum({size} * _tied) OVER ({by_key}) AS share",
+        f"int(sum(_tied) OVER ({by_key} ORDER BY {size} DESC) - _tied + 1) AS rank",
+    )
+    return rows.join(ranked, [*keys, size], "left")
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: how many values are missing, blank and distinct, and the longest text.
 

@@ -7,8 +7,9 @@ from ticketmill.functions.times import hours_between, seconds_between
 from ticketmill.model.custom_fields import Field, field_text
 from ticketmill.model.days import Day, parse_day
 from ticketmill.model.versions import OWNER_TEAM, newest_undeleted
-from ticketmill.operators.statistics import exact_median
+from ticketmill.operators.statistics import exact_median, with_share_and_rank
 from ticketmill.plans.reports.tickets import undeleted_tickets
+from ticketmill.scratch import materialize
 from ticketmill.sources.datasets import read_table
 
 # The rank of an estimated percentile is off by at most one row in this many.
@@ -39,13 +40,9 @@ def sla_delay_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("resolved_in > sla_solution_date")
         .selectExpr(*keys, f"{hours_between('sla_solution_date', 'resolved_in')} AS hours")
     )
-    # Reasons are picked from a list, so the windows see few rows per team.
-    return exact_median(delays, keys, "hours").selectExpr(
-        *keys,
-        "size AS tickets",
-        "size / sum(size) OVER (PARTITION BY owner_team) AS share",
-        "median AS median_delay_hours",
-        "rank() OVER (PARTITION BY owner_team ORDER BY size DESC) AS reason_rank",
+    reasons = materialize(exact_median(delays, keys, "hours"))
+    return with_share_and_rank(reasons, ["owner_team"], "size").selectExpr(
+        *keys, "size AS tickets", "share", "median AS median_delay_hours", "rank AS reason_rank"
     )
 
 
