@@ -39,12 +39,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def application_folder(spark: SparkSession) -> str:
+    """A new, empty folder that is removed when the application ends."""
+    return _StepFolder(spark).path
+
+
+def materialize(rows: DataFrame, **parquet_options: object) -> DataFrame:
     """Compute ``rows`` once and read them from files that last until the application ends."""
     spark = rows.sparkSession
     folder = _StepFolder(spark)
     _short_lived.get([]).append(folder)
-    rows.write.parquet(folder.path, mode="append")
+    rows.write.options(**parquet_options).parquet(folder.path, mode="append")
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

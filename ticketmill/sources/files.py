@@ -44,11 +44,15 @@ class Location:
             stream.close()
 
     def publish_json(self, content: dict) -> None:
-        """Create a small JSON file that appears whole or not at all, and replaces nothing."""
+        """Like ``publish``, for a JSON file."""
+        self.publish(json.dumps(content, default=str).encode())
+
+    def publish(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all, and replaces nothing."""
         draft = self._new_path(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(content, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
