@@ -10,7 +10,7 @@ from ticketmill.llm.block_max_search import quantize, top_k
 from ticketmill.llm.packing import cut_pieces, place_pieces
 from ticketmill.llm.quality import judge_quality
 from ticketmill.llm.repeated_passages import cut_spans, repeated_spans
-from ticketmill.llm.sentence_pieces import decode_pieces, encode_pieces
+from ticketmill.llm.sentence_pieces import encode_pieces
 from ticketmill.llm.simhash import near_copy_groups
 from ticketmill.llm.tasks import parallelism
 from ticketmill.llm.token_files import read_token_files, write_token_files
@@ -63,11 +63,8 @@ def sentence_piece_digests(
 ) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the decoded text."""
     model = tokenizer_file("piece_bpe_32k.model", tokenizer_dir)
-    return decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model).selectExpr(
-        "doc_id",
-        "length(ids) DIV 4 AS n_tokens",
-        "sha2(ids, 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+    return encode_pieces(read_documents(spark, data_dir), model, decode_again=True).selectExpr(
+        "doc_id", "n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256"
     )
 
 

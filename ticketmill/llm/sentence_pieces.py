@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from functools import cached_property
 from heapq import heapify, heappop, heappush
-from itertools import groupby
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,24 +19,37 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from ticketmill.llm.ragged import TOKEN_ID, from_binary, join_rows
-from ticketmill.llm.tasks import map_batches
-from ticketmill.llm.tokenization import WordCache, encode_with, pack_ids
+from ticketmill.llm.ragged import TOKEN_ID, from_binary
+from ticketmill.llm.tasks import map_batches, texts_of
+from ticketmill.llm.tokenization import BATCH_BYTES, TOKENIZED, WordCache, pack_ids, token_columns
 
 _SPACE_SYMBOL = "▁"
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _KIND = ModelProto.SentencePiece
 _WORDS_PER_CHECK = 20_000
 
 
-def encode_pieces(documents: DataFrame, model_path: str, add_markers: bool = True) -> DataFrame:
+def encode_pieces(
+    documents: DataFrame, model_path: str, add_markers: bool = True, decode_again: bool = False
+) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` for every row, between the begin and end ids if asked for.
 
     In each batch, every newly merged word and one whole text are also encoded by the sentencepiece
     library, and a difference fails the job. An empty or null text has only the markers. Repeated
     rows and rows without a ``doc_id`` are encoded like any other; other columns are ignored.
+
+    ``decode_again`` adds the ``text`` that ``decode_pieces`` would give, in the same pass.
     """
     model = PieceModel(Path(model_path).read_bytes())
-    return encode_with(documents, model, *(model.markers if add_markers else ()))
+    markers = model.markers if add_markers else ()
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def encode(batch):
+        columns = token_columns(batch["doc_id"], shared.value.encode(batch["text"]), *markers)
+        return columns | ({"text": shared.value.decode(columns["ids"])} if decode_again else {})
+
+    schema = f"{TOKENIZED}, text string" if decode_again else TOKENIZED
+    return map_batches(texts_of(documents), encode, schema, batch_bytes=BATCH_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -113,23 +126,20 @@ class PieceModel:
     def decode(self, rows: pa.Array) -> list[str]:
         """The text of each row of ids."""
         ids, offsets = from_binary(rows, TOKEN_ID)
-        ids = np.where(ids < len(self._kinds), ids, self._unknown_id)
-        spelled = join_rows(self._surface_column.take(ids), offsets)
-        return [
-            self._to_text(content, ids[first:end])
-            for content, first, end in zip(spelled.to_pylist(), offsets, offsets[1:])
-        ]
+        return [self._to_text(ids[first:end]) for first, end in pairwise(offsets)]
 
-    def _to_text(self, content: bytes, ids: np.ndarray) -> str:
+    def _to_text(self, ids: np.ndarray) -> str:
+        ids = np.where(ids < len(self._kinds), ids, self._unknown_id)
         visible = np.flatnonzero(self._kinds[ids] != _KIND.CONTROL)
         if not len(visible):
             return ""
-        text = content.decode(errors="replace")
-        if "�" in text or visible[-1] - visible[0] >= len(visible):
+        content, _ = from_binary(self._surface_column.take(ids))
+        text = content.tobytes().decode(errors="replace")
+        if _REPLACEMENT in text or visible[-1] - visible[0] >= len(visible):
             # A control piece cuts a character in two, and every stray byte is replaced singly.
             runs = groupby((self._surfaces[number] for number in ids), bool)
             text = "".join(b"".join(run).decode(errors="surrogateescape") for _, run in runs)
-            text = re.sub("[\udc80-\udcff]", "�", text)
+            text = re.sub("[\udc80-\udcff]", _REPLACEMENT, text)
         opens_with_piece = self._kinds[ids[visible[0]]] == _KIND.NORMAL
         return text.removeprefix(self._prefix) if opens_with_piece else text
 

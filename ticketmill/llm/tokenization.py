@@ -21,8 +21,9 @@ from ticketmill.llm.tasks import map_batches, texts_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 TOKENIZED = "doc_id long, n_tokens long, ids binary"
+# Every batch passes over the whole cache once, so batches are larger here than elsewhere.
+BATCH_BYTES = 12 * 2**20
 
-_BATCH_BYTES = 12 * 2**20
 # White space outside ASCII.
 _WIDE_SPACES = [*"\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
 
@@ -38,24 +39,25 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int | None = Non
     No special tokens are added but ``end_id``, which also ends an empty or null text. Repeated
     rows and rows without a ``doc_id`` are encoded like any other.
     """
-    encoder = JsonTokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
-    return encode_with(documents, encoder, after=[] if end_id is None else [end_id])
-
-
-def encode_with(
-    documents: DataFrame, encoder, before: Sequence[int] = (), after: Sequence[int] = ()
-) -> DataFrame:
-    """Encode every text by ``encoder.encode`` and put the given ids around it."""
     # The broadcast holds one vocabulary. A worker keeps it, and its cache, from task to task.
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
-    head, tail = (np.array(ids, TOKEN_ID).tobytes() for ids in (before, after))
+    tokenizer = JsonTokenizer(Path(tokenizer_path).read_text(encoding="utf-8"))
+    shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
+    ending = [] if end_id is None else [end_id]
 
     def encode(batch):
-        ids = pc.binary_join_element_wise(head, shared.value.encode(batch["text"]), tail, b"")
-        n_tokens = pc.divide(pc.binary_length(ids), TOKEN_ID.itemsize)
-        return {"doc_id": batch["doc_id"], "n_tokens": n_tokens, "ids": ids}
+        return token_columns(batch["doc_id"], shared.value.encode(batch["text"]), after=ending)
+
+    return map_batches(texts_of(documents), encode, TOKENIZED, batch_bytes=BATCH_BYTES)
+
 
-    return map_batches(texts_of(documents), encode, TOKENIZED, batch_bytes=_BATCH_BYTES)
+def token_columns(
+    doc_ids: pa.Array, ids: pa.Array, before: Sequence[int] = (), after: Sequence[int] = ()
+) -> dict[str, pa.Array]:
+    """The columns of ``TOKENIZED``, with the given ids put around those of each text."""
+    head, tail = (np.array(marks, TOKEN_ID).tobytes() for marks in (before, after))
+    ids = pc.binary_join_element_wise(head, ids, tail, b"")
+    n_tokens = pc.divide(pc.binary_length(ids), TOKEN_ID.itemsize)
+    return {"doc_id": doc_ids, "n_tokens": n_tokens, "ids": ids}
 
 
 def pack_ids(rows: Sequence[Sequence[int]]) -> pa.Array:
