@@ -22,7 +22,7 @@ from ticketmill.llm.tasks import map_batches, texts_of
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 TOKENIZED = "doc_id long, n_tokens long, ids binary"
 # Every batch passes over the whole cache once, so batches are larger here than elsewhere.
-BATCH_BYTES = 12 * 2**20
+BATCH_BYTES = 6 * 2**20
 
 # White space outside ASCII.
 _WIDE_SPACES = [*"\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
@@ -87,7 +87,10 @@ class WordCache:
     def _look_up(self, words: pa.Array) -> pa.Array:
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget_half()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built over the batch's words, which are far fewer than those held.
+        in_batch = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid()).to_numpy()
         unknown = places < 0
         if unknown.any():
             new = words.filter(unknown)
@@ -134,8 +137,10 @@ class JsonTokenizer:
 
     @cached_property
     def _cache(self) -> WordCache | None:
-        cache, probe = WordCache(self._encode_words), pa.array([self._PROBE])
-        return cache if cache.encode(probe) == self._encode_each(probe) else None
+        probe = pa.array([self._PROBE])
+        singly, together = WordCache(self._encode_each), WordCache(self._encode_words)
+        agree = singly.encode(probe) == together.encode(probe) == self._encode_each(probe)
+        return together if agree else None
 
     def _ids(self, text: str) -> list[int]:
         return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
