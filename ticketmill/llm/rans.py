@@ -14,8 +14,8 @@ from ticketmill.llm.ragged import TOKEN_ID, offsets_of
 
 # Frequencies add up to 2 ** PRECISION, which also limits the token ids.
 PRECISION = 20
-MAX_LANES = 1024
-STEPS_PER_SEGMENT = 512
+MAX_LANES = 2048
+STEPS_PER_SEGMENT = 256
 
 _STATE, _WORD = np.dtype("<i8"), np.dtype("<u4")
 # A state stays in [2 ** 31, 2 ** 63).

@@ -21,7 +21,14 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from ticketmill.llm.ragged import TOKEN_ID, from_binary
 from ticketmill.llm.tasks import map_batches, texts_of
-from ticketmill.llm.tokenization import BATCH_BYTES, TOKENIZED, WordCache, pack_ids, token_columns
+from ticketmill.llm.tokenization import (
+    BATCH_BYTES,
+    CLOSING_MARKS,
+    TOKENIZED,
+    WordCache,
+    pack_ids,
+    token_columns,
+)
 
 _SPACE_SYMBOL = "▁"
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
@@ -147,7 +154,7 @@ class PieceModel:
         parts = []
         for first in range(0, len(words), _WORDS_PER_CHECK):
             some = words.slice(first, _WORDS_PER_CHECK).to_numpy(zero_copy_only=False).tolist()
-            parts.append(pack_ids([self._encode_word(word) for word in some]))
+            parts.append(pack_ids(map(self._encode_word, some)))
             _require_agreement(self._word_library, some, parts[-1])
         return pa.concat_arrays(parts)
 
@@ -188,7 +195,7 @@ def _require_agreement(
 
 def _require_supported(model: ModelProto) -> None:
     trainer, normalizer = model.trainer_spec, model.normalizer_spec
-    across_words = re.compile(rf"[^\s{_SPACE_SYMBOL}][\n{_SPACE_SYMBOL}]")
+    across_words = re.compile(rf"[^\s{_SPACE_SYMBOL}][\n{_SPACE_SYMBOL}]|[A-Za-z][{CLOSING_MARKS}]")
     obstacles = {
         "is not of the merge type": trainer.model_type != TrainerSpec.BPE,
         "has no byte fallback": not trainer.byte_fallback,

@@ -1,13 +1,13 @@
 """Turning texts into token ids.
 
 Most words of a corpus have been seen before, and the usual tokenizers never join a word with the
-white space that follows it. So each worker encodes a word once and looks it up from then on.
+space or punctuation that follows it. So each worker encodes a word once and then looks it up.
 """
 
 import os
-from collections.abc import Callable, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from ticketmill.llm.ragged import TOKEN_ID, from_binary, join_rows, offsets_of, to_binary
+from ticketmill.llm.ragged import TOKEN_ID, from_binary, join_rows, to_binary
 from ticketmill.llm.tasks import map_batches, texts_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -24,6 +24,10 @@ TOKENIZED = "doc_id long, n_tokens long, ids binary"
 # Every batch passes over the whole cache once, so batches are larger here than elsewhere.
 BATCH_BYTES = 6 * 2**20
 
+# Punctuation that starts a word of its own when it follows a letter.
+CLOSING_MARKS = '!"#$%&)*,.:;?'
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 # White space outside ASCII.
 _WIDE_SPACES = [*"\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
 
@@ -60,17 +64,21 @@ def token_columns(
     return {"doc_id": doc_ids, "n_tokens": n_tokens, "ids": ids}
 
 
-def pack_ids(rows: Sequence[Sequence[int]]) -> pa.Array:
+def pack_ids(rows: Iterable[list[int]]) -> pa.Array:
     """Lists of ids as a binary column."""
-    ids = np.fromiter(chain.from_iterable(rows), TOKEN_ID)
-    return to_binary(ids, offsets_of([len(row) for row in rows]))
+    ids, offsets = array("I"), array("q", [0])
+    for row in rows:
+        ids.fromlist(row)
+        offsets.append(len(ids))
+    return to_binary(np.array(ids, TOKEN_ID), np.array(offsets))
 
 
 class WordCache:
     """Encodes texts word by word, asking ``encode_words`` only for the words it does not hold.
 
-    A word starts at a space or line feed that follows anything but white space. When words and
-    ids exceed ``max_bytes``, the half that was used longest ago is forgotten.
+    A word starts at a space or line feed that follows anything but white space, and at one of the
+    ``CLOSING_MARKS`` that follows an ASCII letter. When words and ids exceed ``max_bytes``, the
+    half that was used longest ago is forgotten.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.Array], max_bytes: int = 40 * 2**20):
@@ -80,7 +88,7 @@ class WordCache:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as a binary column."""
-        words, offsets = _cut_before_spaces(texts)
+        words, offsets = _cut_into_words(texts)
         words = words.dictionary_encode()
         return join_rows(self._look_up(words.dictionary).take(words.indices), offsets)
 
@@ -111,14 +119,11 @@ class WordCache:
 class JsonTokenizer:
     """A tokenizer of the tokenizers library that encodes Arrow columns.
 
-    It works through a ``WordCache`` if that gives the right ids for a probe text, and otherwise
-    encodes each text as a whole.
+    It works through a ``WordCache`` if that gives the right ids for a probe text and for all added
+    tokens, and otherwise encodes each text as a whole.
     """
 
-    _PROBE = "It's one of the  12 cases,\nthat is: a.\n\nB \n\tc .\r\nÉté\xa0 (x) ?  "
-    # A call costs more than a word, so words are encoded in strings with this between them.
-    _MARK = " \x01"
-    _WORDS_PER_STRING = 256
+    _PROBE = "It's one of the  12 cases,\nthat is: a.\n\nB \n\tc .\r\nd\xa0 (x) ? inMixed ÉTÉ!!  "
 
     def __init__(self, definition: str):
         self._definition = definition
@@ -137,40 +142,39 @@ class JsonTokenizer:
 
     @cached_property
     def _cache(self) -> WordCache | None:
-        probe = pa.array([self._PROBE])
-        singly, together = WordCache(self._encode_each), WordCache(self._encode_words)
-        agree = singly.encode(probe) == together.encode(probe) == self._encode_each(probe)
-        return together if agree else None
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        cache, probe = WordCache(self._encode_words), pa.array([" ".join([self._PROBE, *added])])
+        return cache if cache.encode(probe) == self._encode_each(probe) else None
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """What the library's steps before its model make of each letter and of a leading space."""
 
-    def _ids(self, text: str) -> list[int]:
-        return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        def prepared(text):
+            normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+            text = normalizer.normalize_str(text) if normalizer is not None else text
+            if splitter is None:
+                return text
+            return "".join(part for part, _ in splitter.pre_tokenize_str(text))
+
+        spelling = {ord(letter): prepared(letter) for letter in _LATIN_LETTERS}
+        return spelling | {ord(" "): prepared(" a").removesuffix(prepared("a"))}
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        rows = texts.to_numpy(zero_copy_only=False)
-        return pa.array([np.array(self._ids(row), TOKEN_ID).tobytes() for row in rows], pa.binary())
+        encode, rows = self._library.encode_batch_fast, texts.to_numpy(zero_copy_only=False)
+        return pack_ids(encode([row], add_special_tokens=False)[0].ids for row in rows)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        # Only a word from the middle of a text means the same between two marks.
-        inner = pc.match_substring_regex(words, r"^[ \n][^\x01]*[^\x00-\x20\x{85}\pZ]$")
-        inner = inner.to_numpy(zero_copy_only=False)
-        ids = [self._encode_each(words.filter(~inner)), self._encode_marked(words.filter(inner))]
-        return pa.concat_arrays(ids).take(np.argsort(np.argsort(inner, kind="stable")))
-
-    def _encode_marked(self, words: pa.Array) -> pa.Array:
-        mark = self._ids(self._MARK)
-        if not mark or not len(words):
-            return self._encode_each(words)
-        bounds = np.append(np.arange(0, len(words), self._WORDS_PER_STRING), len(words))
-        strings = join_rows(pc.binary_join_element_wise(words, self._MARK, ""), bounds)
-        ids, _ = from_binary(self._encode_each(strings.cast(pa.string())), TOKEN_ID)
-        ends = np.flatnonzero(ids == mark[-1])
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        unmarked = np.delete(ids, np.subtract.outer(ends, np.arange(len(mark))).ravel())
-        return to_binary(unmarked, offsets_of(np.diff(ends, prepend=-1) - len(mark)))
-
-
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """A word of plain letters goes straight to the model, which is three times as fast."""
+        plain = np.asarray(pc.match_substring_regex(words, f"^ [{_LATIN_LETTERS}]+$"))
+        spelled = "\n".join(words.filter(plain).to_numpy(zero_copy_only=False))
+        tokens = map(self._library.model.tokenize, spelled.translate(self._spelling).splitlines())
+        direct = pack_ids([token.id for token in word] for word in tokens)
+        ids = pa.concat_arrays([self._encode_each(words.filter(~plain)), direct])
+        return ids.take(np.argsort(np.argsort(plain, kind="stable"), kind="stable"))
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts with their leading white space, and where each text's words start."""
     content, offsets = from_binary(texts)
     cut = np.zeros(len(content) + 1, bool)
@@ -181,6 +185,9 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         for distance, byte in enumerate(reversed(space.encode()), 1):
             places = places[content[places - distance] == byte]
         cut[places] = False
+    is_letter = (content | 0x20) - ord("a") < 26
+    after_letter = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~cut[1:-1]) + 1
+    cut[after_letter] = np.isin(content[after_letter], [*CLOSING_MARKS.encode()])
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     return to_binary(content, cuts), np.searchsorted(cuts, offsets)
