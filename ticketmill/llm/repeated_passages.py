@@ -26,6 +26,8 @@ from ticketmill.operators.joins import filter_by_keys, salted_join
 
 _WORDS = f"regexp_extract_all(text, {literal(f'[^{SEPARATORS}]+')}, 0)"
 _WORD_AND_SPACE = literal(f"[^{SEPARATORS}]+[{SEPARATORS}]*")
+# Tables with this key grow with the corpus. They are hashed by partition, so no text is sorted.
+_ROW = ["doc_id", "version"]
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,7 +83,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
         array_join(flatten(zip_with(
             array_prepend(spans.end, 0), array_append(spans.first, size(words)),
             (first, end) -> slice(words, first + 1, end - first))), ''))[0]"""
-    return rows.join(spans, ["doc_id", "version"], "left").selectExpr(
+    return rows.join(spans.hint("shuffle_hash"), _ROW, "left").selectExpr(
         "document",
         f"if(spans IS NULL, document.text, {kept}) AS kept_text",
         "coalesce(aggregate(spans, 0L, (n, span) -> n + span.end - span.first), 0) AS n_removed",
@@ -182,7 +184,7 @@ def _cut_passages(rows: DataFrame, places: DataFrame) -> DataFrame:
         struct(place, array_join(slice(words, place.start + 1, place.n_words), ' ') AS passage)))"""
     return (
         filter_by_keys(rows, places.select("doc_id"))
-        .join(places, ["doc_id", "version"])
+        .join(places.hint("shuffle_hash"), _ROW)
         .selectExpr("doc_id", "version", f"inline({passages}[0]) AS (place, passage)")
         .selectExpr(
             "doc_id",
