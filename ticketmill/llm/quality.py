@@ -8,6 +8,9 @@ from ticketmill.llm.words import SEPARATORS
 from ticketmill.operators.joins import filter_by_keys, salted_join
 from ticketmill.scratch import materialize
 
+# At this length, chance alone makes a text's perplexity vary about as much as all texts do.
+_FEW_TOKENS = 30
+
 
 def judge_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.0) -> DataFrame:
     """``(doc_id, lang, perplexity, threshold, keep)`` for each row of ``(doc_id, text, lang)``.
@@ -15,8 +18,8 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.0)
     Perplexity comes from a trigram model of all ``trusted`` documents. Its usual level depends on
     the language, so each language has its own threshold: on a log scale, ``fence`` interquartile
     ranges above the upper quartile of all its documents. Unlike a fixed share, that rejects next to
-    nothing in a clean corpus. The trusted documents are left out of the quartiles, because the
-    model knows them by heart.
+    nothing in a clean corpus. The fence is wider for a text of few words, whose perplexity varies
+    more. The trusted documents are left out of the quartiles, as the model knows them by heart.
 
     A text without words is rejected. A null language is a language of its own, and one with
     trusted documents only has no threshold. Rows that share a ``doc_id``, or have none, share their
@@ -32,12 +35,14 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.0)
     )
     known = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     scored = materialize(
-        rows.join(scores.selectExpr("struct(doc_id) AS document", "perplexity"), "document")
+        rows.join(scores.selectExpr("struct(doc_id) AS document", "* EXCEPT (doc_id)"), "document")
         .join(known, "doc_id", "left")
         .drop("document")
     )
-    thresholds = materialize(_thresholds(scored.where("trusted IS NULL"), fence))
-    return salted_join(scored, thresholds, ["language"], "doc_id", "left").selectExpr(
+    quartiles = materialize(_quartiles(scored.where("trusted IS NULL")))
+    margin = f"{fence} * (upper - lower) * sqrt(1 + {_FEW_TOKENS} / n_tokens)"
+    judged = salted_join(scored, quartiles, ["language"], "doc_id", "left")
+    return judged.selectExpr("*", f"exp(upper + {margin}) AS threshold").selectExpr(
         "doc_id",
         "language.lang",
         "perplexity",
@@ -52,7 +57,8 @@ def drop_low_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.
     return filter_by_keys(documents, rejected.select("doc_id"), keep=False)
 
 
-def _thresholds(scored: DataFrame, fence: float) -> DataFrame:
+def _quartiles(scored: DataFrame) -> DataFrame:
+    """The ``lower`` and ``upper`` quartile of each language's log perplexity."""
     # In steps of a thousandth, a language has some thousand values however many documents it has.
     level = F.expr("ceil(ln(perplexity) * 1000) / 1000 AS level")
     histogram = scored.groupBy("language", level).count()
@@ -60,7 +66,5 @@ def _thresholds(scored: DataFrame, fence: float) -> DataFrame:
     return (
         histogram.groupBy("language")
         .agg(quartiles)
-        .selectExpr(
-            "language", f"exp(quartiles[1] + {fence} * (quartiles[1] - quartiles[0])) AS threshold"
-        )
+        .selectExpr("language", "quartiles[0] AS lower", "quartiles[1] AS upper")
     )
