@@ -136,3 +136,43 @@ def test_topics_do_not_depend_on_the_file_layout(spark, sample, output_dir):
 def test_no_recurring_word_gives_no_topic(spark, folder):
     data_dir = folder.add(stored_tickets=[{"id": 1}, {"id": 2, "subject": "único"}])
     assert rows_of(cluster_ticket_topics(spark, data_dir), "id", "topic") == [(1, None), (2, None)]
+
+
+@pytest.fixture(scope="module")
+def lopsided(spark, tmp_path_factory):
+    """50,000 tickets: two large teams that sort after 601 small ones, and one rare problem."""
+    problem = "if(id % 500 = 499, 0, id % 7 + 1)"
+    tickets = spark.range(50_000).selectExpr(
+        "id",
+        "false AS is_deleted",
+        f"timestamp_ntz '{PAST}' + make_dt_interval(if(id < 42000, 0, 200)) AS created_date",
+        "if(id % 4 < 2, 'z' || id % 4, 'a' || id % 601) AS owner_team",
+        "double(array(10, 10000, 300, 300)[int(id % 4)]) AS service_cost",
+        "created_date AS sla_solution_date",
+        "60L AS sla_solution_time",
+        "created_date + make_dt_interval(int(id % 2)) AS resolved_in",
+        f"'kind ' || {problem} AS category",
+        f"'Falha ' || if({problem} = 0, 'E031 CC', 'tipo' || {problem}) || ' ' || id AS subject",
+        *[f"'' AS {name}" for name in ("urgency", "service_first_level", "service_detail")],
+    )
+    data_dir = str(tmp_path_factory.mktemp("lopsided"))
+    Table(spark, data_dir, "stored_tickets").replace(tickets)
+    return data_dir
+
+
+def test_large_teams_among_hundreds_get_their_own_costs_and_risks(spark, lopsided):
+    costs = estimate_service_cost(spark, lopsided).where("id % 4 < 2").toPandas()
+    assert list(costs.predicted_cost) == pytest.approx(list(costs.actual_cost), rel=0.05)
+    risks = predict_sla_breach(spark, lopsided).where("id % 4 < 2").toPandas()
+    assert (risks.risk - risks.breached).abs().max() < 0.05
+
+
+def test_a_rare_category_is_known_by_its_short_words(spark, lopsided):
+    scored = classify_ticket_category(spark, lopsided).toPandas()
+    assert (scored.actual_category == "kind 0").sum() == 16
+    assert (scored.actual_category == scored.predicted_category).all()
+
+
+def test_a_rare_problem_gets_a_topic_in_its_own_words(spark, lopsided):
+    rare = cluster_ticket_topics(spark, lopsided).where("id % 500 = 499")
+    assert set(rows_of(rare, "topic_tickets", "typical_words")) == {(100, "cc, e031")}

@@ -8,7 +8,7 @@ ACCENTED = "áàâãçéêíóôõúü"
 PLAIN = "aaaaceeiooouu"
 
 _COMBINING_MARK = literal(r"\p{M}")
-_WORD = literal(r"\p{L}{3,}")
+_WORD = literal(r"[\p{L}\p{N}]+")
 
 
 def folded(text: Sql) -> Sql:
@@ -18,5 +18,5 @@ def folded(text: Sql) -> Sql:
 
 
 def distinct_words(text: Sql) -> Sql:
-    """The folded words of three letters or more in the whole text, each once."""
+    """The folded runs of letters and digits in the whole text, each once."""
     return f"array_distinct(regexp_extract_all({folded(text)}, {_WORD}, 0))"

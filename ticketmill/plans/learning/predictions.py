@@ -5,9 +5,10 @@ on. The true outcome is returned beside the prediction, so every run is also a h
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,22 +16,24 @@ from ticketmill.functions.missing import is_finite
 from ticketmill.functions.quoting import Sql
 from ticketmill.functions.words import distinct_words, folded
 from ticketmill.model.days import Day, parse_day
-from ticketmill.plans.learning.vocabulary import commonest_terms, term_counter
+from ticketmill.operators.joins import salted_join
 from ticketmill.plans.reports.tickets import undeleted_tickets
-from ticketmill.scratch import materialize, materialize_counting, measuring
+from ticketmill.scratch import application_folder, materialize, measuring
 
 _LABELS = ("category", "urgency", "service_first_level", "owner_team")
-_LABEL_TRAITS = ", ".join(f"'{label}=' || {folded(label)}" for label in _LABELS)
+_LABEL_TRAITS = [f"'{label}=' || {folded(label)}" for label in _LABELS]
 
-# A regression has a coefficient for this many traits at most. Rarer and unseen ones have no effect.
-_MAX_TRAITS = 500
+# Every trait is hashed to two of this many coefficients, so sharing one with another does no harm.
+_COEFFICIENTS = 2**15
 
 # Pulls coefficients towards zero, about as strongly as this many tickets without any effect would.
 _PRIOR = 5
 
-# Rarer words are mostly names of plants and people, which say nothing about the category.
-_LEAST_WORD_SHARE = 0.003
-_MAX_WORDS = 10_000
+# A word starts out with this many tickets spread over the categories like all tickets. So the name
+# of a plant that was seen twice says little, and the word of a rare category soon says much.
+_WORD_PRIOR = 30
+
+_MODELS = {LogisticRegression: LogisticRegressionModel, LinearRegression: LinearRegressionModel}
 
 
 def predict_sla_breach(
@@ -41,13 +44,14 @@ def predict_sla_breach(
     past, new = _split(
         undeleted_tickets(spark, data_dir).where("sla_solution_date IS NOT NULL"),
         split_day,
-        f"array({_LABEL_TRAITS}, {time_allowed}) AS terms",
+        _terms(*_LABEL_TRAITS, time_allowed),
         "resolved_in > sla_solution_date AS breached",
     )
-    model = _regress_on_traits(past, "int(breached)", family="binomial")
+    model = _regress_on_traits(past, "int(breached)", LogisticRegression(family="binomial"))
     if model is None:
         return new.selectExpr("id", "breached", "0.5D AS risk")
-    return model.transform(new).selectExpr("id", "breached", "round(prediction, 6) AS risk")
+    risk = F.round(vector_to_array("probability")[1], 6).alias("risk")
+    return model.transform(new).select("id", "breached", risk)
 
 
 def estimate_service_cost(
@@ -61,10 +65,10 @@ def estimate_service_cost(
     past, new = _split(
         undeleted_tickets(spark, data_dir),
         split_day,
-        f"array({_LABEL_TRAITS}) AS terms",
+        _terms(*_LABEL_TRAITS),
         f"if({is_usable}, service_cost, NULL) AS actual_cost",
     )
-    model = _regress_on_traits(past, "ln(actual_cost)", family="gaussian")
+    model = _regress_on_traits(past, "ln(actual_cost)", LinearRegression(solver="l-bfgs"))
     if model is None:
         return new.selectExpr("id", "actual_cost", "double(NULL) AS predicted_cost")
     estimate = "round(exp(prediction), 2) AS predicted_cost"
@@ -74,29 +78,26 @@ def estimate_service_cost(
 def classify_ticket_category(
     spark: SparkSession, data_dir: str, *, split_day: Day = "2023-09-01"
 ) -> DataFrame:
-    """The category that a ticket's subject suggests, by naive Bayes over its words."""
+    """The category that a ticket's subject suggests, by naive Bayes over all its words.
+
+    The model is a table of words and categories that is joined to the tickets, so there may be any
+    number of either. A subject without a known word gets the commonest category.
+    """
+    # Every ticket also has the empty word, whose counts are those of the categories.
     past, new = _split(
         undeleted_tickets(spark, data_dir),
         split_day,
         "nullif(lower(trim(category)), '') AS actual_category",
-        f"{distinct_words('subject')} AS terms",
+        f"explode(array_append({distinct_words('subject')}, '')) AS word",
     )
-    examples, tickets = materialize_counting(past.where("actual_category IS NOT NULL"))
-    if not tickets:
-        return new.selectExpr("id", "actual_category", "string(NULL) AS predicted_category")
-
-    vocabulary = commonest_terms(examples, _MAX_WORDS, f"count / {tickets} >= {_LEAST_WORD_SHARE}")
-    stages = [
-        StringIndexer(inputCol="actual_category", outputCol="label", handleInvalid="keep"),
-        term_counter(vocabulary),
-        NaiveBayes(),
-    ]
-    model = Pipeline(stages=stages).fit(examples)
-    naming = IndexToString(
-        inputCol="prediction", outputCol="predicted_category", labels=model.stages[0].labels
+    weights = _word_weights(past.selectExpr("word", "actual_category AS category").dropna())
+    return (
+        salted_join(new, weights, ["word"], "id", "left")
+        .groupBy("id", "actual_category", "category")
+        .agg(F.expr("max(prior) + sum(weight) AS score"))
+        .groupBy("id", "actual_category")
+        .agg(F.expr("max_by(category, struct(score, category)) AS predicted_category"))
     )
-    named = naming.transform(model.transform(new))
-    return named.select("id", "actual_category", "predicted_category")
 
 
 def _split(tickets: DataFrame, split_day: Day, *columns: Sql) -> tuple[DataFrame, DataFrame]:
@@ -105,25 +106,57 @@ def _split(tickets: DataFrame, split_day: Day, *columns: Sql) -> tuple[DataFrame
     return past.selectExpr(*columns), new.selectExpr("id", *columns)
 
 
-def _regress_on_traits(tickets: DataFrame, outcome: Sql, family: str) -> PipelineModel | None:
+def _terms(*traits: Sql) -> Sql:
+    return f"flatten(transform(array({', '.join(traits)}), t -> array(t, '+' || t))) AS terms"
+
+
+def _word_weights(uses: DataFrame) -> DataFrame:
+    """``(word, category, prior, weight)``: log odds, as decimals so that sums are repeatable.
+
+    A word adds nothing to a category that never had it. So among the categories that share no word
+    with a ticket only the commonest can win, and only it keeps a row for the empty word.
+    """
+    counts, totals = measuring(
+        uses.groupBy("word", "category").count(), tickets="sum(if(word = '', count, 0))"
+    )
+    counts = materialize(counts)
+    shares = counts.where("word = ''").selectExpr(
+        "category", f"count / {totals.get['tickets'] or 1} AS share"
+    )
+    by_word = salted_join(counts.where("word <> ''"), shares, ["category"], "word")
+    commonest = shares.orderBy(F.desc("share"), F.desc("category")).limit(1)
+    return by_word.unionByName(commonest.selectExpr("*", "'' AS word", "0 AS count")).selectExpr(
+        "word",
+        "category",
+        "CAST(ln(share) AS DECIMAL(9, 6)) AS prior",
+        f"CAST(log1p(count / ({_WORD_PRIOR} * share)) AS DECIMAL(9, 6)) AS weight",
+    )
+
+
+def _regress_on_traits(
+    tickets: DataFrame, outcome: Sql, learner: LogisticRegression | LinearRegression
+) -> PipelineModel | None:
     """Fit ``outcome`` to the traits listed in ``terms``. None if no ticket has an outcome.
 
-    Tickets with equal traits become one weighted row. That gives the same fit, and only one of the
-    learner's passes reads the tickets. The mean is decimal, so the order of rows cannot affect it.
+    Tickets with equal traits, and for a yes-or-no outcome equal answers, become one weighted row.
+    That gives the same fit, and only one of the learner's passes reads the tickets. The mean is
+    decimal, so the order of rows cannot affect it.
     """
     groups = (
         tickets.selectExpr("terms", f"CAST({outcome} AS DECIMAL(9, 6)) AS outcome")
         .where("outcome IS NOT NULL")
-        .groupBy("terms")
+        .groupBy("terms", F.expr("outcome > 0"))
         .agg(F.expr("count(*) AS tickets"), F.expr("double(avg(outcome)) AS label"))
-        .sortWithinPartitions("terms")
+        .select("terms", "tickets", "label")
+        .sortWithinPartitions("terms", "label")
     )
     groups, totals = measuring(groups, tickets="sum(tickets)")
     groups = materialize(groups)
     if not (total := totals.get["tickets"]):
         return None
-    stages = [
-        term_counter(commonest_terms(groups, _MAX_TRAITS)),
-        GeneralizedLinearRegression(family=family, weightCol="tickets", regParam=_PRIOR / total),
-    ]
-    return Pipeline(stages=stages).fit(groups)
+    learner.setParams(weightCol="tickets", regParam=2 * _PRIOR / total, standardization=False)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_COEFFICIENTS)
+    # A fresh model holds a training summary that cannot be sent to tasks. A saved one does not.
+    path = f"{application_folder(tickets.sparkSession)}/model"
+    learner.fit(hashing.transform(groups)).save(path)
+    return PipelineModel([hashing, _MODELS[type(learner)].load(path)])

@@ -1,24 +1,21 @@
 """Recurring problems, found by clustering what tickets say."""
 
-import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.functions.quoting import literal
 from ticketmill.functions.words import ACCENTED, PLAIN, distinct_words
-from ticketmill.plans.learning.vocabulary import commonest_terms, term_counter
+from ticketmill.operators.joins import salted_join
 from ticketmill.plans.reports.tickets import undeleted_tickets
 from ticketmill.scratch import materialize, materialize_counting
 
 # The subject names the problem, while notes mostly describe routine work.
 _SUBJECT_WEIGHT = 3
 
-# Words in fewer tickets do not recur, and words in more tickets tell none apart.
-_LEAST_WORD_SHARE, _GREATEST_WORD_SHARE = 0.003, 0.5
-_MAX_WORDS = 10_000
+# Every word is hashed to one of this many dimensions, with a whole weight up to the second number.
+_DIMENSIONS = 2**14
+_WEIGHT_STEPS = 8
 
 _TICKETS_PER_PARTITION = 250_000
 
@@ -28,54 +25,77 @@ def cluster_ticket_topics(
 ) -> DataFrame:
     """Each ticket's topic, with the topic's number of tickets and its most typical words.
 
-    Subjects and service notes become TF-IDF vectors of length one and are grouped by k-means.
-    Topics are numbered from 1, largest first. All are null if no word recurs anywhere.
+    The words of subjects and service notes are weighted, hashed to vectors of length one and
+    grouped by k-means. Topics are numbered from 1, largest first. A ticket that shares no word with
+    any other, filler words aside, has no topic.
     """
-    subject = f"flatten(array_repeat({distinct_words('subject')}, {_SUBJECT_WEIGHT}))"
-    terms = f"concat({subject}, {distinct_words('service_detail')}) AS terms"
-    tickets = undeleted_tickets(spark, data_dir).selectExpr("id", terms)
-    tickets, total = materialize_counting(tickets)
-    vocabulary = _recurring_words(tickets, total)
-    if not vocabulary:
+    tickets = undeleted_tickets(spark, data_dir)
+    total = tickets.count()
+    uses, any_shared = materialize_counting(_weighted_words(tickets, total))
+    if not any_shared:
         return tickets.selectExpr(
             "id", "int(NULL) topic", "bigint(NULL) topic_tickets", "string(NULL) typical_words"
         )
 
-    stages = [
-        term_counter(vocabulary, output="counts"),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-    ]
-    vectors = Pipeline(stages=stages).fit(tickets).transform(tickets).select("id", "features")
+    assigned = materialize(_cluster(uses, topics, 4 + total // _TICKETS_PER_PARTITION))
+    # Both tables have at most ``topics`` rows.
+    sizes = assigned.groupBy("cluster").agg(F.count("*").alias("topic_tickets"))
+    described = sizes.join(_typical_words(uses.join(assigned, "id"), words_per_topic), "cluster")
+    numbered = described.selectExpr(
+        "*", "row_number() OVER (ORDER BY topic_tickets DESC, typical_words, cluster) AS topic"
+    )
+    labelled = assigned.join(F.broadcast(numbered), "cluster")
+    return tickets.join(labelled, "id", "left").select(
+        "id", "topic", "topic_tickets", "typical_words"
+    )
+
+
+def _weighted_words(tickets: DataFrame, total: int) -> DataFrame:
+    """``(id, word, weight)``. A word weighs most halfway between one ticket and all, in logarithms.
+
+    Inverse document frequency alone would favour names and numbers, which group no tickets.
+    """
+    unaccented = str.maketrans(ACCENTED, PLAIN)
+    filler = [w.translate(unaccented) for w in StopWordsRemover.loadDefaultStopWords("portuguese")]
+    notes = distinct_words("service_detail")
+    uses = materialize(
+        tickets.selectExpr("id", "service_detail", f"{distinct_words('subject')} AS named")
+        .selectExpr("id", "named", f"posexplode(array_union(named, {notes})) AS (place, word)")
+        .where(~F.col("word").isin(filler))
+        .selectExpr("id", "word", f"if(place < size(named), {_SUBJECT_WEIGHT}, 1) AS emphasis")
+    )
+    spread = f"ln(count) / ln({total + 1})"
+    worth = f"int(ceil({_WEIGHT_STEPS} * 4 * {spread} * (1 - {spread}))) AS worth"
+    words = uses.groupBy("word").count().selectExpr("word", worth).where("worth > 0")
+    weighted = salted_join(uses, words, ["word"], "id")
+    return weighted.selectExpr("id", "word", "emphasis * worth AS weight")
+
+
+def _cluster(uses: DataFrame, topics: int, partitions: int) -> DataFrame:
+    """``(id, cluster)`` for each ticket among the weighted words."""
+    repeated = "transform(collect_list(struct(word, weight)), u -> array_repeat(u.word, u.weight))"
+    terms = uses.groupBy("id").agg(F.expr(f"flatten({repeated}) AS terms"))
+    hashed = HashingTF(inputCol="terms", outputCol="sums", numFeatures=_DIMENSIONS).transform(terms)
+    vectors = Normalizer(inputCol="sums", outputCol="features").transform(hashed)
+    vectors = materialize(vectors.select("id", "features"))
     # K-means draws its first centers partition by partition. Laying the rows out by the data alone
     # gives the same topics whatever the files and the session look like.
-    partitions = 4 + total // _TICKETS_PER_PARTITION
     laid_out = vectors.repartition(partitions, "id").sortWithinPartitions("id")
     model = KMeans(k=topics, seed=1, maxIter=10).fit(laid_out)
-    assigned = materialize(model.transform(vectors).selectExpr("id", "prediction AS cluster"))
-
-    # At most ``topics`` rows are collected, and their descriptions go back as constants.
-    centers = model.clusterCenters()
-    sizes = assigned.groupBy("cluster").count().orderBy(F.desc("count"), "cluster").take(topics)
-    described = []
-    for topic, (cluster, size) in enumerate(sizes, 1):
-        words = ", ".join(_typical_words(centers[cluster], vocabulary)[:words_per_topic])
-        described.append(f"{cluster}, struct({topic}, {size}L, {literal(words)})")
-    description = f"map({', '.join(described)})[cluster] AS description"
-    labelled = assigned.selectExpr("id", description).select("id", "description.*")
-    return labelled.toDF("id", "topic", "topic_tickets", "typical_words")
-
-
-def _typical_words(center: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """The words that weigh more than a third as much as a topic's heaviest, heaviest first."""
-    by_weight = np.argsort(-center.round(9), kind="stable")
-    least_weight = center.max() / 3
-    return [vocabulary[word] for word in by_weight if center[word] > least_weight]
-
-
-def _recurring_words(tickets: DataFrame, total: int) -> list[str]:
-    least, greatest = max(2, total * _LEAST_WORD_SHARE), total * _GREATEST_WORD_SHARE
-    widespread = commonest_terms(tickets, _MAX_WORDS, f"count BETWEEN {least} AND {greatest}")
-    unaccented = str.maketrans(ACCENTED, PLAIN)
-    filler = {w.translate(unaccented) for w in StopWordsRemover.loadDefaultStopWords("portuguese")}
-    return [word for word in widespread if word not in filler]
+    return model.transform(vectors).selectExpr("id", "prediction AS cluster")
+
+
+def _typical_words(uses: DataFrame, most: int) -> DataFrame:
+    """Each cluster's words that weigh over a third as much as its heaviest, heaviest first."""
+    heaviest_first = "PARTITION BY cluster ORDER BY weight DESC, word"
+    listed = "array_join(sort_array(collect_list(struct(place, word))).word, ', ')"
+    return (
+        uses.groupBy("cluster", "word")
+        .agg(F.sum("weight").alias("weight"))
+        .selectExpr("*", f"row_number() OVER ({heaviest_first}) AS place")
+        .where(f"place <= {most}")
+        .selectExpr("*", f"first(weight) OVER ({heaviest_first}) AS greatest")
+        .where("3 * weight > greatest")
+        .groupBy("cluster")
+        .agg(F.expr(f"{listed} AS typical_words"))
+    )
