@@ -4,8 +4,11 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
 from tests.comparing import assert_same_rows
-from ticketmill.operators import graph
+from ticketmill.operators import descendants, graph
+from ticketmill.operators.descendants import descendant_totals
 from ticketmill.scratch import materialize
 
 
@@ -62,8 +65,54 @@ def test_descendants_count_once_despite_diamonds_and_loops(spark):
     links = [(node, parent) for node, parent in links if node != parent]
     downward = [(parent, node) for node, parent in links]
     nodes = spark.createDataFrame([(node, node**2) for node in ids], "node bigint, amount bigint")
-    result = graph.descendant_totals(
+    result = descendant_totals(
+        nodes, spark.createDataFrame(links, "node bigint, parent bigint"), ["amount"]
+    )
+    expected = [(node, sum(below**2 for below in reachable(downward, node))) for node in ids]
+    assert_same_rows(result.collect(), expected)
+
+
+def test_simplifying_changes_no_total(spark):
+    def braid(start, end, depth):
+        """Paths from start to end that split and rejoin, with shortcuts and leaves on the way."""
+        if not depth:
+            return [(start, end)]
+        middle, leaf = next(fresh), next(fresh)
+        ways = braid(start, middle, depth - 1) + braid(middle, end, depth - 1) + [(leaf, middle)]
+        return ways + braid(start, end, depth - 1)
+
+    fresh = iter(range(100, 1000))
+    links = braid(0, 1, 3) + braid(2, 3, 2) + [(3, 2), (4, 0), (4, 2)]
+    links += [(10 + n, 10 + (n + step) % 9) for n in range(9) for step in (1, 2, 3)]
+    links += [(30, 31), (30, 32), (31, 32), (32, 31)]
+    ids, downward = {node for link in links for node in link}, [link[::-1] for link in links]
+    nodes = spark.createDataFrame([(node, node**2) for node in ids], "node bigint, amount bigint")
+    result = descendant_totals(
         nodes, spark.createDataFrame(links, "node bigint, parent bigint"), ["amount"]
     )
     expected = [(node, sum(below**2 for below in reachable(downward, node))) for node in ids]
     assert_same_rows(result.collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "parents, total",
+    [
+        ("array(id - 1, id - 2)", "100000 - node"),
+        (
+            "if(id % 3 = 0, array(id - 1, id - 2), array(id - id % 3))",
+            "100000 - node - int(node % 3 = 1)",
+        ),
+    ],
+    ids=["two predecessors", "chain of diamonds"],
+)
+def test_a_long_line_of_junctions_needs_no_closure(spark, monkeypatch, parents, total):
+    def trace_few(direct):
+        assert direct.count() < 10
+        return trace(direct)
+
+    trace = descendants._reachable_entries
+    monkeypatch.setattr(descendants, "_reachable_entries", trace_few)
+    tickets = spark.range(100_000)
+    links = tickets.selectExpr("id AS node", f"explode({parents}) AS parent").where("parent >= 0")
+    result = descendant_totals(tickets.selectExpr("id AS node", "1L AS amount"), links, ["amount"])
+    assert result.selectExpr("count(*)", f"count_if(amount = {total})").first() == (100_000,) * 2

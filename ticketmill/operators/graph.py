@@ -5,7 +5,6 @@ lost executors, and leaves plain scans on both sides of each join, which is the
 adaptive execution splits the partition of a node that many others point to.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from ticketmill.scratch import materialize, materialize_counting
 
 # Each pass joins this many times before it writes, and so quadruples the distance covered.
-_JUMPS_PER_PASS = 3
+JUMPS_PER_PASS = 3
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -34,7 +33,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         onward = reduce(DataFrame.union, finished, walks).selectExpr(
             "node AS via", "struct(reached, depth, least, state) AS next"
         )
-        for _ in range(_JUMPS_PER_PASS):
+        for _ in range(JUMPS_PER_PASS):
             walks = _extend_walks(walks, onward)
         walks, open_walks = materialize_counting(walks, "state = 'open'")
         finished.append(walks.where("state <> 'open'"))
@@ -64,46 +63,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
-def descendant_totals(nodes: DataFrame, links: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Sum ``amounts`` over each node and all nodes that reach it, each counted once.
-
-    ``nodes`` has ``node`` and the non-null amounts. ``links`` has distinct ``(node, parent)`` pairs
-    of different nodes and is read twice. Shared descendants and loops are allowed.
-
-    Listing every node's ancestors would be quadratic on a chain. Instead the graph is cut into
-    trees at its junctions: nodes with several parents, and one node on each plain loop. Within a
-    tree, sums simply add up. Only junctions are traced individually, each standing for its tree.
-    """
-    only_parent = F.expr("if(count(*) = 1, min(parent), NULL) AS parent")
-    single_links = materialize(links.groupBy("node").agg(only_parent).where("parent IS NOT NULL"))
-    members = materialize(
-        nodes.join(single_links, "node", "left")
-        .join(find_roots(single_links), "node", "left")
-        .selectExpr("node", "parent", "coalesce(root, node) AS tree", *amounts)
-    )
-    tops, branches = members.where("node = tree"), members.where("node <> tree")
-    entries = _reachable_entries(
-        links.join(tops, "node", "left_semi")
-        .selectExpr("node AS junction", "parent AS node")
-        .join(members.select("node", "tree"), "node")
-    )
-
-    # A share is an amount on its way up: a node's own, or the total of a junction's tree.
-    own_share = ["node", "bigint(NULL) AS junction", "false AS own_tree", *amounts]
-    tree_totals = members.groupBy("tree").sum(*amounts).toDF("junction", *amounts)
-    junction_shares = entries.join(tree_totals, "junction").selectExpr(
-        "node", "junction", "junction = tree AS own_tree", *amounts
-    )
-    shares = _pass_up(branches.selectExpr(*own_share).union(junction_shares), branches, amounts)
-
-    # On a loop a node is reached by its own tree, whose total already holds the node's subtree.
-    totals = [
-        F.expr(f"if(any(own_tree), sum({a}) FILTER (WHERE junction IS NOT NULL), sum({a})) AS {a}")
-        for a in amounts
-    ]
-    return shares.union(tops.selectExpr(*own_share)).groupBy("node").agg(*totals)
-
-
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the ids in ``column`` by their component; ids without a row stay."""
     labelled = rows.join(components.toDF(column, "_label"), column, "left")
@@ -132,62 +91,3 @@ def _extend_walks(walks: DataFrame, onward: DataFrame) -> DataFrame:
         )
         .selectExpr("node", "walk.*")
     )
-
-
-def _reachable_entries(direct: DataFrame) -> DataFrame:
-    """All ``(junction, node, tree)`` where a junction enters a tree, directly or through others."""
-    entries, open_paths = materialize_counting(
-        direct.selectExpr("junction", "node", "tree", "1L AS steps")
-    )
-    longest = 1
-    while open_paths:
-        # Only the longest paths so far are extended, so a path is not found in every possible way.
-        ends = entries.where(f"steps = {longest}").selectExpr("junction AS source", "tree AS via")
-        extended = ends.join(entries, F.expr("via = junction"))
-        entries = (
-            entries.union(extended.selectExpr("source", "node", "tree", f"steps + {longest}"))
-            .groupBy("junction", "node", "tree")
-            .agg(F.expr("min(steps) AS steps"))
-        )
-        longest *= 2
-        entries, open_paths = materialize_counting(entries, f"steps = {longest}")
-    return entries
-
-
-def _pass_up(shares: DataFrame, forest: DataFrame, amounts: Sequence[str]) -> DataFrame:
-    """Give every share to its node and to all the node's ancestors in the forest."""
-    # Shares from within the tree add up. A junction's share is the same by every path it takes.
-    merged = [F.expr(f"if(junction IS NULL, sum({a}), max({a})) AS {a}") for a in amounts]
-    for ancestors in _ancestor_levels(forest.select("node", "parent")):
-        shares = (
-            shares.join(ancestors, "node", "left")
-            .withColumn("node", F.expr("explode(coalesce(line, array(node)))"))
-            .groupBy("node", "junction", "own_tree")
-            .agg(*merged)
-        )
-    return shares
-
-
-def _ancestor_levels(links: DataFrame) -> list[DataFrame]:
-    """Tables of ``(node, line)`` for a forest, with strides of 1, 4, 16 and so on.
-
-    ``line`` holds the node and its ancestors one, two and three strides up. Taking one entry from
-    each level reaches every ancestor exactly once, like the digits of its distance in base four.
-    """
-    levels, reaching_further = [], True
-    while reaching_further:
-        level = links.selectExpr("node", "array(node) AS line", "parent")
-        for _ in range(_JUMPS_PER_PASS):
-            level = (
-                level.selectExpr("*", "coalesce(parent, node) AS via")
-                .join(links.toDF("via", "next"), "via", "left")
-                .selectExpr(
-                    "node",
-                    "if(parent IS NULL, line, concat(line, array(parent))) AS line",
-                    "if(parent IS NULL, NULL, next) AS parent",
-                )
-            )
-        level, reaching_further = materialize_counting(level, "parent IS NOT NULL")
-        levels.append(level.select("node", "line"))
-        links = level.where("parent IS NOT NULL").select("node", "parent")
-    return levels

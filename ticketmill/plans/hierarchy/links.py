@@ -7,6 +7,7 @@ from ticketmill.functions.lists import linked_ids
 from ticketmill.model.ticket_table import COLUMN_BY_NAME
 from ticketmill.model.versions import newest_versions
 from ticketmill.operators import graph
+from ticketmill.operators.descendants import descendant_totals
 from ticketmill.scratch import materialize
 from ticketmill.sources.datasets import read_table
 
@@ -92,7 +93,7 @@ def descendant_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(tickets.selectExpr("node AS parent"), "parent", "left_semi")
     )
     amounts = tickets.selectExpr("node", "1L AS tickets", "coalesce(own_cost, 0) AS total_cost")
-    totals = graph.descendant_totals(amounts, links, ["tickets", "total_cost"])
+    totals = descendant_totals(amounts, links, ["tickets", "total_cost"])
     return totals.join(tickets, "node").selectExpr(
         "node AS id", "own_cost", "tickets - 1 AS descendants", "total_cost"
     )
