@@ -1,5 +1,6 @@
 """Documents as flat rows."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -111,6 +112,17 @@ def test_the_wide_form_keeps_what_the_table_leaves_out(spark, folder):
     assert not [kind for _, kind in wide.dtypes if "<" in kind]
 
 
+def test_a_document_with_very_many_clients_widens_no_row(spark, folder):
+    narrow = documents.normalize_tickets_wide(spark, folder.path).columns
+    crowd = [{"id": str(n)} for n in range(10_000)]
+    folder.add(ticket_docs=[document(1, 1, None, clients=crowd), document(2, 2, None)])
+    wide = documents.normalize_tickets_wide(spark, folder.path)
+    crowded, plain = wide.orderBy("id").collect()
+    assert wide.columns == narrow
+    assert (crowded.clients_3_id, json.loads(crowded.more_clients)) == ("3", crowd[4:])
+    assert plain.more_clients is None
+
+
 def test_an_absent_source_field_is_an_error(spark, small_sample):
     with pytest.raises(AnalysisException, match="closedIn"):
         to_ticket_rows(read_table(spark, small_sample, "ticket_docs").drop("closedIn"))

@@ -15,6 +15,12 @@ def joined(values: Sql, separator: str) -> Sql:
     return f"array_join(CAST({values} AS ARRAY<STRING>), {literal(separator)})"
 
 
+def json_after(values: Sql, count: int) -> Sql:
+    """The elements after the first ``count`` as JSON text; null if there are none."""
+    rest = f"slice({values}, {count + 1}, array_size({values}))"
+    return f"if(array_size({values}) > {count}, to_json({rest}), NULL)"
+
+
 def clean_tags(tags: Sql) -> Sql:
     """A tag list as comma-separated text without brackets, apostrophes and spaces."""
     return f"translate(concat_ws(',', {tags}), {literal(TAG_NOISE)}, '')"

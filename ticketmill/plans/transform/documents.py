@@ -20,9 +20,6 @@ MONEY_FIELDS = (
     Field.SV_COST,
 )
 
-# Every dictionary entry becomes a column, so a longer dictionary is refused.
-MAX_LABELLED_FIELDS = 2000
-
 _PEOPLE = ("owner", "createdBy")
 _CONTACT_LISTS = {"clients": "clients", "surveys": "satisfactionSurveyResponses"}
 _RELATED_IDS = {
@@ -36,19 +33,24 @@ def normalize_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_ticket_rows(read_table(spark, data_dir, "ticket_docs"), keep=["fetch_id"])
 
 
-def normalize_tickets_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def normalize_tickets_wide(spark: SparkSession, data_dir: str, *, slots: int = 4) -> DataFrame:
     """``normalize_tickets`` plus all that the ticket table leaves out, with nothing left nested.
 
     That is the owner and author, every client and satisfaction answer, the linked ticket ids, and
     the text of each field in the dictionary, in a column named ``<field id>_<label>``.
+
+    The first ``slots`` clients and answers get columns of their own. Any further ones are kept as
+    JSON text in ``more_clients`` and ``more_surveys``, so no document widens the other rows.
     """
-    labels = _labels(read_table(spark, data_dir, "custom_fields"))
+    # The dictionary is configuration: each of its fields is a column of the result.
+    labels = dict(sorted(field_labels(read_table(spark, data_dir, "custom_fields")).collect()))
     documents = keep_identified(read_table(spark, data_dir, "ticket_docs"), "id")
     columns = {
         "fetch_id": "fetch_id",
         **{column.name: column.value for column in COLUMNS if not column.raw.startswith("owner.")},
         **{person: person for person in _PEOPLE},
         **_CONTACT_LISTS,
+        **{f"more_{name}": lists.json_after(field, slots) for name, field in _CONTACT_LISTS.items()},
         **_RELATED_IDS,
         **{
             f"{field_id}_{nested.snake_case(label)}": field_text(field_id, one_of_many=True)
@@ -56,7 +58,7 @@ def normalize_tickets_wide(spark: SparkSession, data_dir: str) -> DataFrame:
         },
     }
     wide = nested.flatten_structs(project(documents, columns), _PEOPLE)
-    return nested.spread_lists(wide, list(_CONTACT_LISTS))
+    return nested.spread_lists(wide, list(_CONTACT_LISTS), slots)
 
 
 def serialize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +141,3 @@ def parse_money_with_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("raw_value <> ''")
         .selectExpr("*", f"{money.exact_amount(money.strip_currency('raw_value'))} AS amount")
     )
-
-
-def _labels(dictionary: DataFrame) -> dict[int, str]:
-    labels = field_labels(dictionary).orderBy("field_id").take(MAX_LABELLED_FIELDS + 1)
-    if len(labels) > MAX_LABELLED_FIELDS:
-        raise ValueError(f"More than {MAX_LABELLED_FIELDS} custom fields cannot become columns.")
-    return {row.field_id: row.field_label for row in labels}
