@@ -176,6 +176,11 @@ def awkward_tables(seed):
         answer = dice.detail_body(wanted), dice.status_code(), dice.request_time()
         return response(number, dice.randint(1, 8), wanted, *answer)
 
+    def scan(number):
+        start, end = (dice.request_time() - timedelta(minutes=early) for early in (30, 20))
+        run_day = date(2024, 7, dice.randint(8, 11))
+        return {"scan_id": number, "run_day": run_day, "slice_start": start, "slice_end": end}
+
     def waiting(number):
         key = ticket_id(range(0, 90, 3))
         columns = dice.ticket(key + dice.choice([0, 0, 1000, 2000]))
@@ -188,4 +193,5 @@ def awkward_tables(seed):
         "stored_tickets": [{"id": key} | dice.ticket(key) for key in range(-5, 70) if key % 7],
         "staged_tickets": [waiting(number) for number in dice.sample(range(500), 120)],
         "ticket_sheets": [dice.sheet_row(number) for number in range(80)],
+        "listing_scans": [scan(number) for number in range(2, 12)],
     }

@@ -34,6 +34,7 @@ def table_schemas(spark):
     ticket = ", ".join(f"{name} {kind}" for name, kind in tickets.dtypes)
     definitions = {
         "ticket_docs": schemas.TICKET_DOCS,
+        "listing_scans": schemas.LISTING_SCANS,
         "listing_pages": schemas.LISTING_PAGES,
         "detail_responses": schemas.DETAIL_RESPONSES,
         "stored_tickets": ticket,

@@ -11,6 +11,8 @@ from ticketmill.model.days import DayRange, parse_day
 from ticketmill.plans.extract import landing, payloads
 from ticketmill.plans.load import sync
 from ticketmill.plans.load.staged import guarded_upsert, table_upsert
+from ticketmill.plans.load.target import load_counts, open_target
+from ticketmill.scratch import materialize
 from ticketmill.sources.datasets import read_table
 from ticketmill.sources.tables import Table
 
@@ -131,13 +133,23 @@ def test_the_window_start_reaches_the_scan(spark, small_sample, capsys):
     assert "GreaterThanOrEqual(lastUpdate,2024-06-22)" in plan
 
 
+def test_counting_a_load_hashes_only_the_stored_rows_it_touches(spark, sample, output_dir):
+    target = open_target(spark, sample, output_dir)
+    tickets = materialize(target.read().orderBy("id").limit(3))
+    counts = load_counts(target, tickets)
+    assert rows_of(counts) == [(0, 0, 3)]
+    steps = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.index("AS _held") < steps.index("Join LeftSemi") < steps.index(" >= ")
+
+
 def test_catching_up_resumes_after_the_last_day_done(
     spark, small_sample, output_dir, stop_before_commit
 ):
     stop_before_commit("stored_tickets", 4)
     with pytest.raises(InterruptedError):
         sync.catch_up_daily_runs(spark, small_sample, output_dir=output_dir)
-    assert Table(spark, output_dir, "stored_tickets").progress == {"last_run_day": "2024-06-26"}
+    done = Table(spark, output_dir, "stored_tickets").progress["days_done"]
+    assert done == ["2024-06-24", "2024-06-25", "2024-06-26"]
 
     for _ in range(2):
         tickets = sync.catch_up_daily_runs(spark, small_sample, output_dir=output_dir)

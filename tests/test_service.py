@@ -1,7 +1,7 @@
 """Reading the ticket service. Addresses and tokens are made up, and nothing is sent anywhere."""
 
 import io
-import json
+from datetime import datetime
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 
@@ -10,12 +10,14 @@ import pytest
 from pyspark import cloudpickle
 
 from tests import fake_desk
-from tests.comparing import connect, last_report, rows_of
-from ticketmill.plans.extract.listing import listing_scan_audit
+from tests.building import page, response
+from tests.comparing import assert_same_rows, connect, last_report, rows_of
+from ticketmill.plans.extract.listing import listing_coverage_gaps, listing_scan_audit
 from ticketmill.plans.extract.payloads import fetch_from_live_service
 from ticketmill.plans.load.sync import sync_tickets
 from ticketmill.plans.quality.traffic import fetch_retry_report
 from ticketmill.sources import endpoint
+from ticketmill.sources.datasets import read_table
 from ticketmill.sources.endpoint import Endpoint
 from ticketmill.sources.service import TicketService
 from ticketmill.statements import statement
@@ -97,15 +99,41 @@ def test_from_the_service_into_a_database(spark, database, output_dir):
     assert streaks == [(fake_desk.FLAKY_TICKET, 2, True), (fake_desk.LOST_TICKET, 5, False)]
 
 
+def test_the_next_run_fetches_what_failed_and_both_runs_stay_on_record(spark, output_dir):
+    def run(day, attempts):
+        desk = fake_desk.FakeDesk(URL, "sesame", max_attempts=attempts, retry_seconds=0)
+        service = TicketService(desk, connections=2, scans_per_day=1, page_size=50)
+        window = {"as_of": day, "lookback_days": 0, "output_dir": output_dir}
+        return {row.id for row in sync_tickets(spark, output_dir, service=service, **window).collect()}
+
+    assert fake_desk.FLAKY_TICKET not in run("2024-07-08", attempts=2)
+    assert {fake_desk.FLAKY_TICKET, 500} <= run("2024-07-09", attempts=3)
+    assert rows_of(read_table(spark, output_dir, "missing_documents")) == [(fake_desk.LOST_TICKET,)]
+    audit = listing_scan_audit(spark, output_dir, page_size=50)
+    assert rows_of(audit, "scan_id", "complete", "stop_skip") == [(1, True, 250), (2, True, 50)]
+    coverage = listing_coverage_gaps(spark, output_dir, page_size=50)
+    assert rows_of(coverage) == [(datetime(2024, 7, 8, 3), datetime(2024, 7, 10, 3), 1)]
+
+
+def test_every_recorded_attempt_counts_and_the_last_success_wins(spark, folder):
+    failures = [response(n, 1, 1, None, http_status=503) for n in range(5)]
+    changed = [response(6, 1, 2, '{"v": 1}'), response(7, 2, 2, '{"v": 2}')]
+    others = [response(5, 1, 1, "{}"), response(8, 2, 3, "{}"), response(9, 1, 4, "[]")]
+    folder.add(
+        listing_pages=[page(1, 1, 0, [1, 2, 3, 4]), page(2, 2, 0, [2])],
+        detail_responses=failures + changed + others,
+    )
+    assert rows_of(fetch_from_live_service(spark, folder.path)) == [
+        (1, "fetched", 6, "{}"),
+        (2, "fetched", 2, '{"v": 2}'),
+        (3, "unanswered", 0, None),
+        (4, "failed", 1, None),
+    ]
+
+
 @pytest.mark.parametrize("data_dir", ["awkward", "sample"], indirect=True)
-def test_a_dry_run_gets_what_a_plain_client_would_from_the_recording(spark, data_dir):
+def test_without_a_service_the_outcomes_are_those_of_the_recording(spark, data_dir):
     recorded = connect(data_dir).sql(
-        f"""SELECT ticket_id, list(document ORDER BY request_id)[:{Endpoint.max_attempts}]
-        FROM (SELECT DISTINCT ticket_id FROM ({statement("paged_key_scan")}))
-        LEFT JOIN ({statement("distinct_responses")}) USING (ticket_id)
-        GROUP BY ticket_id"""
+        f"SELECT * EXCLUDE (request_id) FROM ({statement('extract_changed_tickets')})"
     )
-    expected = {ticket: next(filter(None, bodies), None) for ticket, bodies in recorded.fetchall()}
-    outcomes = fetch_from_live_service(spark, data_dir).collect()
-    assert {row.ticket_id: row.payload for row in outcomes} == expected
-    assert all(json.loads(row.payload) for row in outcomes if row.outcome == "fetched")
+    assert_same_rows(fetch_from_live_service(spark, data_dir).collect(), recorded.fetchall())

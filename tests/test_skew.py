@@ -1,10 +1,16 @@
 """With a third of the rows on one key, no task has to take that key alone."""
 
+from collections import Counter
+
 import pytest
 
-from tests.comparing import plan_of
+from tests.comparing import assert_same_rows, plan_of
 from ticketmill.model.versions import newest_versions
+from ticketmill.operators import descendants, graph
+from ticketmill.operators.joins import salted_join
+from ticketmill.plans.extract.payloads import Extraction
 from ticketmill.plans.hierarchy.links import hierarchy_link_audit, ticket_families, ticket_roots
+from ticketmill.scratch import materialize, materialize_counting
 from ticketmill.sources.datasets import read_table
 from ticketmill.sources.tables import Table
 
@@ -22,11 +28,18 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture
-def hub(spark, tmp_path):
-    """Documents in which every third ticket is a child of ticket 1."""
+def as_if_large(spark):
     before = {name: spark.conf.get(name) for name in AS_IF_LARGE}
     for name, value in AS_IF_LARGE.items():
         spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def hub(spark, tmp_path, as_if_large):
+    """Documents in which every third ticket is a child of ticket 1."""
     documents = spark.range(1, 30_000).selectExpr(
         "id AS fetch_id",
         "id",
@@ -35,9 +48,7 @@ def hub(spark, tmp_path):
         "CAST(NULL AS ARRAY<STRUCT<id: BIGINT>>) AS childrenTickets",
     )
     Table(spark, str(tmp_path), "ticket_docs").replace(documents)
-    yield str(tmp_path)
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    return str(tmp_path)
 
 
 @pytest.mark.parametrize("query", [hierarchy_link_audit, ticket_roots, ticket_families])
@@ -51,3 +62,36 @@ def test_versions_are_reduced_before_their_only_shuffle(spark, small_sample, cap
     plan = plan_of(newest_versions(read_table(spark, small_sample, "ticket_docs")), capsys)
     assert plan.count("hashpartitioning") == 1
     assert plan.index("partial_max_by") < plan.index("hashpartitioning")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_salted_join_deals_a_hot_key_over_the_partitions(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 1, id) AS key")
+    values = spark.range(20_000).selectExpr("id AS key", "-id AS value")
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1000")
+    joined = salted_join(rows, values, ["key"], "id", "left").selectExpr("*", "spark_partition_id()")
+    result = joined.collect()
+    assert_same_rows([row[:3] for row in result], rows.join(values, "key", "left").collect())
+    assert max(Counter(row[3] for row in result).values()) < 30_000 / 6
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("module, step", [(graph, "find_roots"), (descendants, "_ancestor_levels")])
+def test_a_hub_is_split_inside_the_passes(spark, monkeypatch, capsys, module, step):
+    plans = []
+
+    def recording(rows, condition):
+        rows.collect()
+        plans.append(plan_of(rows, capsys))
+        return materialize_counting(rows, condition)
+
+    monkeypatch.setattr(module, "materialize_counting", recording)
+    links = spark.range(1, 30_000).selectExpr("id AS node", "if(id % 3 = 0, 1, -id) AS parent")
+    getattr(module, step)(materialize(links))
+    assert "skew=true" in plans[0]
+
+
+def test_bodies_are_reduced_before_they_meet_the_listed_tickets(spark, small_sample, output_dir):
+    documents = Extraction.from_recording(spark, small_sample, output_dir).documents()
+    steps = documents._jdf.queryExecution().optimizedPlan().toString()
+    assert steps.index("Join LeftSemi") < steps.rindex("max_by")

@@ -1,25 +1,28 @@
 """Streams give the batch answer for any arrival order, batch boundaries and restarts."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.building import document, response
+from tests.building import document, response, staged
 from tests.comparing import assert_matches_definition, rows_of
 from ticketmill.catalog import all_jobs
 from ticketmill.plans.history.timeline import status_transitions
-from ticketmill.sources.datasets import BATCH_BYTES_SETTING, read_table
+from ticketmill.plans.load.staged import database_upsert
+from ticketmill.sources.datasets import BATCH_BYTES_SETTING, read_table, stream_table
 from ticketmill.sources.tables import Table
 from ticketmill.streaming import tickets
+from ticketmill.streaming.runner import run_stream
 from ticketmill.streaming.traffic import stream_land_responses
 
 # The table that each stream writes last in a micro-batch.
 LAST_TABLES = {
     "stream_sync_tickets": "stored_tickets",
     "stream_daily_updates": "daily_updates",
-    "stream_open_backlog": "open_backlog",
+    "stream_open_backlog": "ticket_states",
     "stream_sla_breaches": "sla_alerts",
     "stream_activity_sessions": "activity_sessions",
     "stream_land_responses": "failures",
@@ -91,6 +94,48 @@ def test_jobs_chain_through_one_folder(spark, folder):
     assert rows_of(moves, "from_status", "to_status", "max_hours") == [("opened", "closed", 24)]
 
 
+def test_a_stream_sees_neither_stopped_writes_nor_compactions(
+    spark, folder, output_dir, stop_before_commit
+):
+    folder.add(ticket_docs=[document(n, n, "2024-03-01") for n in (1, 2, 3)])
+    rows, landed = read_table(spark, folder.path, "ticket_docs"), Table(spark, output_dir, "docs")
+    delivered = Table(spark, output_dir, "delivered")
+    landed.append(rows.where("id = 1"))
+    stop_before_commit("docs", 2)
+    with pytest.raises(InterruptedError):
+        landed.append(rows.where("id = 2"))
+    run_stream(stream_table(spark, output_dir, "docs", "id bigint"), {delivered: Table.append})
+    landed.append(rows.where("id = 3"))
+    landed.compact()
+    run_stream(stream_table(spark, output_dir, "docs", "id bigint"), {delivered: Table.append})
+    assert rows_of(delivered.read()) == [(1,), (3,)]
+
+
+def test_a_small_batch_writes_only_its_tickets_to_the_backlog(spark, folder, output_dir):
+    def created(fetch_id, day, **fields):
+        return document(fetch_id, day, None, createdDate=f"2024-03-0{day}T03:00:00", **fields)
+
+    folder.add(ticket_docs=[created(day, day) for day in range(1, 10)])
+    tickets.stream_open_backlog(spark, folder.path, output_dir=output_dir)
+    folder.add(ticket_docs=[created(10, 1, ownerTeam="B"), created(11, 2, isDeleted=True)])
+    assert rows_of(tickets.stream_open_backlog(spark, folder.path, output_dir=output_dir)) == [
+        ("", "", 7, 7, datetime(2024, 3, 3)),
+        ("B", "", 1, 1, datetime(2024, 3, 1)),
+    ]
+    assert spark.read.parquet(f"{output_dir}/ticket_states/0000000002-*").count() == 2
+
+
+def test_a_stream_loads_a_database_without_overwriting_later_state(
+    spark, folder, output_dir, database
+):
+    settings = {"database": database, "output_dir": output_dir}
+    folder.add(staged_tickets=[staged(1, 1, status="later", last_update=datetime(2024, 4, 1))])
+    database_upsert(spark, folder.path, **settings)
+    folder.add(ticket_docs=[document(n, n, "2024-03-01", status="streamed") for n in (1, 2)])
+    loaded = tickets.stream_sync_tickets(spark, folder.path, **settings)
+    assert rows_of(loaded, "id", "status") == [(1, "later"), (2, "streamed")]
+
+
 def test_before_any_file_arrives_the_table_is_empty(spark, tmp_path):
     Path(tmp_path, "ticket_docs.parquet").mkdir()
     backlog = tickets.stream_open_backlog(spark, str(tmp_path))

@@ -19,6 +19,8 @@ from ticketmill.sources.service import TicketService
 TOKEN_VARIABLE = "TICKETMILL_TOKEN"
 DATABASE_VARIABLES = {"user": "TICKETMILL_DB_USER", "password": "TICKETMILL_DB_PASSWORD"}
 
+_PATIENCE = {"max_attempts": int, "retry_seconds": float, "timeout_seconds": float}
+
 _OPTION_FORMS = {
     Day: {"type": parse_day, "metavar": "DAY"},
     Sequence[Day]: {"type": parse_day, "metavar": "DAY", "nargs": "+"},
@@ -83,6 +85,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--service-url", help=f"the token is read from {TOKEN_VARIABLE}")
         command.add_argument("--service-connections", type=int, default=8, metavar="N")
         command.add_argument("--proxy", metavar="URL")
+        for name, kind in _PATIENCE.items():
+            option, default = f"--{name.replace('_', '-')}", getattr(Endpoint, name)
+            command.add_argument(option, type=kind, default=default, help="default: %(default)s")
+    elif parameter.name == "output_dir":
+        command.add_argument("--output-dir", required=True, help="the folder for tables and progress")
     elif parameter.name == "database":
         secrets = " and ".join(DATABASE_VARIABLES.values())
         command.add_argument("--jdbc-url", help=f"the login is read from {secrets}")
@@ -102,8 +109,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def _service(options: argparse.Namespace) -> TicketService:
     if TOKEN_VARIABLE not in os.environ:
         raise SystemExit(f"Set {TOKEN_VARIABLE} to the service's access token.")
-    endpoint = Endpoint(options.service_url, os.environ[TOKEN_VARIABLE], options.proxy)
-    return TicketService(endpoint, options.service_connections)
+    patience = {name: getattr(options, name) for name in _PATIENCE}
+    endpoint = Endpoint(options.service_url, os.environ[TOKEN_VARIABLE], options.proxy, **patience)
+    return TicketService(endpoint, options.service_connections, page_size=options.page_size)
 
 
 def _database(options: argparse.Namespace) -> Database:

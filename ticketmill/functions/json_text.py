@@ -32,13 +32,20 @@ def parse_or_null(text: Sql, data_type: str) -> Sql:
     return f"CASE WHEN {is_expected(text)} THEN {parse(text, data_type)} END"
 
 
+def mark_strings(text: Sql) -> Sql:
+    """The JSON text with an ``s`` put at the start of every string, keys included.
+
+    Read as text, ``"1"`` and ``1`` look alike, and so do an object and a string that spells one.
+    """
+    return f"""regexp_replace({text}, {literal(_STRING_TOKEN)}, '"s$1')"""
+
+
 def shape(text: Sql) -> Sql:
     """A short text that is equal for objects with the same keys and types in the same order."""
-    # Read as text, "1" and 1 look alike. A letter put at the start of every string keeps them
-    # apart, and then the first character of a value tells its type. All numbers are given a 9.
-    marked = f"""regexp_replace({text}, {literal(_STRING_TOKEN)}, '"s$1')"""
+    # The first character of a marked value tells its type. All numbers are given a 9.
     initial = "greatest(left(coalesce(value, 'null'), 1), '9')"
-    return f"to_json(transform_values({parse(marked, _TEXT_MAP)}, (key, value) -> {initial}))"
+    members = parse(mark_strings(text), _TEXT_MAP)
+    return f"to_json(transform_values({members}, (key, value) -> {initial}))"
 
 
 def member_types(object_shape: Sql) -> Sql:

@@ -1,9 +1,10 @@
 """Ranges of local calendar days, the unit in which loads are requested."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
+from itertools import groupby
 
 from ticketmill.functions.quoting import Sql
 from ticketmill.functions.times import UTC_OFFSET_HOURS
@@ -54,3 +55,10 @@ class DayRange:
     def contains(self, time: Sql) -> Sql:
         """Whether a local date or time falls on one of the days."""
         return f"(date({time}) >= DATE '{self.first}' AND date({time}) <= DATE '{self.last}')"
+
+
+def consecutive(days: Sequence[date]) -> Iterator[DayRange]:
+    """The unbroken ranges among days in ascending order."""
+    for _, numbered in groupby(enumerate(days), lambda pair: pair[1].toordinal() - pair[0]):
+        stretch = [day for _, day in numbered]
+        yield DayRange(stretch[0], stretch[-1])

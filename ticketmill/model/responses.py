@@ -8,17 +8,21 @@ from ticketmill.functions import json_text
 from ticketmill.functions.missing import is_id
 from ticketmill.functions.quoting import Sql
 
-# How many ids one listing request asks for.
+# How many ids one listing request asks for, unless a job is told otherwise.
 PAGE_SIZE = 20
 
 IS_DOCUMENT = f"(http_status <=> 200 AND {json_text.is_object('body')})"
 
-# A page's elements as JSON text, so that one odd element cannot spoil the others; null if the
-# answer is not a page.
-PAGE_ENTRIES = f"if(http_status = 200, {json_text.parse_or_null('body', 'array<string>')}, NULL)"
+# The ``id`` inside a document. As a generator, it is not parsed again for each filter on it.
+OWN_ID = f"inline(array({json_text.parse('body', 'id bigint')}))"
+
+# A page's elements as JSON text with marked strings, so that one odd element cannot spoil the
+# others and only a real object reads as one; null if the answer is not a page.
+PAGE_ENTRIES = f"""CASE WHEN http_status = 200 AND {json_text.is_array("body")}
+    THEN {json_text.parse(json_text.mark_strings("body"), "array<string>")} END"""
 
 
 def listed_ids(entries: Sql) -> Sql:
     """The ticket ids among a page's entries, repeats included."""
-    ids = f"transform({entries}, entry -> {json_text.parse('entry', 'id bigint')}.id)"
+    ids = f"transform({entries}, entry -> {json_text.parse('entry', 'sid bigint')}.sid)"
     return f"filter({ids}, listed -> {is_id('listed')})"

@@ -49,4 +49,5 @@ ANSWER = "requested_at timestamp_ntz, http_status int, body string"
 LISTING_PAGES = (
     f"page_id bigint, scan_id bigint, start_date date, end_date date, page_skip int, {ANSWER}"
 )
+LISTING_SCANS = "scan_id bigint, run_day date, slice_start timestamp_ntz, slice_end timestamp_ntz"
 DETAIL_RESPONSES = f"request_id bigint, scan_id bigint, ticket_id bigint, {ANSWER}"

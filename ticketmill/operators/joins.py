@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.functions.quoting import Sql
+from ticketmill.functions.quoting import Sql, quoted
 from ticketmill.scratch import materialize_counting
 
 # About 32 MB as a hash table of longs.
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Ranges of keys that a scan is restricted to. Parquet tests each against every page's statistics.
+_KEY_RANGES = 16
+
 
 def salted_join(
     rows: DataFrame, values: DataFrame, keys: Sequence[str], spread_by: Sql, how: str = "inner"
@@ -38,3 +41,23 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, keep: bool = True) -> DataF
     if count <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)
     return rows.join(keys, rows[name] == keys[name], "left_semi" if keep else "left_anti")
+
+
+def look_up_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``table`` whose integer ``key`` occurs in ``wanted``.
+
+    A few ranges that enclose the wanted keys reach the scan, so a table that is sorted by the key
+    is read only in part. ``wanted`` is read several times and should lie in files.
+    """
+    name = quoted(key)
+    keys = wanted.selectExpr(name).dropna()
+    least, greatest = keys.selectExpr(f"min({name})", f"max({name})").first()
+    if least is None:
+        return table.limit(0)
+    slot = F.expr(f"{name} DIV {(greatest - least) // _KEY_RANGES + 1}")
+    ranges = keys.groupBy(slot).agg(F.min(name), F.max(name), F.count("*")).collect()
+    enclosed = " OR ".join(f"{name} >= {low} AND {name} <= {high}" for _, low, high, _ in ranges)
+    is_small = sum(count for *_, count in ranges) <= MAX_BROADCAST_KEYS
+    return table.where(enclosed).join(
+        F.broadcast(keys) if is_small else keys.distinct(), key, "left_semi"
+    )

@@ -23,19 +23,20 @@ def read_ticket_json(
     output_dir = output_dir or new_folder(spark, "ticket-json")
     answered = read_table(spark, data_dir, "detail_responses").where("http_status = 200")
     bodies = Table(spark, output_dir, "bodies", file_format="json")
-    bodies.append_new(
-        answered.select("request_id", "body").dropDuplicates(["request_id"]), "request_id"
-    )
+    # A body is validated once. The flag comes first in a line, so a reader can skip the rest.
+    received = answered.select("request_id", "body").dropDuplicates(["request_id"])
+    flagged = received.selectExpr("request_id", f"{json_text.is_object('body')} AS intact", "body")
+    bodies.append_new(flagged, "request_id")
 
-    landed, is_intact = bodies.read(), json_text.is_object("body")
+    landed = bodies.read()
     documents = Table(spark, output_dir, "documents")
     documents.replace(
-        landed.where(is_intact)
+        landed.where("intact")
         .selectExpr("request_id", f"{json_text.parse('body', schemas.DOCUMENT)} AS document")
         .select("request_id", "document.*")
     )
     quarantine = Table(spark, output_dir, "corrupt_bodies")
-    quarantine.replace(landed.where(f"NOT {is_intact}"))
+    quarantine.replace(landed.where("NOT intact"))
 
     overview = documents.read().selectExpr(
         "request_id",

@@ -1,7 +1,8 @@
 """Which tickets the paged scans report as changed.
 
-A scan reads offsets 0, 20, 40 and so on, and takes the first usable answer for each. An empty page
-completes it. A page without a usable answer breaks it off. A short page does neither.
+A scan reads the offsets that are multiples of the page size, such as 0, 20 and 40, and takes the
+first usable answer for each. An empty page completes it. A page without a usable answer breaks it
+off. A short page does neither.
 """
 
 import logging
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.model.responses import PAGE_ENTRIES, PAGE_SIZE, listed_ids
 from ticketmill.model.versions import newest_versions
-from ticketmill.operators.sequences import Running, with_running
+from ticketmill.operators.sequences import Running, collapse_runs, with_running
 from ticketmill.scratch import counting, new_folder
 from ticketmill.sources.datasets import read_table
 from ticketmill.sources.tables import Table
@@ -22,7 +23,8 @@ log = logging.getLogger(__name__)
 class Listing:
     """The scans in a table of listing requests."""
 
-    def __init__(self, requests: DataFrame):
+    def __init__(self, requests: DataFrame, page_size: int = PAGE_SIZE):
+        self._page_size = page_size
         answers = requests.selectExpr("*", f"{PAGE_ENTRIES} AS entries").selectExpr(
             "scan_id",
             "page_skip",
@@ -35,12 +37,12 @@ class Listing:
             F.expr("count_if(usable_id IS NULL) AS failed_requests"),
         )
         # A scan gets to a page exactly if every earlier offset has entries.
-        leads_on = f"page.entries > 0 AND page_skip >= 0 AND page_skip % {PAGE_SIZE} = 0"
+        leads_on = f"page.entries > 0 AND page_skip >= 0 AND page_skip % {page_size} = 0"
         pages = with_running(
             offsets, ["scan_id"], ["page_skip"], earlier=Running("sum", f"int({leads_on})")
         )
         self._pages = pages.withColumn(
-            "page", F.expr(f"if(page_skip = coalesce(earlier, 0) * {PAGE_SIZE}, page, NULL)")
+            "page", F.expr(f"if(page_skip = coalesce(earlier, 0) * {page_size}, page, NULL)")
         )
 
     def entries(self) -> DataFrame:
@@ -49,11 +51,12 @@ class Listing:
 
     def scans(self) -> DataFrame:
         """One row per scan: whether it is complete, where it stopped and what it took."""
+        size = self._page_size
         return self._pages.groupBy("scan_id").agg(
             F.expr("count_if(page.entries = 0) > 0 AS complete"),
-            F.expr(f"int(count_if(page.entries > 0) * {PAGE_SIZE}) AS stop_skip"),
+            F.expr(f"int(count_if(page.entries > 0) * {size}) AS stop_skip"),
             F.expr("coalesce(sum(page.entries), 0) AS entries"),
-            F.expr(f"count_if(page.entries > 0 AND page.entries < {PAGE_SIZE}) AS short_pages"),
+            F.expr(f"count_if(page.entries > 0 AND page.entries < {size}) AS short_pages"),
             F.expr("sum(requests) AS requests"),
             F.expr("sum(failed_requests) AS failed_requests"),
         )
@@ -70,10 +73,10 @@ class Listing:
 
 
 def paged_key_scan(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE, output_dir: str | None = None
 ) -> DataFrame:
     """The ids that each scan lists, where first and how often. Reports the scans that broke off."""
-    listing = Listing(read_table(spark, data_dir, "listing_pages"))
+    listing = Listing(read_table(spark, data_dir, "listing_pages"), page_size)
     listing.report_broken_scans(output_dir or new_folder(spark, "key-scan"))
     return (
         listing.entries()
@@ -82,9 +85,11 @@ def paged_key_scan(
     )
 
 
-def listing_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_scan_audit(
+    spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """Whether each scan reached its end, so that a partial id list is never taken as complete."""
-    listing = Listing(read_table(spark, data_dir, "listing_pages"))
+    listing = Listing(read_table(spark, data_dir, "listing_pages"), page_size)
     tickets = listing.entries().groupBy("scan_id").agg(F.expr("count(DISTINCT ticket_id) AS ids"))
     return (
         listing.scans()
@@ -102,9 +107,43 @@ def listing_scan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def detail_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_coverage_gaps(
+    spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE, output_dir: str | None = None
+) -> DataFrame:
+    """Cut update time into periods by the number of complete scans that cover them.
+
+    A scan covers its slice up to the moment it began, because later changes may be missing from it.
+    The periods that none covers are written to the table ``slices_to_scan``. Times are in UTC.
+    """
+    requests = read_table(spark, data_dir, "listing_pages")
+    complete = Listing(requests, page_size).scans().where("complete")
+    began = requests.groupBy("scan_id").agg(F.min("requested_at").alias("began"))
+    # Every scan widens the time considered, also one that covers nothing.
+    steps = """stack(3, slice_start, covers, slice_end, 0,
+        if(covers = 1, least(slice_end, began), slice_end), -covers) AS (moment, step)"""
+    changes = (
+        read_table(spark, data_dir, "listing_scans")
+        .where("slice_start < slice_end")
+        .join(began.join(complete, "scan_id", "left_semi"), "scan_id", "left")
+        .selectExpr("*", "if(began > slice_start, 1, 0) AS covers")
+        .selectExpr("0 AS timeline", steps)
+        .groupBy("timeline", "moment")
+        .agg(F.sum("step").alias("step"))
+    )
+    before = {"since": Running("last", "moment"), "scans": Running("sum", "step")}
+    stretches = with_running(changes, ["timeline"], ["moment"], **before).where("since IS NOT NULL")
+    periods = collapse_runs(stretches, ["timeline"], ["moment"], ["scans"]).selectExpr(
+        "head.since AS period_start", "tail.moment AS period_end", "head.scans AS complete_scans"
+    )
+    gaps = periods.where("complete_scans = 0").select("period_start", "period_end")
+    slices = Table(spark, output_dir or new_folder(spark, "coverage"), "slices_to_scan")
+    slices.replace(gaps.toDF("slice_start", "slice_end"))
+    return periods
+
+
+def detail_lookup(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each listed ticket with the newest copy already landed; ``landed`` is false for new ones."""
-    listing = Listing(read_table(spark, data_dir, "listing_pages"))
+    listing = Listing(read_table(spark, data_dir, "listing_pages"), page_size)
     listed = listing.entries().select("ticket_id").distinct()
     documents = read_table(spark, data_dir, "ticket_docs")
     held = newest_versions(documents, "subject", "status", "lastUpdate AS last_update_text")

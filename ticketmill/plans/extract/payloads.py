@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketmill.functions import json_text
+from ticketmill.functions.quoting import Sql
 from ticketmill.model import schemas
 from ticketmill.model.days import LOOKBACK_DAYS, Day, DayRange
-from ticketmill.model.responses import IS_DOCUMENT
+from ticketmill.model.responses import IS_DOCUMENT, OWN_ID, PAGE_SIZE
 from ticketmill.operators.latest import latest_per_key
 from ticketmill.plans.extract.listing import Listing
 from ticketmill.scratch import counting, materialize, new_folder
-from ticketmill.sources.datasets import read_table
+from ticketmill.sources.datasets import continue_table, has_table, read_table
 from ticketmill.sources.files import write_report
-from ticketmill.sources.service import RecordedService, TicketService
+from ticketmill.sources.service import TicketService
 from ticketmill.sources.tables import Table
 
 OUTCOMES = ("fetched", "failed", "unanswered")
@@ -34,47 +35,65 @@ class Extraction:
     broken_scans: int
 
     @classmethod
-    def from_recording(cls, spark: SparkSession, data_dir: str, output_dir: str) -> "Extraction":
+    def from_recording(
+        cls, spark: SparkSession, data_dir: str, output_dir: str, page_size: int = PAGE_SIZE
+    ) -> "Extraction":
         """Take the traffic recorded in ``data_dir``."""
-        listing = Listing(read_table(spark, data_dir, "listing_pages"))
+        listing = Listing(read_table(spark, data_dir, "listing_pages"), page_size)
         listed = materialize(listing.entries().select(*_REQUEST_KEY).distinct())
         responses = read_table(spark, data_dir, "detail_responses")
         return cls(listed, responses, listing.report_broken_scans(output_dir))
 
     @classmethod
     def from_service(
-        cls, spark: SparkSession, service: TicketService, days: DayRange, output_dir: str
+        cls,
+        spark: SparkSession,
+        service: TicketService,
+        days: DayRange,
+        output_dir: str,
+        carried: DataFrame | None = None,
     ) -> "Extraction":
         """Ask the service, fetching each ticket once however many scans list it.
 
-        The traffic is recorded in the tables ``listing_pages`` and ``detail_responses``. Everything
-        else reads those, so no later step sends a request again.
+        The ticket ids in ``carried`` are fetched too, as if the first scan had listed them. The
+        traffic is added to the tables ``listing_scans``, ``listing_pages`` and ``detail_responses``
+        under new scan ids. Everything else reads those, so no later step sends a request again.
         """
-        pages = Table(spark, output_dir, "listing_pages")
-        pages.replace(service.list_changes(spark, days))
-        listing = Listing(pages.read())
-        by_ticket = listing.entries().groupBy("ticket_id")
-        listed = materialize(by_ticket.agg(F.expr("max(scan_id) AS scan_id")))
-        responses = Table(spark, output_dir, "detail_responses")
-        responses.replace(service.fetch_tickets(listed))
-        return cls(listed, responses.read(), listing.report_broken_scans(output_dir))
+        earlier = 0
+        if has_table(spark, output_dir, "listing_scans"):
+            earlier = _last_scan_id(read_table(spark, output_dir, "listing_scans"))
+        if has_table(spark, output_dir, "listing_pages"):
+            earlier = max(earlier, _last_scan_id(read_table(spark, output_dir, "listing_pages")))
+
+        def record(name: str, rows: DataFrame) -> DataFrame:
+            table = continue_table(spark, output_dir, name)
+            table.append(rows)
+            return table.read().where(f"scan_id > {earlier}")
+
+        scans = service.plan_scans(spark, days, first_id=earlier + 1)
+        record("listing_scans", scans.drop("start_date").withColumnRenamed("end_date", "run_day"))
+        listing = Listing(record("listing_pages", service.list_changes(scans)), service.page_size)
+        due = listing.entries().select("ticket_id", "scan_id")
+        if carried is not None:
+            due = due.union(carried.selectExpr("*", f"{earlier + 1}L"))
+        listed = materialize(due.groupBy("ticket_id").agg(F.expr("max(scan_id) AS scan_id")))
+        responses = record("detail_responses", service.fetch_tickets(listed))
+        return cls(listed, responses, listing.report_broken_scans(output_dir))
 
     def outcomes(self) -> DataFrame:
         """One row per listed ticket, with its attempts and its last successful response."""
-        asked = self._asked()
-        payloads = asked.where(IS_DOCUMENT).selectExpr("ticket_id", "request_id", "body AS payload")
         # Counting distinct requests takes two shuffles, so it is done apart from the bodies.
+        requests = self.responses.groupBy(*_REQUEST_KEY).agg(F.expr("count(DISTINCT request_id) n"))
         attempts = (
-            asked.select("ticket_id", "request_id")
-            .unionByName(self.listed.select("ticket_id"), allowMissingColumns=True)
+            self.listed.join(requests, _REQUEST_KEY, "left")
             .groupBy("ticket_id")
-            .agg(F.expr("count(DISTINCT request_id) AS attempts"))
+            .agg(F.expr("coalesce(sum(n), 0) AS attempts"))
         )
         outcome = """CASE WHEN request_id IS NOT NULL THEN 'fetched'
             WHEN attempts > 0 THEN 'failed' ELSE 'unanswered' END AS outcome"""
-        last_payloads = latest_per_key(payloads, ["ticket_id"], ["request_id"])
-        return attempts.join(last_payloads, "ticket_id", "left").selectExpr(
-            "ticket_id", outcome, "attempts", "request_id", "payload"
+        payloads = self._last_bodies("ticket_id AS id")
+        return attempts.join(payloads, F.expr("ticket_id = id"), "left").selectExpr(
+            "ticket_id", outcome, "attempts", "request_id", "body AS payload"
         )
 
     def documents(self) -> DataFrame:
@@ -82,20 +101,33 @@ class Extraction:
 
         Overlapping scans bring a ticket many times, so only the winning body is parsed in full.
         """
-        # As a generator, the id is parsed once and not again for each filter that mentions it.
-        own_id = f"inline(array({json_text.parse('body', 'id bigint')}))"
-        bodies = self._asked().where(IS_DOCUMENT).selectExpr(own_id, "request_id", "body")
-        document = f"{json_text.parse('body', schemas.DOCUMENT)} AS document"
-        parsed = latest_per_key(bodies, ["id"], ["request_id"]).selectExpr("id", document)
-        content = [f"document.{name}" for name in schemas.DOCUMENT_FIELDS if name != "id"]
-        return parsed.selectExpr("id", *content)
+        return parse_bodies(self._last_bodies(OWN_ID))
+
+    def _last_bodies(self, identity: Sql) -> DataFrame:
+        """``(id, request_id, body)`` of the last document for each id that was asked for."""
+        asked = last_bodies_by_request(self.responses, identity)
+        listed = asked.join(self.listed, _REQUEST_KEY, "left_semi").drop(*_REQUEST_KEY)
+        return latest_per_key(listed, ["id"], ["request_id"])
 
-    def _asked(self) -> DataFrame:
-        return self.responses.join(self.listed, _REQUEST_KEY, "left_semi")
+
+def last_bodies_by_request(responses: DataFrame, identity: Sql) -> DataFrame:
+    """The last document for each scan, requested ticket and ``identity``, a column named ``id``.
+
+    Reduced like this, a ticket that was asked for very often is one row in the joins that follow.
+    """
+    bodies = responses.where(IS_DOCUMENT).selectExpr(*_REQUEST_KEY, identity, "request_id", "body")
+    return latest_per_key(bodies, [*_REQUEST_KEY, "id"], ["request_id"])
+
+
+def parse_bodies(bodies: DataFrame) -> DataFrame:
+    """Replace ``body`` by the declared fields of a document, except ``id``, which the rows have."""
+    parsed = bodies.withColumn("body", F.expr(json_text.parse("body", schemas.DOCUMENT)))
+    content = [f"body.{name}" for name in schemas.DOCUMENT_FIELDS if name != "id"]
+    return parsed.selectExpr("* EXCEPT (body)", *content)
 
 
 def extract_changed_tickets(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE, output_dir: str | None = None
 ) -> DataFrame:
     """Land the payload of every listed ticket, and return each ticket's outcome.
 
@@ -103,7 +135,7 @@ def extract_changed_tickets(
     tickets that failed or were never asked for, and ``broken_scans``.
     """
     output_dir = output_dir or new_folder(spark, "extract")
-    extraction = Extraction.from_recording(spark, data_dir, output_dir)
+    extraction = Extraction.from_recording(spark, data_dir, output_dir, page_size)
     outcomes, counts = counting(
         extraction.outcomes(), **{outcome: f"outcome = '{outcome}'" for outcome in OUTCOMES}
     )
@@ -124,20 +156,24 @@ def fetch_from_live_service(
     service: TicketService | None = None,
     as_of: Day = "today",
     lookback_days: int = LOOKBACK_DAYS,
+    page_size: int = PAGE_SIZE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Ask the service for the tickets changed up to ``as_of``, and return each ticket's outcome.
 
-    The traffic is recorded in ``output_dir``, where the sync and the audits can read it.
+    The traffic is added to that recorded in ``output_dir``, where the sync and the audits read it.
 
-    Without a ``service`` this is a dry run: the scans recorded in ``data_dir`` are made again, with
-    the same paging and retries, and the recordings supply the answers.
+    Without a ``service`` nothing is sent. The outcomes are then those of all the traffic recorded
+    in ``data_dir``, in pages of ``page_size``: every attempt counts, and the last success wins.
     """
     output_dir = output_dir or new_folder(spark, "fetch")
-    service = service or RecordedService(
-        read_table(spark, data_dir, "listing_pages"),
-        read_table(spark, data_dir, "detail_responses"),
-    )
-    days = DayRange.trailing(as_of, lookback_days)
-    outcomes = Extraction.from_service(spark, service, days, output_dir).outcomes()
-    return outcomes.select("ticket_id", "outcome", "attempts", "payload")
+    if service:
+        days = DayRange.trailing(as_of, lookback_days)
+        extraction = Extraction.from_service(spark, service, days, output_dir)
+    else:
+        extraction = Extraction.from_recording(spark, data_dir, output_dir, page_size)
+    return extraction.outcomes().select("ticket_id", "outcome", "attempts", "payload")
+
+
+def _last_scan_id(recorded: DataFrame) -> int:
+    return recorded.selectExpr("coalesce(max(scan_id), 0)").first()[0]

@@ -1,9 +1,12 @@
 """Whole runs, from service responses or landed documents to the ticket table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketmill.functions.times import local_day_of_utc
-from ticketmill.model.days import LOOKBACK_DAYS, Day, DayRange, parse_day
+from ticketmill.model.days import LOOKBACK_DAYS, Day, DayRange, consecutive, parse_day
+from ticketmill.model.responses import PAGE_SIZE
 from ticketmill.model.ticket_table import COLUMN_NAMES, SOURCE_FIELDS, TICKET_KEY, to_ticket_rows
 from ticketmill.model.versions import (
     VERSION_ORDER,
@@ -13,9 +16,9 @@ from ticketmill.model.versions import (
 )
 from ticketmill.operators.latest import latest_per_key
 from ticketmill.plans.extract.payloads import Extraction
-from ticketmill.plans.load.target import load_tickets, open_target, read_tickets
+from ticketmill.plans.load.target import DATABASE_TABLE, load_tickets, open_target, read_tickets
 from ticketmill.scratch import counting, materialize, new_folder
-from ticketmill.sources.database import Database, DatabaseTable
+from ticketmill.sources.database import Database
 from ticketmill.sources.datasets import read_table
 from ticketmill.sources.files import write_report
 from ticketmill.sources.service import TicketService
@@ -29,40 +32,38 @@ def sync_tickets(
     service: TicketService | None = None,
     as_of: Day = "today",
     lookback_days: int = LOOKBACK_DAYS,
+    page_size: int = PAGE_SIZE,
     database: Database | None = None,
-    table_name: str = "tickets",
+    table_name: str = DATABASE_TABLE,
     fail_on_gaps: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The whole run: list changed tickets, fetch, flatten and upsert them, and return the table.
 
     With a ``service``, it is asked for the changes of ``as_of`` and the days just before; otherwise
-    the traffic recorded in ``data_dir`` stands in. With a ``database``, its table ``table_name`` is
-    the target; otherwise the ticket table in ``output_dir``.
+    the traffic recorded in ``data_dir``, in pages of ``page_size``, stands in. With a ``database``,
+    its table ``table_name`` is the target; otherwise the ticket table in ``output_dir``.
 
     The document received last replaces the stored row, whatever its age. The tables
-    ``broken_scans`` and ``missing_documents`` tell where the run may have missed changes. With
-    ``fail_on_gaps``, such a run still loads what it got, and then raises an error.
+    ``broken_scans`` and ``missing_documents`` tell where the run may have missed changes. A ticket
+    stays in the second, and every run asks the service for it again, until it has been loaded. With
+    ``fail_on_gaps``, a run with gaps still loads what it got, and then raises an error.
     """
     output_dir = output_dir or new_folder(spark, "sync")
+    missing = Table(spark, output_dir, "missing_documents", initial=spark.range(0))
     if service:
         days = DayRange.trailing(as_of, lookback_days)
-        extraction = Extraction.from_service(spark, service, days, output_dir)
+        extraction = Extraction.from_service(spark, service, days, output_dir, missing.read())
     else:
-        extraction = Extraction.from_recording(spark, data_dir, output_dir)
+        extraction = Extraction.from_recording(spark, data_dir, output_dir, page_size)
     tickets = materialize(to_ticket_rows(extraction.documents()))
+    target = open_target(spark, data_dir, output_dir, database, table_name)
+    loaded = load_tickets(target, tickets)
 
-    wanted = extraction.listed.selectExpr("ticket_id AS id").distinct()
-    missing, counts = counting(wanted.join(tickets, "id", "left_anti"), missing_documents="true")
-    Table(spark, output_dir, "missing_documents").replace(missing)
+    wanted = missing.read().union(extraction.listed.select("ticket_id")).distinct()
+    absent, counts = counting(wanted.join(tickets, "id", "left_anti"), missing_documents="true")
+    missing.replace(absent)
     gaps = {"broken_scans": extraction.broken_scans, **counts.get}
-
-    if database:
-        target = DatabaseTable(spark, database, table_name, "id")
-        loaded = {"affected_rows": target.upsert(tickets)}
-    else:
-        target = open_target(spark, data_dir, output_dir)
-        loaded = load_tickets(target, tickets)
     write_report(spark, output_dir, "sync", **gaps, **loaded)
     if fail_on_gaps and any(gaps.values()):
         raise RuntimeError(f"The run may have missed changes: {gaps}. See {output_dir}.")
@@ -75,13 +76,15 @@ def sync_trailing_window(
     *,
     as_of: Day = "2024-06-30",
     lookback_days: int = LOOKBACK_DAYS,
+    database: Database | None = None,
+    table_name: str = DATABASE_TABLE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """The daily run: load the tickets last updated on ``as_of`` or in the days just before it."""
     days = DayRange.trailing(as_of, lookback_days)
     output_dir = output_dir or new_folder(spark, "daily-sync")
-    tickets = tickets_last_updated(read_table(spark, data_dir, "ticket_docs"), days)
-    target = open_target(spark, data_dir, output_dir)
+    tickets = materialize(tickets_last_updated(read_table(spark, data_dir, "ticket_docs"), days))
+    target = open_target(spark, data_dir, output_dir, database, table_name)
     counts = load_tickets(target, tickets)
     write_report(spark, output_dir, "daily-sync", first=days.first, last=days.last, **counts)
     return read_tickets(target)
@@ -94,26 +97,34 @@ def catch_up_daily_runs(
     first_day: Day = "2024-06-24",
     last_day: Day = "2024-06-30",
     lookback_days: int = LOOKBACK_DAYS,
+    database: Database | None = None,
+    table_name: str = DATABASE_TABLE,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Make missed daily runs in order, each seeing only the documents fetched by its day.
 
-    Every run commits its rows together with its day, so a restart continues with the next one. The
-    documents are read and flattened once for all runs.
+    Every run commits its rows together with the days done, so a restart continues with the first
+    day that is not. Filling a gap can bring back old state, so the later days that were done are
+    then made again, asked for or not. The documents are read once for consecutive runs.
     """
-    requested = DayRange.of(first_day, last_day)
+    requested = set(DayRange.of(first_day, last_day))
     output_dir = output_dir or new_folder(spark, "catch-up")
-    target = open_target(spark, data_dir, output_dir)
-    done = target.progress.get("last_run_day")
-    pending = [day for day in requested if done is None or day > parse_day(done)]
-    if pending:
-        documents = read_table(spark, data_dir, "ticket_docs")
-        due = _versions_by_run(documents, DayRange(pending[0], pending[-1]), lookback_days)
+    target = open_target(spark, data_dir, output_dir, database, table_name)
+    done, to_repeat = (
+        set(map(parse_day, target.progress.get(name, ()))) for name in ("days_done", "days_to_repeat")
+    )
+    pending = requested - done | to_repeat
+    to_repeat |= {day for day in done if day > min(pending, default=date.max)}
+    pending, done = sorted(pending | to_repeat), done - to_repeat
+    for runs in consecutive(pending):
+        due = _versions_by_run(read_table(spark, data_dir, "ticket_docs"), runs, lookback_days)
         tickets = materialize(to_ticket_rows(due, keep=["run_day"]).sortWithinPartitions("run_day"))
-        for day in pending:
+        for day in runs:
+            done, to_repeat = done | {day}, to_repeat - {day}
+            progress = {"days_done": sorted(done), "days_to_repeat": sorted(to_repeat)}
             changes = tickets.where(f"run_day = DATE '{day}'").drop("run_day")
-            target.upsert(changes, TICKET_KEY, progress={"last_run_day": str(day)})
-    write_report(spark, output_dir, "catch-up", done_before=done, run_days=pending)
+            target.upsert(changes, TICKET_KEY, progress=progress)
+    write_report(spark, output_dir, "catch-up", run_days=pending)
     return read_tickets(target)
 
 

@@ -37,11 +37,11 @@ def continue_table(spark: SparkSession, data_dir: str, name: str) -> Table:
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     """The files added to the table, as a stream of bounded micro-batches.
 
-    A written table also delivers the files of stopped and superseded writes, so rows can repeat.
+    Of a written table, it delivers the writes that are committed by now, and never a stopped one.
     """
     written, path = Table(spark, data_dir, name), _plain(data_dir, name)
     if written.exists:
-        path = written.parts_pattern
+        path = written.arrivals_pattern
     elif Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
         path = _plain(data_dir, f"{{{name}}}")

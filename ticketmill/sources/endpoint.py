@@ -1,7 +1,7 @@
 """Sending a task's share of requests to the ticket service.
 
-This is the only code that runs in Python on executors. It imports nothing from the package and is
-shipped with each task, so executors need no installation.
+This is the only code of the ticket jobs that runs in Python on executors. It imports nothing from
+the package and is shipped with each task, so executors need no installation.
 """
 
 import json
@@ -55,17 +55,6 @@ class Endpoint:
             return None, None
 
 
-class ReplayEndpoint(Endpoint):
-    """Gives each request the answers that travel with it, one per attempt."""
-
-    def send(self, request: dict, attempt: int) -> Answer:
-        """The recorded answer for this attempt, or none once the recording has run out."""
-        recorded = request["recorded"] or []
-        if attempt >= len(recorded):
-            return None, None
-        return recorded[attempt]["http_status"], recorded[attempt]["body"]
-
-
 def send_all(
     endpoint: Endpoint, expected: type, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

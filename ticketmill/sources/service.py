@@ -9,18 +9,17 @@ from functools import partial, reduce
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticketmill.functions.quoting import Sql, listed
+from ticketmill.functions.quoting import Sql
 from ticketmill.functions.times import UTC_OFFSET_HOURS
 from ticketmill.model import schemas
 from ticketmill.model.days import DayRange
 from ticketmill.model.responses import PAGE_ENTRIES, PAGE_SIZE
 from ticketmill.scratch import materialize, materialize_counting
 from ticketmill.sources import endpoint as endpoint_module
-from ticketmill.sources.endpoint import MAX_CONNECTIONS, Endpoint, ReplayEndpoint, send_all
+from ticketmill.sources.endpoint import MAX_CONNECTIONS, Endpoint, send_all
 
 cloudpickle.register_pickle_by_value(endpoint_module)
 
@@ -32,31 +31,56 @@ _SECONDS_PER_DAY = 24 * 60 * 60
 class TicketService:
     """The service at ``endpoint``, asked over at most ``connections`` connections at a time."""
 
-    def __init__(self, endpoint: Endpoint, connections: int = 8, scans_per_day: int = 4):
+    def __init__(
+        self,
+        endpoint: Endpoint,
+        connections: int = 8,
+        scans_per_day: int = 4,
+        page_size: int = PAGE_SIZE,
+    ):
         if not 0 < connections <= MAX_CONNECTIONS:
             raise ValueError(f"connections must be between 1 and {MAX_CONNECTIONS}.")
+        if page_size < 1 or endpoint.max_attempts < 1:
+            raise ValueError("The page size and the number of attempts must be at least 1.")
         self.endpoint = endpoint
         self.connections = connections
         self.scans_per_day = scans_per_day
+        self.page_size = page_size
 
-    def list_changes(self, spark: SparkSession, days: DayRange) -> DataFrame:
-        """Page through the ids of the tickets updated on ``days``; one row per attempt.
+    def plan_scans(self, spark: SparkSession, days: DayRange, first_id: int = 1) -> DataFrame:
+        """Equal slices of the days. Neighbours share their boundary, so no instant is left out."""
+        midnight = f"TIMESTAMP_NTZ '{days.first} 00:00:00' - INTERVAL {UTC_OFFSET_HOURS} HOURS"
+
+        def boundary(number: Sql) -> Sql:
+            seconds = f"({number}) * {_SECONDS_PER_DAY} DIV {self.scans_per_day}"
+            return f"{midnight} + make_dt_interval(0, 0, 0, {seconds})"
+
+        return spark.range(len(days) * self.scans_per_day).selectExpr(
+            f"id + {first_id} AS scan_id",
+            f"DATE '{days.first}' AS start_date",
+            f"DATE '{days.last}' AS end_date",
+            f"{boundary('id')} AS slice_start",
+            f"{boundary('id + 1')} AS slice_end",
+        )
+
+    def list_changes(self, scans: DataFrame) -> DataFrame:
+        """Page through the ids of the tickets updated in each scan's slice; one row per attempt.
 
         The service does not say how many pages there are. So pages are requested in waves, each
         twice as long as the last, until a scan meets an empty or unanswered page. Even a single
         long scan is thereby spread over all connections.
         """
-        scans, unfinished = self._scans(spark, days), True
+        size, unfinished = self.page_size, True
         waves, first_skip, pages = [], 0, _FIRST_WAVE_PAGES
         while unfinished:
-            skips = f"sequence({first_skip}, {first_skip + (pages - 1) * PAGE_SIZE}, {PAGE_SIZE})"
+            skips = f"sequence({first_skip}, {first_skip + (pages - 1) * size}, {size})"
             requests = scans.selectExpr("*", f"explode({skips}) AS page_skip")
             waves.append(materialize(self._ask_for_pages(requests)))
             filled = waves[-1].where(f"array_size({PAGE_ENTRIES}) > 0").groupBy("scan_id").count()
             scans, unfinished = materialize_counting(
                 scans.join(filled.where(f"count = {pages}"), "scan_id", "left_semi")
             )
-            first_skip += pages * PAGE_SIZE
+            first_skip += pages * size
             pages *= 2
         return reduce(DataFrame.union, waves)
 
@@ -68,26 +92,10 @@ class TicketService:
         requests = listed_tickets.selectExpr("*", _query({"id": "ticket_id"}))
         return self._send(requests, ["ticket_id"], dict, schemas.DETAIL_RESPONSES)
 
-    def _scans(self, spark: SparkSession, days: DayRange) -> DataFrame:
-        """Equal slices of the days. Neighbours share their boundary, so no instant is left out."""
-        midnight = f"TIMESTAMP_NTZ '{days.first} 00:00:00' - INTERVAL {UTC_OFFSET_HOURS} HOURS"
-
-        def boundary(number: Sql) -> Sql:
-            seconds = f"({number}) * {_SECONDS_PER_DAY} DIV {self.scans_per_day}"
-            return f"{midnight} + make_dt_interval(0, 0, 0, {seconds})"
-
-        return spark.range(len(days) * self.scans_per_day).selectExpr(
-            "id + 1 AS scan_id",
-            f"DATE '{days.first}' AS start_date",
-            f"DATE '{days.last}' AS end_date",
-            f"{boundary('id')} AS since",
-            f"{boundary('id + 1')} AS until",
-        )
-
     def _ask_for_pages(self, requests: DataFrame) -> DataFrame:
         changed = """format_string('lastUpdate ge %s.00z and lastUpdate le %s.00z',
-            replace(string(since), ' ', 'T'), replace(string(until), ' ', 'T'))"""
-        paging = {"$select": "'id'", "$skip": "page_skip", "$top": str(PAGE_SIZE)}
+            replace(string(slice_start), ' ', 'T'), replace(string(slice_end), ' ', 'T'))"""
+        paging = {"$select": "'id'", "$skip": "page_skip", "$top": str(self.page_size)}
         requests = requests.selectExpr("*", _query({"$filter": changed, **paging}))
         schema = schemas.LISTING_PAGES.replace("page_id", "request_id")
         answers = self._send(requests, _PAGE_KEY, list, schema)
@@ -96,43 +104,8 @@ class TicketService:
     def _send(self, requests: DataFrame, keys: list[str], expected: type, ddl: str) -> DataFrame:
         schema = StructType.fromDDL(ddl)
         send = partial(send_all, self.endpoint, expected, to_arrow_schema(schema))
-        return self._dispatch(requests, keys).mapInArrow(send, schema)
-
-    def _dispatch(self, requests: DataFrame, keys: list[str]) -> DataFrame:
-        """One partition, and so one task, per connection."""
-        return requests.repartition(self.connections, *keys)
-
-
-class RecordedService(TicketService):
-    """Answers from recorded traffic, without a network and without waiting between attempts."""
-
-    def __init__(self, listing_pages: DataFrame, detail_responses: DataFrame):
-        cores = listing_pages.sparkSession.sparkContext.defaultParallelism
-        endpoint = ReplayEndpoint(url="", token="", retry_seconds=0)
-        super().__init__(endpoint, connections=min(cores, MAX_CONNECTIONS))
-        self._pages = listing_pages.withColumnRenamed("page_id", "request_id")
-        self._responses = detail_responses
-
-    def _scans(self, spark: SparkSession, days: DayRange) -> DataFrame:
-        """The recorded scans, whichever days they cover."""
-        scans = self._pages.groupBy("scan_id").agg(
-            F.expr("min(start_date) AS start_date"), F.expr("max(end_date) AS end_date")
-        )
-        return scans.selectExpr("*", "start_date AS since", "end_date AS until")
-
-    def _dispatch(self, requests: DataFrame, keys: list[str]) -> DataFrame:
-        """Join each request with as many of its recorded answers as it can have attempts."""
-        traffic = self._pages if keys == _PAGE_KEY else self._responses
-        attempt = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY request_id) AS attempt"
-        recorded = (
-            traffic.select(*keys, "request_id", "http_status", "body")
-            .dropDuplicates(["request_id"])
-            .selectExpr("*", attempt)
-            .where(f"attempt <= {self.endpoint.max_attempts}")
-            .groupBy(*keys)
-            .agg(F.expr("sort_array(collect_list(struct(attempt, http_status, body))) AS recorded"))
-        )
-        return requests.join(recorded, keys, "left").coalesce(self.connections)
+        # One partition, and so one task, per connection.
+        return requests.repartition(self.connections, *keys).mapInArrow(send, schema)
 
 
 def _query(parameters: Mapping[str, Sql]) -> Sql:

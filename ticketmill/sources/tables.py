@@ -31,6 +31,8 @@ class _Commit:
     file_format: str = "parquet"
     parts: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    # The folders that brought rows since the table was last replaced; compacting changes none.
+    arrivals: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     version: list[str] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
@@ -66,9 +68,9 @@ class Table:
         return self._commit.number > 0
 
     @property
-    def parts_pattern(self) -> str:
-        """A pattern for every folder of rows that was ever written, committed or not."""
-        return f"{self.path}/[0-9]*"
+    def arrivals_pattern(self) -> str:
+        """A pattern for the folders in which the committed writes brought their rows."""
+        return f"{self.path}/{{{','.join(self._arrivals())}}}"
 
     @property
     def progress(self) -> Mapping:
@@ -92,7 +94,8 @@ class Table:
     ) -> None:
         """Make ``rows`` the whole table. A partitioned table can only be replaced, not added to."""
         part = self._write(rows, partition_by)
-        self._publish(progress, schema=rows.schema.jsonValue(), parts=[part], upserts=[])
+        schema = rows.schema.jsonValue()
+        self._publish(progress, schema=schema, parts=[part], upserts=[], arrivals=[part])
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> None:
         """Add ``rows`` to those already there."""
@@ -100,8 +103,9 @@ class Table:
             rows = self._initial.unionByName(rows, allowMissingColumns=True)
         if self._commit.upserts:
             self.compact()
-        parts = [*self._commit.parts, self._write(rows)]
-        self._publish(progress, schema=self._schema_with(rows), parts=parts)
+        schema, part = self._schema_with(rows), self._write(rows)
+        parts = [*self._commit.parts, part]
+        self._publish(progress, schema=schema, parts=parts, arrivals=self._arrivals(part))
 
     def append_new(self, rows: DataFrame, key: str, progress: Mapping | None = None) -> None:
         """Add the rows whose ``key`` the table does not hold yet."""
@@ -119,26 +123,37 @@ class Table:
         version: Sequence[str] = (),
         progress: Mapping | None = None,
     ) -> None:
-        """Apply ``merge.upsert`` to the table. Once it exists, only the changes are written."""
+        """Apply ``merge.upsert`` to the table. Once it exists, only the changes are written.
+
+        Files are sorted by the keys, so that reading some keys skips most of each file.
+        """
         if not self.exists:
             with short_lived():
                 if self._initial is not None:
                     changes = merge.upsert(self._initial, materialize(changes), keys, version)
-                self.replace(changes, progress)
+                self.replace(changes.sortWithinPartitions(*keys), progress)
             return
         keys, version = list(keys), list(version)
         if self._commit.upserts and (keys, version) != (self._commit.keys, self._commit.version):
             self.compact()
-        schema = self._schema_with(changes)
-        upserts = [*self._commit.upserts, self._write(changes)]
-        self._publish(progress, schema=schema, upserts=upserts, keys=keys, version=version)
+        schema, part = self._schema_with(changes), self._write(changes.sortWithinPartitions(*keys))
+        upserts, arrivals = [*self._commit.upserts, part], self._arrivals(part)
+        self._publish(
+            progress, schema=schema, upserts=upserts, arrivals=arrivals, keys=keys, version=version
+        )
         if len(upserts) >= MAX_PENDING_UPSERTS:
             self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one plain folder, unless it is one already."""
         if len(self._commit.parts) + len(self._commit.upserts) > 1:
-            self.replace(self.read())
+            keys, arrivals = self._commit.keys, self._arrivals()
+            part = self._write(self.read().orderBy(*keys) if keys else self.read())
+            self._publish(None, parts=[part], upserts=[], arrivals=arrivals)
+
+    def _arrivals(self, *new: str) -> list[str]:
+        commit = self._commit
+        return [*(commit.arrivals or commit.parts + commit.upserts), *new]
 
     def _pending_changes(self) -> DataFrame:
         commit = self._commit

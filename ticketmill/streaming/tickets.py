@@ -10,36 +10,55 @@ from ticketmill.functions.times import local_seconds, local_time
 from ticketmill.model import schemas, versions
 from ticketmill.model.ticket_table import SOURCE_FIELDS, TICKET_KEY, to_ticket_rows
 from ticketmill.model.versions import IS_OPEN, OWNER_TEAM, VERSION_ORDER
-from ticketmill.operators import merge
+from ticketmill.operators.joins import look_up_keys, salted_join
 from ticketmill.operators.latest import earliest_per_key
 from ticketmill.operators.temporal import merge_periods
-from ticketmill.plans.load.target import open_target, read_tickets
-from ticketmill.scratch import new_folder
+from ticketmill.plans.load.target import DATABASE_TABLE, Target, held_rows, open_target, read_tickets
+from ticketmill.scratch import materialize, materialize_counting, new_folder
+from ticketmill.sources.database import Database
 from ticketmill.sources.datasets import stream_table
 from ticketmill.sources.tables import Table
 from ticketmill.streaming.runner import accumulate, first_arrivals, run_stream
 
 _CHANGE_KEY = ("id", "updated_at")
+_BACKLOG_GROUP = ["owner_team", "urgency"]
 
 
 def stream_sync_tickets(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    database: Database | None = None,
+    table_name: str = DATABASE_TABLE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the ticket table current, never letting a late old version win.
 
     The table is the only state. Rows keep their exact version in two extra columns, because
     ``last_update`` has whole seconds only. Rows from other loads have none and so lose a tie.
+
+    With a ``database``, the rows that each batch settles on also go to its table ``table_name``,
+    unless that holds a later ``last_update``, and the result is read from there.
     """
-    target = open_target(spark, data_dir, output_dir or new_folder(spark, "stream-sync"))
+    output_dir = output_dir or new_folder(spark, "stream-sync")
+    target = open_target(spark, data_dir, output_dir)
 
     def load(table: Table, batch: DataFrame, progress: Mapping) -> None:
         newest = versions.newest_versions(batch, *SOURCE_FIELDS)
         tickets = to_ticket_rows(newest, keep=VERSION_ORDER)
         table.upsert(tickets, TICKET_KEY, ["last_update", *VERSION_ORDER], progress)
 
-    documents = _documents(spark, data_dir).selectExpr("id", "fetch_id", *SOURCE_FIELDS)
-    run_stream(documents, {target: load})
-    return read_tickets(target)
+    def pass_on(table: Target, batch: DataFrame, progress: Mapping) -> None:
+        held = held_rows(table, batch).selectExpr("id AS held_id", "last_update AS held_update")
+        outdated = F.expr("id = held_id AND struct(last_update) < struct(held_update)")
+        current = held_rows(target, batch).join(held, outdated, "left_anti")
+        table.upsert(current, TICKET_KEY, progress=progress)
+
+    sinks = {target: load}
+    if database:
+        sinks[open_target(spark, data_dir, output_dir, database, table_name)] = pass_on
+    run_stream(_documents(spark, data_dir).selectExpr("id", "fetch_id", *SOURCE_FIELDS), sinks)
+    return read_tickets([*sinks][-1])
 
 
 def stream_distinct_versions(
@@ -73,11 +92,12 @@ def stream_open_backlog(
 ) -> DataFrame:
     """Count the open tickets by team and urgency, as tickets open, move, end and reopen.
 
-    When a group's oldest ticket leaves, only the others can tell which is oldest now. So the job
-    also keeps ``open_tickets``, which grows with the backlog and not with history.
+    A batch adjusts the counts by what its tickets were before and are now. For that the job keeps
+    ``ticket_states``, to which a batch writes only its own tickets. The others are read only for a
+    group whose oldest ticket has left, because they alone can tell which is oldest now.
     """
     output_dir = output_dir or new_folder(spark, "open-backlog")
-    open_tickets = Table(spark, output_dir, "open_tickets")
+    states = Table(spark, output_dir, "ticket_states")
     backlog = Table(spark, output_dir, "open_backlog")
     newest = versions.newest_versions(
         _documents(spark, data_dir),
@@ -88,20 +108,22 @@ def stream_open_backlog(
         f"{IS_OPEN} AS is_open",
     )
 
-    def track(table: Table, batch: DataFrame, progress: Mapping) -> None:
-        tickets = merge.upsert(table.read(), batch, TICKET_KEY) if table.exists else batch
-        table.replace(tickets.where("is_open"), progress)
-
     def count(table: Table, batch: DataFrame, progress: Mapping) -> None:
-        tickets = open_tickets.read()
-        counts = tickets.groupBy("owner_team", "urgency").agg(
-            F.expr("count(*) AS open_tickets"),
-            F.expr("count_if(is_unassigned) AS unassigned"),
-            F.expr("min(created_at) AS oldest_created"),
+        shares = _backlog_shares(batch)
+        if states.exists:
+            shares = shares.unionByName(_backlog_without(table.read(), states.read(), batch))
+        counts = shares.groupBy(*_BACKLOG_GROUP).agg(
+            F.expr("sum(open_tickets) AS open_tickets"),
+            F.expr("sum(unassigned) AS unassigned"),
+            F.expr("min(oldest_created) AS oldest_created"),
         )
-        table.replace(counts, progress)
+        table.replace(counts.where("open_tickets > 0"), progress)
 
-    run_stream(newest, {open_tickets: track, backlog: count})
+    def track(table: Table, batch: DataFrame, progress: Mapping) -> None:
+        table.upsert(batch, TICKET_KEY, progress=progress)
+
+    # The counts come first, because they need the states from before the batch.
+    run_stream(newest, {backlog: count, states: track})
     return backlog.read()
 
 
@@ -130,7 +152,8 @@ def stream_activity_sessions(
     """Group each ticket's changes into sessions, parted by more than a day of silence.
 
     Spark's session windows close for good at a watermark. Here new changes are merged with the
-    written sessions of their tickets instead, so a late change can still join two of them.
+    written sessions of their tickets instead, so a late change can still join two of them. The
+    sessions are sorted by ticket, and a batch reads only the stretches that hold its tickets.
     """
     sessions = Table(spark, output_dir or new_folder(spark, "sessions"), "activity_sessions")
     rows = versions.dated_fetches(_documents(spark, data_dir)).drop("fetch_id")
@@ -140,8 +163,7 @@ def stream_activity_sessions(
 
     def extend(table: Table, batch: DataFrame, progress: Mapping) -> None:
         if table.exists:
-            touched = batch.select("id").distinct()
-            batch = table.read().join(touched, "id", "left_semi").unionByName(batch)
+            batch = look_up_keys(table.read(), batch, "id").unionByName(batch)
         merged = merge_periods(batch, TICKET_KEY, "session_start", "session_end", "changes")
         table.upsert(merged, TICKET_KEY, progress=progress)
 
@@ -149,5 +171,31 @@ def stream_activity_sessions(
     return sessions.read()
 
 
+def _backlog_shares(tickets: DataFrame, weight: int = 1) -> DataFrame:
+    """What each open ticket adds to its group. A ticket that is taken out gives no time."""
+    return tickets.where("is_open").selectExpr(
+        *_BACKLOG_GROUP,
+        f"{weight}L AS open_tickets",
+        f"{weight} * bigint(is_unassigned) AS unassigned",
+        f"if({weight} < 0, NULL, created_at) AS oldest_created",
+    )
+
+
+def _backlog_without(backlog: DataFrame, states: DataFrame, batch: DataFrame) -> DataFrame:
+    """Shares that add up to the new backlog once the batch's own are added to them."""
+    before = materialize(look_up_keys(states, batch, "id").where("is_open"))
+    left = before.join(batch.where("is_open"), ["id", *_BACKLOG_GROUP, "created_at"], "left_anti")
+    oldest = [*_BACKLOG_GROUP, "oldest_created"]
+    left = left.withColumnRenamed("created_at", "oldest_created").select(*oldest).distinct()
+    outdated, groups = materialize_counting(backlog.join(left, oldest).select(*_BACKLOG_GROUP))
+    shares = _backlog_shares(before, weight=-1)
+    if groups:
+        members = salted_join(states.where("is_open"), outdated, _BACKLOG_GROUP, "id")
+        shares = shares.unionByName(_backlog_shares(members.join(batch, "id", "left_anti"), 0))
+        backlog = backlog.join(outdated.selectExpr("*", "true AS stale"), _BACKLOG_GROUP, "left")
+        backlog = backlog.withColumn("oldest_created", F.expr("if(stale, NULL, oldest_created)"))
+    return shares.unionByName(backlog.drop("stale"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "ticket_docs", schemas.TICKET_DOCS)
