@@ -10,17 +10,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.scratch import materialize, materialize_counting
+from ticketmill.scratch import materialize, materialize_counting, sized_for
 
 # Each pass joins this many times before it writes, and so quadruples the distance covered.
 JUMPS_PER_PASS = 3
 
 
-def find_roots(links: DataFrame) -> DataFrame:
+def find_roots(links: DataFrame, count: int | None = None) -> DataFrame:
     """Follow ``(node, parent)`` links, one per node, to an id that has no link of its own.
 
     Returns ``(node, root, depth, looped)``. A walk that never ends is ``looped``; its root is the
-    least id on the loop, and its depth is null. ``links`` is read several times.
+    least id on the loop, and its depth is null. ``links`` is read several times, once to count
+    it unless ``count`` says how many rows it has at most.
 
     Each unfinished walk repeatedly appends the walk of the node it has reached. If both have the
     same least id, that id was passed twice and the whole loop has been seen.
@@ -28,14 +29,14 @@ def find_roots(links: DataFrame) -> DataFrame:
     walks = links.selectExpr(
         "node", "parent AS reached", "1L AS depth", "parent AS least", "'open' AS state"
     )
-    finished, open_walks = [], True
+    finished, open_walks = [], count or links.count() or 1
     while open_walks:
         onward = reduce(DataFrame.union, finished, walks).selectExpr(
             "node AS via", "struct(reached, depth, least, state) AS next"
         )
         for _ in range(JUMPS_PER_PASS):
             walks = _extend_walks(walks, onward)
-        walks, open_walks = materialize_counting(walks, "state = 'open'")
+        walks, open_walks = materialize_counting(sized_for(walks, open_walks), "state = 'open'")
         finished.append(walks.where("state <> 'open'"))
         walks = walks.where("state = 'open'")
     return reduce(DataFrame.union, finished).selectExpr(
@@ -46,20 +47,23 @@ def find_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, count: int | None = None) -> DataFrame:
     """Label undirected ``(one, other)`` links as ``(node, component)``, the least connected id.
 
     A node that is the least of its component has no row. Every node hooks onto its least smaller
     neighbour, each resulting tree shrinks to its root, and the links that are left between roots
     are labelled the same way. The number of nodes at least halves in every two such steps.
+    ``count`` is the approximate number of links, if that is known.
     """
-    links, remaining = _distinct_links(links)
+    links, remaining = _distinct_links(links, count)
     components = links.toDF("node", "component").limit(0)
     while remaining:
-        hooks = materialize(links.groupBy("one").min("other").toDF("node", "parent"))
-        trees = find_roots(hooks).selectExpr("node", "root AS component")
+        hooks = links.groupBy("one").min("other").toDF("node", "parent")
+        roots = find_roots(materialize(sized_for(hooks, remaining)), remaining)
+        trees = roots.selectExpr("node", "root AS component")
         components = relabel(components, "component", trees).union(trees)
-        links, remaining = _distinct_links(relabel(relabel(links, "one", trees), "other", trees))
+        links = relabel(relabel(links, "one", trees), "other", trees)
+        links, remaining = _distinct_links(links, remaining)
     return components
 
 
@@ -69,10 +73,11 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
+def _distinct_links(links: DataFrame, count: int | None) -> tuple[DataFrame, int]:
     """Each link between two different nodes once, the greater first, and the number of links."""
     ordered = links.selectExpr("greatest(one, other) AS one", "least(one, other) AS other")
-    return materialize_counting(ordered.where("one > other").distinct())
+    distinct = ordered.where("one > other").distinct()
+    return materialize_counting(distinct if count is None else sized_for(distinct, count))
 
 
 def _extend_walks(walks: DataFrame, onward: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ticketmill.functions.quoting import Sql
 from ticketmill.sources.files import Location
 
+_NARROW_ROWS_PER_TASK = 200_000
+
 
 class _StepFolder(Location):
     """A new folder for one result: the only kind of path that this package removes."""
@@ -44,6 +46,15 @@ def application_folder(spark: SparkSession) -> str:
     return _StepFolder(spark).path
 
 
+def sized_for(rows: DataFrame, count: int) -> DataFrame:
+    """The narrow ``rows``, made from about ``count`` others, in no more tasks than that needs.
+
+    A session set up for large tables would otherwise write a small result as very many files.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, count // _NARROW_ROWS_PER_TASK))
+
+
 def materialize(rows: DataFrame, **parquet_options: object) -> DataFrame:
     """Compute ``rows`` once and read them from files that last until the application ends."""
     spark = rows.sparkSession
