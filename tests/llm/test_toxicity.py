@@ -44,7 +44,8 @@ def test_unknown_insults_are_learned_and_odd_rows_are_scored(spark, odd_document
     labels += [(0, 0), (1, 0), (50, 0), (-7, 0), (-7, 0), (100, 0), (None, 1), (4, None)]
     model = toxicity.train(with_clashes(table(spark, rows)), spark.createDataFrame(labels, LABELS))
 
-    new = [(1, prose(1, 40) + " Z0RGULA!"), (2, prose(2, 40)), (3, f"{prose(3, 30_000)} zorgulb")]
+    late_rant = prose(3, 30_000) + " zorgulb" * 600
+    new = [(1, prose(1, 40) + " Z0RGULA!"), (2, prose(2, 40)), (3, late_rant)]
     documents = with_clashes(table(spark, new))
     assert rows_of(toxicity.drop_toxic(documents, model)) == rows_of(documents.where("doc_id = 2"))
     scores = model.score(odd_documents).collect()

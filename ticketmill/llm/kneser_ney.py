@@ -46,6 +46,8 @@ _FALLBACK_DISCOUNTS = (0, 0.5, 1, 1.5)
 _SCALE = 2**24
 _MAX_SHARDS = 2**14
 _SAMPLES_PER_SHARD = 100
+# With very many shards, a document gets a partial sum back for about this much of its text.
+_BYTES_PER_SHARE = 16
 _UNIGRAM_CUTS = np.arange(1, 16) * (_WORDS // 16)
 
 
@@ -55,6 +57,11 @@ class _Layout:
 
     cuts: np.ndarray
 
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return len(self.cuts) + 1
+
     @property
     def spread_words(self) -> np.ndarray:
         """The middle words whose trigrams may lie in several shards."""
@@ -96,8 +103,8 @@ class TrigramModel:
         shared = rows.sparkSession.sparkContext.broadcast(self.parameters)
         # With much more text than counts, each shard is joined in several copies. That also
         # splits the work for a trigram that is frequent in the documents alone.
-        portion = _text_bytes(rows) / passes / (len(layout.cuts) + 1)
-        copies = max(1, math.ceil(portion / (2 * self.shard_bytes)))
+        portion = _text_bytes(rows) // passes + 1
+        copies = math.ceil(portion / layout.shards / (2 * self.shard_bytes))
         counts = self.counts.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
 
         def score(some: DataFrame) -> DataFrame:
@@ -109,13 +116,13 @@ class TrigramModel:
                 ["shard", "copy"],
                 lambda _, group: _answer(group, shared.value),
                 "doc_id long, events long, log_probability long",
+                groups=layout.shards * copies,
                 order=["ngram"],
             )
-            return stage(
-                shares.groupBy("doc_id").agg(
-                    F.expr("sum(events) AS events"), F.expr("sum(log_probability) AS total")
-                )
+            sums = shares.groupBy("doc_id").agg(
+                F.expr("sum(events) AS events"), F.expr("sum(log_probability) AS total")
             )
+            return stage(sized_for(sums, portion // _BYTES_PER_SHARE))
 
         portions = [rows.where(f"pmod(xxhash64(doc_id), {passes}) = {n}") for n in range(passes)]
         return reduce(DataFrame.union, map(score, portions)).selectExpr(
@@ -135,8 +142,9 @@ def train(trusted: DataFrame, shard_bytes: int = 8 * 2**20) -> TrigramModel:
     def count(batch):
         return _to_parts(Counts.of(trigram_keys(batch["text"])[0]).split(layout.cuts))
 
-    trigrams = _add_up(map_batches(rows, count, _PARTS))
-    spread = _add_up(_map_parts(trigrams, lambda _, counts: _spread_bigrams(counts, layout)))
+    trigrams = _add_up(map_batches(rows, count, _PARTS), layout.shards)
+    spread = _map_parts(trigrams, lambda _, counts: _spread_bigrams(counts, layout))
+    spread = _add_up(spread, layout.shards)
     copied = _map_parts(spread, lambda word, counts: ((s, counts) for s in layout.shards_of(word)))
     tables = [
         table.selectExpr("part AS shard", f"{order} AS ngram", "content")
@@ -233,13 +241,13 @@ def _map_parts(table: DataFrame, function) -> DataFrame:
     return map_partitions(table, run, _PARTS)
 
 
-def _add_up(table: DataFrame) -> DataFrame:
+def _add_up(table: DataFrame, parts: int) -> DataFrame:
     """One row per part, with the sum of its counts."""
 
     def add(part, rows):
         yield _to_parts([(part, Counts.sum(Counts.from_bytes(row["content"]) for row in rows))])
 
-    return stage(stream_groups(table, ["part"], add, _PARTS))
+    return stage(stream_groups(table, ["part"], add, _PARTS, parts))
 
 
 def _spread_bigrams(trigrams: Counts, layout: _Layout) -> Iterator[tuple[int, Counts]]:
@@ -266,8 +274,9 @@ def _estimate(trigrams: DataFrame, spread: DataFrame, layout: _Layout) -> _Param
         yield -3, Counts.of(counts.counts.clip(max=5))
         yield from of_bigrams(shard, _own_bigrams(counts, layout.spread_words))
 
-    sums = _add_up(_map_parts(trigrams, of_trigrams).union(_map_parts(spread, of_bigrams)))
-    parts = {part: Counts.from_bytes(content) for part, content in sums.collect()}
+    shares = _map_parts(trigrams, of_trigrams).union(_map_parts(spread, of_bigrams))
+    sums = _add_up(shares, len(_UNIGRAM_CUTS) + 1).collect()
+    parts = {part: Counts.from_bytes(content) for part, content in sums}
     higher = [parts.pop(-order, Counts.sum([])).get(np.arange(1, 5)) for order in (2, 3)]
     continuations = Counts.sum(parts.values()).get(np.arange(_WORDS))
     taken = discounts(np.bincount(continuations.clip(max=5), minlength=6)[1:5])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketmill.llm import kneser_ney
 from ticketmill.llm.words import SEPARATORS
 from ticketmill.operators.joins import filter_by_keys, salted_join
-from ticketmill.scratch import materialize
+from ticketmill.scratch import materialize, sized_for
 
 # At this length, chance alone makes a text's perplexity vary about as much as all texts do.
 _FEW_TOKENS = 30
@@ -34,11 +34,9 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.0)
         F.coalesce(F.col("text").rlike(f"[^{SEPARATORS}]"), F.lit(False)).alias("has_words"),
     )
     known = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    scored = materialize(
-        rows.join(scores.selectExpr("struct(doc_id) AS document", "* EXCEPT (doc_id)"), "document")
-        .join(known, "doc_id", "left")
-        .drop("document")
-    )
+    keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity")
+    scored = rows.join(keyed, "document").join(known, "doc_id", "left").drop("document")
+    scored = materialize(sized_for(scored, scores.count()))
     quartiles = materialize(_quartiles(scored.where("trusted IS NULL")))
     margin = f"{fence} * (upper - lower) * sqrt(1 + {_FEW_TOKENS} / n_tokens)"
     judged = salted_join(scored, quartiles, ["language"], "doc_id", "left")

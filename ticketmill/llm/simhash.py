@@ -26,7 +26,7 @@ from ticketmill.llm.vantage_tree import VantageTree, close_pairs
 from ticketmill.llm.words import split_words
 from ticketmill.operators.graph import connected_components
 from ticketmill.operators.joins import filter_by_keys, salted_join
-from ticketmill.scratch import materialize, materialize_counting
+from ticketmill.scratch import materialize, materialize_counting, sized_for
 
 SEED = 42
 
@@ -57,10 +57,9 @@ def link_fingerprints(
     shards of about ``shard_size`` is fitted on at most ``sample_size`` fingerprints, which has no
     effect on the result. A row with a null id or fingerprint links nothing and has no component.
     """
-    rows = materialize(rows.select("doc_id", "fingerprint"))
-    nodes, count = materialize_counting(
-        rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    )
+    rows, count = materialize_counting(rows.select("doc_id", "fingerprint"))
+    nodes = rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    nodes, count = materialize_counting(sized_for(nodes, count))
     tree = _fit_tree(nodes, count, max_distance, shard_size, sample_size)
     shared = rows.sparkSession.sparkContext.broadcast(tree)
 
@@ -76,7 +75,7 @@ def link_fingerprints(
         lambda shard: _spanning_links(shard, max_distance),
         "one long, other long",
     )
-    labels = nodes.join(connected_components(links), "node", "left").selectExpr(
+    labels = nodes.join(connected_components(links, count), "node", "left").selectExpr(
         "fingerprint", "coalesce(component, node) AS component"
     )
     return salted_join(rows, labels, ["fingerprint"], "doc_id", "left").selectExpr(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.quoting import Sql, literal
 from ticketmill.operators.joins import salted_join
-from ticketmill.scratch import materialize, measuring
+from ticketmill.scratch import materialize, measuring, sized_for
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -107,27 +107,29 @@ def learn_templates(examples: DataFrame, settings: TemplateSettings) -> DataFram
     shapes = examples.groupBy("host", "shape").agg(
         F.expr("count(*) AS urls"), F.expr("count(bad) AS labelled"), F.expr("count_if(bad) AS bad")
     )
-    shapes, measured = measuring(shapes, depth="coalesce(max(size(shape)), 0)")
+    shapes, measured = measuring(shapes, depth="coalesce(max(size(shape)), 0)", count="count(*)")
     shapes = materialize(shapes).withColumn("template", F.lit(""))
     for level in range(measured.get["depth"]):
-        shapes = materialize(_descend(shapes, level, settings))
+        shapes = _descend(shapes, measured.get["count"], level, settings)
     expected_bad = settings.prior * settings.prior_weight
     purity = f"(sum(bad) + {expected_bad}D) / (sum(labelled) + {settings.prior_weight}D) AS purity"
     purities = shapes.groupBy("host", "template").agg(F.expr(purity))
     return salted_join(shapes.drop(*_COUNTS), purities, ["host", "template"], "shape")
 
 
-def _descend(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataFrame:
+def _descend(shapes: DataFrame, count: int, level: int, settings: TemplateSettings) -> DataFrame:
     """Extend each shape's template by the branch that its segment at ``level`` belongs to."""
     node = ["host", "template"]
     shapes = shapes.withColumn("segment", F.expr(f"get(shape, {level})"))
-    branches = materialize(
+    leaning = f"if(labelled >= {settings.min_labels}, 2 * bad > labelled, NULL) AS leans"
+    branches = (
         shapes.where("segment IS NOT NULL")
         .groupBy(*node, "segment")
         .agg(*[F.sum(name).alias(name) for name in _COUNTS])
         .where(f"urls >= {settings.min_support}")
-        .selectExpr("*", f"if(labelled >= {settings.min_labels}, 2 * bad > labelled, NULL) AS leans")
+        .selectExpr("*", leaning)
     )
+    branches = materialize(sized_for(branches, count))
     # A branch is tested against the pool of the siblings that lean its way, not against each.
     pools = (
         branches.groupBy(*node, "leans")
@@ -145,9 +147,10 @@ def _descend(shapes: DataFrame, level: int, settings: TemplateSettings) -> DataF
         *node, "segment", f"if({similar}, concat('#like:', first_segment), segment) AS branch"
     )
     extended = "if(segment IS NULL, template, concat(template, '/', coalesce(branch, '*')))"
-    return salted_join(shapes, names, [*node, "segment"], "shape", "left").selectExpr(
+    deeper = salted_join(shapes, names, [*node, "segment"], "shape", "left").selectExpr(
         "host", "shape", *_COUNTS, f"{extended} AS template"
     )
+    return materialize(sized_for(deeper, count))
 
 
 def _split_urls(rows: DataFrame, carried: str) -> DataFrame:
