@@ -8,6 +8,7 @@ share of them.
 
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +36,14 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int, content: str = "ids", group_rows: int = 4096
+    pieces: DataFrame, capacity: int, content: str = "ids", group_rows: int = 64
 ) -> DataFrame:
     """Add a ``sequence_id``, counted from 0, and a gapless ``offset`` to the ``cut_pieces``.
 
     ``content`` names the column that is carried along: the ids, or something derived from them.
     Every row is placed, also a repeated one and one without a ``doc_id``; other columns are
-    ignored. The result does not depend on how the input is partitioned. About ``group_rows``
-    pieces of one length are ranked together, however many have that length.
+    ignored. The result does not depend on how the input is partitioned. However many pieces have
+    one length, they are ranked in groups of about ``group_rows`` or two millionths of all pieces.
     """
     columns = ["doc_id", "start", "length", content, "doc_tokens"]
     pieces = stage(pieces.select(*columns))
@@ -112,4 +113,4 @@ def _slots(plan: dict[Pattern, int]) -> pa.Table:
             offset += length * copies
         sequence += times
     names = "slot_length first_rank end_rank per_sequence first_sequence first_offset".split()
-    return pa.table({n: pa.array([row[i] for row in rows], pa.int64()) for i, n in enumerate(names)})
+    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names=names)
