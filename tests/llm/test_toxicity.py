@@ -61,6 +61,13 @@ def test_without_both_classes_all_texts_score_alike(spark, odd_documents, labels
     assert (score >= 0.5) == toxic
 
 
+def test_the_training_sample_is_bounded_by_rows_and_by_bytes(spark):
+    documents = table(spark, [(n, f"text {n:05d}") for n in range(50)])
+    labels = documents.selectExpr("doc_id", "0 AS toxic")
+    for bound in ({"max_rows": 9}, {"max_bytes": 99}):
+        assert toxicity.train(documents, labels, **bound).base_rate == pytest.approx(0.1 / (9 + 1))
+
+
 def test_held_out_documents_are_classified_and_calibrated(spark, large_sample):
     scored = toxicity_scores(spark, large_sample).toPandas().merge(sample_labels(large_sample))
     held_out = scored[scored.held_out]

@@ -26,7 +26,7 @@ from ticketmill.llm.toxicity_features import (
     describe,
 )
 from ticketmill.operators.joins import filter_by_keys
-from ticketmill.scratch import materialize
+from ticketmill.scratch import materialize, sized_for
 
 # Common English insults. They count as sure evidence unless the labels say otherwise.
 INSULTS = """
@@ -72,36 +72,22 @@ def train(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    lexicon_size: int = 100_000,
+    max_bytes: int = 256 * 2**20,
     n_trees: int = 12,
     max_depth: int = 3,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their id, and the lexicon
-    keeps the ``lexicon_size`` terms with the most evidence in them. A null label or id is no
-    label, and a document with both labels counts as toxic. Copies of a text count once.
+    Labelled documents are taken whole, in the order of a hash of their id, up to ``max_rows`` of
+    them and ``max_bytes`` of text. That also bounds the lexicon, which is broadcast. A null label
+    or id is no label, and a document with both labels counts as toxic. Copies of a text count once.
     """
-    sample = (
-        labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(toxic) <> 0) AS toxic")
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
-    examples = stage(
-        texts_of(documents)
-        .join(F.broadcast(sample), "doc_id")
-        .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .withColumn("fold", F.expr(f"int(pmod(xxhash64(text), {_FOLDS}))"))
-    )
+    examples = _choose_examples(documents, labels, max_rows, max_bytes)
     sizes = np.zeros((_FOLDS, 2))
     for fold, toxic, count in examples.groupBy("fold", "toxic").count().collect():
         sizes[fold, toxic] = count
     base_rate = float((sizes[:, 1].sum() + 0.1) / (sizes.sum() + 1))
-    lexicon = _learn_lexicon(examples, base_rate, lexicon_size)
+    lexicon = _learn_lexicon(examples, base_rate)
     whole = Lexicon(lexicon.terms, lexicon.evidence[:, _FOLDS:])
     if not sizes.sum(axis=0).all():
         return ToxicityModel(whole, None, None, base_rate)
@@ -128,7 +114,33 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return filter_by_keys(documents, toxic.select("doc_id"), keep=False)
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float, size: int) -> Lexicon:
+def _choose_examples(
+    documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
+) -> DataFrame:
+    """``(doc_id, text, toxic, fold)`` for the distinct texts that are learned from."""
+    sample = (
+        labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(toxic) <> 0) AS toxic")
+        .dropna()
+        .groupBy("doc_id")
+        .agg(F.max("toxic").alias("toxic"))
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(max_rows)
+    )
+    distinct = (
+        texts_of(documents)
+        .join(F.broadcast(sample), "doc_id")
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+        .selectExpr("*", f"int(pmod(xxhash64(text), {_FOLDS})) fold", "octet_length(text) size")
+    )
+    examples = stage(sized_for(distinct, max_rows))
+    draws = examples.groupBy(F.xxhash64("doc_id").alias("draw")).agg(F.sum("size").alias("size"))
+    draws = draws.toArrow().sort_by("draw")
+    beyond = draws["draw"].to_numpy()[draws["size"].to_numpy().cumsum() > max_bytes]
+    return examples.where(F.xxhash64("doc_id") < int(beyond[0])) if len(beyond) else examples
+
+
+def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
     """One edition per fold, learned from the other folds, and a last one learned from all."""
     counts = map_batches(examples, _count_terms, "term string, fold int, toxic long, seen long")
     editions = range(_FOLDS + 1)
@@ -145,8 +157,6 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, size: int) -> Lexicon:
         .where(f"toxic{_FOLDS} > 1 OR insult")
         .selectExpr("term", "insult", f"array({evidence}) AS evidence")
         .where("array_max(evidence) > 0 OR insult")
-        .orderBy(F.desc("insult"), F.array_max("evidence").desc(), "term")
-        .limit(size)
         .collect()
     )
     entries = dict.fromkeys(INSULTS, [EVIDENCE_TIERS["sure"]] * len(editions))
@@ -173,7 +183,8 @@ def _count_terms(batch: pa.RecordBatch) -> Columns:
     spellings, texts = np.divmod(uses, batch.num_rows)
     uses = _distinct((by_spelling[:, spellings] * batch.num_rows + texts).ravel())
     numbers, texts = np.divmod(uses, batch.num_rows)
-    keys, groups = np.unique(numbers * _FOLDS + batch["fold"].to_numpy()[texts], return_inverse=True)
+    folds = batch["fold"].to_numpy()[texts]
+    keys, groups = np.unique(numbers * _FOLDS + folds, return_inverse=True)
     return {
         "term": terms.dictionary.take(keys // _FOLDS),
         "fold": keys % _FOLDS,
