@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, odd_rows, packed, prose
 from ticketmill.llm.tokenization import JsonTokenizer, WordCache, tokenize, tokenizer_file
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json"]
-FRAGMENTS = [*"  \n\n\t\r\x01\x1f\x85\xa0\u2003\u0301aZ9'.(!#$\"éÿßİ×日", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\r\x01\x1f\x85\xa0\u2003\u0301aZ9'.(!#$\"éÿßİ×日"]
+FRAGMENTS += ["'s", "the", "<|endoftext|>"]
 
 
 @cache

@@ -88,7 +88,8 @@ class FMIndex:
         statistics = np.zeros(len(symbols), np.int32)
         (texts,) = np.diff(offsets).nonzero()
         at = offsets[texts + 1] - 1
-        low, high, length = np.zeros_like(at), np.full_like(at, len(self._owners)), np.zeros_like(at)
+        low, high = np.zeros_like(at), np.full_like(at, len(self._owners))
+        length = np.zeros_like(at)
         while len(texts):
             symbol = symbols[at] + 1
             ranks = self._preceding.rank(symbol, np.stack([low, high]))
@@ -116,7 +117,7 @@ class FMIndex:
 
 
 def _assign_codes(depths: np.ndarray) -> np.ndarray:
-    """A path for each symbol, lowest bit first, so that the leaves of a level are its last nodes."""
+    """A path for each symbol, lowest bit first, so that a level's leaves are its last nodes."""
     codes, nodes = np.zeros(len(depths), np.int32), np.zeros(1, np.int32)
     for level in range(depths.max()):
         nodes = np.concatenate([nodes, nodes | 1 << level])

@@ -134,7 +134,7 @@ def train(trusted: DataFrame, shard_bytes: int = 8 * 2**20) -> TrigramModel:
     """Count every trigram in the ``text`` of all rows, with about ``shard_bytes`` of it per shard.
 
     Each text is one sequence of words, taken as they are. Repeated rows count repeatedly. Without
-    any row the model is uniform.
+    any row the model is uniform. Beyond 16,384 shards, the shards grow instead of their number.
     """
     rows = stage(trusted.selectExpr("coalesce(text, '') AS text"))
     layout = _plan_layout(rows, shard_bytes)
@@ -298,8 +298,8 @@ def _requests(batch: pa.RecordBatch, layout: _Layout) -> Columns:
     for shard, span in enumerate(pairwise([0, *np.searchsorted(keys, layout.cuts), len(keys)])):
         if len(own := keys[slice(*span)]):
             present, owners = np.unique(rows[slice(*span)], return_inverse=True)
-            steps = np.diff(own >> WORD_BITS, prepend=0)
-            packed[shard] = pack(steps, own & _WORDS - 1, owners, doc_ids[present], missing[present])
+            steps, last = np.diff(own >> WORD_BITS, prepend=0), own & _WORDS - 1
+            packed[shard] = pack(steps, last, owners, doc_ids[present], missing[present])
     return {"part": list(packed), "content": list(packed.values())}
 
 

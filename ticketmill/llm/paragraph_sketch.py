@@ -78,9 +78,10 @@ def difference(old: Sql, new: Sql, width: int = DEFAULT_WIDTH) -> Sql:
     enough, and ``likeness``: the common paragraphs as a share of all, 1 for two empty texts.
     """
     wider = f"attempt.width * {_GROWTH}"
-    entries = _entries(f"{old}.digests", "digest", "1", wider)
-    entries += ", " + _entries(f"{new}.digests", "digest", "-1", wider)
-    retry = f"named_struct('width', {wider}, 'cells', {_peel(_combine(f'concat({entries})'), wider)})"
+    adding = _entries(f"{old}.digests", "digest", "1", wider)
+    subtracting = _entries(f"{new}.digests", "digest", "-1", wider)
+    peeled = _peel(_combine(f"concat({adding}, {subtracting})"), wider)
+    retry = f"named_struct('width', {wider}, 'cells', {peeled})"
     first = subtract(f"{old}.sketch", f"{new}.sketch", width)
     removed, added = (
         f"sort_array(filter(done.cells, c -> c.count = {sign}).digests)" for sign in (1, -1)
@@ -102,7 +103,8 @@ def _let(name: str, value: Sql, body: Sql) -> Sql:
 
 
 def _cell(cell: Sql, count: Sql, digests: Sql, checks: Sql) -> Sql:
-    return f"named_struct('cell', {cell}, 'count', {count}, 'digests', {digests}, 'checks', {checks})"
+    fields = f"'cell', {cell}, 'count', {count}, 'digests', {digests}, 'checks', {checks}"
+    return f"named_struct({fields})"
 
 
 def _check(digest: Sql) -> Sql:

@@ -99,7 +99,7 @@ def packed_pieces(
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document's perplexity under a model of the trusted ones, and whether it is kept."""
+    """Give each document's perplexity under a model of the trusted ones, and whether it stays."""
     return judge_quality(read_documents(spark, data_dir), trusted_documents(spark, data_dir))
 
 
@@ -133,7 +133,8 @@ def repeated_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a classifier that has not seen the labels of the held-out ones."""
     documents = read_documents(spark, data_dir)
-    model = toxicity.train(documents, read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
+    model = toxicity.train(documents, labels)
     return model.score(documents).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
     )

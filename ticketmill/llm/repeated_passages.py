@@ -98,9 +98,8 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
         for name in documents.columns
     ]
     # The text is made once and then tested, which a filter below the projection would not do.
-    return edited.selectExpr(
-        f"inline(filter(array(struct({', '.join(columns)})), row -> n_removed = 0 OR row.text <> ''))"
-    )
+    stays = "row -> n_removed = 0 OR row.text <> ''"
+    return edited.selectExpr(f"inline(filter(array(struct({', '.join(columns)})), {stays}))")
 
 
 def _version(text: str) -> Column:

@@ -75,7 +75,7 @@ class Counts:
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress integer arrays. Bytes of equal weight are stored together, unused ones not at all."""
+    """Compress integer arrays, with bytes of equal weight together and unused ones left out."""
     header, planes = [len(arrays)], []
     for array in arrays:
         values = np.ascontiguousarray(array, _LONG).view("<u8")

@@ -111,11 +111,12 @@ def describe(texts: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> dict[st
 
     addressing = words.positions(pc.is_in(words.forms, pa.array(SECOND_PERSON)))
     shouted = pc.and_(pc.utf8_is_upper(words.trimmed), pc.greater(pc.utf8_length(words.trimmed), 1))
+    punctuated = pc.not_equal(words.trimmed, words.spellings)
     return features | {
         "second_person_rate": words.rate(addressing),
         "second_person_proximity": _proximity(words, np.concatenate(offensive), addressing),
         "capitals_rate": words.rate(words.positions(shouted)),
-        "punctuation_rate": words.rate(words.positions(pc.not_equal(words.trimmed, words.spellings))),
+        "punctuation_rate": words.rate(words.positions(punctuated)),
         "exclamation_rate": words.rate(words.positions(pc.match_substring(words.spellings, "!"))),
         "obfuscation_rate": words.rate(words.positions(words.disguised)),
         "log_words": np.log1p(words.n_words),
@@ -127,7 +128,8 @@ def _is_disguised(words: pa.Array) -> pa.Array:
     alikes = "".join(LOOK_ALIKES)
     mixed = pc.invert(pc.utf8_is_alpha(words))
     pattern = rf"\pL[{alikes}]|[{alikes}]\pL|\pL[*._]+\pL"
-    return pc.replace_with_mask(mixed, mixed, pc.match_substring_regex(words.filter(mixed), pattern))
+    matches = pc.match_substring_regex(words.filter(mixed), pattern)
+    return pc.replace_with_mask(mixed, mixed, matches)
 
 
 def _undisguise(words: pa.Array) -> pa.Array:

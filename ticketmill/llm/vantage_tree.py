@@ -24,7 +24,7 @@ def distances(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class VantageTree:
-    """Nodes by number. A node's inner branch is ``inner[node]``, -1 at a leaf; the outer is next."""
+    """Nodes by number. ``inner`` is a node's inner branch, or -1 at a leaf; the outer is next."""
 
     radius: int
     vantages: np.ndarray
