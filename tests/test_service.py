@@ -104,7 +104,8 @@ def test_the_next_run_fetches_what_failed_and_both_runs_stay_on_record(spark, ou
         desk = fake_desk.FakeDesk(URL, "sesame", max_attempts=attempts, retry_seconds=0)
         service = TicketService(desk, connections=2, scans_per_day=1, page_size=50)
         window = {"as_of": day, "lookback_days": 0, "output_dir": output_dir}
-        return {row.id for row in sync_tickets(spark, output_dir, service=service, **window).collect()}
+        tickets = sync_tickets(spark, output_dir, service=service, **window)
+        return {row.id for row in tickets.collect()}
 
     assert fake_desk.FLAKY_TICKET not in run("2024-07-08", attempts=2)
     assert {fake_desk.FLAKY_TICKET, 500} <= run("2024-07-09", attempts=3)

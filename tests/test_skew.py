@@ -69,8 +69,8 @@ def test_a_salted_join_deals_a_hot_key_over_the_partitions(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 1, id) AS key")
     values = spark.range(20_000).selectExpr("id AS key", "-id AS value")
     spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "1000")
-    joined = salted_join(rows, values, ["key"], "id", "left").selectExpr("*", "spark_partition_id()")
-    result = joined.collect()
+    joined = salted_join(rows, values, ["key"], "id", "left")
+    result = joined.selectExpr("*", "spark_partition_id()").collect()
     assert_same_rows([row[:3] for row in result], rows.join(values, "key", "left").collect())
     assert max(Counter(row[3] for row in result).values()) < 30_000 / 6
 

@@ -127,8 +127,8 @@ def test_delay_reasons_share_a_rank(spark, folder):
 
 def test_only_sent_surveys_count_towards_the_response_rate(spark, folder):
     def ticket(team, sent, answers):
-        fields = [entry(Field.SATISFACTION_SURVEY_SENT, sent)]
-        return {"ownerTeam": team, "customFieldValues": fields, "satisfactionSurveyResponses": answers}
+        fields = {"customFieldValues": [entry(Field.SATISFACTION_SURVEY_SENT, sent)]}
+        return fields | {"ownerTeam": team, "satisfactionSurveyResponses": answers}
 
     tickets = ticket(None, "Sim", [None]), ticket("", "Sim", []), ticket("B", "sim", [{}])
     assert rows_of(service_level.survey_response_rate(spark, landed(folder, *tickets))) == [
@@ -161,13 +161,14 @@ def test_tied_owners_are_placed_by_code_point(spark, folder):
 
 
 def test_lift_counts_untagged_tickets_too(spark, folder):
-    data_dir = stored(folder, {"tag1": "a", "tag2": "B", "tag5": "a"}, {"tag1": "", "tag3": "a"}, {})
+    both, one = {"tag1": "a", "tag2": "B", "tag5": "a"}, {"tag1": "", "tag3": "a"}
+    data_dir = stored(folder, both, one, {})
     assert rows_of(workload.tag_pairs(spark, data_dir)) == [("B", "a", 1, 1, 2, 1.5)]
 
 
 def test_margins_have_subtotals(spark, folder):
     amounts = [(None, 100.0, 60.0), ("Sim", 0.0, 15.0), ("Sim", float("inf"), 1.0), ("", 1.0, None)]
-    tickets = [dict(zip(("warranty", "real_client_charge", "service_cost"), row)) for row in amounts]
+    tickets = [dict(zip(("warranty", "real_client_charge", "service_cost"), a)) for a in amounts]
     assert_same_rows(
         finance.service_margin_rollup(spark, stored(folder, *tickets)).collect(),
         [

@@ -57,7 +57,8 @@ def test_people_contacts_and_links_keep_every_row(spark, folder):
         "parentTickets": links(None),
         "childrenTickets": [*links(5, 3, 5), None],
     }
-    folder.add(ticket_docs=[document(1, 7, None, **filled), document(2, None, "", parentTickets=[])])
+    bare = document(2, None, "", parentTickets=[])
+    folder.add(ticket_docs=[document(1, 7, None, **filled), bare])
     assert rows_of(documents.flatten_people(spark, folder.path)) == [
         (1, 7, " Ana", 0, None, None, None, None),
         (2, None, None, None, None, None, None, None),
@@ -161,8 +162,8 @@ def test_the_profile_tells_null_blank_and_nan_apart(spark, folder):
     tickets = [{"id": n, "subject": text, "sv_cost": cost} for n, (text, cost) in enumerate(values)]
     profile = rows_of(cells.target_column_profile(spark, folder.add(stored_tickets=tickets)))
     assert len(profile) == 51
-    expected = [("subject", 4, 1, 1, 2, 2), ("sv_cost", 4, 2, 0, 1, None), ("tag1", 4, 4, 0, 0, None)]
-    assert set(expected) <= set(profile)
+    assert {("subject", 4, 1, 1, 2, 2), ("tag1", 4, 4, 0, 0, None)} <= set(profile)
+    assert ("sv_cost", 4, 2, 0, 1, None) in profile
 
 
 def test_reconciling_compares_whole_local_seconds(spark, folder):

@@ -89,7 +89,7 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
             option, default = f"--{name.replace('_', '-')}", getattr(Endpoint, name)
             command.add_argument(option, type=kind, default=default, help="default: %(default)s")
     elif parameter.name == "output_dir":
-        command.add_argument("--output-dir", required=True, help="the folder for tables and progress")
+        command.add_argument("--output-dir", required=True, help="for the tables and the progress")
     elif parameter.name == "database":
         secrets = " and ".join(DATABASE_VARIABLES.values())
         command.add_argument("--jdbc-url", help=f"the login is read from {secrets}")

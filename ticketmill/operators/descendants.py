@@ -172,7 +172,8 @@ def _reachable_entries(direct: DataFrame) -> DataFrame:
     newest, longest = entries, 1
     while open_paths:
         # Only the longest paths so far are extended, so a path is not found in every possible way.
-        ends = newest.where(f"steps = {longest}").selectExpr("junction AS source", "tree AS junction")
+        ends = newest.where(f"steps = {longest}")
+        ends = ends.selectExpr("junction AS source", "tree AS junction")
         extended = (
             salted_join(ends, entries, ["junction"], "source")
             .groupBy(F.expr("source AS junction"), "node", "tree")

@@ -4,7 +4,7 @@ Each model learns from the tickets created before ``split_day`` and scores those
 on. The true outcome is returned beside the prediction, so every run is also a held-out test.
 """
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array

@@ -110,10 +110,9 @@ def catch_up_daily_runs(
     requested = set(DayRange.of(first_day, last_day))
     output_dir = output_dir or new_folder(spark, "catch-up")
     target = open_target(spark, data_dir, output_dir, database, table_name)
-    done, to_repeat = (
-        set(map(parse_day, target.progress.get(name, ()))) for name in ("days_done", "days_to_repeat")
-    )
-    pending = requested - done | to_repeat
+    done = set(map(parse_day, target.progress.get("days_done", ())))
+    to_repeat = set(map(parse_day, target.progress.get("days_to_repeat", ())))
+    pending = (requested - done) | to_repeat
     to_repeat |= {day for day in done if day > min(pending, default=date.max)}
     pending, done = sorted(pending | to_repeat), done - to_repeat
     for runs in consecutive(pending):

@@ -50,7 +50,7 @@ def normalize_tickets_wide(spark: SparkSession, data_dir: str, *, slots: int = 4
         **{column.name: column.value for column in COLUMNS if not column.raw.startswith("owner.")},
         **{person: person for person in _PEOPLE},
         **_CONTACT_LISTS,
-        **{f"more_{name}": lists.json_after(field, slots) for name, field in _CONTACT_LISTS.items()},
+        **{f"more_{name}": lists.json_after(raw, slots) for name, raw in _CONTACT_LISTS.items()},
         **_RELATED_IDS,
         **{
             f"{field_id}_{nested.snake_case(label)}": field_text(field_id, one_of_many=True)

@@ -13,7 +13,13 @@ from ticketmill.model.versions import IS_OPEN, OWNER_TEAM, VERSION_ORDER
 from ticketmill.operators.joins import look_up_keys, salted_join
 from ticketmill.operators.latest import earliest_per_key
 from ticketmill.operators.temporal import merge_periods
-from ticketmill.plans.load.target import DATABASE_TABLE, Target, held_rows, open_target, read_tickets
+from ticketmill.plans.load.target import (
+    DATABASE_TABLE,
+    Target,
+    held_rows,
+    open_target,
+    read_tickets,
+)
 from ticketmill.scratch import materialize, materialize_counting, new_folder
 from ticketmill.sources.database import Database
 from ticketmill.sources.datasets import stream_table
