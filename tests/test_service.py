@@ -91,7 +91,7 @@ def test_from_the_service_into_a_database(spark, database, output_dir):
     )
     assert {row.id for row in tickets.collect()} == {*range(1, 206), 300} - {fake_desk.LOST_TICKET}
     figures = {"broken_scans": 0, "missing_documents": 1, "affected_rows": 205}
-    assert last_report(output_dir) == figures
+    assert last_report(output_dir) == figures | {"inserted": 205, "updated": 0, "unchanged": 0}
 
     scans = rows_of(listing_scan_audit(spark, output_dir), "scan_id", "complete", "tickets")
     assert scans == [(1, True, 1), (2, True, 206), (3, True, 0), (4, True, 0)]

@@ -36,7 +36,7 @@ def read_ticket_json(
         .select("request_id", "document.*")
     )
     quarantine = Table(spark, output_dir, "corrupt_bodies")
-    quarantine.replace(landed.where("NOT intact"))
+    quarantine.replace(landed.where("NOT intact").drop("intact"))
 
     overview = documents.read().selectExpr(
         "request_id",
