@@ -72,3 +72,10 @@ def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     expected = [(doc_id, len(ids), packed(ids)) for doc_id, ids in encoded]
     assert_same_rows(tokenize(odd_documents, path, end_id=0).collect(), expected)
     assert tokenize(no_documents, path).collect() == []
+
+
+def test_bytes_that_are_no_text_read_as_the_replacement_character(spark):
+    # The broken text is made up for the test.
+    rows = spark.sql("SELECT 1 AS doc_id, string(col1) AS text FROM VALUES X'61FF', X'61EFBFBD'")
+    broken, replaced = tokenize(rows, tokenizer_file(FILES[0])).collect()
+    assert broken == replaced

@@ -3,7 +3,7 @@
 Operators take a DataFrame of documents with a ``doc_id`` and a ``text``. Unless one says otherwise:
 
 - A null text is an empty text, a text of any length is processed whole, and an empty table gives
-  an empty result.
+  an empty result. Bytes that are not UTF-8 read as U+FFFD.
 - An operator that reports on documents reads only the columns it names and returns its own.
   One that filters or edits documents returns their columns, whatever those are called.
 - Token ids travel in a binary column ``ids``, as little-endian unsigned 32-bit integers.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ticketmill.llm.ragged import offsets_of, row_numbers, run_starts
 from ticketmill.llm.sparse_counts import Counts, pack, unpack
 from ticketmill.llm.tasks import (
+    TEXT,
     Columns,
     each_row,
     map_batches,
@@ -136,7 +137,7 @@ def train(trusted: DataFrame, shard_bytes: int = 8 * 2**20) -> TrigramModel:
     Each text is one sequence of words, taken as they are. Repeated rows count repeatedly. Without
     any row the model is uniform. Beyond 16,384 shards, the shards grow instead of their number.
     """
-    rows = stage(trusted.selectExpr("coalesce(text, '') AS text"))
+    rows = stage(trusted.selectExpr(f"{TEXT} AS text"))
     layout = _plan_layout(rows, shard_bytes)
 
     def count(batch):

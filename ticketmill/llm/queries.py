@@ -39,12 +39,12 @@ HELD_OUT = "crc32(cast(string(doc_id) AS binary)) % 5 = 0"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table. One that is a single file is first dealt out to all cores."""
+    """The ``documents`` table. One that is a single small file is first dealt out to all cores."""
     documents = read_table(spark, data_dir, "documents")
-    if len(documents.inputFiles()) > 1:
-        return documents
-    tasks = max(parallelism(documents), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return documents.repartition(tasks)
+    cores = parallelism(documents)
+    if len(documents.inputFiles()) == 1 and documents.rdd.getNumPartitions() <= cores:
+        return documents.repartition(cores)
+    return documents
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.quoting import literal, quoted
@@ -26,6 +26,7 @@ from ticketmill.operators.joins import filter_by_keys, salted_join
 
 _WORDS = f"regexp_extract_all(text, {literal(f'[^{SEPARATORS}]+')}, 0)"
 _WORD_AND_SPACE = literal(f"[^{SEPARATORS}]+[{SEPARATORS}]*")
+_VERSION = "xxhash64(text) AS version"
 # Tables with this key grow with the corpus. They are hashed by partition, so no text is sorted.
 _ROW = ["doc_id", "version"]
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -45,7 +46,7 @@ def repeated_spans(
     A shard indexes about ``shard_words``. Copies of a passage are indexed once, and an anchor with
     over ``crowd`` different passages is spread over all shards, window by window.
     """
-    rows = texts_of(documents.where("doc_id IS NOT NULL")).withColumn("version", _version("text"))
+    rows = texts_of(documents.where("doc_id IS NOT NULL"), _VERSION)
     occurrences = stage(_cut_passages(rows, _shared_places(rows, window, crowd)))
     words = occurrences.agg(F.sum("n_words")).first()[0] or 0
     shards = max(parallelism(rows), math.ceil(words / shard_words))
@@ -77,7 +78,7 @@ def cut_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     rows = documents.select(
         F.struct(*[F.col(quoted(name)) for name in documents.columns]).alias("document"),
         "doc_id",
-        _version("text").alias("version"),
+        F.expr(_VERSION),
     )
     kept = f"""transform(array(regexp_extract_all(document.text, {_WORD_AND_SPACE}, 0)), words ->
         array_join(flatten(zip_with(
@@ -102,10 +103,6 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     return edited.selectExpr(f"inline(filter(array(struct({', '.join(columns)})), {stays}))")
 
 
-def _version(text: str) -> Column:
-    return F.xxhash64(F.coalesce(text, F.lit("")))
-
-
 def _shared_places(rows: DataFrame, window: int, crowd: int) -> DataFrame:
     """For each document, where it has passages whose anchor occurs in another document too."""
     schema = "doc_id long, version long, start int, n_words int, anchor long, draw float"

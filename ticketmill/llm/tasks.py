@@ -22,6 +22,7 @@ from ticketmill.sources.files import Location
 # Output columns by name, as Arrow arrays, numpy arrays or lists.
 Columns = Mapping[str, object]
 
+TEXT = "make_valid_utf8(coalesce(text, ''))"
 TEXT_BATCH_BYTES = 4 * 2**20
 
 # Rows may hold megabytes, so the writer must look at its buffers after every few of them.
@@ -39,7 +40,7 @@ _supplied_contexts = WeakSet()
 
 def texts_of(documents: DataFrame, *more: str) -> DataFrame:
     """``doc_id`` as a long, ``text`` with null as empty, and any further expressions."""
-    return documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text", *more)
+    return documents.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text", *more)
 
 
 def parallelism(rows: DataFrame) -> int:
