@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
 whose ``labels`` the two classifiers learn from. All but the last return documents.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR NEW_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from ticketmill.llm.quality import drop_low_quality
 from ticketmill.llm.repeated_passages import remove_repeats
 from ticketmill.llm.simhash import drop_near_copies
 from ticketmill.scratch import application_folder, short_lived
+from ticketmill.session import build_session
 from ticketmill.sources.datasets import read_table
 
 
@@ -61,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(folder, mode="append")
         docs = spark.read.parquet(folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the documents and their labels")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    with build_session() as spark:
+        run(spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
