@@ -154,7 +154,7 @@ def _regress_on_traits(
     groups = materialize(groups)
     if not (total := totals.get["tickets"]):
         return None
-    learner.setParams(weightCol="tickets", regParam=2 * _PRIOR / total, standardization=False)
+    learner.setParams(weightCol="tickets", regParam=_PRIOR / total, standardization=False)
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_COEFFICIENTS)
     # A fresh model holds a training summary that cannot be sent to tasks. A saved one does not.
     path = f"{application_folder(tickets.sparkSession)}/model"

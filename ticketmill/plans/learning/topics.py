@@ -53,7 +53,8 @@ def cluster_ticket_topics(
 def _weighted_words(tickets: DataFrame, total: int) -> DataFrame:
     """``(id, word, weight)``. A word weighs most halfway between one ticket and all, in logarithms.
 
-    Inverse document frequency alone would favour names and numbers, which group no tickets.
+    Inverse document frequency alone would favour names, which group no tickets. A bare number
+    names no problem either, and gets the least weight.
     """
     unaccented = str.maketrans(ACCENTED, PLAIN)
     filler = [w.translate(unaccented) for w in StopWordsRemover.loadDefaultStopWords("portuguese")]
@@ -65,7 +66,8 @@ def _weighted_words(tickets: DataFrame, total: int) -> DataFrame:
         .selectExpr("id", "word", f"if(place < size(named), {_SUBJECT_WEIGHT}, 1) AS emphasis")
     )
     spread = f"ln(count) / ln({total + 1})"
-    worth = f"int(ceil({_WEIGHT_STEPS} * 4 * {spread} * (1 - {spread}))) AS worth"
+    steps = f"if(word RLIKE '^[0-9]+$', 1, {_WEIGHT_STEPS})"
+    worth = f"int(ceil({steps} * 4 * {spread} * (1 - {spread}))) AS worth"
     words = uses.groupBy("word").count().selectExpr("word", worth).where("worth > 0")
     weighted = salted_join(uses, words, ["word"], "id")
     return weighted.selectExpr("id", "word", "emphasis * worth AS weight")
