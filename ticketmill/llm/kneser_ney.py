@@ -35,6 +35,7 @@ from ticketmill.llm.tasks import (
     texts_of,
 )
 from ticketmill.llm.words import hash_words, split_words
+from ticketmill.scratch import sized_for
 
 WORD_BITS = 21
 BEGIN, END = 0, 1
