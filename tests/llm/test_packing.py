@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import packed, sample_texts, unpacked, with_clashes
 from ticketmill.llm.cutting_stock import best_patterns, plan_patterns
-from ticketmill.llm.packing import assemble_sequences, cut_pieces, pack, place_pieces
+from ticketmill.llm.packing import assemble_sequences, pack
 from ticketmill.llm.queries import packed_pieces
 from ticketmill.llm.tokenization import tokenizer_file
 
@@ -67,12 +67,22 @@ def test_a_plan_places_exactly_the_demand(most):
 
 def test_a_frequent_length_is_ranked_in_groups_whatever_the_partitions(spark):
     rows = [(n, [n] * (5 if n % 3 else n % 40 + 1)) for n in range(600)]
-    pieces = cut_pieces(tokenized(spark, rows), 16)
-    one, other = (place_pieces(pieces.repartition(n), 16, group_rows=20).collect() for n in (1, 4))
+    documents = tokenized(spark, rows)
+    one, other = (pack(documents.repartition(n), 16, group_rows=20).collect() for n in (1, 4))
     assert_same_rows(one, other)
     assert count_sequences(one, 16) * 16 <= 1.03 * sum(len(ids) for _, ids in rows)
 
 
+@pytest.mark.parametrize("max_padding, sequences, most_pieces", [(1, 100, 110), (0.005, 61, 160)])
+def test_lengths_that_do_not_combine_are_cut_once_more(spark, max_padding, sequences, most_pieces):
+    rows = [(n, range(10 * n, 10 * n + (9 if n < 100 else 7))) for n in range(110)]
+    pieces = pack(tokenized(spark, rows), 16, max_padding).orderBy("doc_id", "start").collect()
+    assert count_sequences(pieces, 16) == sequences
+    assert len(pieces) <= most_pieces
+    assert [n for p in pieces for n in unpacked(p.ids)] == [n for _, ids in rows for n in ids]
+    assert all(unpacked(p.ids)[-1] == 10 * p.doc_id + p.start + p.length - 1 for p in pieces)
+
+
 def test_odd_rows_and_empty_tables(spark):
     rows = [(1, None), (2, []), (None, [7, 8]), (3, [9] * 8), (3, [9] * 8), (4, range(10, 20_013))]
     placed = pack(tokenized(spark, rows), 8)

@@ -1,9 +1,9 @@
 """Packing tokenized documents into training sequences of a fixed length.
 
-A document is cut only where it is longer than a sequence. The histogram of piece lengths decides
-which lengths share a sequence (see ``cutting_stock``). Pieces are then ranked within their length,
-and a piece's rank alone gives its sequence and its place there, so no task sees more than a bounded
-share of them.
+A document that is longer than a sequence is cut into pieces. The histogram of piece lengths
+decides which lengths share a sequence (see ``cutting_stock``). Pieces are then ranked within their
+length, and a piece's rank alone gives its sequence and its place there, so no task sees more than a
+bounded share of them.
 """
 
 from collections import Counter
@@ -35,37 +35,45 @@ def cut_pieces(tokenized: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def place_pieces(
-    pieces: DataFrame, capacity: int, content: str = "ids", group_rows: int = 64
+def pack(
+    tokenized: DataFrame, capacity: int, max_padding: float = 0.005, group_rows: int = 64
 ) -> DataFrame:
-    """Add a ``sequence_id``, counted from 0, and a gapless ``offset`` to the ``cut_pieces``.
+    """Pack ``(doc_id, ids)``: the columns of ``cut_pieces``, a ``sequence_id`` and an ``offset``.
 
-    ``content`` names the column that is carried along: the ids, or something derived from them.
-    Every row is placed, also a repeated one and one without a ``doc_id``; other columns are
-    ignored. The result does not depend on how the input is partitioned. However many pieces have
-    one length, they are ranked in groups of about ``group_rows`` or two millionths of all pieces.
+    Sequences are counted from 0 and have no gaps. If whole pieces would leave a greater share than
+    ``max_padding`` empty, as when very many are a little over half a sequence long, the emptiest
+    patterns are laid end to end and cut once more where a sequence ends.
+
+    Every row with ids is packed, also a repeated one and one without a ``doc_id``; other columns
+    are ignored. The result does not depend on how the input is partitioned. However many pieces
+    have one length, they are ranked in groups of about ``group_rows`` or two millionths of all.
     """
-    columns = ["doc_id", "start", "length", content, "doc_tokens"]
-    pieces = stage(pieces.select(*columns))
+    pieces = stage(cut_pieces(tokenized, capacity))
     demand = dict(pieces.groupBy("length").count().collect())
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_patterns(demand, capacity)))
+    plan = plan_patterns(demand, capacity)
+    slots = pieces.sparkSession.createDataFrame(_slots(plan, _strides(plan, capacity, max_padding)))
     fits = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
+    position = """first_position + (rank - first_rank) DIV copies * stride
+        + (rank - first_rank) % copies * length AS position"""
+    room = f"least(length, {capacity} - position % {capacity})"
     return (
-        _rank_within_length(pieces, demand, content, group_rows)
+        _rank_within_length(pieces, demand, group_rows)
         .join(F.broadcast(slots), fits)
+        .selectExpr("*", position)
+        .selectExpr("*", f"stack(2, 0L, {room}, {room}, length - {room}) AS (skipped, taken)")
+        .where("taken > 0")
         .selectExpr(
-            *columns,
-            "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
-            "first_offset + (rank - first_rank) % per_sequence * length AS offset",
+            "doc_id",
+            "start + skipped AS start",
+            "taken AS length",
+            "doc_tokens",
+            f"substring(ids, int(skipped) * {_ID_BYTES} + 1, int(taken) * {_ID_BYTES}) AS ids",
+            f"(position + skipped) DIV {capacity} AS sequence_id",
+            f"(position + skipped) % {capacity} AS offset",
         )
     )
 
 
-def pack(tokenized: DataFrame, capacity: int) -> DataFrame:
-    """Cut and place ``(doc_id, ids)``: one row per piece, with its ids."""
-    return place_pieces(cut_pieces(tokenized, capacity), capacity)
-
-
 def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     """``(sequence_id, doc_ids, lengths, ids)``, with the ids padded to ``capacity`` tokens."""
     pieces = F.expr("sort_array(collect_list(struct(offset, doc_id, length, ids))) AS pieces")
@@ -83,9 +91,7 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
-def _rank_within_length(
-    pieces: DataFrame, demand: dict[int, int], content: str, group_rows: int
-) -> DataFrame:
+def _rank_within_length(pieces: DataFrame, demand: dict[int, int], group_rows: int) -> DataFrame:
     """Number the pieces of each length from 0, in hash groups whose sizes are added up."""
     group_rows = max(group_rows, sum(demand.values()) // _MAX_RANK_GROUPS + 1)
     lengths = range(max(demand, default=0) + 1)
@@ -95,22 +101,33 @@ def _rank_within_length(
     )
     earlier = "sum(count) OVER (PARTITION BY length ORDER BY part) - count AS earlier"
     sizes = grouped.groupBy("length", "part").count().selectExpr("length", "part", earlier)
-    order = f"PARTITION BY length, part ORDER BY doc_id, start, doc_tokens, {content}"
+    order = "PARTITION BY length, part ORDER BY doc_id, start, doc_tokens, ids"
     return grouped.join(F.broadcast(sizes), ["length", "part"]).selectExpr(
         "*", f"earlier + row_number() OVER ({order}) - 1 AS rank"
     )
 
 
-def _slots(plan: dict[Pattern, int]) -> pa.Table:
+def _strides(plan: dict[Pattern, int], capacity: int, max_padding: float) -> dict[Pattern, int]:
+    """The tokens that each use of a pattern takes up: a whole sequence, or only its own length."""
+    padding = {pattern: times * (capacity - sum(pattern)) for pattern, times in plan.items()}
+    tokens = capacity * sum(plan.values()) - sum(padding.values())
+    excess, strides = sum(padding.values()) - max(capacity - 1, max_padding * tokens), {}
+    for pattern in sorted(plan, key=sum):
+        strides[pattern] = sum(pattern) if excess > 0 else capacity
+        excess -= padding[pattern]
+    return strides
+
+
+def _slots(plan: dict[Pattern, int], strides: dict[Pattern, int]) -> pa.Table:
     """For each pattern and each of its lengths, the ranks that it takes and where they go."""
-    rows, ranks, sequence = [], Counter(), 0
-    for pattern, times in plan.items():
-        offset = 0
+    rows, ranks, start = [], Counter(), 0
+    for pattern in sorted(plan, key=strides.get, reverse=True):
+        position = start
         for length, copies in Counter(pattern).items():
             first = ranks[length]
-            ranks[length] += times * copies
-            rows.append((length, first, ranks[length], copies, sequence, offset))
-            offset += length * copies
-        sequence += times
-    names = "slot_length first_rank end_rank per_sequence first_sequence first_offset".split()
+            ranks[length] += plan[pattern] * copies
+            rows.append((length, first, ranks[length], copies, position, strides[pattern]))
+            position += length * copies
+        start += plan[pattern] * strides[pattern]
+    names = ["slot_length", "first_rank", "end_rank", "copies", "first_position", "stride"]
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names=names)

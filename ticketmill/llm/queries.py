@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.llm import toxicity
 from ticketmill.llm.block_max_search import quantize, top_k
-from ticketmill.llm.packing import cut_pieces, place_pieces
+from ticketmill.llm.packing import pack
 from ticketmill.llm.quality import judge_quality
 from ticketmill.llm.repeated_passages import cut_spans, repeated_spans
 from ticketmill.llm.sentence_pieces import encode_pieces
@@ -94,8 +94,9 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into training sequences, and give each piece's place and checksum."""
     tokens = training_tokens(read_documents(spark, data_dir), tokenizer_dir)
-    pieces = cut_pieces(tokens, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
-    return place_pieces(pieces, SEQUENCE_TOKENS, content="ids_crc32")
+    return pack(tokens, SEQUENCE_TOKENS).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
