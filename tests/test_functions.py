@@ -137,7 +137,7 @@ def test_member_types(check):
 
 
 def test_words_ignore_case_accents_and_unicode_form(check):
-    cases = {" GERAÇÃO de geração 12": ["geracao"], None: []}
+    cases = {" GERAÇÃO de geração 12": ["geracao", "de", "12"], None: []}
     check(words.distinct_words, cases)
 
 
