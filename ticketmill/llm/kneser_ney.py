@@ -1,17 +1,23 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing, on sharded counts.
 
-Words are hashed to 21 bits, so no vocabulary is built or cut, and a trigram ``u v w`` is one
-integer whose bits run ``v u w``. Counts are sharded by ranges of that key. Everything that the two
-higher orders need for ``P(w | u v)`` has the middle word ``v`` in common and so lies in one shard,
-and one join of a document's trigrams with the shards scores it. The unigram order is one array over
-the hash space.
-
-A frequent middle word is spread over as many shards as it needs. Only the bigram counts of such a
-word, at most one per hash value, are copied to each of them.
+A word is known by a 42-bit hash, whose halves are its bucket and its mark. The unigram order counts
+words, in a sharded table that grows with the vocabulary. The two higher orders count buckets, so no
+context has more followers than a task can hold, and a trigram ``u v w`` is one integer whose bits
+run ``v u w``. Words that share a bucket divide its probability as the unigram order says, which
+keeps an unknown word improbable however full the buckets are.
+
+Counts are sharded by ranges of the trigram key. Everything that ``P(w | u v)`` needs of the higher
+orders has the middle word ``v`` in common and so lies in one shard. That shard also has the unigram
+count of ``v``, and every word of a text is in the middle once, so one join of a document's trigrams
+with the shards scores it.
+
+A frequent middle bucket is spread over as many shards as it needs. Only its bigram and unigram
+counts, at most one per bucket or mark, are copied to each of them.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -37,11 +43,13 @@ from ticketmill.llm.tasks import (
 from ticketmill.llm.words import hash_words, split_words
 from ticketmill.scratch import sized_for
 
-WORD_BITS = 21
+BUCKET_BITS = 21
 BEGIN, END = 0, 1
 
-_WORDS = 2**WORD_BITS
+_BUCKETS = 2**BUCKET_BITS
 _PARTS = "part int, content binary"
+# Requests take this place among the orders, so that they reach a shard after its counts.
+_REQUEST = 4
 # Used for an order whose counts are too few to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0, 0.5, 1, 1.5)
 # Log probabilities are added up as integers of this scale, which no order of addition changes.
@@ -50,7 +58,9 @@ _MAX_SHARDS = 2**14
 _SAMPLES_PER_SHARD = 100
 # With very many shards, a document gets a partial sum back for about this much of its text.
 _BYTES_PER_SHARE = 16
-_UNIGRAM_CUTS = np.arange(1, 16) * (_WORDS // 16)
+# A bucket has four tallies: the sum of its words' counts, and its words with 1, 2 and more.
+_TALLIES = 4
+_TALLY_CUTS = np.arange(1, 16) * (_TALLIES * _BUCKETS // 16)
 
 
 @dataclass(frozen=True)
@@ -65,24 +75,30 @@ class _Layout:
         return len(self.cuts) + 1
 
     @property
-    def spread_words(self) -> np.ndarray:
-        """The middle words whose trigrams may lie in several shards."""
-        return np.unique(self.cuts >> 2 * WORD_BITS)
+    def spread_buckets(self) -> np.ndarray:
+        """The middle buckets whose trigrams may lie in several shards."""
+        return np.unique(self.cuts >> 2 * BUCKET_BITS)
 
-    def shards_of(self, word: int) -> range:
-        """The shards that hold trigrams with this middle word."""
-        keys = [word << 2 * WORD_BITS, (word + 1 << 2 * WORD_BITS) - 1]
+    def shards_of(self, bucket: int) -> range:
+        """The shards that hold trigrams with this middle bucket."""
+        keys = [bucket << 2 * BUCKET_BITS, (bucket + 1 << 2 * BUCKET_BITS) - 1]
         first, last = np.searchsorted(self.cuts, keys, "right")
         return range(first, last + 1)
 
 
 @dataclass(frozen=True)
 class _Parameters:
-    """What every shard needs besides its counts. Its size is fixed by ``WORD_BITS``."""
+    """What every shard needs besides its counts. Its size is fixed by ``BUCKET_BITS``."""
 
-    unigrams: np.ndarray
-    bigram_discounts: np.ndarray
-    trigram_discounts: np.ndarray
+    bucket_probabilities: np.ndarray
+    discounts_by_order: dict[int, np.ndarray]
+    unigram_total: float
+    unknown_probability: float
+
+    def word_probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The unigram probabilities of words with these continuation counts."""
+        kept = counts - self.discounts_by_order[1][counts.clip(max=3)]
+        return kept / self.unigram_total + self.unknown_probability
 
 
 @dataclass(frozen=True)
@@ -111,7 +127,10 @@ class TrigramModel:
 
         def score(some: DataFrame) -> DataFrame:
             requests = map_batches(some, lambda batch: _requests(batch, layout), _PARTS).selectExpr(
-                "part AS shard", "4 AS ngram", "content", f"spark_partition_id() % {copies} AS copy"
+                "part AS shard",
+                f"{_REQUEST} AS ngram",
+                "content",
+                f"spark_partition_id() % {copies} AS copy",
             )
             shares = stream_groups(
                 counts.unionByName(requests),
@@ -141,33 +160,35 @@ def train(trusted: DataFrame, shard_bytes: int = 8 * 2**20) -> TrigramModel:
     rows = stage(trusted.selectExpr(f"{TEXT} AS text"))
     layout = _plan_layout(rows, shard_bytes)
 
-    def count(batch):
-        return _to_parts(Counts.of(trigram_keys(batch["text"])[0]).split(layout.cuts))
-
-    trigrams = _add_up(map_batches(rows, count, _PARTS), layout.shards)
-    spread = _map_parts(trigrams, lambda _, counts: _spread_bigrams(counts, layout))
-    spread = _add_up(spread, layout.shards)
-    copied = _map_parts(spread, lambda word, counts: ((s, counts) for s in layout.shards_of(word)))
-    tables = [
-        table.selectExpr("part AS shard", f"{order} AS ngram", "content")
-        for order, table in ((2, stage(copied)), (3, trigrams))
-    ]
-    parameters = _estimate(trigrams, spread, layout)
-    return TrigramModel(reduce(DataFrame.union, tables), layout, parameters, shard_bytes)
-
-
-def trigram_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key of the trigram that ends at each word and text end, and how many each text has."""
-    words, offsets = split_words(texts)
-    ids = (hash_words(words) % np.uint64(_WORDS - 2)).astype(np.int64) + 2
-    sizes = np.diff(offsets) + 1
-    starts = offsets_of(sizes)[:-1]
-    last = np.insert(ids, offsets[1:], END)
-    middle = np.roll(last, 1)
-    middle[starts] = BEGIN
-    first = np.roll(middle, 1)
-    first[starts] = BEGIN
-    return middle << 2 * WORD_BITS | first << WORD_BITS | last, sizes
+    def count(keys_of: Callable[[_Events], np.ndarray]) -> DataFrame:
+        def run(batch):
+            return _to_parts(Counts.of(keys_of(_Events(batch["text"]))).split(layout.cuts))
+
+        return map_batches(rows, run, _PARTS)
+
+    words = _add_up(count(_Events.predecessors), layout.shards, _continuations)
+    own_words = _map_parts(words, lambda s, counts: [(s, _own(counts, layout.spread_buckets))])
+    spread_words = _add_up(_map_parts(words, lambda _, c: _spread(c, layout)), layout.shards)
+    trigrams = _add_up(count(_Events.trigrams), layout.shards)
+    spread_bigrams = _map_parts(trigrams, lambda _, counts: _spread(_continuations(counts), layout))
+    spread_bigrams = _add_up(spread_bigrams, layout.shards)
+    parameters = _estimate(own_words.union(spread_words), spread_bigrams, trigrams, layout)
+
+    def copied(spread: DataFrame) -> DataFrame:
+        return _map_parts(spread, lambda bucket, c: ((s, c) for s in layout.shards_of(bucket)))
+
+    def as_order(order: int, table: DataFrame) -> DataFrame:
+        return table.selectExpr("part AS shard", f"{order} AS ngram", "content")
+
+    unigrams = as_order(1, own_words.union(copied(spread_words)))
+    lower = stage(unigrams.union(as_order(2, copied(spread_bigrams))))
+    return TrigramModel(lower.union(as_order(3, trigrams)), layout, parameters, shard_bytes)
+
+
+def word_ids(words: pa.Array) -> np.ndarray:
+    """Each word's bucket followed by its mark. No word falls in bucket ``BEGIN`` or ``END``."""
+    reserved = END + 1 << BUCKET_BITS
+    return (hash_words(words) % np.uint64(_BUCKETS**2 - reserved)).astype(np.int64) + reserved
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -182,27 +203,80 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
+class _Events:
+    """The words and ends of some texts, in one sequence."""
+
+    def __init__(self, texts: pa.Array):
+        words, offsets = split_words(texts)
+        ids = np.insert(word_ids(words), offsets[1:], END << BUCKET_BITS)
+        self.sizes = np.diff(offsets) + 1
+        self.buckets, self.marks = ids >> BUCKET_BITS, ids & _BUCKETS - 1
+
+    def trigrams(self) -> np.ndarray:
+        """The key of the trigram that ends at each event."""
+        middle = self.before(self.buckets)
+        return _key(middle, self.before(middle), self.buckets)
+
+    def predecessors(self) -> np.ndarray:
+        """A key of each word and the bucket before it, laid out and sharded like a trigram's."""
+        return _key(self.buckets, self.before(self.buckets), self.marks)
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """The value of the event before each one, or ``BEGIN``."""
+        earlier = np.roll(values, 1)
+        earlier[offsets_of(self.sizes)[:-1]] = BEGIN
+        return earlier
+
+
 class _Order:
     """The counts of one order, able to blend their estimate with that of the order below."""
 
     def __init__(self, ngrams: Counts, amounts: np.ndarray):
         self._ngrams, self._discounts = ngrams, amounts
-        starts = run_starts(ngrams.keys >> WORD_BITS)
+        starts = run_starts(ngrams.keys >> BUCKET_BITS)
         totals = np.add.reduceat(ngrams.counts, starts)
-        self._contexts = Counts(ngrams.keys[starts] >> WORD_BITS, totals)
+        self._contexts = Counts(ngrams.keys[starts] >> BUCKET_BITS, totals)
         # The last entries stand for an unseen context, which leaves all to the order below.
         self._totals = np.append(totals, 1)
         self._freed = np.append(np.add.reduceat(amounts[ngrams.counts.clip(max=3)], starts), 1)
 
     def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of the last word of each n-gram."""
-        counts, context = self._ngrams.get(keys), self._contexts.find(keys >> WORD_BITS)
+        counts, context = self._ngrams.get(keys), self._contexts.find(keys >> BUCKET_BITS)
         kept = counts - self._discounts[counts.clip(max=3)]
         return (kept + self._freed[context] * lower) / self._totals[context]
 
 
-def _bigram_keys(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & _WORDS - 1
+class _Shard:
+    """The three orders of one shard, from its parts of each order's counts."""
+
+    def __init__(self, counts: dict[int, list[Counts]], parameters: _Parameters):
+        (trigrams,) = counts[3] or [Counts.sum([])]
+        spread = np.array([copied.keys[0] >> BUCKET_BITS for copied in counts[2]])
+        bigrams = Counts.sum([_own(_continuations(trigrams), spread), *counts[2]])
+        self._parameters, self._words = parameters, Counts.sum(counts[1])
+        self._bigrams = _Order(bigrams, parameters.discounts_by_order[2])
+        self._trigrams = _Order(trigrams, parameters.discounts_by_order[3])
+
+    def factors(self, keys: np.ndarray, middle_marks: np.ndarray) -> np.ndarray:
+        """The probability of each last bucket, times the middle word's share of its own bucket."""
+        middle, buckets = keys >> 2 * BUCKET_BITS, self._parameters.bucket_probabilities
+        counts = self._words.get(middle << BUCKET_BITS | middle_marks)
+        by_unigram = buckets[keys & _BUCKETS - 1]
+        by_bigram = self._bigrams.interpolate(_without_first(keys), by_unigram)
+        by_trigram = self._trigrams.interpolate(keys, by_bigram)
+        # An unknown word is no context, whatever followed the other words in its bucket.
+        last = np.where((counts > 0) | (middle == BEGIN), by_trigram, by_unigram)
+        return last * self._parameters.word_probabilities(counts) / buckets[middle]
+
+
+def _key(middle: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return middle << 2 * BUCKET_BITS | first << BUCKET_BITS | last
+
+
+def _without_first(keys: np.ndarray) -> np.ndarray:
+    """The bigram that a trigram ends in, or the word that a predecessor key belongs to."""
+    return keys >> 2 * BUCKET_BITS << BUCKET_BITS | keys & _BUCKETS - 1
 
 
 def _text_bytes(rows: DataFrame) -> int:
@@ -217,10 +291,10 @@ def _plan_layout(rows: DataFrame, shard_bytes: int) -> _Layout:
     share = min(1.0, shards * 2**17 / size)
 
     def draw(batch):
-        keys, _ = trigram_keys(batch["text"])
+        keys = _Events(batch["text"]).trigrams()
         random = np.random.default_rng(len(keys))
         count = random.poisson(wanted * batch.nbytes / (share * size))
-        return {"context": random.choice(keys, count) >> WORD_BITS << WORD_BITS}
+        return {"context": random.choice(keys, count) >> BUCKET_BITS << BUCKET_BITS}
 
     drawn = map_batches(rows.sample(share, seed=0), draw, "context long").limit(4 * wanted)
     contexts = np.sort(drawn.toArrow()["context"].to_numpy())
@@ -243,94 +317,101 @@ def _map_parts(table: DataFrame, function) -> DataFrame:
     return map_partitions(table, run, _PARTS)
 
 
-def _add_up(table: DataFrame, parts: int) -> DataFrame:
-    """One row per part, with the sum of its counts."""
+def _add_up(
+    table: DataFrame, parts: int, finish: Callable[[Counts], Counts] = lambda counts: counts
+) -> DataFrame:
+    """One row per part, with what ``finish`` makes of the sum of its counts."""
 
     def add(part, rows):
-        yield _to_parts([(part, Counts.sum(Counts.from_bytes(row["content"]) for row in rows))])
+        total = Counts.sum(Counts.from_bytes(row["content"]) for row in rows)
+        yield _to_parts([(part, finish(total))])
 
     return stage(stream_groups(table, ["part"], add, _PARTS, parts))
 
 
-def _spread_bigrams(trigrams: Counts, layout: _Layout) -> Iterator[tuple[int, Counts]]:
-    """This shard's share of the continuation counts of each spread word."""
-    middle = trigrams.keys >> 2 * WORD_BITS
-    for word in np.intersect1d(middle[[0, -1]], layout.spread_words):
-        yield word, Counts.of(_bigram_keys(trigrams.keys[middle == word]))
+def _continuations(counts: Counts) -> Counts:
+    """For each bigram or word, the number of different buckets that one shard has before it."""
+    return Counts.of(_without_first(counts.keys))
+
 
+def _spread(continuations: Counts, layout: _Layout) -> Iterator[tuple[int, Counts]]:
+    """This shard's share of the continuation counts of each spread bucket."""
+    middle = continuations.keys >> BUCKET_BITS
+    for bucket in np.intersect1d(middle[[0, -1]], layout.spread_buckets):
+        yield bucket, continuations.where(middle == bucket)
 
-def _own_bigrams(trigrams: Counts, spread_words: np.ndarray) -> Counts:
-    """For each bigram that this shard alone holds, the number of different words before it."""
-    own = ~np.isin(trigrams.keys >> 2 * WORD_BITS, spread_words)
-    return Counts.of(_bigram_keys(trigrams.keys[own]))
 
+def _own(continuations: Counts, spread_buckets: np.ndarray) -> Counts:
+    """The continuation counts that are complete, because this shard alone holds their bucket."""
+    return continuations.where(~np.isin(continuations.keys >> BUCKET_BITS, spread_buckets))
 
-def _estimate(trigrams: DataFrame, spread: DataFrame, layout: _Layout) -> _Parameters:
-    """Discounts and unigram probabilities. Parts -3 and -2 hold those orders' counts of counts."""
 
-    def of_bigrams(_, bigrams):
-        yield -2, Counts.of(bigrams.counts.clip(max=5))
-        yield from Counts.of(bigrams.keys & _WORDS - 1).split(_UNIGRAM_CUTS)
+def _estimate(
+    words: DataFrame, spread_bigrams: DataFrame, trigrams: DataFrame, layout: _Layout
+) -> _Parameters:
+    """Discounts and bucket probabilities. Parts -1 to -3 hold those orders' counts of counts."""
+
+    def of_words(_, counts):
+        yield -1, Counts.of(counts.counts.clip(max=5))
+        slots = (counts.keys >> BUCKET_BITS) * _TALLIES
+        starts = run_starts(slots)
+        totals = Counts(slots[starts], np.add.reduceat(counts.counts, starts))
+        sizes = Counts.of(slots + counts.counts.clip(max=3))
+        yield from Counts.sum([totals, sizes]).split(_TALLY_CUTS)
+
+    def of_bigrams(_, counts):
+        yield -2, Counts.of(counts.counts.clip(max=5))
 
     def of_trigrams(shard, counts):
         yield -3, Counts.of(counts.counts.clip(max=5))
-        yield from of_bigrams(shard, _own_bigrams(counts, layout.spread_words))
-
-    shares = _map_parts(trigrams, of_trigrams).union(_map_parts(spread, of_bigrams))
-    sums = _add_up(shares, len(_UNIGRAM_CUTS) + 1).collect()
-    parts = {part: Counts.from_bytes(content) for part, content in sums}
-    higher = [parts.pop(-order, Counts.sum([])).get(np.arange(1, 5)) for order in (2, 3)]
-    continuations = Counts.sum(parts.values()).get(np.arange(_WORDS))
-    taken = discounts(np.bincount(continuations.clip(max=5), minlength=6)[1:5])
-    taken = taken[continuations.clip(max=3)]
-    # What the discounts free goes evenly to every id but BEGIN.
-    even_share = (taken.sum() or 1) / (_WORDS - 1)
-    unigrams = (continuations - taken + even_share) / (continuations.sum() or 1)
-    return _Parameters(unigrams.astype(np.float32), *map(discounts, higher))
+        yield from of_bigrams(shard, _own(_continuations(counts), layout.spread_buckets))
+
+    shares = map(_map_parts, (words, spread_bigrams, trigrams), (of_words, of_bigrams, of_trigrams))
+    tallies, counts_of_counts = np.zeros((_BUCKETS, _TALLIES)), np.zeros((4, 6), int)
+    for part, content in _add_up(reduce(DataFrame.union, shares), len(_TALLY_CUTS) + 1).collect():
+        counts = Counts.from_bytes(content)
+        np.put(tallies if part >= 0 else counts_of_counts[-part], counts.keys, counts.counts)
+    amounts = {order: discounts(counts_of_counts[order, 1:5]) for order in (1, 2, 3)}
+    continuations, n_words, taken = tallies[:, 0], tallies[:, 1:].sum(axis=1), tallies @ amounts[1]
+    total = continuations.sum() or 1
+    # What the discounts free goes evenly to the known words and one unknown word.
+    unknown = (taken.sum() or 1) / total / (n_words.sum() + 1)
+    buckets = (continuations - taken) / total + n_words.clip(1) * unknown
+    return _Parameters(buckets.astype(np.float32), amounts, total, unknown)
 
 
 def _requests(batch: pa.RecordBatch, layout: _Layout) -> Columns:
     """For each shard, the batch's trigrams that belong there and the documents they come from."""
-    keys, sizes = trigram_keys(batch["text"])
+    events = _Events(batch["text"])
+    keys, rows = events.trigrams(), row_numbers(events.sizes)
     order = np.argsort(keys)
-    keys, rows = keys[order], row_numbers(sizes)[order]
+    keys, rows, marks = keys[order], rows[order], events.before(events.marks)[order]
     doc_ids = batch["doc_id"].fill_null(0).to_numpy()
     missing = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
     packed = {}
     for shard, span in enumerate(pairwise([0, *np.searchsorted(keys, layout.cuts), len(keys)])):
-        if len(own := keys[slice(*span)]):
-            present, owners = np.unique(rows[slice(*span)], return_inverse=True)
-            steps, last = np.diff(own >> WORD_BITS, prepend=0), own & _WORDS - 1
-            packed[shard] = pack(steps, last, owners, doc_ids[present], missing[present])
+        span = slice(*span)
+        if len(own := keys[span]):
+            present, owners = np.unique(rows[span], return_inverse=True)
+            steps, last = np.diff(own >> BUCKET_BITS, prepend=0), own & _BUCKETS - 1
+            documents = doc_ids[present], missing[present]
+            packed[shard] = pack(steps, last, marks[span], owners, *documents)
     return {"part": list(packed), "content": list(packed.values())}
 
 
 def _answer(rows: Iterator[dict], parameters: _Parameters) -> Iterator[Columns]:
     """Load a shard's counts, which come first, and add up each request by document."""
-    trigrams, copied, orders = Counts.sum([]), [], None
+    counts, shard = defaultdict(list), None
     for row in rows:
-        if row["ngram"] == 2:
-            copied.append(Counts.from_bytes(row["content"]))
-        elif row["ngram"] == 3:
-            trigrams = Counts.from_bytes(row["content"])
-        else:
-            orders = orders or _load_orders(trigrams, copied, parameters)
-            steps, last, owners, doc_ids, missing = unpack(row["content"])
-            keys = steps.cumsum() << WORD_BITS | last
-            by_bigram = orders[0].interpolate(_bigram_keys(keys), parameters.unigrams[last])
-            scaled = np.rint(np.log(orders[1].interpolate(keys, by_bigram)) * _SCALE)
-            yield {
-                "doc_id": pa.array(doc_ids, mask=missing.astype(bool)),
-                "events": np.bincount(owners),
-                "log_probability": np.bincount(owners, scaled).astype(np.int64),
-            }
-
-
-def _load_orders(
-    trigrams: Counts, copied: list[Counts], parameters: _Parameters
-) -> tuple[_Order, _Order]:
-    own = _own_bigrams(trigrams, np.array([counts.keys[0] >> WORD_BITS for counts in copied]))
-    return (
-        _Order(Counts.sum([own, *copied]), parameters.bigram_discounts),
-        _Order(trigrams, parameters.trigram_discounts),
-    )
+        if row["ngram"] < _REQUEST:
+            counts[row["ngram"]].append(Counts.from_bytes(row["content"]))
+            continue
+        shard = shard or _Shard(counts, parameters)
+        steps, last, marks, owners, doc_ids, missing = unpack(row["content"])
+        factors = shard.factors(steps.cumsum() << BUCKET_BITS | last, marks)
+        scaled = np.rint(np.log(factors) * _SCALE)
+        yield {
+            "doc_id": pa.array(doc_ids, mask=missing.astype(bool)),
+            "events": np.bincount(owners),
+            "log_probability": np.bincount(owners, scaled).astype(np.int64),
+        }

@@ -59,6 +59,10 @@ class Counts:
         counts[places >= 0] = self.counts[places[places >= 0]]
         return counts
 
+    def where(self, chosen: np.ndarray) -> "Counts":
+        """The entries that a boolean array chooses."""
+        return Counts(self.keys[chosen], self.counts[chosen])
+
     def split(self, cuts: np.ndarray) -> Iterator[tuple[int, "Counts"]]:
         """The numbered ranges of keys; each cut is the least key of a range."""
         bounds = [0, *np.searchsorted(self.keys, cuts), len(self.keys)]
