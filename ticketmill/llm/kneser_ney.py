@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.ragged import offsets_of, row_numbers, run_starts
+from ticketmill.llm.ragged import offsets_of, ranges, row_numbers, run_starts
 from ticketmill.llm.sparse_counts import Counts, pack, unpack
 from ticketmill.llm.tasks import (
     TEXT,
@@ -45,6 +45,8 @@ from ticketmill.scratch import sized_for
 
 BUCKET_BITS = 21
 BEGIN, END = 0, 1
+# A trigram that comes again within this many words is part of a loop.
+LOOP_WORDS = 32
 
 _BUCKETS = 2**BUCKET_BITS
 _PARTS = "part int, content binary"
@@ -111,7 +113,9 @@ class TrigramModel:
     shard_bytes: int
 
     def perplexity(self, documents: DataFrame, passes: int = 4) -> DataFrame:
-        """``(doc_id, n_tokens, perplexity)``; the tokens are all words and the end of the text.
+        """``(doc_id, n_tokens, perplexity, looping)``; tokens are all words and the text's end.
+
+        ``looping`` is the share of trigrams that repeat one of the ``LOOP_WORDS`` before them.
 
         An empty or null text is scored by its end alone. Rows that share a ``doc_id``, or have
         none, are scored together as one document. All documents are scored; they go through the
@@ -136,18 +140,21 @@ class TrigramModel:
                 counts.unionByName(requests),
                 ["shard", "copy"],
                 lambda _, group: _answer(group, shared.value),
-                "doc_id long, events long, log_probability long",
+                "doc_id long, events long, loops long, log_probability long",
                 groups=layout.shards * copies,
                 order=["ngram"],
             )
             sums = shares.groupBy("doc_id").agg(
-                F.expr("sum(events) AS events"), F.expr("sum(log_probability) AS total")
+                *[F.sum(name).alias(name) for name in ("events", "loops", "log_probability")]
             )
             return stage(sized_for(sums, portion // _BYTES_PER_SHARE))
 
         portions = [rows.where(f"pmod(xxhash64(doc_id), {passes}) = {n}") for n in range(passes)]
         return reduce(DataFrame.union, map(score, portions)).selectExpr(
-            "doc_id", "events AS n_tokens", f"exp(-total / {_SCALE} / events) AS perplexity"
+            "doc_id",
+            "events AS n_tokens",
+            f"exp(-log_probability / {_SCALE} / events) AS perplexity",
+            "loops / events AS looping",
         )
 
 
@@ -221,6 +228,14 @@ class _Events:
         """A key of each word and the bucket before it, laid out and sharded like a trigram's."""
         return _key(self.buckets, self.before(self.buckets), self.marks)
 
+    def loops(self) -> np.ndarray:
+        """Whether each trigram equals one of the ``LOOP_WORDS`` before it in its text."""
+        keys, repeated = self.trigrams(), np.zeros(len(self.buckets), bool)
+        reach = ranges(np.zeros_like(self.sizes), self.sizes).clip(max=LOOP_WORDS).astype(np.uint8)
+        for lag in range(1, LOOP_WORDS + 1):
+            repeated[lag:] |= (keys[lag:] == keys[:-lag]) & (reach[lag:] >= lag)
+        return repeated
+
     def before(self, values: np.ndarray) -> np.ndarray:
         """The value of the event before each one, or ``BEGIN``."""
         earlier = np.roll(values, 1)
@@ -385,7 +400,8 @@ def _requests(batch: pa.RecordBatch, layout: _Layout) -> Columns:
     events = _Events(batch["text"])
     keys, rows = events.trigrams(), row_numbers(events.sizes)
     order = np.argsort(keys)
-    keys, rows, marks = keys[order], rows[order], events.before(events.marks)[order]
+    keys, rows = keys[order], rows[order]
+    marks, loops = events.before(events.marks)[order], events.loops()[order]
     doc_ids = batch["doc_id"].fill_null(0).to_numpy()
     missing = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
     packed = {}
@@ -395,7 +411,7 @@ def _requests(batch: pa.RecordBatch, layout: _Layout) -> Columns:
             present, owners = np.unique(rows[span], return_inverse=True)
             steps, last = np.diff(own >> BUCKET_BITS, prepend=0), own & _BUCKETS - 1
             documents = doc_ids[present], missing[present]
-            packed[shard] = pack(steps, last, marks[span], owners, *documents)
+            packed[shard] = pack(steps, last, marks[span], loops[span], owners, *documents)
     return {"part": list(packed), "content": list(packed.values())}
 
 
@@ -407,11 +423,12 @@ def _answer(rows: Iterator[dict], parameters: _Parameters) -> Iterator[Columns]:
             counts[row["ngram"]].append(Counts.from_bytes(row["content"]))
             continue
         shard = shard or _Shard(counts, parameters)
-        steps, last, marks, owners, doc_ids, missing = unpack(row["content"])
+        steps, last, marks, loops, owners, doc_ids, missing = unpack(row["content"])
         factors = shard.factors(steps.cumsum() << BUCKET_BITS | last, marks)
         scaled = np.rint(np.log(factors) * _SCALE)
         yield {
             "doc_id": pa.array(doc_ids, mask=missing.astype(bool)),
             "events": np.bincount(owners),
+            "loops": np.bincount(owners, loops).astype(np.int64),
             "log_probability": np.bincount(owners, scaled).astype(np.int64),
         }

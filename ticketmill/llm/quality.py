@@ -12,8 +12,10 @@ from ticketmill.scratch import materialize, sized_for
 _FEW_TOKENS = 30
 
 
-def judge_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.0) -> DataFrame:
-    """``(doc_id, lang, perplexity, threshold, keep)`` for each row of ``(doc_id, text, lang)``.
+def judge_quality(
+    documents: DataFrame, trusted: DataFrame, fence: float = 2.0, max_looping: float = 0.5
+) -> DataFrame:
+    """``(doc_id, lang, perplexity, threshold, looping, keep)`` for each ``(doc_id, text, lang)``.
 
     Perplexity comes from a trigram model of all ``trusted`` documents. Its usual level depends on
     the language, so each language has its own threshold: on a log scale, ``fence`` interquartile
@@ -21,6 +23,9 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.0)
     nothing in a clean corpus. The fence is wider for a text of few words, whose perplexity varies
     more. The trusted documents are left out of the quartiles, as the model knows them by heart.
 
+    A text that goes round in circles has the perplexity of its few words, which may be quite
+    usual. So it is also rejected if more than ``max_looping`` of its trigrams repeat a recent one.
+
     A text without words is rejected. A null language is a language of its own, and one with
     trusted documents only has no threshold. Rows that share a ``doc_id``, or have none, share their
     perplexity. A perplexity equal to the threshold is kept.
@@ -34,7 +39,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.0)
         F.coalesce(F.col("text").rlike(f"[^{SEPARATORS}]"), F.lit(False)).alias("has_words"),
     )
     known = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity")
+    keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity", "looping")
     scored = rows.join(keyed, "document").join(known, "doc_id", "left").drop("document")
     scored = materialize(sized_for(scored, scores.count()))
     quartiles = materialize(_quartiles(scored.where("trusted IS NULL")))
@@ -45,13 +50,16 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.0)
         "language.lang",
         "perplexity",
         "threshold",
-        "has_words AND coalesce(perplexity <= threshold, true) AS keep",
+        "looping",
+        f"has_words AND coalesce(perplexity <= threshold, true) AND looping <= {max_looping} keep",
     )
 
 
-def drop_low_quality(documents: DataFrame, trusted: DataFrame, fence: float = 2.0) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, trusted: DataFrame, fence: float = 2.0, max_looping: float = 0.5
+) -> DataFrame:
     """The documents without those that ``judge_quality`` rejects. Rows without an id stay."""
-    rejected = judge_quality(documents, trusted, fence).where("NOT keep")
+    rejected = judge_quality(documents, trusted, fence, max_looping).where("NOT keep")
     return filter_by_keys(documents, rejected.select("doc_id"), keep=False)
 
 
