@@ -174,12 +174,11 @@ def train(trusted: DataFrame, shard_bytes: int = 8 * 2**20) -> TrigramModel:
         return map_batches(rows, run, _PARTS)
 
     words = _add_up(count(_Events.predecessors), layout.shards, _continuations)
-    own_words = _map_parts(words, lambda s, counts: [(s, _own(counts, layout.spread_buckets))])
     spread_words = _add_up(_map_parts(words, lambda _, c: _spread(c, layout)), layout.shards)
     trigrams = _add_up(count(_Events.trigrams), layout.shards)
     spread_bigrams = _map_parts(trigrams, lambda _, counts: _spread(_continuations(counts), layout))
     spread_bigrams = _add_up(spread_bigrams, layout.shards)
-    parameters = _estimate(own_words.union(spread_words), spread_bigrams, trigrams, layout)
+    parameters = _estimate(words, spread_words, trigrams, spread_bigrams, layout)
 
     def copied(spread: DataFrame) -> DataFrame:
         return _map_parts(spread, lambda bucket, c: ((s, c) for s in layout.shards_of(bucket)))
@@ -187,6 +186,7 @@ def train(trusted: DataFrame, shard_bytes: int = 8 * 2**20) -> TrigramModel:
     def as_order(order: int, table: DataFrame) -> DataFrame:
         return table.selectExpr("part AS shard", f"{order} AS ngram", "content")
 
+    own_words = _map_parts(words, lambda s, counts: [(s, _own(counts, layout.spread_buckets))])
     unigrams = as_order(1, own_words.union(copied(spread_words)))
     lower = stage(unigrams.union(as_order(2, copied(spread_bigrams))))
     return TrigramModel(lower.union(as_order(3, trigrams)), layout, parameters, shard_bytes)
@@ -362,7 +362,11 @@ def _own(continuations: Counts, spread_buckets: np.ndarray) -> Counts:
 
 
 def _estimate(
-    words: DataFrame, spread_bigrams: DataFrame, trigrams: DataFrame, layout: _Layout
+    words: DataFrame,
+    spread_words: DataFrame,
+    trigrams: DataFrame,
+    spread_bigrams: DataFrame,
+    layout: _Layout,
 ) -> _Parameters:
     """Discounts and bucket probabilities. Parts -1 to -3 hold those orders' counts of counts."""
 
@@ -381,7 +385,12 @@ def _estimate(
         yield -3, Counts.of(counts.counts.clip(max=5))
         yield from of_bigrams(shard, _own(_continuations(counts), layout.spread_buckets))
 
-    shares = map(_map_parts, (words, spread_bigrams, trigrams), (of_words, of_bigrams, of_trigrams))
+    shares = [
+        _map_parts(words, lambda s, counts: of_words(s, _own(counts, layout.spread_buckets))),
+        _map_parts(spread_words, of_words),
+        _map_parts(trigrams, of_trigrams),
+        _map_parts(spread_bigrams, of_bigrams),
+    ]
     tallies, counts_of_counts = np.zeros((_BUCKETS, _TALLIES)), np.zeros((4, 6), int)
     for part, content in _add_up(reduce(DataFrame.union, shares), len(_TALLY_CUTS) + 1).collect():
         counts = Counts.from_bytes(content)
