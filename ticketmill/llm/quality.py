@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.llm import kneser_ney
+from ticketmill.llm.tasks import TEXT
 from ticketmill.llm.words import SEPARATORS
 from ticketmill.operators.joins import filter_by_keys, salted_join
 from ticketmill.scratch import materialize, sized_for
@@ -21,7 +22,10 @@ def judge_quality(
     the language, so each language has its own threshold: on a log scale, ``fence`` interquartile
     ranges above the upper quartile of all its documents. Unlike a fixed share, that rejects next to
     nothing in a clean corpus. The fence is wider for a text of few words, whose perplexity varies
-    more. The trusted documents are left out of the quartiles, as the model knows them by heart.
+    more. The trusted texts are left out of the quartiles, as the model knows them by heart.
+
+    Exact copies count once, in the model and in the quartiles, so that their number moves no
+    threshold. A copy of a trusted text is trusted too.
 
     A text that goes round in circles has the perplexity of its few words, which may be quite
     usual. So it is also rejected if more than ``max_looping`` of its trigrams repeat a recent one.
@@ -30,19 +34,22 @@ def judge_quality(
     trusted documents only has no threshold. Rows that share a ``doc_id``, or have none, share their
     perplexity. A perplexity equal to the threshold is kept.
     """
-    scores = kneser_ney.train(trusted).perplexity(documents)
+    model = kneser_ney.train(trusted.selectExpr(f"{TEXT} AS text").distinct())
+    scores = model.perplexity(documents)
     # Wrapped in a struct, a null key matches itself.
     rows = documents.select(
         "doc_id",
         F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("document"),
         F.struct("lang").alias("language"),
+        F.expr(f"xxhash64({TEXT}) AS text_hash"),
         F.coalesce(F.col("text").rlike(f"[^{SEPARATORS}]"), F.lit(False)).alias("has_words"),
     )
-    known = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
+    known = trusted.selectExpr(f"xxhash64({TEXT}) AS text_hash").distinct()
     keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity", "looping")
-    scored = rows.join(keyed, "document").join(known, "doc_id", "left").drop("document")
+    scored = rows.join(keyed, "document").drop("document")
     scored = materialize(sized_for(scored, scores.count()))
-    quartiles = materialize(_quartiles(scored.where("trusted IS NULL")))
+    texts = scored.groupBy("language", "text_hash").agg(F.min("perplexity").alias("perplexity"))
+    quartiles = materialize(_quartiles(texts.join(known, "text_hash", "left_anti")))
     margin = f"{fence} * (upper - lower) * sqrt(1 + {_FEW_TOKENS} / n_tokens)"
     judged = salted_join(scored, quartiles, ["language"], "doc_id", "left")
     return judged.selectExpr("*", f"exp(upper + {margin}) AS threshold").selectExpr(
