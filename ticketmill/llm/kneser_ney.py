@@ -1,25 +1,24 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing, on sharded counts.
 
-A word is known by a 42-bit hash, whose halves are its bucket and its mark. The unigram order counts
-words, in a sharded table that grows with the vocabulary. The two higher orders count buckets, so no
-context has more followers than a task can hold, and a trigram ``u v w`` is one integer whose bits
-run ``v u w``. Words that share a bucket divide its probability as the unigram order says, which
-keeps an unknown word improbable however full the buckets are.
-
-Counts are sharded by ranges of the trigram key. Everything that ``P(w | u v)`` needs of the higher
-orders has the middle word ``v`` in common and so lies in one shard. That shard also has the unigram
-count of ``v``, and every word of a text is in the middle once, so one join of a document's trigrams
-with the shards scores it.
-
-A frequent middle bucket is spread over as many shards as it needs. Only its bigram and unigram
-counts, at most one per bucket or mark, are copied to each of them.
+A word is known by a 42-bit hash, and all three orders count these ids. A trigram ``u v w`` is held
+as ``v u w``, and counts are sharded by ranges of its context. Everything that ``P(w | u v)`` needs
+of the higher orders has the middle word ``v`` in common and so lies in one shard.
+
+That shard also has the unigram counts of ``v`` and of all words seen after it. For any other word,
+``P(w | u v) / P(w)`` does not depend on ``P(w)``. So the shard gives that ratio times ``P(v)``, and
+as every word of a text is in the middle once, one join of its trigrams with the shards scores it.
+
+A frequent middle word is spread over as many shards as it needs. Only its bigram counts and the
+unigram counts of its followers are copied to each of them, and a task must be able to hold those.
+
+Texts fall into folds by their hash. Every count is split by the fold that it would be lost with.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.llm.ragged import offsets_of, ranges, row_numbers, run_starts
-from ticketmill.llm.sparse_counts import Counts, pack, unpack
+from ticketmill.llm.sparse_counts import Counts, NGrams, Sums, find, pack, row_keys, unpack
 from ticketmill.llm.tasks import (
     TEXT,
     Columns,
@@ -43,13 +42,20 @@ from ticketmill.llm.tasks import (
 from ticketmill.llm.words import hash_words, split_words
 from ticketmill.scratch import sized_for
 
+# The leading bits of a word id are its bucket, which only decides where counts lie.
 BUCKET_BITS = 21
+FOLDS = 10
 BEGIN, END = 0, 1
 # A trigram that comes again within this many words is part of a loop.
 LOOP_WORDS = 32
 
-_BUCKETS = 2**BUCKET_BITS
-_PARTS = "part int, content binary"
+_WORD_IDS = 2**42
+_PARTS = "part long, content binary"
+_FOLD = f"pmod(xxhash64(text), {FOLDS}) + 1 AS fold"
+# Of a count: it stays whichever fold is held out. Of a text to be scored: none is held out.
+_NO_FOLD = 0
+# The part that has every word's count once, beside the copies for the shards.
+_ALL_WORDS = -1
 # Requests take this place among the orders, so that they reach a shard after its counts.
 _REQUEST = 4
 # Used for an order whose counts are too few to estimate discounts from.
@@ -60,9 +66,8 @@ _MAX_SHARDS = 2**14
 _SAMPLES_PER_SHARD = 100
 # With very many shards, a document gets a partial sum back for about this much of its text.
 _BYTES_PER_SHARE = 16
-# A bucket has four tallies: the sum of its words' counts, and its words with 1, 2 and more.
-_TALLIES = 4
-_TALLY_CUTS = np.arange(1, 16) * (_TALLIES * _BUCKETS // 16)
+# An order is summed up by its total count, and by its n-grams with counts of 1 to 4 and more.
+_SUMMARY = 6
 
 
 @dataclass(frozen=True)
@@ -77,42 +82,44 @@ class _Layout:
         return len(self.cuts) + 1
 
     @property
-    def spread_buckets(self) -> np.ndarray:
-        """The middle buckets whose trigrams may lie in several shards."""
-        return np.unique(self.cuts >> 2 * BUCKET_BITS)
+    def spread_words(self) -> np.ndarray:
+        """The middle words whose trigrams may lie in several shards."""
+        return np.unique(self.cuts >> BUCKET_BITS)
 
-    def shards_of(self, bucket: int) -> range:
-        """The shards that hold trigrams with this middle bucket."""
-        keys = [bucket << 2 * BUCKET_BITS, (bucket + 1 << 2 * BUCKET_BITS) - 1]
+    def shards_of(self, word: int) -> range:
+        """The shards that hold trigrams with this middle word."""
+        keys = [int(word) << BUCKET_BITS, (int(word) + 1 << BUCKET_BITS) - 1]
         first, last = np.searchsorted(self.cuts, keys, "right")
         return range(first, last + 1)
 
 
 @dataclass(frozen=True)
 class _Parameters:
-    """What every shard needs besides its counts. Its size is fixed by ``BUCKET_BITS``."""
+    """What every shard needs besides its counts. Arrays have a row for each fold held out."""
 
-    bucket_probabilities: np.ndarray
     discounts_by_order: dict[int, np.ndarray]
-    unigram_total: float
-    unknown_probability: float
+    unigram_totals: np.ndarray
+    unknown_probabilities: np.ndarray
 
-    def word_probabilities(self, counts: np.ndarray) -> np.ndarray:
+    def word_probabilities(self, counts: np.ndarray, folds: np.ndarray) -> np.ndarray:
         """The unigram probabilities of words with these continuation counts."""
-        kept = counts - self.discounts_by_order[1][counts.clip(max=3)]
-        return kept / self.unigram_total + self.unknown_probability
+        kept = counts - self.discounts_by_order[1][folds, counts.clip(max=3)]
+        return kept / self.unigram_totals[folds] + self.unknown_probabilities[folds]
 
 
 @dataclass(frozen=True)
 class TrigramModel:
     """The result of ``train``. ``counts`` has ``(shard, ngram, content)``; ngram is the order."""
 
+    texts: DataFrame
     counts: DataFrame
     layout: _Layout
     parameters: _Parameters
     shard_bytes: int
 
-    def perplexity(self, documents: DataFrame, passes: int = 4) -> DataFrame:
+    def perplexity(
+        self, documents: DataFrame, passes: int = 4, held_out: bool = False
+    ) -> DataFrame:
         """``(doc_id, n_tokens, perplexity, looping)``; tokens are all words and the text's end.
 
         ``looping`` is the share of trigrams that repeat one of the ``LOOP_WORDS`` before them.
@@ -120,9 +127,12 @@ class TrigramModel:
         An empty or null text is scored by its end alone. Rows that share a ``doc_id``, or have
         none, are scored together as one document. All documents are scored; they go through the
         join in ``passes`` portions, which divides the disk space that it needs at a time.
+
+        With ``held_out``, each text is scored as if the model had been trained without its fold.
         """
-        rows, layout = texts_of(documents), self.layout
-        shared = rows.sparkSession.sparkContext.broadcast(self.parameters)
+        fold = _FOLD if held_out else f"{_NO_FOLD} AS fold"
+        rows = texts_of(documents).selectExpr("*", fold)
+        layout, parameters = self.layout, self.parameters
         # With much more text than counts, each shard is joined in several copies. That also
         # splits the work for a trigram that is frequent in the documents alone.
         portion = _text_bytes(rows) // passes + 1
@@ -139,7 +149,7 @@ class TrigramModel:
             shares = stream_groups(
                 counts.unionByName(requests),
                 ["shard", "copy"],
-                lambda _, group: _answer(group, shared.value),
+                lambda _, group: _answer(group, layout, parameters),
                 "doc_id long, events long, loops long, log_probability long",
                 groups=layout.shards * copies,
                 order=["ngram"],
@@ -167,35 +177,33 @@ def train(trusted: DataFrame, shard_bytes: int = 8 * 2**20) -> TrigramModel:
     rows = stage(trusted.selectExpr(f"{TEXT} AS text"))
     layout = _plan_layout(rows, shard_bytes)
 
-    def count(keys_of: Callable[[_Events], np.ndarray]) -> DataFrame:
-        def run(batch):
-            return _to_parts(Counts.of(keys_of(_Events(batch["text"]))).split(layout.cuts))
+    def count(batch):
+        events = _Events(batch["text"])
+        counts = Counts.of(events.trigrams, np.repeat(batch["fold"].to_numpy(), events.sizes))
+        return _to_parts(counts.split(_shard_keys(counts.ngrams), layout.cuts))
 
-        return map_batches(rows, run, _PARTS)
+    trigrams = _add_up(map_batches(rows.selectExpr("text", _FOLD), count, _PARTS), layout.shards)
+    spread = _map_parts(trigrams, lambda _, counts: _spread_bigrams(counts, layout))
+    spread = _add_up(spread, layout.shards)
+    higher = _as_order(3, trigrams).union(_as_order(2, spread))
+    words = _as_order(1, _count_words(higher, layout))
+    parameters = _estimate(higher.union(words.where(f"part = {_ALL_WORDS}")), layout)
 
-    words = _add_up(count(_Events.predecessors), layout.shards, _continuations)
-    spread_words = _add_up(_map_parts(words, lambda _, c: _spread(c, layout)), layout.shards)
-    trigrams = _add_up(count(_Events.trigrams), layout.shards)
-    spread_bigrams = _map_parts(trigrams, lambda _, counts: _spread(_continuations(counts), layout))
-    spread_bigrams = _add_up(spread_bigrams, layout.shards)
-    parameters = _estimate(words, spread_words, trigrams, spread_bigrams, layout)
-
-    def copied(spread: DataFrame) -> DataFrame:
-        return _map_parts(spread, lambda bucket, c: ((s, c) for s in layout.shards_of(bucket)))
-
-    def as_order(order: int, table: DataFrame) -> DataFrame:
-        return table.selectExpr("part AS shard", f"{order} AS ngram", "content")
+    def copy(batches):
+        for row in each_row(batches):
+            for shard in layout.shards_of(row["part"]):
+                yield {"part": [shard], "content": [row["content"]]}
 
-    own_words = _map_parts(words, lambda s, counts: [(s, _own(counts, layout.spread_buckets))])
-    unigrams = as_order(1, own_words.union(copied(spread_words)))
-    lower = stage(unigrams.union(as_order(2, copied(spread_bigrams))))
-    return TrigramModel(lower.union(as_order(3, trigrams)), layout, parameters, shard_bytes)
+    bigrams = _as_order(2, stage(map_partitions(spread, copy, _PARTS)))
+    counts = words.where(f"part != {_ALL_WORDS}").union(bigrams).union(_as_order(3, trigrams))
+    counts = counts.withColumnRenamed("part", "shard")
+    return TrigramModel(rows, counts, layout, parameters, shard_bytes)
 
 
 def word_ids(words: pa.Array) -> np.ndarray:
-    """Each word's bucket followed by its mark. No word falls in bucket ``BEGIN`` or ``END``."""
+    """Each word's id, which is greater than ``BEGIN`` and ``END``."""
     reserved = END + 1 << BUCKET_BITS
-    return (hash_words(words) % np.uint64(_BUCKETS**2 - reserved)).astype(np.int64) + reserved
+    return (hash_words(words) % np.uint64(_WORD_IDS - reserved)).astype(np.int64) + reserved
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -211,32 +219,27 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
 
 
 class _Events:
-    """The words and ends of some texts, in one sequence."""
+    """The words and ends of some texts, in one sequence, and the trigram that ends at each."""
 
     def __init__(self, texts: pa.Array):
         words, offsets = split_words(texts)
-        ids = np.insert(word_ids(words), offsets[1:], END << BUCKET_BITS)
         self.sizes = np.diff(offsets) + 1
-        self.buckets, self.marks = ids >> BUCKET_BITS, ids & _BUCKETS - 1
-
-    def trigrams(self) -> np.ndarray:
-        """The key of the trigram that ends at each event."""
-        middle = self.before(self.buckets)
-        return _key(middle, self.before(middle), self.buckets)
-
-    def predecessors(self) -> np.ndarray:
-        """A key of each word and the bucket before it, laid out and sharded like a trigram's."""
-        return _key(self.buckets, self.before(self.buckets), self.marks)
+        # As the least id, BEGIN is also its own place in the vocabulary.
+        events = NGrams.of(np.append(np.insert(word_ids(words), offsets[1:], END), BEGIN))
+        last = events.places[:-1]
+        middle = self._before(last)
+        self.trigrams = NGrams(events.vocabulary, np.array([middle, self._before(middle), last]))
 
     def loops(self) -> np.ndarray:
         """Whether each trigram equals one of the ``LOOP_WORDS`` before it in its text."""
-        keys, repeated = self.trigrams(), np.zeros(len(self.buckets), bool)
+        keys = row_keys(self.trigrams.places)
+        repeated = np.zeros(len(keys), bool)
         reach = ranges(np.zeros_like(self.sizes), self.sizes).clip(max=LOOP_WORDS).astype(np.uint8)
         for lag in range(1, LOOP_WORDS + 1):
             repeated[lag:] |= (keys[lag:] == keys[:-lag]) & (reach[lag:] >= lag)
         return repeated
 
-    def before(self, values: np.ndarray) -> np.ndarray:
+    def _before(self, values: np.ndarray) -> np.ndarray:
         """The value of the event before each one, or ``BEGIN``."""
         earlier = np.roll(values, 1)
         earlier[offsets_of(self.sizes)[:-1]] = BEGIN
@@ -246,52 +249,95 @@ class _Events:
 class _Order:
     """The counts of one order, able to blend their estimate with that of the order below."""
 
-    def __init__(self, ngrams: Counts, amounts: np.ndarray):
-        self._ngrams, self._discounts = ngrams, amounts
-        starts = run_starts(ngrams.keys >> BUCKET_BITS)
-        totals = np.add.reduceat(ngrams.counts, starts)
-        self._contexts = Counts(ngrams.keys[starts] >> BUCKET_BITS, totals)
-        # The last entries stand for an unseen context, which leaves all to the order below.
-        self._totals = np.append(totals, 1)
-        self._freed = np.append(np.add.reduceat(amounts[ngrams.counts.clip(max=3)], starts), 1)
-
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    def __init__(self, entries: Counts, amounts: np.ndarray):
+        self._entries, self._discounts = entries, amounts
+        # One number is spare, so that no key with an unknown word's -1 equals another.
+        self._base = len(entries.ngrams.vocabulary) + 1
+        starts = entries.starts()
+        places, totals = entries.ngrams.places[:, starts], np.add.reduceat(entries.counts, starts)
+        contexts = self._context_keys(places)
+        self._contexts = Sums(contexts, _tallies(totals))
+        self._ngrams = Sums(_run_numbers(contexts) * self._base + places[-1], [totals])
+
+    def look_up(self, ngrams: NGrams, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each n-gram and the ``_tallies`` of its context, without its fold."""
+        places = find(self._entries.ngrams.vocabulary, ngrams.vocabulary)[ngrams.places]
+        context = find(self._contexts.keys, self._context_keys(places))
+        ngram = find(self._ngrams.keys, context * self._base + places[-1])
+        counts, tallies = self._ngrams.at(ngram), self._contexts.at(context)
+        if folds.any():
+            of_ngrams, of_contexts = self._losses
+            counts -= of_ngrams.get(ngram * (FOLDS + 1) + folds)
+            tallies -= of_contexts.get(context * (FOLDS + 1) + folds)
+        return counts[0], tallies
+
+    def interpolate(self, ngrams: NGrams, folds: np.ndarray, lower: np.ndarray) -> np.ndarray:
         """The probability of the last word of each n-gram."""
-        counts, context = self._ngrams.get(keys), self._contexts.find(keys >> BUCKET_BITS)
-        kept = counts - self._discounts[counts.clip(max=3)]
-        return (kept + self._freed[context] * lower) / self._totals[context]
+        counts, tallies = self.look_up(ngrams, folds)
+        kept = counts - self._discounts[folds, counts.clip(max=3)]
+        freed = (self._discounts.T[:, folds] * tallies).sum(axis=0)
+        # An unseen context leaves all to the order below.
+        return np.where(tallies[0] > 0, (kept + freed * lower) / tallies[0].clip(1), lower)
+
+    @cached_property
+    def _losses(self) -> tuple[Sums, Sums]:
+        """What each n-gram and each context loses with each fold."""
+        entries = self._entries
+        lost, totals = entries.counts * (entries.folds != _NO_FOLD), entries.totals()
+        ngram = _run_numbers(row_keys(entries.ngrams.places))
+        context = self._ngrams.keys[ngram] // self._base
+        tallies = map(np.subtract, _tallies(totals), _tallies(totals - lost))
+        return (
+            Sums(ngram * (FOLDS + 1) + entries.folds, [lost]),
+            Sums(context * (FOLDS + 1) + entries.folds, tallies),
+        )
+
+    def _context_keys(self, places: np.ndarray) -> np.ndarray:
+        keys = np.zeros(places.shape[1], np.int64)
+        for place in places[:-1]:
+            keys = keys * self._base + place
+        return keys
 
 
 class _Shard:
     """The three orders of one shard, from its parts of each order's counts."""
 
-    def __init__(self, counts: dict[int, list[Counts]], parameters: _Parameters):
-        (trigrams,) = counts[3] or [Counts.sum([])]
-        spread = np.array([copied.keys[0] >> BUCKET_BITS for copied in counts[2]])
-        bigrams = Counts.sum([_own(_continuations(trigrams), spread), *counts[2]])
-        self._parameters, self._words = parameters, Counts.sum(counts[1])
-        self._bigrams = _Order(bigrams, parameters.discounts_by_order[2])
-        self._trigrams = _Order(trigrams, parameters.discounts_by_order[3])
+    def __init__(self, counts: dict[int, list[Counts]], layout: _Layout, parameters: _Parameters):
+        counts[2] += [_own_bigrams(trigrams, layout) for trigrams in counts[3]]
+        self._parameters = parameters
+        self._words, self._bigrams, self._trigrams = (
+            _Order(Counts.sum(counts.pop(order, None) or [Counts.empty(order)]), amounts)
+            for order, amounts in parameters.discounts_by_order.items()
+        )
+
+    def factors(self, trigrams: NGrams, folds: np.ndarray) -> np.ndarray:
+        """``P(w | u v) / P(w) * P(v)`` for each trigram."""
+        by_unigram = self._unigram(trigrams.at(2), folds)
+        by_bigram = self._bigrams.interpolate(trigrams.at(0, 2), folds, by_unigram)
+        by_trigram = self._trigrams.interpolate(trigrams, folds, by_bigram)
+        return by_trigram / by_unigram * self._unigram(_middles(trigrams), folds)
+
+    def _unigram(self, words: NGrams, folds: np.ndarray) -> np.ndarray:
+        return self._parameters.word_probabilities(self._words.look_up(words, folds)[0], folds)
+
 
-    def factors(self, keys: np.ndarray, middle_marks: np.ndarray) -> np.ndarray:
-        """The probability of each last bucket, times the middle word's share of its own bucket."""
-        middle, buckets = keys >> 2 * BUCKET_BITS, self._parameters.bucket_probabilities
-        counts = self._words.get(middle << BUCKET_BITS | middle_marks)
-        by_unigram = buckets[keys & _BUCKETS - 1]
-        by_bigram = self._bigrams.interpolate(_without_first(keys), by_unigram)
-        by_trigram = self._trigrams.interpolate(keys, by_bigram)
-        # An unknown word is no context, whatever followed the other words in its bucket.
-        last = np.where((counts > 0) | (middle == BEGIN), by_trigram, by_unigram)
-        return last * self._parameters.word_probabilities(counts) / buckets[middle]
+def _tallies(counts: np.ndarray) -> list[np.ndarray]:
+    """The counts, and whether each is 1, 2 and more."""
+    return [counts, *(test.view(np.int8) for test in (counts == 1, counts == 2, counts > 2))]
 
 
-def _key(middle: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    return middle << 2 * BUCKET_BITS | first << BUCKET_BITS | last
+def _run_numbers(ascending: np.ndarray) -> np.ndarray:
+    return row_numbers(np.diff(run_starts(ascending), append=len(ascending)))
 
 
-def _without_first(keys: np.ndarray) -> np.ndarray:
-    """The bigram that a trigram ends in, or the word that a predecessor key belongs to."""
-    return keys >> 2 * BUCKET_BITS << BUCKET_BITS | keys & _BUCKETS - 1
+def _middles(ngrams: NGrams) -> NGrams:
+    """The middle words. A text's end is never one, so its beginning stands in for it."""
+    return NGrams.of(ngrams.ids(0).clip(END)[None])
+
+
+def _shard_keys(trigrams: NGrams) -> np.ndarray:
+    """Each trigram's middle word, followed by the bucket of its first."""
+    return trigrams.ids(0) << BUCKET_BITS | trigrams.ids(1) >> BUCKET_BITS
 
 
 def _text_bytes(rows: DataFrame) -> int:
@@ -306,10 +352,10 @@ def _plan_layout(rows: DataFrame, shard_bytes: int) -> _Layout:
     share = min(1.0, shards * 2**17 / size)
 
     def draw(batch):
-        keys = _Events(batch["text"]).trigrams()
+        keys = _shard_keys(_Events(batch["text"]).trigrams)
         random = np.random.default_rng(len(keys))
         count = random.poisson(wanted * batch.nbytes / (share * size))
-        return {"context": random.choice(keys, count) >> BUCKET_BITS << BUCKET_BITS}
+        return {"context": random.choice(keys, count)}
 
     drawn = map_batches(rows.sample(share, seed=0), draw, "context long").limit(4 * wanted)
     contexts = np.sort(drawn.toArrow()["context"].to_numpy())
@@ -318,7 +364,7 @@ def _plan_layout(rows: DataFrame, shard_bytes: int) -> _Layout:
 
 
 def _to_parts(parts: Iterable[tuple[int, Counts]]) -> Columns:
-    packed = {int(part): counts.to_bytes() for part, counts in parts if len(counts.keys)}
+    packed = {int(part): counts.to_bytes() for part, counts in parts if len(counts.counts)}
     return {"part": list(packed), "content": list(packed.values())}
 
 
@@ -332,108 +378,149 @@ def _map_parts(table: DataFrame, function) -> DataFrame:
     return map_partitions(table, run, _PARTS)
 
 
-def _add_up(
-    table: DataFrame, parts: int, finish: Callable[[Counts], Counts] = lambda counts: counts
-) -> DataFrame:
-    """One row per part, with what ``finish`` makes of the sum of its counts."""
+def _add_up(table: DataFrame, parts: int) -> DataFrame:
+    """One row per part, with the sum of its counts."""
 
     def add(part, rows):
-        total = Counts.sum(Counts.from_bytes(row["content"]) for row in rows)
-        yield _to_parts([(part, finish(total))])
+        yield _to_parts([(part, Counts.sum(Counts.from_bytes(row["content"]) for row in rows))])
 
     return stage(stream_groups(table, ["part"], add, _PARTS, parts))
 
 
-def _continuations(counts: Counts) -> Counts:
-    """For each bigram or word, the number of different buckets that one shard has before it."""
-    return Counts.of(_without_first(counts.keys))
-
-
-def _spread(continuations: Counts, layout: _Layout) -> Iterator[tuple[int, Counts]]:
-    """This shard's share of the continuation counts of each spread bucket."""
-    middle = continuations.keys >> BUCKET_BITS
-    for bucket in np.intersect1d(middle[[0, -1]], layout.spread_buckets):
-        yield bucket, continuations.where(middle == bucket)
-
-
-def _own(continuations: Counts, spread_buckets: np.ndarray) -> Counts:
-    """The continuation counts that are complete, because this shard alone holds their bucket."""
-    return continuations.where(~np.isin(continuations.keys >> BUCKET_BITS, spread_buckets))
-
-
-def _estimate(
-    words: DataFrame,
-    spread_words: DataFrame,
-    trigrams: DataFrame,
-    spread_bigrams: DataFrame,
-    layout: _Layout,
-) -> _Parameters:
-    """Discounts and bucket probabilities. Parts -1 to -3 hold those orders' counts of counts."""
-
-    def of_words(_, counts):
-        yield -1, Counts.of(counts.counts.clip(max=5))
-        slots = (counts.keys >> BUCKET_BITS) * _TALLIES
-        starts = run_starts(slots)
-        totals = Counts(slots[starts], np.add.reduceat(counts.counts, starts))
-        sizes = Counts.of(slots + counts.counts.clip(max=3))
-        yield from Counts.sum([totals, sizes]).split(_TALLY_CUTS)
-
-    def of_bigrams(_, counts):
-        yield -2, Counts.of(counts.counts.clip(max=5))
-
-    def of_trigrams(shard, counts):
-        yield -3, Counts.of(counts.counts.clip(max=5))
-        yield from of_bigrams(shard, _own(_continuations(counts), layout.spread_buckets))
-
-    shares = [
-        _map_parts(words, lambda s, counts: of_words(s, _own(counts, layout.spread_buckets))),
-        _map_parts(spread_words, of_words),
-        _map_parts(trigrams, of_trigrams),
-        _map_parts(spread_bigrams, of_bigrams),
-    ]
-    tallies, counts_of_counts = np.zeros((_BUCKETS, _TALLIES)), np.zeros((4, 6), int)
-    for part, content in _add_up(reduce(DataFrame.union, shares), len(_TALLY_CUTS) + 1).collect():
-        counts = Counts.from_bytes(content)
-        np.put(tallies if part >= 0 else counts_of_counts[-part], counts.keys, counts.counts)
-    amounts = {order: discounts(counts_of_counts[order, 1:5]) for order in (1, 2, 3)}
-    continuations, n_words, taken = tallies[:, 0], tallies[:, 1:].sum(axis=1), tallies @ amounts[1]
-    total = continuations.sum() or 1
+def _as_order(order: int, table: DataFrame) -> DataFrame:
+    return table.selectExpr("part", f"{order} AS ngram", "content")
+
+
+def _continuations(counts: Counts, *positions: int) -> Counts:
+    """For the words at ``positions``, the number of different n-grams that have them."""
+    starts = counts.starts()
+    in_one_fold = np.diff(starts, append=len(counts.folds)) == 1
+    folds = np.where(in_one_fold, counts.folds[starts], _NO_FOLD)
+    return Counts.of(counts.ngrams.at(*positions).where(starts), folds)
+
+
+def _spread_bigrams(trigrams: Counts, layout: _Layout) -> Iterator[tuple[int, Counts]]:
+    """This shard's share of the continuation counts of each spread word."""
+    middle = trigrams.ngrams.ids(0)
+    for word in np.intersect1d(middle[[0, -1]], layout.spread_words):
+        yield word, _continuations(trigrams.where(middle == word), 0, 2)
+
+
+def _own_bigrams(trigrams: Counts, layout: _Layout) -> Counts:
+    """The continuation counts that are complete, because this shard alone holds their middle."""
+    own = find(layout.spread_words, trigrams.ngrams.ids(0)) < 0
+    return _continuations(trigrams.where(own), 0, 2)
+
+
+def _count_words(higher: DataFrame, layout: _Layout) -> DataFrame:
+    """Unigram counts, from the shards' trigrams and the spread words' bigrams.
+
+    Each range of ids adds up its words, and answers every shard with those that it has named.
+    """
+    cuts = np.arange(1, layout.shards) * (_WORD_IDS // layout.shards)
+
+    def name(batches):
+        for row in each_row(batches):
+            counts = Counts.from_bytes(row["content"])
+            if row["ngram"] == 3:
+                bigrams, shards = _own_bigrams(counts, layout), [row["part"]]
+            else:
+                bigrams, shards = counts, list(layout.shards_of(row["part"]))
+            middles = _middles(bigrams.ngrams.where(run_starts(bigrams.ngrams.places[0])))
+            uncounted = Counts.of(middles, np.full(middles.places.size, _NO_FOLD), 0)
+            words = Counts.sum([_continuations(bigrams, 1), uncounted])
+            parts = _to_parts(words.split(words.ngrams.ids(0), cuts))
+            yield {**parts, "shards": [shards] * len(parts["part"])}
+
+    def answer(_, rows):
+        named = defaultdict(list)
+
+        def noted(row):
+            counts = Counts.from_bytes(row["content"])
+            for shard in row["shards"]:
+                named[shard].append(counts.ngrams.vocabulary)
+            return counts
+
+        words = Counts.sum(map(noted, rows))
+        ids = words.ngrams.ids(0)
+        yield _to_parts([(_ALL_WORDS, words)])
+        for shard, vocabularies in named.items():
+            wanted = np.sort(np.concatenate(vocabularies))
+            wanted = wanted[run_starts(wanted)]
+            first, end = (np.searchsorted(ids, wanted, side) for side in ("left", "right"))
+            yield _to_parts([(shard, words.where(ranges(first, end - first)))])
+
+    shares = map_partitions(higher, name, f"{_PARTS}, shards array<int>")
+    return stage(stream_groups(shares, ["part"], answer, _PARTS, layout.shards))
+
+
+def _summary(entries: Counts) -> np.ndarray:
+    """The ``_SUMMARY`` of some n-grams of one order, in a row for each fold held out."""
+    lost, totals = entries.counts * (entries.folds != _NO_FOLD), entries.totals()
+    rows = entries.folds.astype(np.int64) * _SUMMARY
+    before, after = (counts.clip(max=_SUMMARY - 1) for counts in (totals, totals - lost))
+    size = (FOLDS + 1) * _SUMMARY
+    changes = np.bincount(rows + after, minlength=size) - np.bincount(rows + before, minlength=size)
+    whole = np.bincount(before[entries.starts()], minlength=_SUMMARY)
+    summary = whole + changes.reshape(-1, _SUMMARY)
+    summary[:, 0] = entries.counts.sum() - np.bincount(entries.folds, lost, FOLDS + 1)
+    return summary
+
+
+def _estimate(table: DataFrame, layout: _Layout) -> _Parameters:
+    """Discounts and unigram totals, from all words, trigrams and spread words' bigrams."""
+    shape = (4, FOLDS + 1, _SUMMARY)
+
+    def summarize(batches):
+        own = np.zeros(shape, np.int64)
+        for row in each_row(batches):
+            counts = Counts.from_bytes(row["content"])
+            own[row["ngram"]] += _summary(counts)
+            if row["ngram"] == 3:
+                own[2] += _summary(_own_bigrams(counts, layout))
+        yield {"slot": np.arange(own.size), "amount": own.ravel()}
+
+    shares = map_partitions(table, summarize, "slot int, amount long")
+    summaries = np.zeros(shape, np.int64)
+    for slot, amount in shares.groupBy("slot").sum("amount").collect():
+        summaries.flat[slot] = amount
+    amounts = {n: np.array([discounts(row[1:5]) for row in summaries[n]]) for n in (1, 2, 3)}
+    totals, n_words = summaries[1, :, 0].clip(1), summaries[1, :, 1:]
+    taken = (n_words * amounts[1][:, np.arange(1, _SUMMARY).clip(max=3)]).sum(axis=1)
     # What the discounts free goes evenly to the known words and one unknown word.
-    unknown = (taken.sum() or 1) / total / (n_words.sum() + 1)
-    buckets = (continuations - taken) / total + n_words.clip(1) * unknown
-    return _Parameters(buckets.astype(np.float32), amounts, total, unknown)
+    unknown = np.where(taken > 0, taken, 1) / totals / (n_words.sum(axis=1) + 1)
+    return _Parameters(amounts, totals, unknown)
 
 
 def _requests(batch: pa.RecordBatch, layout: _Layout) -> Columns:
     """For each shard, the batch's trigrams that belong there and the documents they come from."""
     events = _Events(batch["text"])
-    keys, rows = events.trigrams(), row_numbers(events.sizes)
+    keys = _shard_keys(events.trigrams)
     order = np.argsort(keys)
-    keys, rows = keys[order], rows[order]
-    marks, loops = events.before(events.marks)[order], events.loops()[order]
-    doc_ids = batch["doc_id"].fill_null(0).to_numpy()
+    keys, rows = keys[order], row_numbers(events.sizes)[order]
+    trigrams, loops = events.trigrams.where(order), events.loops()[order]
+    doc_ids, folds = batch["doc_id"].fill_null(0).to_numpy(), batch["fold"].to_numpy()
     missing = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
     packed = {}
     for shard, span in enumerate(pairwise([0, *np.searchsorted(keys, layout.cuts), len(keys)])):
         span = slice(*span)
-        if len(own := keys[span]):
-            present, owners = np.unique(rows[span], return_inverse=True)
-            steps, last = np.diff(own >> BUCKET_BITS, prepend=0), own & _BUCKETS - 1
-            documents = doc_ids[present], missing[present]
-            packed[shard] = pack(steps, last, marks[span], loops[span], owners, *documents)
+        if len(own := rows[span]):
+            present, owners = np.unique(own, return_inverse=True)
+            documents = doc_ids[present], missing[present], folds[present]
+            packed[shard] = pack(loops[span], owners, *documents, *trigrams.where(span).to_arrays())
     return {"part": list(packed), "content": list(packed.values())}
 
 
-def _answer(rows: Iterator[dict], parameters: _Parameters) -> Iterator[Columns]:
+def _answer(rows: Iterator[dict], layout: _Layout, parameters: _Parameters) -> Iterator[Columns]:
     """Load a shard's counts, which come first, and add up each request by document."""
     counts, shard = defaultdict(list), None
     for row in rows:
         if row["ngram"] < _REQUEST:
             counts[row["ngram"]].append(Counts.from_bytes(row["content"]))
             continue
-        shard = shard or _Shard(counts, parameters)
-        steps, last, marks, loops, owners, doc_ids, missing = unpack(row["content"])
-        factors = shard.factors(steps.cumsum() << BUCKET_BITS | last, marks)
+        shard = shard or _Shard(counts, layout, parameters)
+        loops, owners, doc_ids, missing, folds, *trigrams = unpack(row["content"])
+        factors = shard.factors(NGrams.from_arrays(trigrams), folds[owners])
         scaled = np.rint(np.log(factors) * _SCALE)
         yield {
             "doc_id": pa.array(doc_ids, mask=missing.astype(bool)),

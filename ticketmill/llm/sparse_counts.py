@@ -1,81 +1,173 @@
-"""Counts by integer key, and a compact form in which many of them cross a shuffle as one row."""
+"""Counts of n-grams, and a compact form in which many of them cross a shuffle as one row."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 from ticketmill.llm.ragged import run_starts
 
 _LONG = np.dtype("<i8")
-_ENTRIES_BEFORE_ADDING = 2_000_000
+_ENTRIES_BEFORE_ADDING = 1_000_000
+
+
+@dataclass(frozen=True)
+class NGrams:
+    """N-grams as the columns of ``places``, which point into the ascending word ids."""
+
+    vocabulary: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> "NGrams":
+        """The n-grams whose word ids are the columns of ``ids``."""
+        encoded = pa.array(ids.ravel()).dictionary_encode()
+        vocabulary, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        places = ranks.astype(np.int32)[encoded.indices.to_numpy()]
+        return cls(vocabulary, places.reshape(ids.shape))
+
+    @classmethod
+    def from_arrays(cls, arrays: Sequence[np.ndarray]) -> "NGrams":
+        """The inverse of ``to_arrays``."""
+        gaps, *steps, last = arrays
+        places = [*(step.cumsum() % len(gaps) for step in steps), last]
+        return cls(gaps.cumsum(), np.array(places, np.int32))
+
+    def to_arrays(self) -> list[np.ndarray]:
+        """The words in use and their places, as numbers that are small if contexts are sorted."""
+        used = NGrams.of(self.places)
+        steps = np.diff(used.places[:-1], prepend=0) % len(used.vocabulary)
+        return [np.diff(self.vocabulary[used.vocabulary], prepend=0), *steps, used.places[-1]]
+
+    def ids(self, position: int) -> np.ndarray:
+        """The id of each n-gram's word at ``position``."""
+        return self.vocabulary[self.places[position]]
+
+    def at(self, *positions: int) -> "NGrams":
+        """The shorter n-grams of the words at these positions."""
+        return NGrams(self.vocabulary, self.places[list(positions)])
+
+    def where(self, chosen: np.ndarray | slice) -> "NGrams":
+        """The n-grams that an index chooses."""
+        return NGrams(self.vocabulary, self.places[:, chosen])
 
 
 @dataclass(frozen=True)
 class Counts:
-    """Distinct keys in ascending order, each with its count."""
+    """Distinct pairs of n-gram and fold in ascending order, each with its count."""
 
-    keys: np.ndarray
+    ngrams: NGrams
+    folds: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of(cls, keys: np.ndarray) -> "Counts":
-        """How often each key occurs."""
-        return cls(*np.unique(keys, return_counts=True))
+    def of(cls, ngrams: NGrams, folds: np.ndarray, weights: np.ndarray | int = 1) -> "Counts":
+        """How often each n-gram occurs in each fold."""
+        keys = row_keys([*ngrams.places, folds])
+        order = np.argsort(keys)
+        starts = run_starts(keys[order])
+        counts = np.add.reduceat(np.broadcast_to(weights, len(keys))[order], starts)
+        return cls(ngrams.where(order[starts]), folds[order[starts]].astype(np.int8), counts)
+
+    @classmethod
+    def empty(cls, order: int) -> "Counts":
+        """No n-grams of ``order`` words."""
+        return cls.of(NGrams.of(np.zeros((order, 0), _LONG)), np.zeros(0, np.int8))
 
     @classmethod
     def sum(cls, parts: Iterable["Counts"]) -> "Counts":
-        """Add up any number of parts, holding only a few of them beside the result."""
-        waiting, entries = [cls(np.zeros(0, _LONG), np.zeros(0, _LONG))], 0
+        """Add up one or more parts, holding only a few of them beside the result."""
+        waiting, entries = [], 0
         for part in parts:
-            waiting.append(part)
-            entries += len(part.keys)
-            if entries > max(_ENTRIES_BEFORE_ADDING, len(waiting[0].keys)):
+            if waiting and entries > max(_ENTRIES_BEFORE_ADDING, len(waiting[0].counts)):
                 waiting, entries = [cls._add(waiting)], 0
+            waiting.append(part)
+            entries += len(part.counts)
         return cls._add(waiting)
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Counts":
         """The inverse of ``to_bytes``."""
-        steps, counts = unpack(content)
-        return cls(steps.cumsum(), counts)
+        folds, counts, *ngrams = unpack(content)
+        return cls(NGrams.from_arrays(ngrams), folds.astype(np.int8), counts)
 
     def to_bytes(self) -> bytes:
         """The counts in compressed form."""
-        return pack(np.diff(self.keys, prepend=0), self.counts)
+        return pack(self.folds, self.counts, *self.ngrams.to_arrays())
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The position of each key, or -1."""
-        if not len(self.keys):
-            return np.full(len(keys), -1)
-        places = np.searchsorted(self.keys, keys).clip(max=len(self.keys) - 1)
-        return np.where(self.keys[places] == keys, places, -1)
+    def starts(self) -> np.ndarray:
+        """The first entry of each n-gram."""
+        return run_starts(row_keys(self.ngrams.places))
 
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key, or 0."""
-        places, counts = self.find(keys), np.zeros(len(keys), _LONG)
-        counts[places >= 0] = self.counts[places[places >= 0]]
-        return counts
+    def totals(self) -> np.ndarray:
+        """For each entry, the count of its n-gram in all folds together."""
+        starts = self.starts()
+        sizes = np.diff(starts, append=len(self.counts))
+        return np.repeat(np.add.reduceat(self.counts, starts), sizes)
 
-    def where(self, chosen: np.ndarray) -> "Counts":
-        """The entries that a boolean array chooses."""
-        return Counts(self.keys[chosen], self.counts[chosen])
+    def where(self, chosen: np.ndarray | slice) -> "Counts":
+        """The entries that an index chooses."""
+        return Counts(self.ngrams.where(chosen), self.folds[chosen], self.counts[chosen])
 
-    def split(self, cuts: np.ndarray) -> Iterator[tuple[int, "Counts"]]:
-        """The numbered ranges of keys; each cut is the least key of a range."""
-        bounds = [0, *np.searchsorted(self.keys, cuts), len(self.keys)]
-        for number, (first, end) in enumerate(pairwise(bounds)):
-            yield number, Counts(self.keys[first:end], self.counts[first:end])
+    def split(self, keys: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, "Counts"]]:
+        """The numbered ranges of the entries' ascending keys; each cut is the least of a range."""
+        for number, span in enumerate(pairwise([0, *np.searchsorted(keys, cuts), len(keys)])):
+            yield number, self.where(slice(*span))
 
     @classmethod
     def _add(cls, parts: list["Counts"]) -> "Counts":
-        keys = np.concatenate([part.keys for part in parts])
+        if len(parts) == 1:
+            return parts[0]
+        vocabularies = [part.ngrams.vocabulary for part in parts]
+        words = NGrams.of(np.concatenate(vocabularies))
+        moves = np.split(words.places, np.cumsum([len(own) for own in vocabularies]))
+        places = np.hstack([move[part.ngrams.places] for move, part in zip(moves, parts)])
+        return cls.of(
+            NGrams(words.vocabulary, places),
+            np.concatenate([part.folds for part in parts]),
+            np.concatenate([part.counts for part in parts]),
+        )
+
+
+class Sums:
+    """Columns of numbers, added up by integer key."""
+
+    def __init__(self, keys: np.ndarray, columns: Iterable[np.ndarray]):
         order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], np.concatenate([part.counts for part in parts])[order]
-        starts = run_starts(keys)
-        return cls(keys[starts], np.add.reduceat(counts, starts))
+        starts = run_starts(keys[order])
+        self.keys = keys[order[starts]]
+        # The last entries stand for an unknown key.
+        self._sums = [np.append(np.add.reduceat(column[order], starts), 0) for column in columns]
+
+    def at(self, positions: np.ndarray) -> np.ndarray:
+        """Each column's sums at positions that ``find`` gave."""
+        return np.array([sums[positions] for sums in self._sums])
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """Each column's sum for each key, or 0."""
+        return self.at(find(self.keys, keys))
+
+
+def find(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The position of each key, or -1."""
+    if not len(ascending):
+        return np.full(len(keys), -1)
+    places = np.searchsorted(ascending, keys).clip(max=len(ascending) - 1)
+    return np.where(ascending[places] == keys, places, -1)
+
+
+def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """One integer for each row of non-negative columns, which compares as the row does."""
+    keys = np.zeros(len(columns[0]), _LONG)
+    for column in columns:
+        size = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * size >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * size + column
+    return keys
 
 
 def pack(*arrays: np.ndarray) -> bytes:
