@@ -22,7 +22,8 @@ def judge_quality(
     the language, so each language has its own threshold: on a log scale, ``fence`` interquartile
     ranges above the upper quartile of all its documents. Unlike a fixed share, that rejects next to
     nothing in a clean corpus. The fence is wider for a text of few words, whose perplexity varies
-    more. The trusted texts are left out of the quartiles, as the model knows them by heart.
+    more. The model knows the trusted texts by heart, so each enters the quartiles with the
+    perplexity it has when its fold is held out. Its verdict rests on the whole model, as all do.
 
     Exact copies count once, in the model and in the quartiles, so that their number moves no
     threshold. A copy of a trusted text is trusted too.
@@ -30,12 +31,14 @@ def judge_quality(
     A text that goes round in circles has the perplexity of its few words, which may be quite
     usual. So it is also rejected if more than ``max_looping`` of its trigrams repeat a recent one.
 
-    A text without words is rejected. A null language is a language of its own, and one with
-    trusted documents only has no threshold. Rows that share a ``doc_id``, or have none, share their
-    perplexity. A perplexity equal to the threshold is kept.
+    A text without words is rejected. A null language is a language of its own. Rows that share a
+    ``doc_id``, or have none, share their perplexity. A perplexity equal to the threshold is kept.
     """
     model = kneser_ney.train(trusted.selectExpr(f"{TEXT} AS text").distinct())
     scores = model.perplexity(documents)
+    known = model.texts.selectExpr("xxhash64(text) AS doc_id", "text")
+    held_out = model.perplexity(known, passes=2, held_out=True)
+    held_out = held_out.selectExpr("doc_id AS text_hash", "perplexity AS held_out")
     # Wrapped in a struct, a null key matches itself.
     rows = documents.select(
         "doc_id",
@@ -44,12 +47,15 @@ def judge_quality(
         F.expr(f"xxhash64({TEXT}) AS text_hash"),
         F.coalesce(F.col("text").rlike(f"[^{SEPARATORS}]"), F.lit(False)).alias("has_words"),
     )
-    known = trusted.selectExpr(f"xxhash64({TEXT}) AS text_hash").distinct()
     keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity", "looping")
     scored = rows.join(keyed, "document").drop("document")
     scored = materialize(sized_for(scored, scores.count()))
     texts = scored.groupBy("language", "text_hash").agg(F.min("perplexity").alias("perplexity"))
-    quartiles = materialize(_quartiles(texts.join(known, "text_hash", "left_anti")))
+    # A model of next to nothing finds all words likely, so holding out may only raise a level.
+    levels = texts.join(held_out, "text_hash", "left").selectExpr(
+        "language", "greatest(perplexity, held_out) AS perplexity"
+    )
+    quartiles = materialize(_quartiles(levels))
     margin = f"{fence} * (upper - lower) * sqrt(1 + {_FEW_TOKENS} / n_tokens)"
     judged = salted_join(scored, quartiles, ["language"], "doc_id", "left")
     return judged.selectExpr("*", f"exp(upper + {margin}) AS threshold").selectExpr(
@@ -58,7 +64,7 @@ def judge_quality(
         "perplexity",
         "threshold",
         "looping",
-        f"has_words AND coalesce(perplexity <= threshold, true) AND looping <= {max_looping} keep",
+        f"has_words AND perplexity <= threshold AND looping <= {max_looping} keep",
     )
 
 
