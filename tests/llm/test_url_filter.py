@@ -66,6 +66,20 @@ def test_templates_generalize_merge_and_stay_with_their_host(spark):
     ]
 
 
+def test_branches_with_mixed_labels_are_followed_to_any_depth(spark):
+    stems = ["http://near.example/a/b/c/d/e/f", "http://far.example" + "/a" * 300 + "/user{0}/x"]
+    patterns = [f"{stem}/{kind}/{{0}}" for stem in stems for kind in ("spam", "docs")]
+    labelled = [(url.format(n), "spam" in url) for url in patterns for n in range(20)]
+    labelled = spark.createDataFrame(labelled, "url string, bad boolean").coalesce(2)
+    judged = judge_urls(pages(spark, [url.format(99) for url in patterns]), labelled=labelled)
+    assert [(row.template, row.verdict) for row in judged.orderBy("page_id").collect()] == [
+        ("/a/b/c/d/e/f/spam/**", "block"),
+        ("/a/b/c/d/e/f/docs/**", "allow"),
+        ("/a" * 300 + "/*/x/spam/**", "block"),
+        ("/a" * 300 + "/*/x/docs/**", "allow"),
+    ]
+
+
 def test_odd_rows_and_empty_tables(spark):
     deep = "http://a.net" + "/fr" * 20_000
     rows = [(1, None), (2, ""), (None, "http://"), (3, deep), (3, deep)]

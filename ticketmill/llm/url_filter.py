@@ -4,6 +4,9 @@ The paths of a host form a tree. Going down it a level at a time, segments that
 identifiers or are rare become wildcards, and sibling branches whose labels do not differ
 significantly are merged, so that their subtrees pool their evidence. A path through the resulting
 tree is a template, and it is rejected when its smoothed share of bad URLs is high.
+
+The tree has no greatest depth. Below the first few levels, it grows where a branch has enough URLs
+and both kinds of label; the rest of any other path is one wildcard, ``**``.
 """
 
 from collections.abc import Sequence
@@ -14,13 +17,14 @@ from pyspark.sql import functions as F
 
 from ticketmill.functions.quoting import Sql, literal
 from ticketmill.operators.joins import salted_join
-from ticketmill.scratch import materialize, measuring, sized_for
+from ticketmill.scratch import materialize, materialize_counting, measuring, sized_for
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Numbers, dates and hexadecimal ids, before an optional file extension.
 _IDENTIFIER = r"^(?:[0-9][0-9_-]*|(?=[^.]*[0-9])[0-9A-Fa-f-]{8,})(\.[A-Za-z]{1,5})?\z"
 _COUNTS = ("urls", "labelled", "bad")
+_UNFINISHED = "size(shape) > level"
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,7 @@ class TemplateSettings:
 
     # A segment that fewer URLs have at its place in the tree becomes a wildcard.
     min_support: int = 5
-    # Segments below this depth are one wildcard together.
+    # All branches are followed to this depth, and those with mixed labels beyond it.
     depth: int = 6
     # Branches with this many labels may be merged, if they are within this many standard errors.
     min_labels: int = 5
@@ -84,10 +88,10 @@ def judge_urls(
     the prior as its purity. Repeated rows are returned and counted repeatedly, a null ``page_id``
     is passed on, and other columns are ignored.
     """
-    ruled = materialize(apply_rules(pages, rules).selectExpr("*", _shape(settings.depth)))
+    ruled = materialize(apply_rules(pages, rules).selectExpr("*", _shape()))
     examples = ruled.selectExpr("host", "shape", "verdict = 'block' AS bad")
     if labelled is not None:
-        more = _split_urls(labelled, "bad").selectExpr("host", _shape(settings.depth), "bad")
+        more = _split_urls(labelled, "bad").selectExpr("host", _shape(), "bad")
         examples = examples.union(more)
     templates = learn_templates(examples, settings)
     by_template = f"if(purity >= {settings.reject_at}, 'block', 'allow')"
@@ -107,20 +111,65 @@ def learn_templates(examples: DataFrame, settings: TemplateSettings) -> DataFram
     shapes = examples.groupBy("host", "shape").agg(
         F.expr("count(*) AS urls"), F.expr("count(bad) AS labelled"), F.expr("count_if(bad) AS bad")
     )
-    shapes, measured = measuring(shapes, depth="coalesce(max(size(shape)), 0)", count="count(*)")
-    shapes = materialize(shapes).withColumn("template", F.lit(""))
-    for level in range(measured.get["depth"]):
-        shapes = _descend(shapes, measured.get["count"], level, settings)
+    shapes, measured = measuring(shapes, unfinished="count_if(size(shape) > 0)", count="count(*)")
+    shapes = materialize(shapes).selectExpr("*", "'' AS template", "0 AS level")
+    count, unfinished, depth = measured.get["count"], measured.get["unfinished"], 0
+    while unfinished:
+        if depth >= settings.depth:
+            shapes, unfinished = _skip_to_forks(shapes, count, settings)
+        if unfinished:
+            shapes, unfinished = _descend(shapes, count, settings)
+        depth += 1
     expected_bad = settings.prior * settings.prior_weight
     purity = f"(sum(bad) + {expected_bad}D) / (sum(labelled) + {settings.prior_weight}D) AS purity"
     purities = shapes.groupBy("host", "template").agg(F.expr(purity))
-    return salted_join(shapes.drop(*_COUNTS), purities, ["host", "template"], "shape")
+    return salted_join(shapes.drop("level", *_COUNTS), purities, ["host", "template"], "shape")
+
 
+def _skip_to_forks(
+    shapes: DataFrame, count: int, settings: TemplateSettings
+) -> tuple[DataFrame, int]:
+    """End the branches without support or mixed labels, and move the others to their next fork.
 
-def _descend(shapes: DataFrame, count: int, level: int, settings: TemplateSettings) -> DataFrame:
+    Up to there, each segment is either common to all URLs of the branch or too rare to be named,
+    so a stretch of any length takes one step.
+    """
+    node = ["host", "template"]
+    deep = shapes.where(_UNFINISHED)
+    mixed = (
+        deep.groupBy(*node)
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        .where(f"urls >= {settings.min_support} AND bad > 0 AND bad < labelled")
+        .selectExpr(*node, "urls AS all_urls")
+    )
+    frequent = (
+        deep.selectExpr(*node, "urls", "level", "posexplode(shape) AS (place, segment)")
+        .where("place >= level")
+        .groupBy(*node, "place", "segment")
+        .agg(F.sum("urls").alias("urls"))
+        .where(f"urls >= {settings.min_support}")
+        .groupBy(*node, "place")
+        .agg(F.max("urls").alias("urls"))
+    )
+    forks = (
+        mixed.join(frequent, node, "left")
+        .groupBy(*node)
+        .agg(
+            F.expr("min(place) FILTER (WHERE urls < all_urls) AS fork"),
+            F.expr("collect_list(place) FILTER (WHERE urls = all_urls) AS common"),
+        )
+    )
+    end = "least(fork, size(shape))"
+    stretch = f"""array_join(transform(slice(shape, level + 1, {end} - level),
+        (segment, n) -> concat('/', if(array_contains(common, level + n), segment, '*'))), '')"""
+    added = f"CASE WHEN NOT {_UNFINISHED} THEN '' WHEN common IS NULL THEN '/**' ELSE {stretch} END"
+    return _extend(salted_join(shapes, forks, node, "shape", "left"), count, added, end)
+
+
+def _descend(shapes: DataFrame, count: int, settings: TemplateSettings) -> tuple[DataFrame, int]:
     """Extend each shape's template by the branch that its segment at ``level`` belongs to."""
     node = ["host", "template"]
-    shapes = shapes.withColumn("segment", F.expr(f"get(shape, {level})"))
+    shapes = shapes.withColumn("segment", F.expr("get(shape, level)"))
     leaning = f"if(labelled >= {settings.min_labels}, 2 * bad > labelled, NULL) AS leans"
     branches = (
         shapes.where("segment IS NOT NULL")
@@ -146,11 +195,17 @@ def _descend(shapes: DataFrame, count: int, level: int, settings: TemplateSettin
     names = salted_join(branches, pools, [*node, "leans"], "segment", "left").selectExpr(
         *node, "segment", f"if({similar}, concat('#like:', first_segment), segment) AS branch"
     )
-    extended = "if(segment IS NULL, template, concat(template, '/', coalesce(branch, '*')))"
-    deeper = salted_join(shapes, names, [*node, "segment"], "shape", "left").selectExpr(
-        "host", "shape", *_COUNTS, f"{extended} AS template"
+    added = "if(segment IS NULL, '', concat('/', coalesce(branch, '*')))"
+    named = salted_join(shapes, names, [*node, "segment"], "shape", "left")
+    return _extend(named, count, added, "level + 1")
+
+
+def _extend(shapes: DataFrame, count: int, added: Sql, level: Sql) -> tuple[DataFrame, int]:
+    """The shapes with longer templates, and how many have segments from the new ``level`` on."""
+    deeper = shapes.selectExpr(
+        "host", "shape", *_COUNTS, f"concat(template, {added}) AS template", f"{level} AS level"
     )
-    return materialize(sized_for(deeper, count))
+    return materialize_counting(sized_for(deeper, count), _UNFINISHED)
 
 
 def _split_urls(rows: DataFrame, carried: str) -> DataFrame:
@@ -164,8 +219,7 @@ def _fits(rule: Rule) -> Sql:
     return f"{on_host} AND startswith(path, {literal(rule.path)})"
 
 
-def _shape(depth: int) -> Sql:
-    """The path's segments, with identifiers as ``*`` and all below ``depth`` as one ``**``."""
-    segments = f"slice(array_remove(split(path, '/'), ''), 1, {depth + 1})"
-    general = f"if(level = {depth}, '**', regexp_replace(segment, {literal(_IDENTIFIER)}, '*$1'))"
-    return f"transform({segments}, (segment, level) -> {general}) AS shape"
+def _shape() -> Sql:
+    """The path's segments, with identifiers as ``*``."""
+    general = f"regexp_replace(segment, {literal(_IDENTIFIER)}, '*$1')"
+    return f"transform(array_remove(split(path, '/'), ''), segment -> {general}) AS shape"
