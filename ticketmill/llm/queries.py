@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from ticketmill.llm import toxicity
 from ticketmill.llm.block_max_search import quantize, top_k
+from ticketmill.llm.fill_in_middle import fill_in_middle, restored_text
 from ticketmill.llm.packing import pack
 from ticketmill.llm.quality import judge_quality
 from ticketmill.llm.repeated_passages import cut_spans, repeated_spans
 from ticketmill.llm.sentence_pieces import encode_pieces
+from ticketmill.llm.sharding import write_shards
 from ticketmill.llm.simhash import near_copy_groups
 from ticketmill.llm.tasks import parallelism
 from ticketmill.llm.token_files import read_token_files, write_token_files
@@ -25,6 +27,7 @@ SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 REPEAT_WORDS = 50
+SHARDS = 40
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -139,3 +142,28 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(documents).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "int(score >= 0.5) AS predicted"
     )
+
+
+def shard_assignments(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as shards of equal size, and give each one's place as read back."""
+    path = posixpath.join(output_dir or application_folder(spark), "shards")
+    return write_shards(read_table(spark, data_dir, "documents"), path, SHARDS).selectExpr(
+        "doc_id",
+        "size",
+        "crc32(binary(coalesce(text, ''))) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
+    )
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder half of the documents for infilling; gives digests of output and restored text."""
+    return fill_in_middle(read_documents(spark, data_dir)).selectExpr(
+        "* EXCEPT (output)",
+        "sha2(output, 256) AS output_sha256",
+        f"sha2({restored_text()}, 256) AS restored_sha256",
+    )
