@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -7,6 +8,7 @@ from tests.awkward import awkward_tables
 from tests.building import DataFolder
 from ticketmill.operators.sequences import PIECE_ROWS_SETTING
 from ticketmill.session import build_session
+from ticketmill.sources import endpoint
 from ticketmill.sources.database import in_process_database
 from ticketmill.sources.files import Location
 
@@ -86,6 +88,20 @@ def database(spark):
         yield stand_in
 
 
+@pytest.fixture
+def clock(monkeypatch):
+    """Replaces the clock of requests by one that sleeping moves at once, and notes the waits."""
+
+    def sleep(seconds):
+        fake.waits.append(seconds)
+        fake.now += seconds
+
+    fake = SimpleNamespace(now=0, waits=[], sleep=sleep, monotonic=lambda: fake.now)
+    fake.time_ns = lambda: int(fake.now * 1e9)
+    monkeypatch.setattr(endpoint, "time", fake)
+    return fake
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Makes a job die once, after writing the files for a table's commit with the given number."""

@@ -66,9 +66,7 @@ def test_failures_become_answers(network, error, status):
     assert Endpoint(URL, "sesame").send({"query": "id=7"}, 0) == (status, None)
 
 
-def test_failed_requests_share_one_wait_between_attempts(monkeypatch):
-    waits = []
-    monkeypatch.setattr(endpoint.time, "sleep", waits.append)
+def test_failed_requests_share_one_wait_between_attempts(clock, monkeypatch):
     monkeypatch.setattr(endpoint.TaskContext, "get", lambda: SimpleNamespace(partitionId=int))
     requests = pa.RecordBatch.from_pylist([{"query": f"id={n}"} for n in (7, 8, 9)])
     schema = pa.schema([("query", pa.string()), ("request_id", pa.int64())])
@@ -76,7 +74,7 @@ def test_failed_requests_share_one_wait_between_attempts(monkeypatch):
     [sent] = endpoint.send_all(desk, dict, schema, [requests])
     assert [query[-1] for query in sent["query"].to_pylist()] == list("78978788")
     assert sent["request_id"].to_pylist() == sorted(set(sent["request_id"].to_pylist()))
-    assert [wait for wait in waits if wait > 1] == [60, 60, 60]
+    assert [wait for wait in clock.waits if wait > 1] == [60, 60, 60]
 
 
 def test_from_the_service_into_a_database(spark, database, output_dir):

@@ -1,15 +1,18 @@
 """Sending a task's share of requests to the ticket service.
 
-This is the only code of the ticket jobs that runs in Python on executors. It imports nothing from
-the package and is shipped with each task, so executors need no installation.
+Talking to the service is the only work of the ticket jobs that runs in Python on executors. Its
+modules import only one another and are shipped with each task, so executors need no installation.
 """
 
+import heapq
 import json
+import math
 import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from http import HTTPStatus
 from http.client import HTTPException
-from itertools import islice
+from itertools import count, islice
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import ProxyHandler, build_opener
@@ -21,13 +24,21 @@ from pyspark import TaskContext
 MAX_CONNECTIONS = 2048
 
 _ANSWERS_PER_BATCH = 256
+# While this many requests wait for another attempt, as in an outage, no new one is sent.
+_MAX_WAITING = 10_000
+# The pause between requests after the service first says that they come too fast, in seconds.
+_FIRST_PAUSE = 0.25
 
 Answer = tuple[int | None, str | None]
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """Where the service is and how patiently it is asked."""
+    """Where the service is, and how patiently and how fast it is asked.
+
+    Each wait for another attempt is ``backoff`` times the one before. After a quiet spell, up to
+    ``burst`` requests go out at once.
+    """
 
     url: str
     token: str = field(repr=False)
@@ -35,6 +46,9 @@ class Endpoint:
     max_attempts: int = 5
     retry_seconds: float = 60
     timeout_seconds: float = 30
+    backoff: float = 1
+    requests_per_minute: float = math.inf
+    burst: int = 1
 
     def send(self, request: dict, attempt: int) -> Answer:
         """The status and body for a request's ``query``; both are None if no answer comes.
@@ -55,44 +69,112 @@ class Endpoint:
             return None, None
 
 
+@dataclass(frozen=True)
+class Attempt:
+    """A request and its answer. ``content`` is the parsed body if it is usable, else None."""
+
+    request: dict
+    sent_at: int
+    status: int | None
+    body: str | None
+    content: object
+
+
+class TokenBucket:
+    """Paces requests: a token arrives every ``interval`` seconds, and up to ``burst`` are kept.
+
+    It starts empty, so that many short tasks in a row are no faster than a long one. While the
+    service refuses requests as too many, tokens come ever more slowly, at most ``slowest`` apart.
+    """
+
+    def __init__(self, interval: float, burst: int, slowest: float):
+        self._interval, self._burst, self._slowest = interval, burst, slowest
+        self._tokens, self._pause, self._counted_at = 0.0, 0.0, time.monotonic()
+
+    def take(self) -> None:
+        """Wait for a token and use it."""
+        if interval := max(self._interval, self._pause):
+            arrived = (time.monotonic() - self._counted_at) / interval
+            self._tokens = min(self._tokens + arrived, self._burst)
+            if self._tokens < 1:
+                time.sleep((1 - self._tokens) * interval)
+            self._tokens = max(self._tokens - 1, 0)
+        self._counted_at = time.monotonic()
+
+    def adapt(self, throttled: bool) -> None:
+        """Double the pause after a refusal, and halve it after any other answer."""
+        if throttled:
+            doubled = max(2 * self._pause, 2 * self._interval, _FIRST_PAUSE)
+            self._tokens, self._pause = 0, min(doubled, self._slowest)
+        else:
+            self._pause = self._pause / 2 if self._pause > _FIRST_PAUSE else 0
+
+
+class Connection:
+    """One task's requests, sent one at a time at the endpoint's pace."""
+
+    def __init__(self, endpoint: Endpoint):
+        self._endpoint, self._clock = endpoint, _rising_microseconds()
+        interval = 60 / endpoint.requests_per_minute
+        self._bucket = TokenBucket(interval, endpoint.burst, endpoint.retry_seconds)
+
+    def send(self, requests: Iterable[dict], expected: type) -> Iterator[Attempt]:
+        """Send every request until its body is JSON of the ``expected`` type; yield all attempts.
+
+        A failed request waits in a queue that is ordered by when it is due, while new ones go out.
+        The task sleeps only when it has nothing else to send.
+        """
+        endpoint, new, waiting, tiebreak = self._endpoint, iter(requests), [], count()
+        while True:
+            is_due = waiting and (waiting[0][0] <= time.monotonic() or len(waiting) >= _MAX_WAITING)
+            request, number = None if is_due else next(new, None), 0
+            if request is None:
+                if not waiting:
+                    return
+                due, _, number, request = heapq.heappop(waiting)
+                time.sleep(max(due - time.monotonic(), 0))
+            attempt = self._attempt(request, number, expected)
+            if attempt.content is None and number + 1 < endpoint.max_attempts:
+                due = time.monotonic() + endpoint.retry_seconds * endpoint.backoff**number
+                heapq.heappush(waiting, (due, next(tiebreak), number + 1, request))
+            yield attempt
+
+    def _attempt(self, request: dict, number: int, expected: type) -> Attempt:
+        self._bucket.take()
+        sent_at = next(self._clock)
+        status, body = self._endpoint.send(request, number)
+        self._bucket.adapt(throttled=status == HTTPStatus.TOO_MANY_REQUESTS)
+        content = _parse(body, expected) if status == HTTPStatus.OK else None
+        return Attempt(request, sent_at, status, body, content)
+
+
 def send_all(
     endpoint: Endpoint, expected: type, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send every request until its body is JSON of the ``expected`` type; yield all attempts."""
-    clock = _rising_microseconds()
-    for batch in batches:
-        attempts = _attempts(endpoint, expected, batch.to_pylist(), clock)
-        while answers := list(islice(attempts, _ANSWERS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(answers, schema)
-
-
-def _attempts(
-    endpoint: Endpoint, expected: type, pending: list[dict], clock: Iterator[int]
-) -> Iterator[dict]:
-    """Failed requests wait together for their next attempt, so one failure holds up no other."""
+    """Send a task's requests over one ``Connection``, and yield a row for every attempt."""
     task = TaskContext.get().partitionId()
-    for attempt in range(endpoint.max_attempts):
-        if attempt and pending:
-            time.sleep(endpoint.retry_seconds)
-        requests, pending = pending, []
-        for request in requests:
-            sent_at = next(clock)
-            status, body = endpoint.send(request, attempt)
-            if status != 200 or not _is_json(body, expected):
-                pending.append(request)
-            yield request | {
-                "request_id": sent_at * MAX_CONNECTIONS + task,
-                "requested_at": sent_at,
-                "http_status": status,
-                "body": body,
-            }
-
-
-def _is_json(body: str | None, expected: type) -> bool:
+    requests = (request for batch in batches for request in batch.to_pylist())
+    rows = (
+        {
+            **attempt.request,
+            "request_id": attempt.sent_at * MAX_CONNECTIONS + task,
+            "requested_at": attempt.sent_at,
+            "http_status": attempt.status,
+            "body": attempt.body,
+        }
+        for attempt in Connection(endpoint).send(requests, expected)
+    )
+    while answers := list(islice(rows, _ANSWERS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(answers, schema)
+
+
+def _parse(body: str | None, expected: type) -> object:
     try:
-        return isinstance(json.loads(body or ""), expected)
+        # Python's NaN and Infinity are not JSON, and ``int`` refuses them.
+        content = json.loads(body or "", parse_constant=int)
     except (ValueError, RecursionError):
-        return False
+        return None
+    return content if isinstance(content, expected) else None
 
 
 def _rising_microseconds() -> Iterator[int]:
