@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, time, timedelta, timezone
 from itertools import groupby
 
 from ticketmill.functions.quoting import Sql
@@ -13,6 +13,7 @@ from ticketmill.functions.times import UTC_OFFSET_HOURS
 LOOKBACK_DAYS = 7
 
 Day = date | str
+Moment = datetime | str
 
 
 def parse_day(day: Day) -> date:
@@ -24,6 +25,12 @@ def parse_day(day: Day) -> date:
     return date.fromisoformat(str(day))
 
 
+def parse_moment(moment: Moment) -> datetime:
+    """A time in UTC from itself, from ISO text, or from ``now``. Without a zone it is in UTC."""
+    parsed = datetime.now(timezone.utc) if moment == "now" else datetime.fromisoformat(str(moment))
+    return parsed.astimezone(timezone.utc).replace(tzinfo=None) if parsed.tzinfo else parsed
+
+
 @dataclass(frozen=True)
 class DayRange:
     """The days from ``first`` to ``last``, both included."""
@@ -52,9 +59,14 @@ class DayRange:
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=offset) for offset in range(len(self)))
 
-    def contains(self, time: Sql) -> Sql:
+    def contains(self, local: Sql) -> Sql:
         """Whether a local date or time falls on one of the days."""
-        return f"(date({time}) >= DATE '{self.first}' AND date({time}) <= DATE '{self.last}')"
+        return f"(date({local}) >= DATE '{self.first}' AND date({local}) <= DATE '{self.last}')"
+
+    def in_utc(self) -> tuple[datetime, datetime]:
+        """The first and the last microsecond of the days."""
+        start = datetime.combine(self.first, time()) - timedelta(hours=UTC_OFFSET_HOURS)
+        return start, start + timedelta(days=len(self), microseconds=-1)
 
 
 def consecutive(days: Sequence[date]) -> Iterator[DayRange]:

@@ -51,3 +51,7 @@ LISTING_PAGES = (
 )
 LISTING_SCANS = "scan_id bigint, run_day date, slice_start timestamp_ntz, slice_end timestamp_ntz"
 DETAIL_RESPONSES = f"request_id bigint, scan_id bigint, ticket_id bigint, {ANSWER}"
+SERVICE_VERSIONS = (
+    "version_id bigint, ticket_id bigint, published_at timestamp_ntz, changed_at timestamp_ntz,"
+    " body string"
+)

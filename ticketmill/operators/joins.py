@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.quoting import Sql, quoted
+from ticketmill.operators.bloom import probably_among
 from ticketmill.scratch import materialize_counting
 
 # About 32 MB as a hash table of longs.
@@ -47,7 +48,8 @@ def look_up_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows of a large ``table`` whose integer ``key`` occurs in ``wanted``.
 
     A few ranges that enclose the wanted keys reach the scan, so a table that is sorted by the key
-    is read only in part. ``wanted`` is read several times and should lie in files.
+    is read only in part. Keys too many to broadcast are applied there as a Bloom filter, so that
+    little more than the result is shuffled. ``wanted`` is read repeatedly and should lie in files.
     """
     name = quoted(key)
     keys = wanted.selectExpr(name).dropna()
@@ -57,7 +59,7 @@ def look_up_keys(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     slot = F.expr(f"{name} DIV {(greatest - least) // _KEY_RANGES + 1}")
     ranges = keys.groupBy(slot).agg(F.min(name), F.max(name), F.count("*")).collect()
     enclosed = " OR ".join(f"{name} >= {low} AND {name} <= {high}" for _, low, high, _ in ranges)
-    is_small = sum(count for *_, count in ranges) <= MAX_BROADCAST_KEYS
-    return table.where(enclosed).join(
-        F.broadcast(keys) if is_small else keys.distinct(), key, "left_semi"
-    )
+    table, count = table.where(enclosed), sum(count for *_, count in ranges)
+    if count <= MAX_BROADCAST_KEYS:
+        return table.join(F.broadcast(keys), key, "left_semi")
+    return probably_among(table, keys, key, count).join(keys.distinct(), key, "left_semi")

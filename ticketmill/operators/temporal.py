@@ -40,6 +40,25 @@ def with_last_before(
     )
 
 
+def within_periods(
+    rows: DataFrame, time: str, periods: DataFrame, start: str, end: str
+) -> DataFrame:
+    """The rows whose ``time`` lies in one of the disjoint periods, with its ``start`` and ``end``.
+
+    Both ends count, and a null time is in no period. Rows and periods are laid on one timeline,
+    where only the last period begun can hold a row, so either side may be of any size.
+    """
+    dated = rows.where(f"{time} IS NOT NULL").selectExpr(f"{time} AS _time", "struct(*) AS _row")
+    begun = periods.selectExpr(f"{start} AS _time", f"struct({start}, {end}) AS _period")
+    timeline = dated.unionByName(begun, allowMissingColumns=True).selectExpr("*", "0 AS _line")
+    # A period has a null row, so it sorts before the rows of its first instant.
+    return (
+        with_running(timeline, ["_line"], ["_time", "_row"], _last=Running("last", "_period"))
+        .where(f"_row IS NOT NULL AND _time <= _last.{end}")
+        .select("_row.*", "_last.*")
+    )
+
+
 def with_least_within(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, span: timedelta
 ) -> DataFrame:

@@ -5,8 +5,11 @@ both exist, the written one is the continuation of the plain one and counts alon
 """
 
 import posixpath
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ticketmill.sources.files import Location
 from ticketmill.sources.tables import Table
@@ -49,5 +52,23 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, schema: str) ->
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
+def files_of(rows: DataFrame) -> DataFrame:
+    """``(path, length, modified)`` of the files that the rows are read from. None is opened."""
+    paths = [_verbatim(unquote(uri)) for uri in rows.inputFiles()]
+    files = rows.sparkSession.read.load(paths, format="binaryFile")
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS modified")
+
+
+def read_files(files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of some Parquet files of ``files_of``. As in any scan, the driver lists them."""
+    paths = [_verbatim(file.path) for file in files.select("path").collect()]
+    return files.sparkSession.read.schema(schema).parquet(*paths)
+
+
+def _verbatim(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _plain(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
