@@ -1,14 +1,19 @@
 """Reading the paged ticket service from many tasks at once.
 
 Requests are rows. Spark spreads them over a fixed number of connections, and every attempt comes
-back as a row. A lost task only repeats some GET requests.
+back as a row. The listing can also be read as a data source, in a batch or as a stream of polls
+(see ``change_source``). A lost task only repeats some GET requests.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,19 +22,35 @@ from ticketmill.functions.times import UTC_OFFSET_HOURS
 from ticketmill.model import schemas
 from ticketmill.model.days import DayRange
 from ticketmill.model.responses import PAGE_ENTRIES, PAGE_SIZE
+from ticketmill.operators.joins import salted_join
+from ticketmill.operators.latest import latest_per_key
 from ticketmill.scratch import materialize, materialize_counting
+from ticketmill.sources import change_source, recorded_pages
 from ticketmill.sources import endpoint as endpoint_module
+from ticketmill.sources.change_source import TicketChanges
 from ticketmill.sources.endpoint import MAX_CONNECTIONS, Endpoint, send_all
 
-cloudpickle.register_pickle_by_value(endpoint_module)
+for _shipped in (endpoint_module, change_source, recorded_pages):
+    cloudpickle.register_pickle_by_value(_shipped)
 
 _PAGE_KEY = ["scan_id", "page_skip"]
 _FIRST_WAVE_PAGES = 8
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 
+class Poll(NamedTuple):
+    """When the service is asked, and for which update times, both included. All are in UTC."""
+
+    at: datetime
+    since: datetime
+    until: datetime
+
+
 class TicketService:
-    """The service at ``endpoint``, asked over at most ``connections`` connections at a time."""
+    """The service at ``endpoint``, asked over at most ``connections`` connections at a time.
+
+    They share the endpoint's ``requests_per_minute`` equally.
+    """
 
     def __init__(
         self,
@@ -42,7 +63,12 @@ class TicketService:
             raise ValueError(f"connections must be between 1 and {MAX_CONNECTIONS}.")
         if page_size < 1 or endpoint.max_attempts < 1:
             raise ValueError("The page size and the number of attempts must be at least 1.")
+        if endpoint.requests_per_minute <= 0 or endpoint.burst < 1:
+            raise ValueError("The rate and the burst of requests must be positive.")
         self.endpoint = endpoint
+        self._line = replace(
+            endpoint, requests_per_minute=endpoint.requests_per_minute / connections
+        )
         self.connections = connections
         self.scans_per_day = scans_per_day
         self.page_size = page_size
@@ -92,9 +118,40 @@ class TicketService:
         requests = listed_tickets.selectExpr("*", _query({"id": "ticket_id"}))
         return self._send(requests, ["ticket_id"], dict, schemas.DETAIL_RESPONSES)
 
+    def read_pages(self, spark: SparkSession, **options: object) -> DataFrame:
+        """The pages of the ``ticket_changes`` source, which are asked for on every evaluation."""
+        pages = spark.read.load(format=self._register(spark), **self._options(options))
+        return pages.coalesce(self.connections)
+
+    def stream_polls(self, spark: SparkSession, options: Mapping[str, object]) -> DataFrame:
+        """The pages of the ``ticket_changes`` source, in a micro-batch for each poll."""
+        pages = spark.readStream.load(format=self._register(spark), **self._options(options))
+        return pages.coalesce(self.connections)
+
+    def answer_poll(self, poll: Poll, pages: DataFrame) -> DataFrame:
+        """``(ticket_id, version_id, body)`` for each ticket on a poll's pages, which lie in files.
+
+        The version is the last request for the ticket. A listing that broke off is an error.
+        """
+        if broken := scan_ends(pages).where("NOT complete").count():
+            raise ConnectionError(f"{broken} scans of the poll at {poll.at} broke off.")
+        listed = listed_entries(pages).groupBy("ticket_id").agg(F.max("scan_id").alias("scan_id"))
+        attempts = self.fetch_tickets(listed).selectExpr(
+            "ticket_id", "request_id AS version_id", "if(http_status = 200, body, NULL) AS body"
+        )
+        return latest_per_key(attempts, ["ticket_id"], ["version_id"])
+
+    def _register(self, spark: SparkSession) -> str:
+        spark.dataSource.register(TicketChanges.at(self._line))
+        return TicketChanges.name()
+
+    def _options(self, given: Mapping[str, object]) -> dict[str, object]:
+        minutes = _SECONDS_PER_DAY / 60 / self.scans_per_day
+        return {"page_size": self.page_size, "slice_minutes": minutes, **given}
+
     def _ask_for_pages(self, requests: DataFrame) -> DataFrame:
-        changed = """format_string('lastUpdate ge %s.00z and lastUpdate le %s.00z',
-            replace(string(slice_start), ' ', 'T'), replace(string(slice_end), ' ', 'T'))"""
+        changed = f"""format_string('lastUpdate ge %sz and lastUpdate le %sz',
+            {_filter_time("slice_start")}, {_filter_time("slice_end")})"""
         paging = {"$select": "'id'", "$skip": "page_skip", "$top": str(self.page_size)}
         requests = requests.selectExpr("*", _query({"$filter": changed, **paging}))
         schema = schemas.LISTING_PAGES.replace("page_id", "request_id")
@@ -103,11 +160,40 @@ class TicketService:
 
     def _send(self, requests: DataFrame, keys: list[str], expected: type, ddl: str) -> DataFrame:
         schema = StructType.fromDDL(ddl)
-        send = partial(send_all, self.endpoint, expected, to_arrow_schema(schema))
+        send = partial(send_all, self._line, expected, to_arrow_schema(schema))
         # One partition, and so one task, per connection.
         return requests.repartition(self.connections, *keys).mapInArrow(send, schema)
 
 
+def scan_ends(pages: DataFrame) -> DataFrame:
+    """Where each scan in the source's pages stops, and whether that is on an empty page."""
+    return (
+        pages.where("coalesce(entries, 0) = 0")
+        .groupBy("scan_id")
+        .agg(
+            F.expr("min(page_skip) AS stop_skip"),
+            F.expr("min_by(entries IS NOT NULL, page_skip) AS complete"),
+        )
+    )
+
+
+def listed_entries(pages: DataFrame) -> DataFrame:
+    """``(scan_id, page_skip, ticket_id)`` from the source's pages, which should lie in files.
+
+    A lane may read past the page at which another has ended its scan. Those pages do not count.
+    """
+    ended = salted_join(pages, scan_ends(pages), ["scan_id"], "page_skip")
+    return ended.where("page_skip < stop_skip").selectExpr(
+        "scan_id", "page_skip", "explode(ticket_ids) AS ticket_id"
+    )
+
+
+def _filter_time(timestamp: Sql) -> Sql:
+    """A time as the service's filter takes it, which is always with a fraction."""
+    text = f"replace(string({timestamp}), ' ', 'T')"
+    return f"if(contains({text}, '.'), rpad({text}, 26, '0'), {text} || '.00')"
+
+
 def _query(parameters: Mapping[str, Sql]) -> Sql:
     pairs = [f"'{name}=' || url_encode(string({value}))" for name, value in parameters.items()]
     return f"concat_ws('&', {', '.join(pairs)}) AS query"
