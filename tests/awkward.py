@@ -186,6 +186,20 @@ def awkward_tables(seed):
         columns = dice.ticket(key + dice.choice([0, 0, 1000, 2000]))
         return staged(number, key, **columns, batch_date=date(2024, 2, dice.randint(1, 3)))
 
+    def published(number):
+        key = ticket_id(range(-1, 80))
+        edge = datetime(2024, 6, 23, 3) + timedelta(dice.randint(0, 20), 0, dice.choice([0, -1]))
+        return {
+            "version_id": number,
+            "ticket_id": key,
+            "published_at": datetime(2024, 6, 24, 11) + timedelta(hours=2 * number),
+            "changed_at": dice.choice([None, edge, edge, *[in_scanned_time()] * 4]),
+            "body": dice.detail_body(key),
+        }
+
+    def in_scanned_time():
+        return dice.request_time() - timedelta(minutes=dice.choice([20, 30]))
+
     return {
         "ticket_docs": dice.with_copies([landed(number) for number in range(300)]),
         "listing_pages": [listing(number) for number in range(70)],
@@ -194,4 +208,5 @@ def awkward_tables(seed):
         "staged_tickets": [waiting(number) for number in dice.sample(range(500), 120)],
         "ticket_sheets": [dice.sheet_row(number) for number in range(80)],
         "listing_scans": [scan(number) for number in range(2, 12)],
+        "service_versions": dice.with_copies([published(number) for number in range(230)]),
     }

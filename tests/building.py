@@ -37,6 +37,7 @@ def table_schemas(spark):
         "listing_scans": schemas.LISTING_SCANS,
         "listing_pages": schemas.LISTING_PAGES,
         "detail_responses": schemas.DETAIL_RESPONSES,
+        "service_versions": schemas.SERVICE_VERSIONS,
         "stored_tickets": ticket,
         "staged_tickets": f"load_id bigint, batch_date date, {ticket}",
         "ticket_sheets": SHEET,
@@ -105,5 +106,17 @@ def response(request_id, scan_id, ticket_id, content, http_status=200, requested
     }
 
 
+def version(version_id, ticket_id, changed_at, content=None, published_at=None):
+    """A published version. Its body has the ticket's id and the ``content``, or is that text."""
+    body = content if isinstance(content, str) else json.dumps({"id": ticket_id, **(content or {})})
+    return {
+        "version_id": version_id,
+        "ticket_id": ticket_id,
+        "published_at": published_at or changed_at or NOON,
+        "changed_at": changed_at,
+        "body": body,
+    }
+
+
 def staged(load_id, ticket_id, **columns):
     return {"load_id": load_id, "batch_date": date(2024, 2, 1), "id": ticket_id} | columns

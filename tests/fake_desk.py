@@ -23,8 +23,9 @@ class FakeDesk(Endpoint):
             return self.ticket(int(query["id"]), attempt)
         if query["$skip"] == "20" and attempt == 0:
             return 200, "<html>busy</html>"
-        pattern = r"lastUpdate ge (\S+)\.00z and lastUpdate le (\S+)\.00z"
-        since, until = re.fullmatch(pattern, query["$filter"]).groups()
+        pattern = r"lastUpdate ge (\S+\.\d+)z and lastUpdate le (\S+\.\d+)z"
+        bounds = re.fullmatch(pattern, query["$filter"]).groups()
+        since, until = (bound.removesuffix(".00") for bound in bounds)
         changed = [{query["$select"]: n} for n, time in UPDATED.items() if since <= time <= until]
         return 200, json.dumps(changed[int(query["$skip"]) :][: int(query["$top"])])
 

@@ -5,12 +5,15 @@ import inspect
 import logging
 import os
 from collections.abc import Sequence
+from typing import get_args
 
 from pyspark.sql import SparkSession
 
 from ticketmill.catalog import Job, all_jobs
-from ticketmill.model.days import Day, parse_day
+from ticketmill.model.days import Day, Moment, parse_day, parse_moment
+from ticketmill.model.responses import PAGE_SIZE
 from ticketmill.session import build_session
+from ticketmill.sources.catalog_tables import Catalog
 from ticketmill.sources.database import Database
 from ticketmill.sources.endpoint import Endpoint
 from ticketmill.sources.service import TicketService
@@ -19,11 +22,19 @@ from ticketmill.sources.service import TicketService
 TOKEN_VARIABLE = "TICKETMILL_TOKEN"
 DATABASE_VARIABLES = {"user": "TICKETMILL_DB_USER", "password": "TICKETMILL_DB_PASSWORD"}
 
-_PATIENCE = {"max_attempts": int, "retry_seconds": float, "timeout_seconds": float}
+_PATIENCE = {
+    "max_attempts": int,
+    "retry_seconds": float,
+    "backoff": float,
+    "timeout_seconds": float,
+    "requests_per_minute": float,
+    "burst": int,
+}
 
 _OPTION_FORMS = {
     Day: {"type": parse_day, "metavar": "DAY"},
     Sequence[Day]: {"type": parse_day, "metavar": "DAY", "nargs": "+"},
+    Sequence[Moment]: {"type": parse_moment, "metavar": "TIME|now", "nargs": "+"},
     int: {"type": int},
     int | None: {"type": lambda text: None if text == "all" else int(text), "metavar": "N|all"},
     float: {"type": float},
@@ -47,6 +58,9 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         keywords["service"] = _service(options)
     if getattr(options, "jdbc_url", None):
         keywords["database"] = _database(options)
+    if getattr(options, "table_format", None):
+        catalog = Catalog(options.table_format, options.buckets)
+        keywords["catalog" if "catalog" in keywords else "database"] = catalog
     result = options.job(spark, options.data_dir, **keywords)
     if options.save:
         result.write.parquet(options.save)
@@ -72,6 +86,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet")
         for parameter in _keywords(job).values():
             _add_options(command, parameter)
+        if "service" in _keywords(job) and "page_size" not in _keywords(job):
+            command.add_argument("--page-size", type=int, default=PAGE_SIZE, metavar="N")
     return parser
 
 
@@ -92,11 +108,19 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--output-dir", required=True, help="for the tables and the progress")
     elif parameter.name == "database":
         secrets = " and ".join(DATABASE_VARIABLES.values())
-        command.add_argument("--jdbc-url", help=f"the login is read from {secrets}")
+        stores = command.add_mutually_exclusive_group()
+        stores.add_argument("--jdbc-url", help=f"the login is read from {secrets}")
+        if Catalog in get_args(parameter.annotation):
+            stores.add_argument("--table-format", help="load a catalog table, such as parquet")
+            command.add_argument("--buckets", type=int, metavar="N")
         command.add_argument("--jdbc-connections", type=int, default=8, metavar="N")
+    elif parameter.name == "catalog":
+        command.add_argument("--table-format", default=Catalog.table_format)
+        command.add_argument("--buckets", type=int, metavar="N")
     else:
         # A fixed day is never a safe default for a scheduled command.
-        required = parameter.annotation in (Day, Sequence[Day]) and parameter.default != "today"
+        is_time = parameter.annotation in (Day, Sequence[Day], Sequence[Moment])
+        required = is_time and parameter.default != "today"
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=required,

@@ -1,14 +1,16 @@
 """Landed files: reading raw JSON into a typed table, and compacting the log of documents."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.functions import json_text
 from ticketmill.functions.missing import is_id
 from ticketmill.model import schemas
-from ticketmill.model.versions import UPDATED_AT, distinct_versions
+from ticketmill.model.versions import UPDATED_AT, distinct_versions, possibly_updated_since
+from ticketmill.operators.payloads import parse_once, with_declared_fields
 from ticketmill.scratch import new_folder
-from ticketmill.sources.datasets import read_table
+from ticketmill.sources.datasets import files_of, read_files, read_table
 from ticketmill.sources.tables import Table
 
 
@@ -19,24 +21,21 @@ def read_ticket_json(
 
     Writes ``bodies``, with one JSON line per response because a body may itself span lines, the
     typed ``documents``, and ``corrupt_bodies``, unchanged. Returns an overview of every record.
+
+    One parse both validates a body and reads it. A document keeps all that was sent, undeclared
+    keys too, in the ``VARIANT`` column ``payload``, where ``payload:owner.email`` finds a value.
     """
     output_dir = output_dir or new_folder(spark, "ticket-json")
     answered = read_table(spark, data_dir, "detail_responses").where("http_status = 200")
     bodies = Table(spark, output_dir, "bodies", file_format="json")
-    # A body is validated once. The flag comes first in a line, so a reader can skip the rest.
     received = answered.select("request_id", "body").dropDuplicates(["request_id"])
-    flagged = received.selectExpr("request_id", f"{json_text.is_object('body')} AS intact", "body")
-    bodies.append_new(flagged, "request_id")
+    bodies.append_new(received, "request_id")
 
-    landed = bodies.read()
     documents = Table(spark, output_dir, "documents")
-    documents.replace(
-        landed.where("intact")
-        .selectExpr("request_id", f"{json_text.parse('body', schemas.DOCUMENT)} AS document")
-        .select("request_id", "document.*")
-    )
     quarantine = Table(spark, output_dir, "corrupt_bodies")
-    quarantine.replace(landed.where("NOT intact").drop("intact"))
+    with parse_once(bodies.read()) as (payloads, unreadable):
+        documents.replace(with_declared_fields(payloads, schemas.DOCUMENT))
+        quarantine.replace(unreadable)
 
     overview = documents.read().selectExpr(
         "request_id",
@@ -63,6 +62,7 @@ def compact_landed_documents(
 
     ``compacted_docs`` has a folder per day, so reading a window touches only its days, and each row
     notes how many copies it replaced. Rows without a usable id or time go to ``unusable_docs``.
+    ``compacted_files`` names the landed files that were taken in.
     """
     output_dir = output_dir or new_folder(spark, "compaction")
     documents = read_table(spark, data_dir, "ticket_docs")
@@ -76,6 +76,8 @@ def compact_landed_documents(
         versions.selectExpr("*", "date(updated_at) AS update_day").drop("updated_at"),
         partition_by="update_day",
     )
+    # A stop before this leaves an older list, so that some files are read in both places.
+    Table(spark, output_dir, "compacted_files").replace(files_of(documents))
     return (
         compacted.read()
         .groupBy("update_day")
@@ -86,3 +88,20 @@ def compact_landed_documents(
             F.expr("sum(copies_dropped) AS copies_dropped"),
         )
     )
+
+
+def landed_since(landed: DataFrame, day: date, *folders: str) -> DataFrame:
+    """All versions in the ``landed`` files from a local ``day`` on, some copies, and a few others.
+
+    If one of the folders holds a compaction of them, only its day folders from then on are opened,
+    and of the landed files only those that are new or changed since. Files that it has taken in
+    may therefore be archived.
+    """
+    for folder in folders:
+        taken = Table(landed.sparkSession, folder, "compacted_files")
+        if taken.exists:
+            later = read_files(files_of(landed).subtract(taken.read()), landed.schema)
+            compacted = Table(landed.sparkSession, folder, "compacted_docs").read()
+            recent = compacted.where(f"update_day >= DATE '{day}'")
+            return recent.unionByName(possibly_updated_since(later, day), allowMissingColumns=True)
+    return possibly_updated_since(landed, day)

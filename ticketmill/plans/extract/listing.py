@@ -5,20 +5,28 @@ first usable answer for each. An empty page completes it. A page without a usabl
 off. A short page does neither.
 """
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketmill.model.days import LOOKBACK_DAYS, Day, DayRange
 from ticketmill.model.responses import PAGE_ENTRIES, PAGE_SIZE, listed_ids
 from ticketmill.model.versions import newest_versions
 from ticketmill.operators.sequences import Running, collapse_runs, with_running
-from ticketmill.scratch import counting, new_folder
+from ticketmill.scratch import application_folder, counting, materialize, new_folder
 from ticketmill.sources.datasets import read_table
+from ticketmill.sources.endpoint import MAX_CONNECTIONS
+from ticketmill.sources.files import Location
+from ticketmill.sources.recorded_pages import RecordedPages
+from ticketmill.sources.service import TicketService, listed_entries, scan_ends
 from ticketmill.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+_REQUESTS_PER_LANE = 5000
+
 
 class Listing:
     """The scans in a table of listing requests."""
@@ -63,13 +71,7 @@ class Listing:
 
     def report_broken_scans(self, output_dir: str) -> int:
         """Write the scans that broke off to the table ``broken_scans``, and count them."""
-        broken = self.scans().where("NOT complete").select("scan_id", "stop_skip")
-        broken, counts = counting(broken, scans="true")
-        table = Table(broken.sparkSession, output_dir, "broken_scans")
-        table.replace(broken)
-        if count := counts.get["scans"]:
-            log.warning("%d scans broke off and may have missed tickets; see %s", count, table.path)
-        return count
+        return _report_broken(self.scans(), output_dir)
 
 
 def paged_key_scan(
@@ -78,11 +80,34 @@ def paged_key_scan(
     """The ids that each scan lists, where first and how often. Reports the scans that broke off."""
     listing = Listing(read_table(spark, data_dir, "listing_pages"), page_size)
     listing.report_broken_scans(output_dir or new_folder(spark, "key-scan"))
-    return (
-        listing.entries()
-        .groupBy("scan_id", "ticket_id")
-        .agg(F.expr("min(page_skip) AS first_skip"), F.expr("count(*) AS times_listed"))
-    )
+    return _count_entries(listing.entries())
+
+
+def list_changed_tickets(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    service: TicketService | None = None,
+    as_of: Day = "today",
+    lookback_days: int = LOOKBACK_DAYS,
+    page_size: int = PAGE_SIZE,
+    lanes: int = 1,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Page through the ids of changed tickets with the data source, without fetching any ticket.
+
+    Each slice of ``as_of`` and the days before it is a scan, read by ``lanes`` tasks. Without a
+    ``service``, the scans recorded in ``data_dir`` are made again and get their recorded answers.
+    The result and the table ``broken_scans`` are like those of ``paged_key_scan``.
+    """
+    if service:
+        since, until = DayRange.trailing(as_of, lookback_days).in_utc()
+        pages = service.read_pages(spark, since=since, until=until, lanes=lanes)
+    else:
+        pages = _replay(read_table(spark, data_dir, "listing_pages"), page_size, lanes)
+    pages = materialize(pages)
+    _report_broken(scan_ends(pages), output_dir or new_folder(spark, "listing"))
+    return _count_entries(listed_entries(pages))
 
 
 def listing_scan_audit(
@@ -150,3 +175,46 @@ def detail_lookup(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_S
     return listed.join(held, F.expr("ticket_id = id"), "left").selectExpr(
         "ticket_id", "id IS NOT NULL AS landed", "fetch_id", "subject", "status", "last_update_text"
     )
+
+
+def _count_entries(entries: DataFrame) -> DataFrame:
+    by_ticket = entries.groupBy("scan_id", "ticket_id")
+    return by_ticket.agg(F.expr("min(page_skip) AS first_skip"), F.expr("count(*) AS times_listed"))
+
+
+def _report_broken(scans: DataFrame, output_dir: str) -> int:
+    broken = scans.where("NOT complete").select("scan_id", "stop_skip")
+    broken, counts = counting(broken, scans="true")
+    table = Table(broken.sparkSession, output_dir, "broken_scans")
+    table.replace(broken)
+    if count := counts.get["scans"]:
+        log.warning("%d scans broke off and may have missed tickets; see %s", count, table.path)
+    return count
+
+
+def _replay(requests: DataFrame, page_size: int, lanes: int) -> DataFrame:
+    """The source's pages for all recorded scans. A long scan gets more lanes.
+
+    Partitions are planned on the driver, which so holds an entry for each scan, but no page.
+    """
+    spark = requests.sparkSession
+    offsets = requests.groupBy("scan_id", "page_skip").count()
+    scans = offsets.groupBy("scan_id").agg(F.sum("count"), F.max("count")).collect()
+    cores = min(spark.sparkContext.defaultParallelism, MAX_CONNECTIONS)
+    folders = max(cores, sum(total for _, total, _ in scans) // _REQUESTS_PER_LANE)
+    recording = Location(spark, application_folder(spark)).uri
+    (
+        requests.selectExpr("*", f"{RecordedPages.part_of_row(folders)} AS part")
+        .repartition("part")
+        .sortWithinPartitions("part", "scan_id", "page_skip")
+        .write.parquet(recording, mode="append", partitionBy="part")
+    )
+    attempts = max((most for *_, most in scans), default=1)
+    patience = {"max_attempts": attempts, "retry_seconds": 0}
+    transport = RecordedPages(recording, token="", folders=folders, **patience)
+    slices = [
+        {"scan_id": scan_id, "lanes": max(lanes, total // _REQUESTS_PER_LANE)}
+        for scan_id, total, _ in scans
+    ]
+    service = TicketService(transport, cores, page_size=page_size)
+    return service.read_pages(spark, slices=json.dumps(slices))

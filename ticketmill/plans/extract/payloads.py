@@ -59,23 +59,32 @@ class Extraction:
         traffic is added to the tables ``listing_scans``, ``listing_pages`` and ``detail_responses``
         under new scan ids. Everything else reads those, so no later step sends a request again.
         """
-        earlier = 0
-        if has_table(spark, output_dir, "listing_scans"):
-            earlier = _last_scan_id(read_table(spark, output_dir, "listing_scans"))
-        if has_table(spark, output_dir, "listing_pages"):
-            earlier = max(earlier, _last_scan_id(read_table(spark, output_dir, "listing_pages")))
+        first_id = last_scan_id(spark, output_dir) + 1
+        scans = service.plan_scans(spark, days, first_id)
+        planned = scans.drop("start_date").withColumnRenamed("end_date", "run_day")
+        continue_table(spark, output_dir, "listing_scans").append(planned)
+        return cls.from_scans(service, scans, first_id, output_dir, carried)
+
+    @classmethod
+    def from_scans(
+        cls,
+        service: TicketService,
+        scans: DataFrame,
+        first_id: int,
+        output_dir: str,
+        carried: DataFrame | None = None,
+    ) -> "Extraction":
+        """Like ``from_service``, for given scans with ids from ``first_id``, left unrecorded."""
 
         def record(name: str, rows: DataFrame) -> DataFrame:
-            table = continue_table(spark, output_dir, name)
+            table = continue_table(scans.sparkSession, output_dir, name)
             table.append(rows)
-            return table.read().where(f"scan_id > {earlier}")
+            return table.read().where(f"scan_id >= {first_id}")
 
-        scans = service.plan_scans(spark, days, first_id=earlier + 1)
-        record("listing_scans", scans.drop("start_date").withColumnRenamed("end_date", "run_day"))
         listing = Listing(record("listing_pages", service.list_changes(scans)), service.page_size)
         due = listing.entries().select("ticket_id", "scan_id")
         if carried is not None:
-            due = due.union(carried.selectExpr("*", f"{earlier + 1}L"))
+            due = due.union(carried.selectExpr("*", f"{first_id}L"))
         listed = materialize(due.groupBy("ticket_id").agg(F.expr("max(scan_id) AS scan_id")))
         responses = record("detail_responses", service.fetch_tickets(listed))
         return cls(listed, responses, listing.report_broken_scans(output_dir))
@@ -175,5 +184,8 @@ def fetch_from_live_service(
     return extraction.outcomes().select("ticket_id", "outcome", "attempts", "payload")
 
 
-def _last_scan_id(recorded: DataFrame) -> int:
-    return recorded.selectExpr("coalesce(max(scan_id), 0)").first()[0]
+def last_scan_id(spark: SparkSession, output_dir: str) -> int:
+    """The greatest scan id in the traffic recorded in a folder, or 0."""
+    names = [n for n in ("listing_scans", "listing_pages") if has_table(spark, output_dir, n)]
+    recorded = [read_table(spark, output_dir, name).selectExpr("max(scan_id)") for name in names]
+    return max((greatest.first()[0] or 0 for greatest in recorded), default=0)

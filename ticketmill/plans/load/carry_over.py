@@ -10,9 +10,8 @@ from ticketmill.operators.joins import salted_join
 from ticketmill.operators.latest import latest_per_key
 from ticketmill.plans.extract.listing import Listing
 from ticketmill.plans.extract.payloads import last_bodies_by_request, parse_bodies
-from ticketmill.plans.load.target import DATABASE_TABLE, Target, held_rows, open_target
+from ticketmill.plans.load.target import DATABASE_TABLE, Store, Target, held_rows, open_target
 from ticketmill.scratch import materialize, new_folder, short_lived
-from ticketmill.sources.database import Database
 from ticketmill.sources.datasets import read_table
 from ticketmill.sources.tables import Table
 
@@ -33,7 +32,7 @@ def carry_over_failed_tickets(
     data_dir: str,
     *,
     page_size: int = PAGE_SIZE,
-    database: Database | None = None,
+    database: Store | None = None,
     table_name: str = DATABASE_TABLE,
     output_dir: str | None = None,
 ) -> DataFrame:

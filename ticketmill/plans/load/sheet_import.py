@@ -18,9 +18,8 @@ from ticketmill.model.ticket_table import (
 )
 from ticketmill.operators.cleanse import keep_identified, project
 from ticketmill.operators.latest import latest_per_key
-from ticketmill.plans.load.target import DATABASE_TABLE, held_rows, open_target, read_tickets
+from ticketmill.plans.load.target import DATABASE_TABLE, Store, held_rows, open_target, read_tickets
 from ticketmill.scratch import counting, materialize, new_folder
-from ticketmill.sources.database import Database
 from ticketmill.sources.datasets import read_table
 from ticketmill.sources.files import write_report
 
@@ -51,7 +50,7 @@ def import_ticket_sheets(
     spark: SparkSession,
     data_dir: str,
     *,
-    database: Database | None = None,
+    database: Store | None = None,
     table_name: str = DATABASE_TABLE,
     output_dir: str | None = None,
 ) -> DataFrame:

@@ -15,11 +15,17 @@ from ticketmill.model.versions import (
     possibly_updated_since,
 )
 from ticketmill.operators.latest import latest_per_key
+from ticketmill.plans.extract.landing import compact_landed_documents, landed_since
 from ticketmill.plans.extract.payloads import Extraction
-from ticketmill.plans.load.target import DATABASE_TABLE, load_tickets, open_target, read_tickets
+from ticketmill.plans.load.target import (
+    DATABASE_TABLE,
+    Store,
+    load_tickets,
+    open_target,
+    read_tickets,
+)
 from ticketmill.scratch import counting, materialize, new_folder
-from ticketmill.sources.database import Database
-from ticketmill.sources.datasets import read_table
+from ticketmill.sources.datasets import has_table, read_table
 from ticketmill.sources.files import write_report
 from ticketmill.sources.service import TicketService
 from ticketmill.sources.tables import Table
@@ -33,7 +39,7 @@ def sync_tickets(
     as_of: Day = "today",
     lookback_days: int = LOOKBACK_DAYS,
     page_size: int = PAGE_SIZE,
-    database: Database | None = None,
+    database: Store | None = None,
     table_name: str = DATABASE_TABLE,
     fail_on_gaps: bool = False,
     output_dir: str | None = None,
@@ -50,7 +56,7 @@ def sync_tickets(
     ``fail_on_gaps``, a run with gaps still loads what it got, and then raises an error.
     """
     output_dir = output_dir or new_folder(spark, "sync")
-    missing = Table(spark, output_dir, "missing_documents", initial=spark.range(0))
+    missing = missing_documents(spark, output_dir)
     if service:
         days = DayRange.trailing(as_of, lookback_days)
         extraction = Extraction.from_service(spark, service, days, output_dir, missing.read())
@@ -60,10 +66,8 @@ def sync_tickets(
     target = open_target(spark, data_dir, output_dir, database, table_name)
     loaded = load_tickets(target, tickets)
 
-    wanted = missing.read().union(extraction.listed.select("ticket_id")).distinct()
-    absent, counts = counting(wanted.join(tickets, "id", "left_anti"), missing_documents="true")
-    missing.replace(absent)
-    gaps = {"broken_scans": extraction.broken_scans, **counts.get}
+    absent = update_missing_documents(missing, extraction.listed.select("ticket_id"), tickets)
+    gaps = {"broken_scans": extraction.broken_scans, **absent}
     write_report(spark, output_dir, "sync", **gaps, **loaded)
     if fail_on_gaps and any(gaps.values()):
         raise RuntimeError(f"The run may have missed changes: {gaps}. See {output_dir}.")
@@ -76,14 +80,18 @@ def sync_trailing_window(
     *,
     as_of: Day = "2024-06-30",
     lookback_days: int = LOOKBACK_DAYS,
-    database: Database | None = None,
+    database: Store | None = None,
     table_name: str = DATABASE_TABLE,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """The daily run: load the tickets last updated on ``as_of`` or in the days just before it."""
+    """The daily run: load the tickets last updated on ``as_of`` or in the days just before it.
+
+    Where ``compact_landed_documents`` has run, in either folder, older days are not opened.
+    """
     days = DayRange.trailing(as_of, lookback_days)
     output_dir = output_dir or new_folder(spark, "daily-sync")
-    tickets = materialize(tickets_last_updated(read_table(spark, data_dir, "ticket_docs"), days))
+    landed = read_table(spark, data_dir, "ticket_docs")
+    tickets = materialize(tickets_last_updated(landed, days, output_dir, data_dir))
     target = open_target(spark, data_dir, output_dir, database, table_name)
     counts = load_tickets(target, tickets)
     write_report(spark, output_dir, "daily-sync", first=days.first, last=days.last, **counts)
@@ -97,7 +105,7 @@ def catch_up_daily_runs(
     first_day: Day = "2024-06-24",
     last_day: Day = "2024-06-30",
     lookback_days: int = LOOKBACK_DAYS,
-    database: Database | None = None,
+    database: Store | None = None,
     table_name: str = DATABASE_TABLE,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -138,26 +146,62 @@ def backfill_interval(
     """Rebuild the rows of the tickets last updated in an interval, in one folder per day.
 
     Each interval is a table of its own, ``backfill_<first day>_<last day>``, committed as a whole.
+    Where ``compact_landed_documents`` has run, in either folder, older days are not opened.
     """
     days = DayRange.of(first_day, last_day)
-    tickets = tickets_last_updated(read_table(spark, data_dir, "ticket_docs"), days)
     output_dir = output_dir or new_folder(spark, "backfill")
+    landed = read_table(spark, data_dir, "ticket_docs")
+    tickets = tickets_last_updated(landed, days, output_dir, data_dir)
     table = Table(spark, output_dir, f"backfill_{days.first}_{days.last}")
     dated = tickets.selectExpr("*", "date(last_update) AS update_day")
     table.replace(dated, partition_by="update_day")
     return table.read().selectExpr(*COLUMN_NAMES)
 
 
-def tickets_last_updated(documents: DataFrame, days: DayRange) -> DataFrame:
+def window_from_day_folders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_day: Day = "2024-06-23",
+    last_day: Day = "2024-06-30",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The rows of the tickets last updated in a window, read from the day folders that matter.
+
+    The landed documents are compacted first if neither folder holds a compaction. Every later
+    window uses the same one, together with the files that have landed since.
+    """
+    days = DayRange.of(first_day, last_day)
+    folders = output_dir or new_folder(spark, "day-folders"), data_dir
+    if not any(has_table(spark, folder, "compacted_files") for folder in folders):
+        compact_landed_documents(spark, data_dir, output_dir=folders[0])
+    return tickets_last_updated(read_table(spark, data_dir, "ticket_docs"), days, *folders)
+
+
+def tickets_last_updated(documents: DataFrame, days: DayRange, *folders: str) -> DataFrame:
     """The table rows of the tickets whose newest version falls on ``days``.
 
-    Earlier versions are dropped at the scan. Later ones must take part, because they disqualify
-    their ticket; otherwise loading past days would restore old state.
+    Earlier versions are dropped at the scan, or by day folder if one of ``folders`` has those.
+    Later ones must take part, because they disqualify their ticket; otherwise loading past days
+    would restore old state.
     """
-    newest = newest_versions(possibly_updated_since(documents, days.first), *SOURCE_FIELDS)
+    newest = newest_versions(landed_since(documents, days.first, *folders), *SOURCE_FIELDS)
     return to_ticket_rows(newest.where(days.contains("updated_at")))
 
 
+def missing_documents(spark: SparkSession, output_dir: str) -> Table:
+    """The retry list: the ``id`` of each ticket that was listed and has not been loaded since."""
+    return Table(spark, output_dir, "missing_documents", initial=spark.range(0))
+
+
+def update_missing_documents(missing: Table, listed: DataFrame, loaded: DataFrame) -> dict:
+    """Add the ``listed`` ids to the retry list, take the ``loaded`` rows off, and count it."""
+    wanted = missing.read().union(listed).distinct()
+    absent, counts = counting(wanted.join(loaded, "id", "left_anti"), missing_documents="true")
+    missing.replace(absent)
+    return counts.get
+
+
 def _versions_by_run(documents: DataFrame, runs: DayRange, lookback_days: int) -> DataFrame:
     """The versions that the daily runs load, each with the first ``run_day`` that loads it.
 

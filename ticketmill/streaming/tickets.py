@@ -15,13 +15,13 @@ from ticketmill.operators.latest import earliest_per_key
 from ticketmill.operators.temporal import merge_periods
 from ticketmill.plans.load.target import (
     DATABASE_TABLE,
+    Store,
     Target,
     held_rows,
     open_target,
     read_tickets,
 )
 from ticketmill.scratch import materialize, materialize_counting, new_folder
-from ticketmill.sources.database import Database
 from ticketmill.sources.datasets import stream_table
 from ticketmill.sources.tables import Table
 from ticketmill.streaming.runner import accumulate, first_arrivals, run_stream
@@ -34,7 +34,7 @@ def stream_sync_tickets(
     spark: SparkSession,
     data_dir: str,
     *,
-    database: Database | None = None,
+    database: Store | None = None,
     table_name: str = DATABASE_TABLE,
     output_dir: str | None = None,
 ) -> DataFrame:
