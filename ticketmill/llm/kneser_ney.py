@@ -1,33 +1,32 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing, on sharded counts.
 
-A word is known by a 42-bit hash, and all three orders count these ids. A trigram ``u v w`` is held
-as ``v u w``, and counts are sharded by ranges of its context. Everything that ``P(w | u v)`` needs
-of the higher orders has the middle word ``v`` in common and so lies in one shard.
+A word is known by a 42-bit hash. A trigram ``u v w`` is held as ``v u w`` and sharded by its middle
+word, which everything that ``P(w | u v)`` needs of the higher orders has in common.
 
 That shard also has the unigram counts of ``v`` and of all words seen after it. For any other word,
 ``P(w | u v) / P(w)`` does not depend on ``P(w)``. So the shard gives that ratio times ``P(v)``, and
 as every word of a text is in the middle once, one join of its trigrams with the shards scores it.
 
-A frequent middle word is spread over as many shards as it needs. Only its bigram counts and the
-unigram counts of its followers are copied to each of them, and a task must be able to hold those.
-
-Texts fall into folds by their hash. Every count is split by the fold that it would be lost with.
+A frequent middle word gets a square grid of shards, in which ``u`` chooses the row and ``w`` the
+column. Its contexts are added up along the rows and its bigrams along the columns, so no task holds
+all the words that come before it, or all that come after.
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from itertools import pairwise
+from functools import cached_property, partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.ragged import offsets_of, ranges, row_numbers, run_starts
-from ticketmill.llm.sparse_counts import Counts, NGrams, Sums, find, pack, row_keys, unpack
+from ticketmill.llm.count_shuffle import BUNDLES, Routes, bundles, contents
+from ticketmill.llm.ragged import offsets_of, ranges, run_starts
+from ticketmill.llm.sparse_counts import FOLDS, NO_FOLD, Lookup, Records
 from ticketmill.llm.tasks import (
     TEXT,
     Columns,
@@ -39,58 +38,67 @@ from ticketmill.llm.tasks import (
     stream_groups,
     texts_of,
 )
-from ticketmill.llm.words import hash_words, split_words
-from ticketmill.scratch import sized_for
+from ticketmill.llm.words import hash_texts
+from ticketmill.scratch import materialize, measuring
 
-# The leading bits of a word id are its bucket, which only decides where counts lie.
-BUCKET_BITS = 21
-FOLDS = 10
 BEGIN, END = 0, 1
-# A trigram that comes again within this many words is part of a loop.
-LOOP_WORDS = 32
 
 _WORD_IDS = 2**42
-_PARTS = "part long, content binary"
 _FOLD = f"pmod(xxhash64(text), {FOLDS}) + 1 AS fold"
-# Of a count: it stays whichever fold is held out. Of a text to be scored: none is held out.
-_NO_FOLD = 0
-# The part that has every word's count once, beside the copies for the shards.
-_ALL_WORDS = -1
-# Requests take this place among the orders, so that they reach a shard after its counts.
-_REQUEST = 4
+# The kinds of records. A shard's five tables come first, so that they reach it before requests.
+_WORDS, _MIDDLES, _BIGRAMS, _CONTEXTS, _TRIGRAMS, _REQUESTS, _SUMMARIES = range(7)
+# The number of values in each of the five.
+_WIDTHS = {_WORDS: 1, _MIDDLES: 4, _BIGRAMS: 1, _CONTEXTS: 4, _TRIGRAMS: 1}
+# An order is summed up by its total count, and by its n-grams with counts of 1 to 4 and more.
+_SUMMARY_CLASSES = 5
 # Used for an order whose counts are too few to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0, 0.5, 1, 1.5)
 # Log probabilities are added up as integers of this scale, which no order of addition changes.
 _SCALE = 2**24
-_MAX_SHARDS = 2**14
-_SAMPLES_PER_SHARD = 100
-# With very many shards, a document gets a partial sum back for about this much of its text.
-_BYTES_PER_SHARE = 16
-# An order is summed up by its total count, and by its n-grams with counts of 1 to 4 and more.
-_SUMMARY = 6
+
+# The rest decides only where work is done. Loads are estimated from texts with this many words for
+# each shard, of which this many are drawn. The heaviest so many words or shards are split.
+_SAMPLED_PER_SHARD, _DRAWN_PER_SHARD, _MAX_SPLIT = 20_000, 200, 2**20
+# One copy of a shard answers this many times as many trigrams as it was meant to hold.
+_LOAD_PER_COPY = 8
+_REQUESTS_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The keys at which shards begin. A cut never separates trigrams with the same context."""
+    """The shards that middle words share by hash, followed by a grid for each ``frequent`` one."""
 
-    cuts: np.ndarray
+    shard_words: int
+    fan_out: int
+    shared_shards: int
+    frequent: np.ndarray
+    sides: np.ndarray
 
-    @property
-    def shards(self) -> int:
-        """The number of shards."""
-        return len(self.cuts) + 1
+    @cached_property
+    def _firsts(self) -> np.ndarray:
+        return self.shared_shards + offsets_of(self.sides**2)
 
     @property
-    def spread_words(self) -> np.ndarray:
-        """The middle words whose trigrams may lie in several shards."""
-        return np.unique(self.cuts >> BUCKET_BITS)
-
-    def shards_of(self, word: int) -> range:
-        """The shards that hold trigrams with this middle word."""
-        keys = [int(word) << BUCKET_BITS, (int(word) + 1 << BUCKET_BITS) - 1]
-        first, last = np.searchsorted(self.cuts, keys, "right")
-        return range(first, last + 1)
+    def routes(self) -> Routes:
+        """The ways to all shards."""
+        return Routes(int(self._firsts[-1]), self.fan_out)
+
+    def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
+        """The shard of each trigram."""
+        middle, first, last = trigrams
+        shards, grids = middle % self.shared_shards, np.searchsorted(self.frequent, middle)
+        (rows,) = (np.append(self.frequent, -1)[grids] == middle).nonzero()
+        sides = self.sides[grids[rows]]
+        shards[rows] = self._firsts[grids[rows]] + first[rows] % sides * sides + last[rows] % sides
+        return shards
+
+    def grid_of(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The shards in the grid of this one, in its row and in its column."""
+        grid = np.searchsorted(self._firsts, shard, "right") - 1
+        first, side = self._firsts[grid], self.sides[grid]
+        cells = first + np.arange(side**2).reshape(side, side)
+        row, column = divmod(shard - first, side)
+        return cells.ravel(), cells[row], cells[:, column]
 
 
 @dataclass(frozen=True)
@@ -106,104 +114,111 @@ class _Parameters:
         kept = counts - self.discounts_by_order[1][folds, counts.clip(max=3)]
         return kept / self.unigram_totals[folds] + self.unknown_probabilities[folds]
 
+    def interpolate(self, order, counts, tallies, folds, lower) -> np.ndarray:
+        """Blend the estimate from counts and their contexts' tallies with the order below."""
+        amounts = self.discounts_by_order[order]
+        kept = counts - amounts[folds, counts.clip(max=3)]
+        freed = sum(amounts[:, n].take(folds) * tallies[n] for n in (1, 2, 3))
+        # An unseen context leaves all to the order below.
+        return np.where(tallies[0] > 0, (kept + freed * lower) / tallies[0].clip(1), lower)
+
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """The result of ``train``. ``counts`` has ``(shard, ngram, content)``; ngram is the order."""
+    """The result of ``train``. ``counts`` has the records of every shard's tables."""
 
-    texts: DataFrame
     counts: DataFrame
     layout: _Layout
     parameters: _Parameters
-    shard_bytes: int
 
     def perplexity(
-        self, documents: DataFrame, passes: int = 4, held_out: bool = False
+        self, documents: DataFrame, passes: int = 6, held_out: bool = False
     ) -> DataFrame:
-        """``(doc_id, n_tokens, perplexity, looping)``; tokens are all words and the text's end.
-
-        ``looping`` is the share of trigrams that repeat one of the ``LOOP_WORDS`` before them.
+        """``(doc_id, n_tokens, perplexity)``; the tokens are all words and the text's end.
 
         An empty or null text is scored by its end alone. Rows that share a ``doc_id``, or have
-        none, are scored together as one document. All documents are scored; they go through the
-        join in ``passes`` portions, which divides the disk space that it needs at a time.
+        none, are scored together as one document. With ``held_out``, each text is scored as if the
+        model had been trained without the fold that the text's hash falls into.
 
-        With ``held_out``, each text is scored as if the model had been trained without its fold.
+        The shards are joined in up to ``passes`` portions. Each reads the texts again, but every
+        trigram and count is shuffled once, and only a portion of them is on disk at a time.
         """
-        fold = _FOLD if held_out else f"{_NO_FOLD} AS fold"
-        rows = texts_of(documents).selectExpr("*", fold)
-        layout, parameters = self.layout, self.parameters
-        # With much more text than counts, each shard is joined in several copies. That also
-        # splits the work for a trigram that is frequent in the documents alone.
-        portion = _text_bytes(rows) // passes + 1
-        copies = math.ceil(portion / layout.shards / (2 * self.shard_bytes))
-        counts = self.counts.withColumn("copy", F.expr(f"explode(sequence(0, {copies - 1}))"))
-
-        def score(some: DataFrame) -> DataFrame:
-            requests = map_batches(some, lambda batch: _requests(batch, layout), _PARTS).selectExpr(
-                "part AS shard",
-                f"{_REQUEST} AS ngram",
-                "content",
-                f"spark_partition_id() % {copies} AS copy",
-            )
-            shares = stream_groups(
-                counts.unionByName(requests),
-                ["shard", "copy"],
-                lambda _, group: _answer(group, layout, parameters),
-                "doc_id long, events long, loops long, log_probability long",
-                groups=layout.shards * copies,
-                order=["ngram"],
-            )
-            sums = shares.groupBy("doc_id").agg(
-                *[F.sum(name).alias(name) for name in ("events", "loops", "log_probability")]
-            )
-            return stage(sized_for(sums, portion // _BYTES_PER_SHARE))
-
-        portions = [rows.where(f"pmod(xxhash64(doc_id), {passes}) = {n}") for n in range(passes)]
-        return reduce(DataFrame.union, map(score, portions)).selectExpr(
-            "doc_id",
-            "events AS n_tokens",
-            f"exp(-log_probability / {_SCALE} / events) AS perplexity",
-            "loops / events AS looping",
+        fold = _FOLD if held_out else f"{NO_FOLD} AS fold"
+        rows, layout = texts_of(documents).selectExpr("*", fold), self.layout
+        load = _LOAD_PER_COPY * layout.shard_words
+        busy, words = _estimate_loads(rows, layout.shards_of, layout.shard_words, load)
+        copies = F.broadcast(busy.selectExpr("key AS part", f"ceil(words / {load}) AS copies"))
+        passes = min(passes, words // load + 1)
+        shares = [self._score(rows, copies, number, passes) for number in range(passes)]
+        return _add_by_document(reduce(DataFrame.union, shares)).selectExpr(
+            "doc_id", "n_tokens", f"exp(-log_probability / {_SCALE} / n_tokens) AS perplexity"
         )
 
+    def _score(self, rows: DataFrame, copies: DataFrame, number: int, passes: int) -> DataFrame:
+        """Each document's sums over one portion of the shards. A busy shard has several copies."""
 
-def train(trusted: DataFrame, shard_bytes: int = 8 * 2**20) -> TrigramModel:
-    """Count every trigram in the ``text`` of all rows, with about ``shard_bytes`` of it per shard.
-
-    Each text is one sequence of words, taken as they are. Repeated rows count repeatedly. Without
-    any row the model is uniform. Beyond 16,384 shards, the shards grow instead of their number.
-    """
-    rows = stage(trusted.selectExpr(f"{TEXT} AS text"))
-    layout = _plan_layout(rows, shard_bytes)
-
-    def count(batch):
-        events = _Events(batch["text"])
-        counts = Counts.of(events.trigrams, np.repeat(batch["fold"].to_numpy(), events.sizes))
-        return _to_parts(counts.split(_shard_keys(counts.ngrams), layout.cuts))
+        def with_copy(table: DataFrame, copy: str) -> DataFrame:
+            joined = table.join(copies, "part", "left").fillna(1, ["copies"])
+            return joined.selectExpr(*table.columns, f"{copy} AS copy")
 
-    trigrams = _add_up(map_batches(rows.selectExpr("text", _FOLD), count, _PARTS), layout.shards)
-    spread = _map_parts(trigrams, lambda _, counts: _spread_bigrams(counts, layout))
-    spread = _add_up(spread, layout.shards)
-    higher = _as_order(3, trigrams).union(_as_order(2, spread))
-    words = _as_order(1, _count_words(higher, layout))
-    parameters = _estimate(higher.union(words.where(f"part = {_ALL_WORDS}")), layout)
-
-    def copy(batches):
-        for row in each_row(batches):
-            for shard in layout.shards_of(row["part"]):
-                yield {"part": [shard], "content": [row["content"]]}
+        routes = self.layout.routes
+        ask = partial(_ask, layout=self.layout, number=number, passes=passes)
+        requests = routes.deliver(map_batches(rows, ask, BUNDLES))
+        counts = self.counts.where(f"part % {passes} = {number}")
+        both = with_copy(counts, "explode(sequence(0, copies - 1))").union(
+            with_copy(requests, "pmod(xxhash64(content), copies)")
+        )
+        answer = partial(_answer, self.parameters)
+        schema = "doc_id long, n_tokens long, log_probability long"
+        shares = stream_groups(both, ["part", "copy"], answer, schema, order=["kind"])
+        return stage(_add_by_document(shares))
 
-    bigrams = _as_order(2, stage(map_partitions(spread, copy, _PARTS)))
-    counts = words.where(f"part != {_ALL_WORDS}").union(bigrams).union(_as_order(3, trigrams))
-    counts = counts.withColumnRenamed("part", "shard")
-    return TrigramModel(rows, counts, layout, parameters, shard_bytes)
 
+def train(trusted: DataFrame, shard_words: int = 450_000, fan_out: int = 512) -> TrigramModel:
+    """Count every trigram in the ``text`` of all rows, about ``shard_words`` of them per shard.
 
-def word_ids(words: pa.Array) -> np.ndarray:
-    """Each word's id, which is greater than ``BEGIN`` and ``END``."""
-    reserved = END + 1 << BUCKET_BITS
-    return (hash_words(words) % np.uint64(_WORD_IDS - reserved)).astype(np.int64) + reserved
+    Each text is one sequence of words, taken as they are. Repeated rows count repeatedly. Without
+    any row the model is uniform. With more than ``fan_out`` shards, records reach them in steps.
+    """
+    rows = trusted.selectExpr(f"{TEXT} AS text").selectExpr("text", _FOLD)
+    layout = _plan_layout(rows, shard_words, fan_out)
+    routes = layout.routes
+
+    def each_part(table: DataFrame, function: Callable) -> DataFrame:
+        return stream_groups(table, ["part", "kind"], partial(function, layout), BUNDLES)
+
+    def each_bundle(table: DataFrame, function: Callable) -> DataFrame:
+        def run(batches):
+            for row in each_row(batches):
+                yield from function(layout, row["part"], Records.from_bytes(row["content"]))
+
+        return map_partitions(table, run, BUNDLES)
+
+    counted = routes.deliver(map_batches(rows, partial(_count, layout), BUNDLES))
+    trigrams = stage(each_part(counted, _add_trigrams))
+    whole = f"kind = {_TRIGRAMS} AND part < {layout.shared_shards}"
+    tables = trigrams
+    if len(layout.frequent):
+        in_grids = trigrams.where(f"kind = {_TRIGRAMS} AND part >= {layout.shared_shards}")
+        tables = trigrams.union(stage(each_part(each_bundle(in_grids, _open_cell), _add_line)))
+
+    named = routes.deliver(each_bundle(tables.where(f"{whole} OR kind = {_BIGRAMS}"), _name_words))
+    tables = tables.union(stage(routes.deliver(each_part(named, _add_words))))
+    parameters = _estimate(tables.where(f"kind = {_SUMMARIES}"))
+    return TrigramModel(tables.where(f"kind <> {_SUMMARIES}"), layout, parameters)
+
+
+def trigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The trigram ``v u w`` that ends at each word and each text's end, and how many a text has."""
+    hashes, offsets = hash_texts(texts)
+    ids = (hashes % np.uint64(_WORD_IDS)).view(np.int64).clip(END + 1)
+    sizes = np.diff(offsets) + 1
+    middle, first, last = trigrams = np.empty((3, sizes.sum()), np.int64)
+    last[:] = np.insert(ids, offsets[1:], END)
+    for earlier, later in (middle, last), (first, middle):
+        earlier[1:] = later[:-1]
+        earlier[offsets_of(sizes)[:-1]] = BEGIN
+    return trigrams, sizes
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -218,313 +233,204 @@ def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     return np.array(_FALLBACK_DISCOUNTS)
 
 
-class _Events:
-    """The words and ends of some texts, in one sequence, and the trigram that ends at each."""
-
-    def __init__(self, texts: pa.Array):
-        words, offsets = split_words(texts)
-        self.sizes = np.diff(offsets) + 1
-        # As the least id, BEGIN is also its own place in the vocabulary.
-        events = NGrams.of(np.append(np.insert(word_ids(words), offsets[1:], END), BEGIN))
-        last = events.places[:-1]
-        middle = self._before(last)
-        self.trigrams = NGrams(events.vocabulary, np.array([middle, self._before(middle), last]))
-
-    def loops(self) -> np.ndarray:
-        """Whether each trigram equals one of the ``LOOP_WORDS`` before it in its text."""
-        keys = row_keys(self.trigrams.places)
-        repeated = np.zeros(len(keys), bool)
-        reach = ranges(np.zeros_like(self.sizes), self.sizes).clip(max=LOOP_WORDS).astype(np.uint8)
-        for lag in range(1, LOOP_WORDS + 1):
-            repeated[lag:] |= (keys[lag:] == keys[:-lag]) & (reach[lag:] >= lag)
-        return repeated
-
-    def _before(self, values: np.ndarray) -> np.ndarray:
-        """The value of the event before each one, or ``BEGIN``."""
-        earlier = np.roll(values, 1)
-        earlier[offsets_of(self.sizes)[:-1]] = BEGIN
-        return earlier
-
-
-class _Order:
-    """The counts of one order, able to blend their estimate with that of the order below."""
-
-    def __init__(self, entries: Counts, amounts: np.ndarray):
-        self._entries, self._discounts = entries, amounts
-        # One number is spare, so that no key with an unknown word's -1 equals another.
-        self._base = len(entries.ngrams.vocabulary) + 1
-        starts = entries.starts()
-        places, totals = entries.ngrams.places[:, starts], np.add.reduceat(entries.counts, starts)
-        contexts = self._context_keys(places)
-        self._contexts = Sums(contexts, _tallies(totals))
-        self._ngrams = Sums(_run_numbers(contexts) * self._base + places[-1], [totals])
-
-    def look_up(self, ngrams: NGrams, folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each n-gram and the ``_tallies`` of its context, without its fold."""
-        places = find(self._entries.ngrams.vocabulary, ngrams.vocabulary)[ngrams.places]
-        context = find(self._contexts.keys, self._context_keys(places))
-        ngram = find(self._ngrams.keys, context * self._base + places[-1])
-        counts, tallies = self._ngrams.at(ngram), self._contexts.at(context)
-        if folds.any():
-            of_ngrams, of_contexts = self._losses
-            counts -= of_ngrams.get(ngram * (FOLDS + 1) + folds)
-            tallies -= of_contexts.get(context * (FOLDS + 1) + folds)
-        return counts[0], tallies
-
-    def interpolate(self, ngrams: NGrams, folds: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probability of the last word of each n-gram."""
-        counts, tallies = self.look_up(ngrams, folds)
-        kept = counts - self._discounts[folds, counts.clip(max=3)]
-        freed = (self._discounts.T[:, folds] * tallies).sum(axis=0)
-        # An unseen context leaves all to the order below.
-        return np.where(tallies[0] > 0, (kept + freed * lower) / tallies[0].clip(1), lower)
-
-    @cached_property
-    def _losses(self) -> tuple[Sums, Sums]:
-        """What each n-gram and each context loses with each fold."""
-        entries = self._entries
-        lost, totals = entries.counts * (entries.folds != _NO_FOLD), entries.totals()
-        ngram = _run_numbers(row_keys(entries.ngrams.places))
-        context = self._ngrams.keys[ngram] // self._base
-        tallies = map(np.subtract, _tallies(totals), _tallies(totals - lost))
-        return (
-            Sums(ngram * (FOLDS + 1) + entries.folds, [lost]),
-            Sums(context * (FOLDS + 1) + entries.folds, tallies),
-        )
-
-    def _context_keys(self, places: np.ndarray) -> np.ndarray:
-        keys = np.zeros(places.shape[1], np.int64)
-        for place in places[:-1]:
-            keys = keys * self._base + place
-        return keys
-
-
-class _Shard:
-    """The three orders of one shard, from its parts of each order's counts."""
-
-    def __init__(self, counts: dict[int, list[Counts]], layout: _Layout, parameters: _Parameters):
-        counts[2] += [_own_bigrams(trigrams, layout) for trigrams in counts[3]]
-        self._parameters = parameters
-        self._words, self._bigrams, self._trigrams = (
-            _Order(Counts.sum(counts.pop(order, None) or [Counts.empty(order)]), amounts)
-            for order, amounts in parameters.discounts_by_order.items()
-        )
-
-    def factors(self, trigrams: NGrams, folds: np.ndarray) -> np.ndarray:
-        """``P(w | u v) / P(w) * P(v)`` for each trigram."""
-        by_unigram = self._unigram(trigrams.at(2), folds)
-        by_bigram = self._bigrams.interpolate(trigrams.at(0, 2), folds, by_unigram)
-        by_trigram = self._trigrams.interpolate(trigrams, folds, by_bigram)
-        return by_trigram / by_unigram * self._unigram(_middles(trigrams), folds)
-
-    def _unigram(self, words: NGrams, folds: np.ndarray) -> np.ndarray:
-        return self._parameters.word_probabilities(self._words.look_up(words, folds)[0], folds)
-
-
-def _tallies(counts: np.ndarray) -> list[np.ndarray]:
-    """The counts, and whether each is 1, 2 and more."""
-    return [counts, *(test.view(np.int8) for test in (counts == 1, counts == 2, counts > 2))]
-
-
-def _run_numbers(ascending: np.ndarray) -> np.ndarray:
-    return row_numbers(np.diff(run_starts(ascending), append=len(ascending)))
-
-
-def _middles(ngrams: NGrams) -> NGrams:
-    """The middle words. A text's end is never one, so its beginning stands in for it."""
-    return NGrams.of(ngrams.ids(0).clip(END)[None])
-
-
-def _shard_keys(trigrams: NGrams) -> np.ndarray:
-    """Each trigram's middle word, followed by the bucket of its first."""
-    return trigrams.ids(0) << BUCKET_BITS | trigrams.ids(1) >> BUCKET_BITS
-
-
-def _text_bytes(rows: DataFrame) -> int:
-    return rows.selectExpr("coalesce(sum(octet_length(text) + 1), 1)").first()[0]
-
-
-def _plan_layout(rows: DataFrame, shard_bytes: int) -> _Layout:
-    """Cuts between shards of equal size. The sample decides where counts lie, not what they are."""
-    size = _text_bytes(rows)
-    shards = min(_MAX_SHARDS, max(4 * parallelism(rows), math.ceil(size / shard_bytes)))
-    wanted = shards * _SAMPLES_PER_SHARD
-    share = min(1.0, shards * 2**17 / size)
+def _estimate_loads(
+    rows: DataFrame, key_of: Callable[[np.ndarray], np.ndarray], shard_words: int, heavy: int
+) -> tuple[DataFrame, int]:
+    """From a sample: ``(key, words)`` for keys of over ``heavy`` trigrams, and all trigrams."""
+    share = min(1.0, _SAMPLED_PER_SHARD / shard_words)
+    step = math.ceil(share * shard_words / _DRAWN_PER_SHARD)
 
     def draw(batch):
-        keys = _shard_keys(_Events(batch["text"]).trigrams)
-        random = np.random.default_rng(len(keys))
-        count = random.poisson(wanted * batch.nbytes / (share * size))
-        return {"context": random.choice(keys, count)}
-
-    drawn = map_batches(rows.sample(share, seed=0), draw, "context long").limit(4 * wanted)
-    contexts = np.sort(drawn.toArrow()["context"].to_numpy())
-    step = max(1, math.ceil(len(contexts) / shards))
-    return _Layout(np.unique(contexts[step::step]))
-
-
-def _to_parts(parts: Iterable[tuple[int, Counts]]) -> Columns:
-    packed = {int(part): counts.to_bytes() for part, counts in parts if len(counts.counts)}
-    return {"part": list(packed), "content": list(packed.values())}
-
-
-def _map_parts(table: DataFrame, function) -> DataFrame:
-    """Replace each ``(part, counts)`` by the pairs that ``function`` makes of it."""
-
-    def run(batches):
-        for row in each_row(batches):
-            yield _to_parts(function(row["part"], Counts.from_bytes(row["content"])))
-
-    return map_partitions(table, run, _PARTS)
-
+        trigrams, _ = trigrams_of(batch["text"])
+        drawn = np.random.default_rng(0).random(trigrams.shape[1]) * step < 1
+        return dict(zip(("key", "times"), np.unique_counts(key_of(trigrams[:, drawn]))))
 
-def _add_up(table: DataFrame, parts: int) -> DataFrame:
-    """One row per part, with the sum of its counts."""
+    drawn = map_batches(rows.sample(share, seed=0), draw, "key long, times long")
+    loads = drawn.groupBy("key").agg(F.expr(f"bigint(sum(times) * {step / share}D) AS words"))
+    loads, measured = measuring(loads, total="coalesce(sum(words), 0)")
+    heaviest = materialize(loads.where(f"words > {heavy}")).orderBy(F.desc("words"), "key")
+    return heaviest.limit(_MAX_SPLIT), measured.get["total"]
 
-    def add(part, rows):
-        yield _to_parts([(part, Counts.sum(Counts.from_bytes(row["content"]) for row in rows))])
 
-    return stage(stream_groups(table, ["part"], add, _PARTS, parts))
+def _plan_layout(rows: DataFrame, shard_words: int, fan_out: int) -> _Layout:
+    frequent, words = _estimate_loads(rows, itemgetter(0), shard_words, heavy=shard_words)
+    ids, loads = (column.to_numpy() for column in frequent.toArrow().sort_by("key"))
+    shared = max(2 * parallelism(rows), math.ceil((words - loads.sum()) / shard_words))
+    sides = np.ceil(np.sqrt(loads / shard_words)).astype(np.int64)
+    return _Layout(shard_words, fan_out, shared, ids, sides)
 
 
-def _as_order(order: int, table: DataFrame) -> DataFrame:
-    return table.selectExpr("part", f"{order} AS ngram", "content")
+def _count(layout: _Layout, batch: pa.RecordBatch) -> Columns:
+    trigrams, sizes = trigrams_of(batch["text"])
+    counts = Records.of(trigrams, np.repeat(batch["fold"].to_numpy(), sizes), 1).summed()
+    counts = _by_middle(counts)
+    return layout.routes.send(_TRIGRAMS, counts, layout.shards_of(counts.words))
 
 
-def _continuations(counts: Counts, *positions: int) -> Counts:
-    """For the words at ``positions``, the number of different n-grams that have them."""
-    starts = counts.starts()
-    in_one_fold = np.diff(starts, append=len(counts.folds)) == 1
-    folds = np.where(in_one_fold, counts.folds[starts], _NO_FOLD)
-    return Counts.of(counts.ngrams.at(*positions).where(starts), folds)
+def _add_trigrams(_: _Layout, key: tuple, rows: Iterator[dict]) -> Iterator[Columns]:
+    shard, trigrams = key[0], Records.sum(contents(rows))
+    yield bundles(_TRIGRAMS, {shard: _by_middle(trigrams).to_bytes()})
+    yield bundles(_SUMMARIES, {shard: _summary(trigrams).to_bytes()})
 
 
-def _spread_bigrams(trigrams: Counts, layout: _Layout) -> Iterator[tuple[int, Counts]]:
-    """This shard's share of the continuation counts of each spread word."""
-    middle = trigrams.ngrams.ids(0)
-    for word in np.intersect1d(middle[[0, -1]], layout.spread_words):
-        yield word, _continuations(trigrams.where(middle == word), 0, 2)
+def _open_cell(layout: _Layout, shard: int, trigrams: Records) -> Iterator[Columns]:
+    """A grid cell's share of the contexts of its row and of the bigrams of its column."""
+    trigrams, (_, row, column) = trigrams.summed(), layout.grid_of(shard)
+    yield bundles(_CONTEXTS, {row[0]: trigrams.tallies(trigrams.words[:2]).to_bytes()})
+    yield bundles(_BIGRAMS, {column[0]: trigrams.continuations(0, 2).to_bytes()})
 
 
-def _own_bigrams(trigrams: Counts, layout: _Layout) -> Counts:
-    """The continuation counts that are complete, because this shard alone holds their middle."""
-    own = find(layout.spread_words, trigrams.ngrams.ids(0)) < 0
-    return _continuations(trigrams.where(own), 0, 2)
+def _add_line(layout: _Layout, key: tuple, rows: Iterator[dict]) -> Iterator[Columns]:
+    """The sum over a row or column of a grid, for each of its cells."""
+    first, kind = key
+    content, (_, row, column) = Records.sum(contents(rows)).to_bytes(), layout.grid_of(first)
+    for cell in row if kind == _CONTEXTS else column:
+        yield bundles(kind, {cell: content})
 
 
-def _count_words(higher: DataFrame, layout: _Layout) -> DataFrame:
-    """Unigram counts, from the shards' trigrams and the spread words' bigrams.
+def _name_words(layout: _Layout, shard: int, counts: Records) -> Iterator[Columns]:
+    """Send off the shard's share of each word's count, with the shard as one that needs the sum.
 
-    Each range of ids adds up its words, and answers every shard with those that it has named.
+    The counts are a shared shard's trigrams or a grid cell's bigrams. The cells of a column have
+    the same bigrams, so only the first counts them, and it serves the whole grid's middle word.
     """
-    cuts = np.arange(1, layout.shards) * (_WORD_IDS // layout.shards)
-
-    def name(batches):
-        for row in each_row(batches):
-            counts = Counts.from_bytes(row["content"])
-            if row["ngram"] == 3:
-                bigrams, shards = _own_bigrams(counts, layout), [row["part"]]
-            else:
-                bigrams, shards = counts, list(layout.shards_of(row["part"]))
-            middles = _middles(bigrams.ngrams.where(run_starts(bigrams.ngrams.places[0])))
-            uncounted = Counts.of(middles, np.full(middles.places.size, _NO_FOLD), 0)
-            words = Counts.sum([_continuations(bigrams, 1), uncounted])
-            parts = _to_parts(words.split(words.ngrams.ids(0), cuts))
-            yield {**parts, "shards": [shards] * len(parts["part"])}
-
-    def answer(_, rows):
-        named = defaultdict(list)
-
-        def noted(row):
-            counts = Counts.from_bytes(row["content"])
-            for shard in row["shards"]:
-                named[shard].append(counts.ngrams.vocabulary)
-            return counts
-
-        words = Counts.sum(map(noted, rows))
-        ids = words.ngrams.ids(0)
-        yield _to_parts([(_ALL_WORDS, words)])
-        for shard, vocabularies in named.items():
-            wanted = np.sort(np.concatenate(vocabularies))
-            wanted = wanted[run_starts(wanted)]
-            first, end = (np.searchsorted(ids, wanted, side) for side in ("left", "right"))
-            yield _to_parts([(shard, words.where(ranges(first, end - first)))])
-
-    shares = map_partitions(higher, name, f"{_PARTS}, shards array<int>")
-    return stage(stream_groups(shares, ["part"], answer, _PARTS, layout.shards))
-
-
-def _summary(entries: Counts) -> np.ndarray:
-    """The ``_SUMMARY`` of some n-grams of one order, in a row for each fold held out."""
-    lost, totals = entries.counts * (entries.folds != _NO_FOLD), entries.totals()
-    rows = entries.folds.astype(np.int64) * _SUMMARY
-    before, after = (counts.clip(max=_SUMMARY - 1) for counts in (totals, totals - lost))
-    size = (FOLDS + 1) * _SUMMARY
-    changes = np.bincount(rows + after, minlength=size) - np.bincount(rows + before, minlength=size)
-    whole = np.bincount(before[entries.starts()], minlength=_SUMMARY)
-    summary = whole + changes.reshape(-1, _SUMMARY)
-    summary[:, 0] = entries.counts.sum() - np.bincount(entries.folds, lost, FOLDS + 1)
-    return summary
-
-
-def _estimate(table: DataFrame, layout: _Layout) -> _Parameters:
-    """Discounts and unigram totals, from all words, trigrams and spread words' bigrams."""
-    shape = (4, FOLDS + 1, _SUMMARY)
-
-    def summarize(batches):
-        own = np.zeros(shape, np.int64)
-        for row in each_row(batches):
-            counts = Counts.from_bytes(row["content"])
-            own[row["ngram"]] += _summary(counts)
-            if row["ngram"] == 3:
-                own[2] += _summary(_own_bigrams(counts, layout))
-        yield {"slot": np.arange(own.size), "amount": own.ravel()}
-
-    shares = map_partitions(table, summarize, "slot int, amount long")
-    summaries = np.zeros(shape, np.int64)
-    for slot, amount in shares.groupBy("slot").sum("amount").collect():
-        summaries.flat[slot] = amount
-    amounts = {n: np.array([discounts(row[1:5]) for row in summaries[n]]) for n in (1, 2, 3)}
-    totals, n_words = summaries[1, :, 0].clip(1), summaries[1, :, 1:]
-    taken = (n_words * amounts[1][:, np.arange(1, _SUMMARY).clip(max=3)]).sum(axis=1)
+    routes = layout.routes
+
+    def name(words: Records, asker: np.ndarray | int) -> Columns:
+        named = Records.of(words.words, words.folds, *words.values, asker)
+        return routes.send(_WORDS, named, words.words[0] // (_WORD_IDS // routes.parts + 1))
+
+    if shard < layout.shared_shards:
+        bigrams, grid, is_first = counts.summed().continuations(0, 2), np.array([shard]), True
+    else:
+        grid, _, column = layout.grid_of(shard)
+        bigrams, is_first = counts, shard == column[0]
+    followers = bigrams.continuations(1)
+    yield name(Records(followers.words, followers.folds, followers.values * is_first), shard)
+    if not is_first:
+        return
+    middles = np.unique(_as_middles(bigrams.words[0]))
+    yield name(Records.of(np.tile(middles, len(grid))[None], NO_FOLD, 0), grid)
+    yield routes.send(_SUMMARIES, _summary(bigrams), shard)
+    if shard >= layout.shared_shards:
+        tallies = bigrams.tallies(bigrams.words[:1])
+        for_all = tallies.take(np.tile(np.arange(len(tallies)), len(grid)))
+        yield routes.send(_MIDDLES, for_all, np.repeat(grid, len(tallies)))
+
+
+def _add_words(layout: _Layout, key: tuple, rows: Iterator[dict]) -> Iterator[Columns]:
+    """Answer each shard with the counts of the words that it named. Other records pass on."""
+    part, kind = key
+    if kind != _WORDS:
+        yield layout.routes.send(kind, Records.sum(contents(rows)), part)
+        return
+    named = Records.join(list(contents(rows)))
+    words = Records(named.words, named.folds, named.values[:1]).summed()
+    starts = run_starts(words.words[0])
+    numbers = np.searchsorted(words.words[0, starts], named.words[0])
+    wishes = np.sort(named.values[1] * len(starts) + numbers)
+    askers, numbers = np.divmod(wishes[run_starts(wishes)], len(starts))
+    sizes = np.diff(starts, append=len(words))[numbers]
+    answers = words.take(ranges(starts[numbers], sizes))
+    yield layout.routes.send(_WORDS, answers, np.repeat(askers, sizes))
+    yield layout.routes.send(_SUMMARIES, _summary(words), part)
+
+
+def _by_middle(counts: Records) -> Records:
+    """In this order the middle words take next to no space."""
+    return counts.take(np.argsort(counts.words[0]))
+
+
+def _as_middles(ids: np.ndarray) -> np.ndarray:
+    """A text's end is never a middle word, so its beginning stands in for it."""
+    return ids.clip(END)
+
+
+def _summary(counts: Records) -> Records:
+    """The tallies of some n-grams, under their order as if it were a word."""
+    return counts.tallies(np.full((1, len(counts)), len(counts.words)), _SUMMARY_CLASSES)
+
+
+def _estimate(summaries: DataFrame) -> _Parameters:
+    """Discounts and unigram totals. Each core sends the driver one summary of all orders."""
+    nothing = Records.of(np.array([[1]]), NO_FOLD, *[0] * (_SUMMARY_CLASSES + 1))
+
+    def add(batches):
+        yield {"content": [Records.sum([nothing, *contents(each_row(batches))]).to_bytes()]}
+
+    sums = map_partitions(summaries.coalesce(parallelism(summaries)), add, "content binary")
+    totals, folds = Lookup(Records.sum([nothing, *contents(sums.collect())])), np.arange(FOLDS + 1)
+    tallies = {n: totals.get([np.full(len(folds), n)], folds).T for n in (1, 2, 3)}
+    amounts = {n: np.array([discounts(row[1:5]) for row in tallies[n]]) for n in tallies}
+    counted, n_words = tallies[1][:, 0].clip(1), tallies[1][:, 1:]
+    taken = (n_words * amounts[1][:, np.arange(1, _SUMMARY_CLASSES + 1).clip(max=3)]).sum(axis=1)
     # What the discounts free goes evenly to the known words and one unknown word.
-    unknown = np.where(taken > 0, taken, 1) / totals / (n_words.sum(axis=1) + 1)
-    return _Parameters(amounts, totals, unknown)
-
-
-def _requests(batch: pa.RecordBatch, layout: _Layout) -> Columns:
-    """For each shard, the batch's trigrams that belong there and the documents they come from."""
-    events = _Events(batch["text"])
-    keys = _shard_keys(events.trigrams)
-    order = np.argsort(keys)
-    keys, rows = keys[order], row_numbers(events.sizes)[order]
-    trigrams, loops = events.trigrams.where(order), events.loops()[order]
-    doc_ids, folds = batch["doc_id"].fill_null(0).to_numpy(), batch["fold"].to_numpy()
-    missing = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
-    packed = {}
-    for shard, span in enumerate(pairwise([0, *np.searchsorted(keys, layout.cuts), len(keys)])):
-        span = slice(*span)
-        if len(own := rows[span]):
-            present, owners = np.unique(own, return_inverse=True)
-            documents = doc_ids[present], missing[present], folds[present]
-            packed[shard] = pack(loops[span], owners, *documents, *trigrams.where(span).to_arrays())
-    return {"part": list(packed), "content": list(packed.values())}
-
-
-def _answer(rows: Iterator[dict], layout: _Layout, parameters: _Parameters) -> Iterator[Columns]:
-    """Load a shard's counts, which come first, and add up each request by document."""
-    counts, shard = defaultdict(list), None
-    for row in rows:
-        if row["ngram"] < _REQUEST:
-            counts[row["ngram"]].append(Counts.from_bytes(row["content"]))
+    unknown = np.where(taken > 0, taken, 1) / counted / (n_words.sum(axis=1) + 1)
+    return _Parameters(amounts, counted, unknown)
+
+
+def _ask(batch: pa.RecordBatch, layout: _Layout, number: int, passes: int) -> Columns:
+    """The batch's trigrams for one portion of the shards, each with its document."""
+    trigrams, sizes = trigrams_of(batch["text"])
+    shards = layout.shards_of(trigrams)
+    (chosen,) = (shards % passes == number).nonzero()
+    rows = np.searchsorted(sizes.cumsum(), chosen, "right")
+    documents = batch["fold"], batch["doc_id"].fill_null(0), batch["doc_id"].is_null()
+    owners = (column.to_numpy(zero_copy_only=False)[rows] for column in documents)
+    requests = Records.of(trigrams.take(chosen, 1), *owners)
+    return layout.routes.send(_REQUESTS, requests, shards[chosen])
+
+
+def _answer(parameters: _Parameters, _: tuple, rows: Iterator[dict]) -> Iterator[Columns]:
+    """Load a shard's tables, which come first, and add up its requests by document."""
+    tables = {}
+    for kind, group in groupby(rows, itemgetter("kind")):
+        if kind != _REQUESTS:
+            tables |= _index(kind, Records.sum(contents(group)), in_grid=_BIGRAMS in tables)
             continue
-        shard = shard or _Shard(counts, layout, parameters)
-        loops, owners, doc_ids, missing, folds, *trigrams = unpack(row["content"])
-        factors = shard.factors(NGrams.from_arrays(trigrams), folds[owners])
-        scaled = np.rint(np.log(factors) * _SCALE)
-        yield {
-            "doc_id": pa.array(doc_ids, mask=missing.astype(bool)),
-            "events": np.bincount(owners),
-            "loops": np.bincount(owners, loops).astype(np.int64),
-            "log_probability": np.bincount(owners, scaled).astype(np.int64),
-        }
+        for absent in _WIDTHS.keys() - tables.keys():
+            tables[absent] = Lookup(Records.of(np.zeros((1, 0), int), 0, *[0] * _WIDTHS[absent]))
+        for requests in Records.gather(contents(group), _REQUESTS_AT_ONCE):
+            logs = np.rint(np.log(_factors(requests, tables, parameters)) * _SCALE)
+            is_first = np.diff(requests.values, prepend=requests.values[:, :1] - 1).any(axis=0)
+            (starts,), (doc_ids, missing) = is_first.nonzero(), requests.values[:, is_first]
+            yield {
+                "doc_id": pa.array(doc_ids, mask=missing.astype(bool)),
+                "n_tokens": np.diff(starts, append=len(logs)),
+                "log_probability": np.add.reduceat(logs.astype(np.int64), starts),
+            }
+
+
+def _index(kind: int, records: Records, in_grid: bool) -> dict[int, Lookup]:
+    """A table. Outside a grid, the trigrams alone give three more, which are so never stored."""
+    tables = {kind: Lookup(records)}
+    if kind == _TRIGRAMS and not in_grid:
+        tables[_CONTEXTS] = Lookup(records.tallies(records.words[:2]))
+        bigrams = records.continuations(0, 2)
+        tables |= {_BIGRAMS: Lookup(bigrams), _MIDDLES: Lookup(bigrams.tallies(bigrams.words[:1]))}
+    return tables
+
+
+def _factors(requests: Records, tables: dict[int, Lookup], parameters: _Parameters) -> np.ndarray:
+    """``P(w | u v) / P(w) * P(v)`` for each trigram."""
+    (middle, first, last), folds = requests.words, requests.folds
+
+    def get(kind: int, *words: np.ndarray) -> np.ndarray:
+        return tables[kind].get(words, folds)
+
+    of_middle, of_last = (
+        parameters.word_probabilities(*get(_WORDS, word), folds)
+        for word in (_as_middles(middle), last)
+    )
+    by_bigram = parameters.interpolate(
+        2, *get(_BIGRAMS, middle, last), get(_MIDDLES, middle), folds, of_last
+    )
+    by_trigram = parameters.interpolate(
+        3, *get(_TRIGRAMS, middle, first, last), get(_CONTEXTS, middle, first), folds, by_bigram
+    )
+    return by_trigram / of_last * of_middle
+
+
+def _add_by_document(shares: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "log_probability")]
+    return shares.groupBy("doc_id").agg(*sums)

@@ -1,70 +1,71 @@
 """Rejecting documents that a language model of trusted text finds implausible."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.llm import kneser_ney
-from ticketmill.llm.tasks import TEXT
-from ticketmill.llm.words import SEPARATORS
+from ticketmill.llm.ragged import offsets_of, ranges
+from ticketmill.llm.sparse_counts import ngram_keys
+from ticketmill.llm.tasks import TEXT, Columns, map_batches, stage, texts_of
+from ticketmill.llm.words import mix
 from ticketmill.operators.joins import filter_by_keys, salted_join
-from ticketmill.scratch import materialize, sized_for
+from ticketmill.scratch import materialize
 
+# A trigram that comes again within this many words is part of a loop.
+LOOP_WORDS = 32
 # At this length, chance alone makes a text's perplexity vary about as much as all texts do.
-_FEW_TOKENS = 30
+FEW_TOKENS = 30
+# A language with this many unrelated texts is judged by its own quartiles alone.
+ENOUGH_TEXTS = 50
+
+_TRAITS = "doc_id long, lang string, has_words boolean, looping double, family long"
 
 
 def judge_quality(
     documents: DataFrame, trusted: DataFrame, fence: float = 2.0, max_looping: float = 0.5
 ) -> DataFrame:
-    """``(doc_id, lang, perplexity, threshold, looping, keep)`` for each ``(doc_id, text, lang)``.
+    """A verdict for each ``(doc_id, text, lang)``, with its reasons.
 
-    Perplexity comes from a trigram model of all ``trusted`` documents. Its usual level depends on
-    the language, so each language has its own threshold: on a log scale, ``fence`` interquartile
-    ranges above the upper quartile of all its documents. Unlike a fixed share, that rejects next to
-    nothing in a clean corpus. The fence is wider for a text of few words, whose perplexity varies
-    more. The model knows the trusted texts by heart, so each enters the quartiles with the
-    perplexity it has when its fold is held out. Its verdict rests on the whole model, as all do.
+    Returns ``(doc_id, lang, n_tokens, perplexity, threshold, looping, implausible, loops, keep)``.
 
-    Exact copies count once, in the model and in the quartiles, so that their number moves no
-    threshold. A copy of a trusted text is trusted too.
+    Perplexity comes from a trigram model of all distinct ``trusted`` texts. Every document is
+    scored with the tenth of them held out that its own text would lie in, so a trusted text fares
+    no better than an unseen one. It is ``implausible`` above the ``threshold`` of its language: on
+    a log scale, ``fence`` interquartile ranges above the upper quartile. Unlike a fixed share, that
+    rejects next to nothing in a clean corpus. The fence is wider for a text of few words, whose
+    perplexity varies more. A perplexity equal to the threshold is kept.
 
-    A text that goes round in circles has the perplexity of its few words, which may be quite
-    usual. So it is also rejected if more than ``max_looping`` of its trigrams repeat a recent one.
+    The quartiles cover all documents, but each family of exact and near copies counts once, with
+    its highest perplexity. A family shares the least hash of its five-word shingles. A language of
+    fewer than ``ENOUGH_TEXTS`` families leans on the level and spread usual in the corpus, so that
+    a few junk texts cannot set their own threshold. A null language is a language of its own.
 
-    A text without words is rejected. A null language is a language of its own. Rows that share a
-    ``doc_id``, or have none, share their perplexity. A perplexity equal to the threshold is kept.
+    A text that goes round in circles has the perplexity of its few words, which may be quite usual.
+    It ``loops`` if more than ``max_looping`` of its trigrams repeat a recent one. A document is
+    kept if it has words, is not implausible and does not loop; so an empty or null text is not.
+    Rows that share a ``doc_id``, or have none, are all returned and share their perplexity.
     """
-    model = kneser_ney.train(trusted.selectExpr(f"{TEXT} AS text").distinct())
-    scores = model.perplexity(documents)
-    known = model.texts.selectExpr("xxhash64(text) AS doc_id", "text")
-    held_out = model.perplexity(known, passes=2, held_out=True)
-    held_out = held_out.selectExpr("doc_id AS text_hash", "perplexity AS held_out")
+    scores = kneser_ney.train(_distinct_texts(trusted)).perplexity(documents, held_out=True)
+    traits = map_batches(texts_of(documents, "string(lang) AS lang"), _traits, _TRAITS)
     # Wrapped in a struct, a null key matches itself.
-    rows = documents.select(
-        "doc_id",
-        F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("document"),
-        F.struct("lang").alias("language"),
-        F.expr(f"xxhash64({TEXT}) AS text_hash"),
-        F.coalesce(F.col("text").rlike(f"[^{SEPARATORS}]"), F.lit(False)).alias("has_words"),
-    )
-    keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity", "looping")
-    scored = rows.join(keyed, "document").drop("document")
-    scored = materialize(sized_for(scored, scores.count()))
-    texts = scored.groupBy("language", "text_hash").agg(F.min("perplexity").alias("perplexity"))
-    # A model of next to nothing finds all words likely, so holding out may only raise a level.
-    levels = texts.join(held_out, "text_hash", "left").selectExpr(
-        "language", "greatest(perplexity, held_out) AS perplexity"
-    )
-    quartiles = materialize(_quartiles(levels))
-    margin = f"{fence} * (upper - lower) * sqrt(1 + {_FEW_TOKENS} / n_tokens)"
-    judged = salted_join(scored, quartiles, ["language"], "doc_id", "left")
+    rows = traits.selectExpr("*", "struct(doc_id) AS document", "struct(lang) AS language")
+    keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity")
+    scored = stage(rows.join(keyed, "document").drop("document"))
+
+    margin = f"{fence} * spread * sqrt(1 + {FEW_TOKENS} / n_tokens)"
+    judged = salted_join(scored, _quartiles(scored), ["language"], "doc_id", "left")
     return judged.selectExpr("*", f"exp(upper + {margin}) AS threshold").selectExpr(
         "doc_id",
-        "language.lang",
+        "lang",
+        "n_tokens",
         "perplexity",
         "threshold",
         "looping",
-        f"has_words AND perplexity <= threshold AND looping <= {max_looping} keep",
+        "perplexity > threshold AS implausible",
+        f"looping > {max_looping} AS loops",
+        f"has_words AND perplexity <= threshold AND looping <= {max_looping} AS keep",
     )
 
 
@@ -76,14 +77,48 @@ def drop_low_quality(
     return filter_by_keys(documents, rejected.select("doc_id"), keep=False)
 
 
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    """Each text once. Only those whose hash repeats are shuffled to compare them."""
+    texts = documents.selectExpr(f"{TEXT} AS text").selectExpr("text", "xxhash64(text) AS digest")
+    repeated = materialize(texts.groupBy("digest").count().where("count > 1").select("digest"))
+    copies = stage(filter_by_keys(texts, repeated).distinct())
+    return filter_by_keys(texts, repeated, keep=False).union(copies)
+
+
+def _traits(batch: pa.RecordBatch) -> Columns:
+    trigrams, sizes = kneser_ney.trigrams_of(batch["text"])
+    keys, starts = ngram_keys(trigrams), offsets_of(sizes)[:-1]
+    reach = ranges(np.zeros_like(sizes), sizes).clip(max=LOOP_WORDS).astype(np.uint8)
+    repeated = np.zeros(len(keys), bool)
+    for lag in range(1, LOOP_WORDS + 1):
+        repeated[lag:] |= (keys[lag:] == keys[:-lag]) & (reach[lag:] >= lag)
+    shingles = mix(keys + mix(np.roll(keys, 2) * (reach >= 2)))
+    return {
+        "doc_id": batch["doc_id"],
+        "lang": batch["lang"],
+        "has_words": sizes > 1,
+        "looping": np.add.reduceat(repeated, starts, dtype=np.int64) / sizes,
+        "family": np.minimum.reduceat(shingles, starts).view(np.int64),
+    }
+
+
 def _quartiles(scored: DataFrame) -> DataFrame:
-    """The ``lower`` and ``upper`` quartile of each language's log perplexity."""
+    """The ``upper`` quartile and the interquartile ``spread`` of each language's log perplexity."""
     # In steps of a thousandth, a language has some thousand values however many documents it has.
-    level = F.expr("ceil(ln(perplexity) * 1000) / 1000 AS level")
-    histogram = scored.groupBy("language", level).count()
+    level = F.expr("ceil(ln(max(perplexity)) * 1000) / 1000 AS level")
+    families = scored.groupBy("language", "family").agg(level)
+    histogram = materialize(families.groupBy("language", "level").count())
     quartiles = F.expr("percentile(level, array(0.25, 0.75), count) AS quartiles")
-    return (
+    languages = (
         histogram.groupBy("language")
-        .agg(quartiles)
-        .selectExpr("language", "quartiles[0] AS lower", "quartiles[1] AS upper")
+        .agg(quartiles, F.expr("sum(count) AS texts"))
+        .selectExpr("*", "quartiles[1] AS upper", "quartiles[1] - quartiles[0] AS spread")
     )
+    # The spread of all texts together would include the differences between languages.
+    usual = {
+        "upper": histogram.selectExpr("percentile(level, 0.75, count)").first()[0],
+        "spread": languages.selectExpr("percentile(spread, 0.5, texts)").first()[0],
+    }
+    own = f"least(1, pow(texts / {ENOUGH_TEXTS}, 2))"
+    blends = [f"{own} * {name} + (1 - {own}) * {usual[name] or 0}D AS {name}" for name in usual]
+    return languages.selectExpr("language", *blends)

@@ -1,182 +1,165 @@
-"""Counts of n-grams, and a compact form in which many of them cross a shuffle as one row."""
+"""Numbers that belong to n-grams, and a compact form in which many cross a shuffle as one row.
+
+Training texts fall into folds, and every number is split by the fold that it would be lost with.
+Its value without one fold is then its total less that fold's share. Shares add up like any counts.
+"""
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 
 from ticketmill.llm.ragged import run_starts
+from ticketmill.llm.words import mix
+
+FOLDS = 10
+# Of a share: it stays whichever fold is held out. Of a text to be scored: none is held out.
+NO_FOLD = 0
 
+_FOLD_BITS = 4
 _LONG = np.dtype("<i8")
-_ENTRIES_BEFORE_ADDING = 1_000_000
+_RECORDS_BEFORE_ADDING = 1_000_000
 
 
 @dataclass(frozen=True)
-class NGrams:
-    """N-grams as the columns of ``places``, which point into the ascending word ids."""
+class Records:
+    """Each column of ``words`` is an n-gram, with an entry of ``folds`` and a column of values."""
 
-    vocabulary: np.ndarray
-    places: np.ndarray
+    words: np.ndarray
+    folds: np.ndarray
+    values: np.ndarray
 
-    @classmethod
-    def of(cls, ids: np.ndarray) -> "NGrams":
-        """The n-grams whose word ids are the columns of ``ids``."""
-        encoded = pa.array(ids.ravel()).dictionary_encode()
-        vocabulary, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        places = ranks.astype(np.int32)[encoded.indices.to_numpy()]
-        return cls(vocabulary, places.reshape(ids.shape))
+    def __len__(self) -> int:
+        return len(self.folds)
 
     @classmethod
-    def from_arrays(cls, arrays: Sequence[np.ndarray]) -> "NGrams":
-        """The inverse of ``to_arrays``."""
-        gaps, *steps, last = arrays
-        places = [*(step.cumsum() % len(gaps) for step in steps), last]
-        return cls(gaps.cumsum(), np.array(places, np.int32))
-
-    def to_arrays(self) -> list[np.ndarray]:
-        """The words in use and their places, as numbers that are small if contexts are sorted."""
-        used = NGrams.of(self.places)
-        steps = np.diff(used.places[:-1], prepend=0) % len(used.vocabulary)
-        return [np.diff(self.vocabulary[used.vocabulary], prepend=0), *steps, used.places[-1]]
-
-    def ids(self, position: int) -> np.ndarray:
-        """The id of each n-gram's word at ``position``."""
-        return self.vocabulary[self.places[position]]
-
-    def at(self, *positions: int) -> "NGrams":
-        """The shorter n-grams of the words at these positions."""
-        return NGrams(self.vocabulary, self.places[list(positions)])
-
-    def where(self, chosen: np.ndarray | slice) -> "NGrams":
-        """The n-grams that an index chooses."""
-        return NGrams(self.vocabulary, self.places[:, chosen])
-
-
-@dataclass(frozen=True)
-class Counts:
-    """Distinct pairs of n-gram and fold in ascending order, each with its count."""
-
-    ngrams: NGrams
-    folds: np.ndarray
-    counts: np.ndarray
+    def of(cls, words: np.ndarray, folds: np.ndarray | int, *values: np.ndarray | int) -> "Records":
+        """Records for the n-grams. A single fold or value is given to all."""
+        _, folds, *values = np.broadcast_arrays(words[0], folds, *values)
+        return cls(words, folds.astype(np.uint8), np.array(values, _LONG))
 
     @classmethod
-    def of(cls, ngrams: NGrams, folds: np.ndarray, weights: np.ndarray | int = 1) -> "Counts":
-        """How often each n-gram occurs in each fold."""
-        keys = row_keys([*ngrams.places, folds])
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        counts = np.add.reduceat(np.broadcast_to(weights, len(keys))[order], starts)
-        return cls(ngrams.where(order[starts]), folds[order[starts]].astype(np.int8), counts)
+    def join(cls, parts: Sequence["Records"]) -> "Records":
+        """The records of one or more parts, one after the other."""
+        fields = zip(*((part.words, part.folds, part.values) for part in parts))
+        return cls(*map(np.hstack, fields))
 
     @classmethod
-    def empty(cls, order: int) -> "Counts":
-        """No n-grams of ``order`` words."""
-        return cls.of(NGrams.of(np.zeros((order, 0), _LONG)), np.zeros(0, np.int8))
+    def gather(cls, parts: Iterable["Records"], size: int) -> Iterator["Records"]:
+        """The parts, joined until they have ``size`` records."""
+        waiting, count = [], 0
+        for part in parts:
+            waiting.append(part)
+            count += len(part)
+            if count >= size:
+                joined, waiting, count = cls.join(waiting), [], 0
+                yield joined
+        if waiting:
+            yield cls.join(waiting)
 
     @classmethod
-    def sum(cls, parts: Iterable["Counts"]) -> "Counts":
+    def sum(cls, parts: Iterable["Records"]) -> "Records":
         """Add up one or more parts, holding only a few of them beside the result."""
-        waiting, entries = [], 0
-        for part in parts:
-            if waiting and entries > max(_ENTRIES_BEFORE_ADDING, len(waiting[0].counts)):
-                waiting, entries = [cls._add(waiting)], 0
-            waiting.append(part)
-            entries += len(part.counts)
-        return cls._add(waiting)
+        total = []
+        for some in cls.gather(parts, _RECORDS_BEFORE_ADDING):
+            total = [cls.join([*total, some]).summed()]
+        return total[0]
 
     @classmethod
-    def from_bytes(cls, content: bytes) -> "Counts":
+    def from_bytes(cls, content: bytes) -> "Records":
         """The inverse of ``to_bytes``."""
-        folds, counts, *ngrams = unpack(content)
-        return cls(NGrams.from_arrays(ngrams), folds.astype(np.int8), counts)
+        (order,), vocabulary, folds, *rest = unpack(content)
+        words, values = vocabulary[np.array(rest[:order])], np.array(rest[order:])
+        return cls(words, folds.astype(np.uint8), values)
 
     def to_bytes(self) -> bytes:
-        """The counts in compressed form."""
-        return pack(self.folds, self.counts, *self.ngrams.to_arrays())
-
-    def starts(self) -> np.ndarray:
-        """The first entry of each n-gram."""
-        return run_starts(row_keys(self.ngrams.places))
-
-    def totals(self) -> np.ndarray:
-        """For each entry, the count of its n-gram in all folds together."""
-        starts = self.starts()
-        sizes = np.diff(starts, append=len(self.counts))
-        return np.repeat(np.add.reduceat(self.counts, starts), sizes)
-
-    def where(self, chosen: np.ndarray | slice) -> "Counts":
-        """The entries that an index chooses."""
-        return Counts(self.ngrams.where(chosen), self.folds[chosen], self.counts[chosen])
+        """The records in compressed form, with each distinct word spelled out once."""
+        encoded = pa.array(self.words.ravel()).dictionary_encode()
+        vocabulary, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        places = ranks[encoded.indices.to_numpy()].reshape(self.words.shape)
+        return pack(np.array([len(places)]), vocabulary, self.folds, *places, *self.values)
 
-    def split(self, keys: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, "Counts"]]:
-        """The numbered ranges of the entries' ascending keys; each cut is the least of a range."""
-        for number, span in enumerate(pairwise([0, *np.searchsorted(keys, cuts), len(keys)])):
-            yield number, self.where(slice(*span))
+    def take(self, chosen: np.ndarray) -> "Records":
+        """The records at these positions."""
+        return Records(*(part.take(chosen, -1) for part in (self.words, self.folds, self.values)))
 
-    @classmethod
-    def _add(cls, parts: list["Counts"]) -> "Counts":
-        if len(parts) == 1:
-            return parts[0]
-        vocabularies = [part.ngrams.vocabulary for part in parts]
-        words = NGrams.of(np.concatenate(vocabularies))
-        moves = np.split(words.places, np.cumsum([len(own) for own in vocabularies]))
-        places = np.hstack([move[part.ngrams.places] for move, part in zip(moves, parts)])
-        return cls.of(
-            NGrams(words.vocabulary, places),
-            np.concatenate([part.folds for part in parts]),
-            np.concatenate([part.counts for part in parts]),
-        )
-
-
-class Sums:
-    """Columns of numbers, added up by integer key."""
-
-    def __init__(self, keys: np.ndarray, columns: Iterable[np.ndarray]):
-        order = np.argsort(keys, kind="stable")
+    def summed(self) -> "Records":
+        """One record for each n-gram and fold. Those of an n-gram are adjacent, in fold order."""
+        keys = ngram_keys(self.words) | self.folds
+        order = np.argsort(keys)
         starts = run_starts(keys[order])
-        self.keys = keys[order[starts]]
-        # The last entries stand for an unknown key.
-        self._sums = [np.append(np.add.reduceat(column[order], starts), 0) for column in columns]
-
-    def at(self, positions: np.ndarray) -> np.ndarray:
-        """Each column's sums at positions that ``find`` gave."""
-        return np.array([sums[positions] for sums in self._sums])
-
-    def get(self, keys: np.ndarray) -> np.ndarray:
-        """Each column's sum for each key, or 0."""
-        return self.at(find(self.keys, keys))
-
-
-def find(ascending: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The position of each key, or -1."""
-    if not len(ascending):
-        return np.full(len(keys), -1)
-    places = np.searchsorted(ascending, keys).clip(max=len(ascending) - 1)
-    return np.where(ascending[places] == keys, places, -1)
-
-
-def row_keys(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """One integer for each row of non-negative columns, which compares as the row does."""
-    keys = np.zeros(len(columns[0]), _LONG)
-    for column in columns:
-        size = int(column.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * size >= 2**63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * size + column
-    return keys
+        firsts, sums = order[starts], np.add.reduceat(self.values.take(order, 1), starts, 1)
+        return Records(self.words.take(firsts, 1), self.folds[firsts], sums)
+
+    def continuations(self, *positions: int) -> "Records":
+        """From summed counts: how many different n-grams have the words at ``positions``."""
+        starts = run_starts(ngram_keys(self.words))
+        in_one_fold = np.diff(starts, append=len(self)) == 1
+        folds = np.where(in_one_fold, self.folds[starts], NO_FOLD)
+        return Records.of(self.words[list(positions)].take(starts, 1), folds, 1).summed()
+
+    def tallies(self, contexts: np.ndarray, classes: int = 3) -> "Records":
+        """From summed counts: each context's total, and its n-grams counted 1, 2, ... times.
+
+        ``contexts`` has a column for each record. The last of the ``classes`` includes all above.
+        """
+
+        def tally(counts):
+            return np.array([counts, *(counts.clip(max=classes) == n + 1 for n in range(classes))])
+
+        starts, (counts,) = run_starts(ngram_keys(self.words)), self.values
+        sizes, totals = np.diff(starts, append=len(self)), np.add.reduceat(counts, starts)
+        whole = np.repeat(totals, sizes)
+        lost = tally(whole) - tally(whole - counts * (self.folds != NO_FOLD))
+        rest = tally(totals) - np.add.reduceat(lost, starts, 1)
+        (left,) = rest.any(axis=0).nonzero()
+        remainder = Records.of(contexts.take(starts[left], 1), NO_FOLD, *rest.take(left, 1))
+        return Records.join([Records(contexts, self.folds, lost), remainder]).summed()
+
+
+class Lookup:
+    """The values of summed records, with any one fold held out."""
+
+    def __init__(self, records: Records):
+        keys = ngram_keys(records.words)
+        starts = run_starts(keys)
+        self._index = pd.Index(keys[starts])
+        # The last entry of each array stands for an unknown n-gram.
+        self._starts = np.append(starts, 0).astype(np.int32)
+        present = np.bitwise_or.reduceat(1 << records.folds.astype(np.int16), starts)
+        self._present = np.append(present, np.int16(0))
+        totals = np.add.reduceat(records.values, starts, 1)
+        self._totals, self._shares = (_narrow(part) for part in (totals, records.values))
+
+    def get(self, words: Sequence[np.ndarray], folds: np.ndarray) -> np.ndarray:
+        """A column of values for each n-gram, without its fold's share; 0 for an unknown one."""
+        found = self._index.get_indexer(ngram_keys(words))
+        present, own = self._present[found], 1 << folds.astype(np.int16)
+        share = self._starts[found] + np.bitwise_count(present & own - 1)
+        share[(present & own == 0) | (folds == NO_FOLD)] = -1
+        return np.subtract(self._totals.take(found, 1), self._shares.take(share, 1), dtype=_LONG)
+
+
+def ngram_keys(words: Sequence[np.ndarray]) -> np.ndarray:
+    """A word's id or a 60-bit hash of several words, followed by room for a fold."""
+    keys = words[0].view(np.uint64)
+    for word in words[1:]:
+        keys = mix(keys) + word.view(np.uint64)
+    return keys << _FOLD_BITS
 
 
 def pack(*arrays: np.ndarray) -> bytes:
-    """Compress integer arrays, with bytes of equal weight together and unused ones left out."""
+    """Compress integer arrays: ascending ones as their steps, bytes of equal weight together."""
     header, planes = [len(arrays)], []
     for array in arrays:
-        values = np.ascontiguousarray(array, _LONG).view("<u8")
-        width = (int(values.max(initial=0)).bit_length() + 7) // 8
-        header += [len(values), width]
+        values = np.array(array, _LONG)
+        if ascending := bool((values[1:] >= values[:-1]).all()):
+            values[1:] = np.diff(values)
+        width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
+        header += [len(values), width, ascending]
         planes += [values.view(np.uint8)[byte::8].tobytes() for byte in range(width)]
     header = np.array(header, "<u4").tobytes()
     size = len(header) + sum(map(len, planes))
@@ -192,12 +175,18 @@ def pack(*arrays: np.ndarray) -> bytes:
 def unpack(content: bytes) -> list[np.ndarray]:
     """The arrays that ``pack`` was given, as 64-bit integers."""
     plain = np.frombuffer(zstandard.decompress(content), np.uint8)
-    position = 4 + 8 * int(plain[:4].view("<u4")[0])
+    position = 4 + 12 * int(plain[:4].view("<u4")[0])
     arrays = []
-    for size, width in plain[4:position].view("<u4").reshape(-1, 2).tolist():
+    for size, width, ascending in plain[4:position].view("<u4").reshape(-1, 3).tolist():
         values = np.zeros(size, _LONG)
         for byte in range(width):
             values.view(np.uint8)[byte::8] = plain[position : position + size]
             position += size
-        arrays.append(values)
+        arrays.append(values.cumsum() if ascending else values)
     return arrays
+
+
+def _narrow(values: np.ndarray) -> np.ndarray:
+    """The values and a column of zeros, in the smallest type that holds them."""
+    kind = np.min_scalar_type(-int(abs(values).max(initial=0)) - 1)
+    return np.pad(values.astype(kind), ((0, 0), (0, 1)))

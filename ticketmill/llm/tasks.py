@@ -102,17 +102,16 @@ def stream_groups(
     keys: Sequence[str],
     function: Callable[[object, Iterator[dict]], Iterable[Columns]],
     schema: str,
-    groups: int,
     order: Sequence[str] = (),
 ) -> DataFrame:
-    """Pass ``function`` each key and its rows one by one, for ``groups`` of few but large rows."""
+    """Pass ``function`` each key and its rows one by one, for groups of few but large rows."""
 
     def run(batches):
         for key, group in groupby(each_row(batches), itemgetter(*keys)):
             yield from function(key, group)
 
     grouped = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return map_partitions(grouped.coalesce(groups), run, schema)
+    return map_partitions(grouped, run, schema)
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -5,11 +5,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ticketmill.llm.ragged import offsets_of
+from ticketmill.llm.ragged import from_binary, offsets_of
 
 # The characters that separate words, as the inside of a character class.
 SEPARATORS = r"\x20\x09-\x0D"
 
+# Longer words are hashed one by one, and not all together eight bytes at a time.
+_SHORT_WORD_BYTES = 32
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in one array, and the offsets at which each text's words start."""
@@ -26,3 +29,32 @@ def hash_words(words: pa.Array) -> np.ndarray:
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return hashes[encoded.indices.to_numpy()]
+
+
+def hash_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the offsets at which each text's words start.
+
+    The hashes are read straight from the texts' bytes. They are not those of ``hash_words``.
+    """
+    content, offsets = from_binary(pc.binary_join_element_wise(" ", texts, " " * 8, ""))
+    space = (content == 0x20) | (content - np.uint8(0x09) <= 0x0D - 0x09)
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eight_bytes = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+
+    hashes, rows = lengths.astype(np.uint64), np.arange(len(starts))
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        left = lengths[rows] - done
+        beyond = (64 - 8 * left.clip(max=8)).view(np.uint64)
+        hashes[rows] = mix(mix(hashes[rows]) + (eight_bytes[starts[rows] + done] << beyond))
+        rows = rows[left > 8]
+    long_words = (content[start : start + size] for start, size in zip(starts[rows], lengths[rows]))
+    hashes[rows] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers, one to one. The constants are those of SplitMix64."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
