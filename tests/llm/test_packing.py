@@ -1,6 +1,7 @@
 """Every token lands in exactly one place, with little padding."""
 
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate, product
 from zlib import crc32
 
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import packed, sample_texts, unpacked, with_clashes
-from ticketmill.llm.cutting_stock import best_patterns, plan_patterns
+from ticketmill.llm.cutting_stock import _Program, best_patterns, plan_cuts, plan_patterns
 from ticketmill.llm.packing import assemble_sequences, pack
 from ticketmill.llm.queries import packed_pieces
 from ticketmill.llm.tokenization import tokenizer_file
@@ -49,10 +50,39 @@ def test_the_knapsack_finds_the_best_pattern_for_each_length():
 def test_generated_columns_beat_the_greedy_start():
     # Longest first needs 11,000 sequences here, although 9,000 can be filled exactly.
     demand = {51: 6000, 27: 6000, 26: 6000, 23: 12_000}
-    assert sum(plan_patterns(demand, 100, max_pricings=0).values()) >= 11_000
+    assert _Program(*map(np.array, zip(*demand.items())), 100).cost >= 11_000
     assert sum(plan_patterns(demand, 100).values()) <= 9001
 
 
+@pytest.mark.parametrize("seed", range(25))
+def test_plans_are_as_short_as_exhaustive_search_makes_them(seed):
+    dice = np.random.default_rng(seed)
+    lengths, counts = dice.choice(range(5, 26), 4, replace=False), dice.integers(1, 7, 4)
+    patterns = [p for p in product(range(7), repeat=4) if 0 < lengths @ p <= 30]
+
+    @cache
+    def fewest(left):
+        rests = (tuple(n - m for n, m in zip(left, pattern)) for pattern in patterns)
+        return min((1 + fewest(rest) for rest in rests if min(rest) >= 0), default=0)
+
+    best = fewest(tuple(counts.tolist()))
+    for times in 1, 1000:
+        demand = dict(zip(lengths.tolist(), (times * counts).tolist()))
+        assert sum(plan_patterns(demand, 30).values()) <= times * best + (times > 1)
+
+
+@pytest.mark.parametrize("demand", [{513: 10**9}, {1000: 999, 700: 50}, {342: 10**6, 5: 9}])
+def test_cuts_make_a_tight_plan_possible(demand):
+    cuts, after = plan_cuts(plan_patterns(demand, 1024), 1024, 0.005), Counter(demand)
+    for parts, times in cuts.items():
+        after[sum(parts)] -= times
+        for part in parts:
+            after[part] += times
+    assert min(after.values()) >= 0
+    tokens = sum(length * times for length, times in demand.items())
+    assert sum(plan_patterns(+after, 1024).values()) <= 1.0052 * tokens / 1024 + 1
+
+
 @pytest.mark.parametrize("most", [1, 5, 10**9])
 def test_a_plan_places_exactly_the_demand(most):
     dice = np.random.default_rng(most)

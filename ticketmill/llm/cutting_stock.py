@@ -6,8 +6,10 @@ its size depends on the capacity alone and not on the number of pieces. Patterns
 a knapsack over the program's dual prices finds those that would improve it.
 """
 
+import math
 from bisect import bisect_left, insort
 from collections import Counter
+from itertools import count
 
 import numpy as np
 
@@ -21,12 +23,13 @@ _SMOOTHING = 0.9
 
 
 def plan_patterns(
-    demand: dict[int, int], capacity: int, tolerance: float = 1e-4, max_pricings: int = 60
+    demand: dict[int, int], capacity: int, tolerance: float = 1e-4
 ) -> dict[Pattern, int]:
     """How many sequences to fill by each pattern, placing exactly ``demand[length]`` pieces.
 
-    The search ends when the program is provably within ``tolerance`` or half a sequence of its
-    optimum. Ending earlier, after ``max_pricings``, costs padding but loses no piece.
+    The search ends only on a proof: that no pattern improves the program, that it is within
+    ``tolerance`` or half a sequence of its optimum, or that no plan beats the rounded one by more
+    than one sequence.
     """
     if not demand:
         return {}
@@ -37,18 +40,56 @@ def plan_patterns(
     program = _Program(lengths, counts, capacity)
     # Prices at which no pattern is worth more than a sequence bound the optimum from below.
     safe_prices, smoothing = lengths / capacity, _SMOOTHING
-    for pricing in range(1, max_pricings + 1):
+    for pricing in count(1):
         prices = smoothing * safe_prices + (1 - smoothing) * program.prices
         candidates = best_patterns(lengths, prices, capacity)
         safe_prices = max(safe_prices, prices / (candidates @ prices).max(), key=counts.dot)
-        if program.cost - counts @ safe_prices <= max(0.5, tolerance * program.cost):
+        least = counts @ safe_prices
+        if program.cost - least <= max(0.5, tolerance * program.cost):
             break
-        smoothing = _SMOOTHING if program.improve(candidates) else max(0, 3 * smoothing - 2)
+        improved = program.improve(candidates)
+        if not improved and not smoothing:
+            break
+        smoothing = _SMOOTHING if improved else max(0, 3 * smoothing - 2)
         if pricing % _PRICINGS_PER_INVERSION == 0:
             program.invert()
+            plan = _make_whole(program.patterns, program.usage, lengths, counts, capacity)
+            if sum(plan.values()) <= math.ceil(least - _EPSILON) + 1:
+                return plan
     return _make_whole(program.patterns, program.usage, lengths, counts, capacity)
 
 
+def plan_cuts(plan: dict[Pattern, int], capacity: int, max_padding: float) -> dict[Pattern, int]:
+    """How many pieces to cut into which parts, so that a plan within ``max_padding`` exists.
+
+    As few of the emptiest sequences as that takes are poured into the gaps of the others. So there
+    is no cut if the plan is tight enough, or if no plan could have fewer sequences.
+    """
+    tokens = sum(times * sum(pattern) for pattern, times in plan.items())
+    allowed = max(-(-tokens // capacity), int(tokens * (1 + max_padding)) // capacity)
+    surplus, gaps, loose = max(0, sum(plan.values()) - allowed), Counter(), Counter()
+    for pattern in sorted(plan, key=sum):
+        emptied = min(surplus, plan[pattern])
+        surplus -= emptied
+        gaps[capacity - sum(pattern)] += plan[pattern] - emptied
+        for length in pattern:
+            loose[length,] += emptied
+
+    # The last part of a loose piece is what has found no gap yet.
+    cuts = Counter()
+    while loose := +loose:
+        parts, gap = max(loose, key=lambda parts: parts[-1]), max(+gaps)
+        times, (*placed, rest) = min(loose[parts], gaps[gap]), parts
+        loose[parts] -= times
+        gaps[gap] -= times
+        if rest > gap:
+            loose[(*placed, gap, rest - gap)] += times
+        else:
+            gaps[gap - rest] += times
+            cuts[parts] += times
+    return {parts: times for parts, times in cuts.items() if len(parts) > 1}
+
+
 def best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each length, the pattern of highest total price that holds it, as a row of counts."""
     price_of = np.zeros(capacity + 1)
@@ -144,10 +185,16 @@ def _make_whole(
             plan[tuple(np.repeat(lengths, pattern).tolist())] += times
             left -= times * pattern
 
-    sequences: list[tuple[int, Pattern]] = []
+    by_room = sorted((capacity - sum(pattern), pattern) for pattern in plan)
     for length in np.repeat(lengths, left).tolist():
-        tightest = bisect_left(sequences, (length,))
-        room, pieces = sequences.pop(tightest) if tightest < len(sequences) else (capacity, ())
-        insort(sequences, (room - length, (*pieces, length)))
-    plan.update(pieces for _, pieces in sequences)
+        room, pieces = capacity, ()
+        if (tightest := bisect_left(by_room, (length,))) < len(by_room):
+            room, pieces = by_room[tightest]
+            plan[pieces] -= 1
+            if not plan[pieces]:
+                del plan[pieces], by_room[tightest]
+        fuller = (*pieces, length)
+        if fuller not in plan:
+            insort(by_room, (room - length, fuller))
+        plan[fuller] += 1
     return dict(sorted(plan.items(), reverse=True))

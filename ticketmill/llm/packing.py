@@ -7,13 +7,14 @@ bounded share of them.
 """
 
 from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.cutting_stock import Pattern, plan_patterns
+from ticketmill.llm.cutting_stock import Pattern, plan_cuts, plan_patterns
 from ticketmill.llm.ragged import TOKEN_ID
 from ticketmill.llm.tasks import stage
 
@@ -41,36 +42,24 @@ def pack(
     """Pack ``(doc_id, ids)``: the columns of ``cut_pieces``, a ``sequence_id`` and an ``offset``.
 
     Sequences are counted from 0 and have no gaps. If whole pieces would leave a greater share than
-    ``max_padding`` empty, as when very many are a little over half a sequence long, the emptiest
-    patterns are laid end to end and cut once more where a sequence ends.
+    ``max_padding`` empty, as when very many are a little over half a sequence long, some are cut
+    into parts that fit the gaps, and the program is solved again for the new histogram.
 
     Every row with ids is packed, also a repeated one and one without a ``doc_id``; other columns
     are ignored. The result does not depend on how the input is partitioned. However many pieces
     have one length, they are ranked in groups of about ``group_rows`` or two millionths of all.
     """
     pieces = stage(cut_pieces(tokenized, capacity))
-    demand = dict(pieces.groupBy("length").count().collect())
+    demand = _histogram(pieces)
     plan = plan_patterns(demand, capacity)
-    slots = pieces.sparkSession.createDataFrame(_slots(plan, _strides(plan, capacity, max_padding)))
-    fits = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
-    position = """first_position + (rank - first_rank) DIV copies * stride
-        + (rank - first_rank) % copies * length AS position"""
-    room = f"least(length, {capacity} - position % {capacity})"
-    return (
-        _rank_within_length(pieces, demand, group_rows)
-        .join(F.broadcast(slots), fits)
-        .selectExpr("*", position)
-        .selectExpr("*", f"stack(2, 0L, {room}, {room}, length - {room}) AS (skipped, taken)")
-        .where("taken > 0")
-        .selectExpr(
-            "doc_id",
-            "start + skipped AS start",
-            "taken AS length",
-            "doc_tokens",
-            f"substring(ids, int(skipped) * {_ID_BYTES} + 1, int(taken) * {_ID_BYTES}) AS ids",
-            f"(position + skipped) DIV {capacity} AS sequence_id",
-            f"(position + skipped) % {capacity} AS offset",
-        )
+    if cuts := plan_cuts(plan, capacity, max_padding):
+        pieces = _cut_again(pieces, demand, cuts, group_rows)
+        demand = _histogram(pieces)
+        plan = plan_patterns(demand, capacity)
+    return _join_ranks(_rank_within_length(pieces, demand, group_rows), _slots(plan)).selectExpr(
+        *pieces.columns,
+        "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
+        "first_offset + (rank - first_rank) % copies * length AS offset",
     )
 
 
@@ -107,27 +96,53 @@ def _rank_within_length(pieces: DataFrame, demand: dict[int, int], group_rows: i
     )
 
 
-def _strides(plan: dict[Pattern, int], capacity: int, max_padding: float) -> dict[Pattern, int]:
-    """The tokens that each use of a pattern takes up: a whole sequence, or only its own length."""
-    padding = {pattern: times * (capacity - sum(pattern)) for pattern, times in plan.items()}
-    tokens = capacity * sum(plan.values()) - sum(padding.values())
-    excess, strides = sum(padding.values()) - max(capacity - 1, max_padding * tokens), {}
-    for pattern in sorted(plan, key=sum):
-        strides[pattern] = sum(pattern) if excess > 0 else capacity
-        excess -= padding[pattern]
-    return strides
+def _histogram(pieces: DataFrame) -> dict[int, int]:
+    return dict(pieces.groupBy("length").count().collect())
 
 
-def _slots(plan: dict[Pattern, int], strides: dict[Pattern, int]) -> pa.Table:
+def _cut_again(
+    pieces: DataFrame, demand: dict[int, int], cuts: dict[Pattern, int], group_rows: int
+) -> DataFrame:
+    """Replace the first pieces of each length by their parts. Other lengths are not moved."""
+    rows, ranks = [], Counter()
+    for parts, times in cuts.items():
+        length, first = sum(parts), ranks[sum(parts)]
+        ranks[length] += times
+        places = zip(accumulate(parts, initial=0), parts)
+        rows += [(length, first, first + times, *place) for place in places]
+    rows += [(length, first, demand[length], 0, length) for length, first in ranks.items()]
+    affected = F.col("length").isin(*ranks)
+    ranked = _rank_within_length(pieces.where(affected), demand, group_rows)
+    shorter = _join_ranks(ranked, _rank_table(rows, "skipped", "taken")).selectExpr(
+        "doc_id",
+        "start + skipped AS start",
+        "taken AS length",
+        "doc_tokens",
+        f"substring(ids, int(skipped) * {_ID_BYTES} + 1, int(taken) * {_ID_BYTES}) AS ids",
+    )
+    return pieces.where(~affected).union(stage(shorter))
+
+
+def _slots(plan: dict[Pattern, int]) -> pa.Table:
     """For each pattern and each of its lengths, the ranks that it takes and where they go."""
-    rows, ranks, start = [], Counter(), 0
-    for pattern in sorted(plan, key=strides.get, reverse=True):
-        position = start
+    rows, ranks, sequence = [], Counter(), 0
+    for pattern, times in plan.items():
+        offset = 0
         for length, copies in Counter(pattern).items():
             first = ranks[length]
-            ranks[length] += plan[pattern] * copies
-            rows.append((length, first, ranks[length], copies, position, strides[pattern]))
-            position += length * copies
-        start += plan[pattern] * strides[pattern]
-    names = ["slot_length", "first_rank", "end_rank", "copies", "first_position", "stride"]
+            ranks[length] += times * copies
+            rows.append((length, first, ranks[length], copies, sequence, offset))
+            offset += length * copies
+        sequence += times
+    return _rank_table(rows, "copies", "first_sequence", "first_offset")
+
+
+def _rank_table(rows: list[tuple], *more: str) -> pa.Table:
+    names = ["ranked_length", "first_rank", "end_rank", *more]
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names=names)
+
+
+def _join_ranks(ranked: DataFrame, ranges: pa.Table) -> DataFrame:
+    """Give each piece the rows of a ``_rank_table``, whose size depends on the capacity alone."""
+    fits = F.expr("length = ranked_length AND rank >= first_rank AND rank < end_rank")
+    return ranked.join(F.broadcast(ranked.sparkSession.createDataFrame(ranges)), fits)
