@@ -1,17 +1,49 @@
 """Rules and path templates. All addresses are made up for the test."""
 
+import math
+import random
+from collections import defaultdict
+
 import pytest
 
 from tests.comparing import assert_matches_definition, assert_same_rows, rows_of
 from tests.llm.corpus import with_clashes
 from ticketmill.llm.queries import URL_RULES, url_verdicts
-from ticketmill.llm.url_filter import Rule, TemplateSettings, apply_rules, judge_urls
+from ticketmill.llm.url_filter import Rule, apply_rules, judge_urls
 
 
 def pages(spark, urls):
     return spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").coalesce(2)
 
 
+def plain_purities(examples, depth=0):
+    """The purity of each ``(path, bad)`` of one branch, by recursion. Digits are identifiers."""
+
+    def labels(some):
+        return [bad for _, bad in some if bad is not None]
+
+    ended = [example for example in examples if len(example[0]) == depth]
+    purity = (sum(labels(ended)) + 0.8) / (len(labels(ended)) + 4)
+    by_segment, pools, branches = defaultdict(list), defaultdict(list), defaultdict(list)
+    for path, bad in examples:
+        if len(path) > depth:
+            by_segment["*" if path[depth].isdigit() else path[depth]].append((path, bad))
+    for own in map(labels, by_segment.values()):
+        if len(own) >= 5:
+            pools[2 * sum(own) > len(own)].append(own)
+    for segment, some in by_segment.items():
+        own, branch = labels(some), segment if len(some) >= 5 else "*"
+        if len(own) >= 5 and len(pool := pools[2 * sum(own) > len(own)]) > 1:
+            rate = sum(map(sum, pool)) / sum(map(len, pool))
+            if abs(sum(own) - rate * len(own)) - 0.5 <= 2 * math.sqrt(len(own) * rate * (1 - rate)):
+                branch = id(pool)
+        branches[branch] += some
+    purities = {path: purity for path, _ in ended}
+    for some in branches.values():
+        purities |= plain_purities(some, depth + 1)
+    return purities
+
+
 def test_the_longest_fitting_rule_wins(spark):
     cases = {
         "http://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/"),
@@ -62,7 +94,7 @@ def test_templates_generalize_merge_and_stay_with_their_host(spark):
         ("/forum/*", "allow", pytest.approx(7.8 / 16)),
         ("/story/*.html", "allow", pytest.approx(1.8 / 44)),
         ("/cart/*", "allow", pytest.approx(3.8 / 7)),
-        ("/*/*/*", "allow", pytest.approx(0.2)),
+        ("/**", "allow", pytest.approx(0.2)),
     ]
 
 
@@ -73,18 +105,45 @@ def test_branches_with_mixed_labels_are_followed_to_any_depth(spark):
     labelled = spark.createDataFrame(labelled, "url string, bad boolean").coalesce(2)
     judged = judge_urls(pages(spark, [url.format(99) for url in patterns]), labelled=labelled)
     assert [(row.template, row.verdict) for row in judged.orderBy("page_id").collect()] == [
-        ("/a/b/c/d/e/f/spam/**", "block"),
-        ("/a/b/c/d/e/f/docs/**", "allow"),
-        ("/a" * 300 + "/*/x/spam/**", "block"),
-        ("/a" * 300 + "/*/x/docs/**", "allow"),
+        ("/a/b/c/d/e/f/spam/*", "block"),
+        ("/a/b/c/d/e/f/docs/*", "allow"),
+        ("/a" * 300 + "/*/x/spam/*", "block"),
+        ("/a" * 300 + "/*/x/docs/*", "allow"),
     ]
 
 
+def test_the_tree_is_that_of_plain_recursion(spark):
+    dice, examples = random.Random(2), []
+    for _ in range(1500):
+        segments = [dice.choice(["a", "a", "b", "c", "7", f"r{dice.random()}"]) for _ in range(4)]
+        path = tuple(segments[: dice.randint(0, 4)])
+        bad = dice.random() < 0.1 + 0.8 * ("b" in path)
+        examples.append((path, None if "c" in path[:2] else bad))
+    urls = [("http://a.example/" + "/".join(path), bad) for path, bad in examples]
+    labelled = spark.createDataFrame(urls, "url string, bad boolean").coalesce(2)
+    judged = judge_urls(pages(spark, [url for url, _ in urls[:500]]), labelled=labelled)
+    expected = plain_purities(examples + [(path, None) for path, _ in examples[:500]])
+    purities = [row.purity for row in judged.orderBy("page_id").collect()]
+    assert purities == pytest.approx([expected[path] for path, _ in examples[:500]])
+
+
+def test_labels_in_the_folder_block_their_branch_alone_at_any_depth(spark, tmp_path):
+    stems = [f"http://d{depth}.example" + "/a" * (depth - 1) for depth in (2, 6, 7, 300)]
+    spam = [(f"{stem}/spam/{n}", True) for stem in stems for n in range(20)]
+    labelled = spark.createDataFrame(spam, "url string, bad boolean")
+    labelled.write.parquet(str(tmp_path / "url_labels.parquet"))
+    urls = [f"{stem}/{kind}/{n}" for stem in stems for kind in ("spam", "docs") for n in range(40)]
+    pages(spark, urls).write.parquet(str(tmp_path / "pages.parquet"))
+    judged = url_verdicts(spark, str(tmp_path)).orderBy("page_id").collect()
+    expected = [(None, "block" if "spam" in url else "allow") for url in urls]
+    assert [(row.rule, row.verdict) for row in judged] == expected
+
+
 def test_odd_rows_and_empty_tables(spark):
     deep = "http://a.net" + "/fr" * 20_000
     rows = [(1, None), (2, ""), (None, "http://"), (3, deep), (3, deep)]
     odd = with_clashes(spark.createDataFrame(rows, "page_id long, url string"))
-    judged = judge_urls(odd, URL_RULES, settings=TemplateSettings(depth=1))
+    judged = judge_urls(odd, URL_RULES)
     assert_same_rows(
         judged.select("page_id", "host", "verdict").collect(),
         [(1, "", "allow"), (2, "", "allow"), (None, "", "allow"), *[(3, "a.net", "block")] * 2],

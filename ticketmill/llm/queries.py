@@ -21,7 +21,7 @@ from ticketmill.llm.url_filter import Rule, judge_urls
 from ticketmill.llm.words import SEPARATORS
 from ticketmill.operators.joins import filter_by_keys
 from ticketmill.scratch import application_folder
-from ticketmill.sources.datasets import read_table
+from ticketmill.sources.datasets import has_table, read_table
 
 SEQUENCE_TOKENS = 1024
 SHINGLE_WORDS = 3
@@ -88,8 +88,14 @@ def token_file_checksums(
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by ``URL_RULES`` or by templates learned from their verdicts."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Allow or block every page, by ``URL_RULES`` or else by its path template.
+
+    Templates learn from the rules' verdicts, and from the table ``url_labels`` (``url``, ``bad``)
+    if the folder has one. Without it they can only extend a rule to a branch of the same shape.
+    """
+    has_labels = has_table(spark, data_dir, "url_labels")
+    labelled = read_table(spark, data_dir, "url_labels") if has_labels else None
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, labelled)
 
 
 def packed_pieces(

@@ -5,8 +5,8 @@ identifiers or are rare become wildcards, and sibling branches whose labels do n
 significantly are merged, so that their subtrees pool their evidence. A path through the resulting
 tree is a template, and it is rejected when its smoothed share of bad URLs is high.
 
-The tree has no greatest depth. Below the first few levels, it grows where a branch has enough URLs
-and both kinds of label; the rest of any other path is one wildcard, ``**``.
+The tree has no greatest depth, and the same rules hold at every level. Only a branch without any
+label is not divided, as all its parts would have the same purity: its rest is one wildcard, ``**``.
 """
 
 from collections.abc import Sequence
@@ -47,8 +47,6 @@ class TemplateSettings:
 
     # A segment that fewer URLs have at its place in the tree becomes a wildcard.
     min_support: int = 5
-    # All branches are followed to this depth, and those with mixed labels beyond it.
-    depth: int = 6
     # Branches with this many labels may be merged, if they are within this many standard errors.
     min_labels: int = 5
     max_deviation: float = 2.0
@@ -113,13 +111,11 @@ def learn_templates(examples: DataFrame, settings: TemplateSettings) -> DataFram
     )
     shapes, measured = measuring(shapes, unfinished="count_if(size(shape) > 0)", count="count(*)")
     shapes = materialize(shapes).selectExpr("*", "'' AS template", "0 AS level")
-    count, unfinished, depth = measured.get["count"], measured.get["unfinished"], 0
+    count, unfinished = measured.get["count"], measured.get["unfinished"]
     while unfinished:
-        if depth >= settings.depth:
-            shapes, unfinished = _skip_to_forks(shapes, count, settings)
+        shapes, unfinished = _skip_to_forks(shapes, count, settings)
         if unfinished:
             shapes, unfinished = _descend(shapes, count, settings)
-        depth += 1
     expected_bad = settings.prior * settings.prior_weight
     purity = f"(sum(bad) + {expected_bad}D) / (sum(labelled) + {settings.prior_weight}D) AS purity"
     purities = shapes.groupBy("host", "template").agg(F.expr(purity))
@@ -129,36 +125,30 @@ def learn_templates(examples: DataFrame, settings: TemplateSettings) -> DataFram
 def _skip_to_forks(
     shapes: DataFrame, count: int, settings: TemplateSettings
 ) -> tuple[DataFrame, int]:
-    """End the branches without support or mixed labels, and move the others to their next fork.
+    """End the branches without labels, and move the others to their next fork.
 
-    Up to there, each segment is either common to all URLs of the branch or too rare to be named,
-    so a stretch of any length takes one step.
+    Up to there, each segment is either common to all URLs of the branch that go so far, or too rare
+    to be named. So a stretch of any length takes one step.
     """
     node = ["host", "template"]
-    deep = shapes.where(_UNFINISHED)
-    mixed = (
-        deep.groupBy(*node)
-        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        .where(f"urls >= {settings.min_support} AND bad > 0 AND bad < labelled")
-        .selectExpr(*node, "urls AS all_urls")
-    )
-    frequent = (
-        deep.selectExpr(*node, "urls", "level", "posexplode(shape) AS (place, segment)")
+    segments = (
+        shapes.where(_UNFINISHED)
+        .selectExpr(*node, "urls", "labelled", "level", "posexplode(shape) AS (place, segment)")
         .where("place >= level")
         .groupBy(*node, "place", "segment")
-        .agg(F.sum("urls").alias("urls"))
-        .where(f"urls >= {settings.min_support}")
-        .groupBy(*node, "place")
-        .agg(F.max("urls").alias("urls"))
+        .agg(F.expr("sum(urls) AS urls"), F.expr("sum(labelled) AS labelled"))
     )
-    forks = (
-        mixed.join(frequent, node, "left")
-        .groupBy(*node)
-        .agg(
-            F.expr("min(place) FILTER (WHERE urls < all_urls) AS fork"),
-            F.expr("collect_list(place) FILTER (WHERE urls = all_urls) AS common"),
-        )
+    places = segments.groupBy(*node, "place").agg(
+        F.expr(f"max(urls) >= {settings.min_support} AS named"),
+        F.expr("count(*) > 1 AS varies"),
+        F.expr("sum(labelled) AS labelled"),
+    )
+    forks = places.groupBy(*node).agg(
+        F.expr("min(place) FILTER (WHERE named AND varies) AS fork"),
+        F.expr("collect_list(place) FILTER (WHERE named AND NOT varies) AS common"),
+        F.expr("max(labelled) AS labels"),
     )
+    forks = forks.where("labels > 0")
     end = "least(fork, size(shape))"
     stretch = f"""array_join(transform(slice(shape, level + 1, {end} - level),
         (segment, n) -> concat('/', if(array_contains(common, level + n), segment, '*'))), '')"""
