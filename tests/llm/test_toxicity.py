@@ -1,11 +1,16 @@
 """Features by hand, and accuracy on held-out documents. The insults are made up for the test."""
 
+import math
+import random
+import re
+from collections import Counter, defaultdict
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.comparing import rows_of
-from tests.llm.corpus import odd_rows, prose, sample_labels, table, with_clashes
+from tests.llm.corpus import odd_rows, prose, sample_labels, table, with_clashes, words_of
 from ticketmill.llm import toxicity
 from ticketmill.llm.queries import HELD_OUT, toxicity_scores
 from ticketmill.llm.toxicity_features import FEATURES, Lexicon, describe
@@ -15,6 +20,92 @@ from ticketmill.sources.tables import Table
 LABELS = "doc_id long, toxic int"
 
 
+def plain_words(text):
+    """For each ASCII word: itself, its core without punctuation, its disguise and its terms."""
+    for word in words_of(text):
+        core = word.strip("!,.*")
+        form = core.lower()
+        if disguised := bool(re.search(r"[a-z][013457@$]|[013457@$][a-z]|[a-z][*._]+[a-z]", form)):
+            form = form.translate(str.maketrans("013457@$", "oieastas", "._"))
+        yield word, core, disguised, [form, *(f"{form[:n]} " for n in (4, 5, 7))]
+
+
+def plain_features(text, evidence):
+    words, features = list(plain_words(text)), []
+    by_word = [evidence.get(terms[0], 0) for *_, terms in words]
+    by_stem = [max(evidence.get(stem, 0) for stem in terms[1:]) for *_, terms in words]
+    size = len(words) or 1
+    for found in by_word, by_stem:
+        features += [sum(value >= tier for value in found) / size for tier in (4, 8, 16)]
+        features.append(max(found, default=0))
+    you = [n for n, (*_, terms) in enumerate(words) if terms[0] in ("you", "your", "du")]
+    rude = [n for n, pair in enumerate(zip(by_word, by_stem)) if max(pair) >= 8]
+    return features + [
+        len(you) / size,
+        max((1 / max(1, abs(n - m)) for n in you for m in rude), default=0),
+        sum(core.isupper() and len(core) > 1 for _, core, *_ in words) / size,
+        sum(core != word for word, core, *_ in words) / size,
+        sum("!" in word for word, *_ in words) / size,
+        sum(disguised for _, _, disguised, _ in words) / size,
+        math.log1p(len(words)),
+    ]
+
+
+def plain_isotonic(pairs):
+    """The fitted value of each raw score, by pooling adjacent violators."""
+    labels, pools = defaultdict(list), []
+    for raw, label in sorted(pairs):
+        labels[raw].append(label)
+    for raw, pooled in labels.items():
+        raws = [raw]
+        while pools and np.mean(pools[-1][1]) > np.mean(pooled):
+            raws, pooled = (earlier + own for earlier, own in zip(pools.pop(), (raws, pooled)))
+        pools.append((raws, pooled))
+    return {raw: np.mean(pooled) for raws, pooled in pools for raw in raws}
+
+
+def test_features_are_those_of_a_loop_over_the_words():
+    evidence = {"idiot": 20.0, "dolt": 9.0, "zorg ": 5.0, "zorglin ": 17.0}
+    spellings = "you YOUR, du idiot 1d.10t!! Dolt. zorgs ZORGLING! d*lt fine day I ... 42".split()
+    dice = random.Random(4)
+    texts = [" ".join(dice.choices(spellings, k=dice.randint(0, 9))) for _ in range(300)]
+    lexicon = Lexicon(pa.array(evidence), np.array([[value] for value in evidence.values()]))
+    features = describe(pa.array(texts), lexicon, np.zeros(len(texts), int))
+    expected = np.array([plain_features(text, evidence) for text in texts])
+    assert np.column_stack([features[name] for name in FEATURES]) == pytest.approx(expected)
+
+
+def test_lexicon_and_calibration_are_those_of_plain_counting(spark):
+    rows = [(n, prose(n, 12) + " zorgul" * (n % 4 == 0)) for n in range(300)]
+    toxic = {n: int((n % 4 == 0) != (n % 11 == 0)) for n, _ in rows}
+    documents, labels = table(spark, rows), spark.createDataFrame(toxic.items(), LABELS)
+    model = toxicity.train(documents, labels)
+
+    uses = [(t, toxic[n]) for n, text in rows for t in {t for w in plain_words(text) for t in w[3]}]
+    counts, expected = Counter(uses), dict.fromkeys(toxicity.INSULTS, 16)
+    for term, seen in Counter(term for term, _ in uses).items():
+        if counts[term, 1] >= max(2, 0.75 * seen):
+            rates = zip((counts[term, 1], counts[term, 0]), (model.base_rate, 1 - model.base_rate))
+            expected[term] = sum(n * math.log(n / seen / rate) for n, rate in rates if n)
+    learned = zip(model.lexicon.terms.to_pylist(), model.lexicon.evidence[:, 0])
+    assert {term: value for term, value in learned if value} == pytest.approx(expected, rel=1e-5)
+
+    examples = toxicity._deal_folds(toxicity._choose_examples(documents, labels, 300, 2**20))
+    editions = toxicity._learn_lexicon(examples, model.base_rate)
+    described = toxicity._as_vectors(toxicity._describe(examples.where("fold = 0"), editions))
+    scored = model.calibration.transform(toxicity._with_raw_score(model.trees, described)).collect()
+    assert Counter(row.toxic for row in scored) == {0: 43, 1: 18}
+    fitted = plain_isotonic([(row.raw, row.toxic) for row in scored])
+    assert [row.calibrated for row in scored] == pytest.approx([fitted[row.raw] for row in scored])
+
+
+@pytest.mark.parametrize("toxic", [1, 2])
+def test_even_very_few_examples_are_calibrated(spark, toxic):
+    documents = table(spark, [(n, prose(n, 9) + " idiot" * (n < toxic)) for n in range(toxic + 2)])
+    model = toxicity.train(documents, documents.selectExpr("doc_id", f"doc_id < {toxic} AS toxic"))
+    assert set(model.calibration.predictions) == {0, 1}
+
+
 def test_features_by_hand():
     lexicon = Lexicon(pa.array(["idiot", "zorg "]), np.array([[20.0, 0], [5, 0]]))
     texts = pa.array(["YOU total 1d.10t!! Zorgling", "", "idiot", "you", "idiot"])

@@ -33,7 +33,7 @@ INSULTS = """
     asshole bastard bitch cretin dumbass idiot imbecile jackass loser moron scum scumbag stupid
 """.split()
 
-# Labelled documents are dealt to folds. Fold 0 calibrates, the others grow the trees.
+# The examples of each class are dealt to folds in turn. Fold 0 calibrates, the others grow the trees.
 _FOLDS = 5
 # The share of a term's documents that must be toxic for it to enter the lexicon.
 _LEAST_PURITY = 0.75
@@ -61,8 +61,6 @@ class ToxicityModel:
         if self.trees is None:
             return rows.select("doc_id", F.lit(self.base_rate).alias("score"))
         scored = _with_raw_score(self.trees, _as_vectors(_describe(rows, self.lexicon)))
-        if self.calibration is None:
-            return scored.selectExpr("doc_id", "raw AS score")
         return self.calibration.transform(scored).selectExpr(
             "doc_id", f"calibrated + {_RAW_SHARE}D * (raw - calibrated) AS score"
         )
@@ -81,15 +79,16 @@ def train(
     Labelled documents are taken whole, in the order of a hash of their id, up to ``max_rows`` of
     them and ``max_bytes`` of text. That also bounds the lexicon, which is broadcast. A null label
     or id is no label, and a document with both labels counts as toxic. Copies of a text count once.
+
+    Scores are always calibrated: on a fifth of each class, which the trees have not seen. Only if
+    a class has a single example, which cannot serve both, do trees and calibration share all.
     """
-    examples = _choose_examples(documents, labels, max_rows, max_bytes)
-    sizes = np.zeros((_FOLDS, 2))
-    for fold, toxic, count in examples.groupBy("fold", "toxic").count().collect():
-        sizes[fold, toxic] = count
-    base_rate = float((sizes[:, 1].sum() + 0.1) / (sizes.sum() + 1))
+    examples = _deal_folds(_choose_examples(documents, labels, max_rows, max_bytes))
+    sizes = np.array(examples.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
+    base_rate = float((sizes[1] + 0.1) / (sizes.sum() + 1))
     lexicon = _learn_lexicon(examples, base_rate)
     whole = Lexicon(lexicon.terms, lexicon.evidence[:, _FOLDS:])
-    if not sizes.sum(axis=0).all():
+    if not sizes.all():
         return ToxicityModel(whole, None, None, base_rate)
 
     # A fixed layout makes the trees independent of how the input was partitioned.
@@ -100,11 +99,10 @@ def train(
     boosting = GBTClassifier(
         labelCol="toxic", maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, maxBins=64, seed=0
     )
-    if not (sizes[0].all() and sizes[1:].sum(axis=0).all()):
-        return ToxicityModel(whole, boosting.fit(described), None, base_rate)
-    trees = boosting.fit(described.where("fold > 0"))
+    growing, calibrating = ("fold > 0", "fold = 0") if sizes.min() > 1 else ("true", "true")
+    trees = boosting.fit(described.where(growing))
     isotonic = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="calibrated")
-    calibration = isotonic.fit(_with_raw_score(trees, described.where("fold = 0")))
+    calibration = isotonic.fit(_with_raw_score(trees, described.where(calibrating)))
     return ToxicityModel(whole, trees, calibration, base_rate)
 
 
@@ -117,7 +115,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 def _choose_examples(
     documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> DataFrame:
-    """``(doc_id, text, toxic, fold)`` for the distinct texts that are learned from."""
+    """``(doc_id, text, toxic, digest)`` for the distinct texts that are learned from."""
     sample = (
         labels.selectExpr("bigint(doc_id) AS doc_id", "int(int(toxic) <> 0) AS toxic")
         .dropna()
@@ -131,7 +129,7 @@ def _choose_examples(
         .join(F.broadcast(sample), "doc_id")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
-        .selectExpr("*", f"int(pmod(xxhash64(text), {_FOLDS})) fold", "octet_length(text) size")
+        .selectExpr("*", "xxhash64(text) AS digest", "octet_length(text) AS size")
     )
     examples = stage(sized_for(distinct, max_rows))
     draws = examples.groupBy(F.xxhash64("doc_id").alias("draw")).agg(F.sum("size").alias("size"))
@@ -140,6 +138,13 @@ def _choose_examples(
     return examples.where(F.xxhash64("doc_id") < int(beyond[0])) if len(beyond) else examples
 
 
+def _deal_folds(examples: DataFrame) -> DataFrame:
+    """Add a ``fold``. The window and the broadcast hold a few numbers for each bounded example."""
+    turn = "row_number() OVER (PARTITION BY toxic ORDER BY digest) - 1"
+    folds = materialize(examples.selectExpr("digest", f"({turn}) % {_FOLDS} AS fold"))
+    return examples.join(F.broadcast(folds), "digest")
+
+
 def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
     """One edition per fold, learned from the other folds, and a last one learned from all."""
     counts = map_batches(examples, _count_terms, "term string, fold int, toxic long, seen long")
