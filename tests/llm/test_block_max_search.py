@@ -1,11 +1,13 @@
 """Pruned search against scoring every pair."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_definition, assert_same_rows, rows_of
 from tests.llm.corpus import with_clashes
-from ticketmill.llm.block_max_search import BlockIndex, quantize, top_k
+from ticketmill.llm import block_max_search
+from ticketmill.llm.block_max_search import BlockIndex, ShardedIndex, quantize, top_k
 from ticketmill.llm.queries import nearest_embeddings
 
 VECTORS = "vec_id long, vector array<long>"
@@ -28,7 +30,7 @@ def test_results_are_exact_with_ties_and_large_numbers(spark, magnitude):
     vectors[::3] = vectors[0]
     rows = list(zip(range(-900, 1200, 3), vectors.tolist()))
     candidates, queries = (spark.createDataFrame(some, VECTORS) for some in (rows, rows[::20]))
-    hits = top_k(queries, candidates, 4, block_size=3, shard_rows=60, group_rows=15)
+    hits = top_k(queries, candidates, 4, block_size=3, shard_rows=60)
     assert_same_rows(hits.collect(), every_pair(rows[::20], rows, 4))
 
 
@@ -44,6 +46,19 @@ def test_blocks_that_cannot_matter_are_not_scored():
     assert index.blocks_scored <= 0.05 * 20 * 100
 
 
+@pytest.mark.parametrize("maxima, most_visited", [(2**22, 0.1), (320, 0.9)])
+def test_shards_that_cannot_matter_are_not_visited(spark, monkeypatch, maxima, most_visited):
+    monkeypatch.setattr(block_max_search, "_MAX_SHARD_MAXIMA", maxima)
+    dice = np.random.default_rng(2)
+    centres = np.vstack([60 * np.eye(16, dtype=int), -60 * np.eye(16, dtype=int)])
+    vectors = np.repeat(centres, 100, axis=0) + dice.integers(-3, 4, (3200, 16))
+    rows = list(enumerate(vectors.tolist()))
+    index = ShardedIndex(spark.createDataFrame(rows, VECTORS), shard_rows=100)
+    hits = index.search(spark.createDataFrame(rows[::50], VECTORS), 5)
+    assert_same_rows(hits.collect(), every_pair(rows[::50], rows, 5))
+    assert 64 <= index.visits.value <= most_visited * 64 * index.shards
+
+
 def test_odd_vectors_take_no_part(spark):
     embeddings = [[-0.001, 0.5], None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0], []]
     rows = spark.createDataFrame(list(enumerate(embeddings)), "vec_id long, embedding array<float>")
@@ -62,3 +77,10 @@ def test_odd_rows_and_empty_tables(spark):
 def test_the_sample_matches_its_definition(spark, large_sample):
     result = nearest_embeddings(spark, large_sample)
     assert_matches_definition(result, "nearest_embeddings", large_sample)
+
+
+def test_the_sample_matches_scoring_every_pair(spark, sample):
+    embeddings = pq.read_table(f"{sample}/embeddings.parquet").to_pylist()
+    rows = [(row["vec_id"], [int(256 * x // 1) for x in row["embedding"]]) for row in embeddings]
+    expected = every_pair([row for row in rows if row[0] % 50 == 0], rows, 5)
+    assert_same_rows(nearest_embeddings(spark, sample).collect(), expected)

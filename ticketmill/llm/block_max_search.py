@@ -6,24 +6,30 @@ each term. Summed over a query's terms, those maxima bound every score in the bl
 blocks from the highest bound down, scores each through its forward index, and stops at the first
 bound below its k-th best score.
 
-Candidates are split into shards and queries into groups, and a task holds one of each. So neither
-side is broadcast, and each may be of any size.
+Whole shards are pruned in the same way. A query first visits the shard with its highest bound, and
+is then sent only to the shards whose bound reaches the k-th score found there. Queries stream
+through a shard's index, so no candidate is copied however many queries there are.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketmill.llm.tasks import Columns, map_groups, parallelism
-from ticketmill.scratch import materialize_counting
+from ticketmill.llm.sparse_counts import pack, unpack
+from ticketmill.llm.tasks import Columns, map_partitions, parallelism, stage, stream_groups
+from ticketmill.scratch import materialize, measuring
 
 _LONG = np.iinfo(np.int64)
-# Neighbouring ids often hold similar vectors, so runs of this many stay in one shard.
-_RUN_OF_IDS = 256
+# Every task gets at most this many term maxima. If need be, neighbouring shards share theirs.
+_MAX_SHARD_MAXIMA = 2**22
 _BOUNDS_AT_ONCE = 2**21
 
 
@@ -44,7 +50,6 @@ def top_k(
     k: int,
     block_size: int = 32,
     shard_rows: int = 100_000,
-    group_rows: int = 20_000,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` highest inner products.
 
@@ -53,28 +58,95 @@ def top_k(
     or component take no part. Of rows that share an id, the greatest vector counts. A shorter
     vector ends in zeros, and a score beyond the range of a long is reported as its limit.
     """
-    candidates, n_candidates = _usable(candidates)
-    queries, n_queries = _usable(queries)
-    shards = max(parallelism(candidates), math.ceil(n_candidates / shard_rows))
-    groups = max(1, math.ceil(n_queries / group_rows))
-    cells = candidates.selectExpr(
-        "*",
-        f"pmod(xxhash64(vec_id DIV {_RUN_OF_IDS}), {shards}) AS shard",
-        f"explode(sequence(0L, {groups - 1})) AS query_group",
-        "false AS asks",
-    ).union(
-        queries.selectExpr(
-            "*", f"explode(sequence(0L, {shards - 1}))", f"pmod(xxhash64(vec_id), {groups})", "true"
+    return ShardedIndex(candidates, block_size, shard_rows).search(queries, k)
+
+
+class ShardedIndex:
+    """Candidates in shards of consecutive ids, written once for any number of searches.
+
+    The accumulator ``visits`` counts the pairs of a query and a shard that have been searched.
+    """
+
+    def __init__(self, candidates: DataFrame, block_size: int = 32, shard_rows: int = 100_000):
+        rows, self._extent = _usable(candidates)
+        wanted = max(parallelism(rows), math.ceil(self._extent["count"] / shard_rows))
+        self.visits, self._block_size = rows.sparkSession.sparkContext.accumulator(0), block_size
+        ranges = rows.repartitionByRange(wanted, "vec_id").sortWithinPartitions("vec_id")
+        numbered = ranges.selectExpr("*", "spark_partition_id() AS shard")
+        schema = "shard long, content binary, highest array<long>, lowest array<long>"
+        write = partial(_write_shard, self._extent["width"])
+        written, last = measuring(map_partitions(numbered, write, schema), shard="max(shard)")
+        self._rows, self.shards = stage(written), (last.get["shard"] or 0) + 1
+
+    def search(self, queries: DataFrame, k: int) -> DataFrame:
+        """The result of ``top_k``."""
+        queries, extent = _usable(queries)
+        width, reach = (max(extent[name], self._extent[name]) for name in ("width", "reach"))
+        router = self._router(_Numbers.for_products(width, int(reach)))
+        seeds = self._visit(queries.selectExpr("*", "bigint(NULL) AS kth"), router, k, True)
+        floors = seeds.where(f"rank = {k}").selectExpr("query_id AS vec_id", "score AS kth")
+        others = self._visit(queries.join(floors, "vec_id", "left"), router, k, False)
+        return _best(seeds.union(others), k)
+
+    def _router(self, numbers: "_Numbers") -> "_Router":
+        sharing = math.ceil(2 * numbers.width * self.shards / _MAX_SHARD_MAXIMA)
+        terms = self._rows.selectExpr(
+            f"shard DIV {sharing} AS zone", "posexplode(arrays_zip(highest, lowest))"
         )
-    )
-    hits = map_groups(
-        cells,
-        ["shard", "query_group"],
-        lambda cell: _search_cell(cell, k, block_size),
-        "query_id long, vec_id long, score long",
-    )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+        found = terms.groupBy("zone", "pos").agg(F.max("col.highest"), F.min("col.lowest"))
+        zones, places, *values = (column.to_numpy() for column in found.toArrow())
+        extremes = np.zeros((2, math.ceil(self.shards / sharing), numbers.width), np.int64)
+        extremes[:, zones, places] = values
+        highest, lowest = numbers.convert(extremes[0]), numbers.convert(extremes[1])
+        return _Router(numbers, np.hstack([highest, -lowest]), np.arange(self.shards) // sharing)
+
+    def _visit(self, queries: DataFrame, router: "_Router", k: int, seeding: bool) -> DataFrame:
+        route = partial(router.route, seeding=seeding)
+        sent = map_partitions(queries, route, "shard long, content binary, queries long")
+        both = self._rows.selectExpr("shard", "content", "0L AS queries").union(sent)
+        search = partial(_search_shard, router.numbers, self._block_size, k, self.visits)
+        schema = "query_id long, vec_id long, score long"
+        return stage(_best(stream_groups(both, ["shard"], search, schema, order=["queries"]), k))
+
+
+@dataclass(frozen=True)
+class _Numbers:
+    """The length of all vectors, and the fastest type that holds their products exactly."""
+
+    width: int
+    kind: type
+
+    @classmethod
+    def for_products(cls, width: int, reach: int) -> "_Numbers":
+        """For vectors whose components are at most ``reach`` from zero."""
+        most = width * reach**2
+        return cls(width, np.float32 if most <= 2**24 else np.float64 if most <= 2**53 else object)
+
+    def convert(self, vectors: np.ndarray) -> np.ndarray:
+        """Rows of integers in this length and type."""
+        return np.pad(vectors, ((0, 0), (0, self.width - vectors.shape[1]))).astype(self.kind)
+
+
+@dataclass(frozen=True)
+class _Router:
+    """Term ``maxima`` that bound all scores in a shard, in the row that ``zones`` has for it."""
+
+    numbers: _Numbers
+    maxima: np.ndarray
+    zones: np.ndarray
+
+    def route(self, batches: Iterator[pa.RecordBatch], seeding: bool) -> Iterator[Columns]:
+        """Send each query to its most promising shard, or else to the others that can matter."""
+        step = _BOUNDS_AT_ONCE // len(self.zones) + 1
+        for batch in (b.slice(n, step) for b in batches for n in range(0, len(b), step)):
+            ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["vector"], self.numbers.width)
+            floors = batch["kth"].fill_null(_LONG.min).to_numpy()
+            bounds = _bounds(self.numbers.convert(vectors), self.maxima).T[self.zones]
+            first = np.arange(len(bounds))[:, None] == bounds.argmax(axis=0)
+            for shard, sent in enumerate(first if seeding else ~first & (bounds >= floors)):
+                if sent.any():
+                    content = _pack_vectors(vectors[sent], ids[sent], floors[sent])
+                    yield {"shard": [shard], "content": [content], "queries": [sent.sum()]}
 
 
 class BlockIndex:
@@ -89,26 +161,29 @@ class BlockIndex:
         self._forward = vectors[self._rows.clip(max=len(ids) - 1)]
         self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
 
-    def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Columns:
-        """The hits of all queries, each query's best first."""
-        bounds = _as_longs(np.hstack([queries.clip(0), (-queries).clip(0)]) @ self._maxima.T)
+    def search(
+        self, ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = _LONG.min
+    ) -> Columns:
+        """The hits of all queries that score at least their floor, each query's best first."""
+        bounds, needed = _bounds(queries, self._maxima), np.full(len(ids), floors)
         scores = np.full((len(ids), k), _LONG.min)
         found = np.zeros((len(ids), k), np.int64)
         asking = np.arange(len(ids))
         for blocks in np.argsort(-bounds, axis=1).T:
             # A bound equal to the k-th score may still hide a tie with a smaller id.
-            asking = asking[bounds[asking, blocks[asking]] >= scores[asking, -1]]
+            asking = asking[bounds[asking, blocks[asking]] >= needed[asking]]
             if not len(asking):
                 break
             new_ids, new_scores = self._score(blocks[asking], ids[asking], queries[asking])
-            better = new_scores.max(axis=1) >= scores[asking, -1]
+            better = new_scores.max(axis=1) >= needed[asking]
             rows = asking[better]
             all_ids = np.hstack([found[rows], new_ids[better]])
             all_scores = np.hstack([scores[rows], new_scores[better]])
             best = np.lexsort((all_ids, ~all_scores))[:, :k]
             found[rows] = np.take_along_axis(all_ids, best, axis=1)
             scores[rows] = np.take_along_axis(all_scores, best, axis=1)
-        hit = scores > _LONG.min
+            needed[rows] = np.maximum(needed[rows], scores[rows, -1])
+        hit = (scores > _LONG.min) & (scores >= needed[:, None])
         return {"query_id": ids[hit.nonzero()[0]], "vec_id": found[hit], "score": scores[hit]}
 
     def _score(
@@ -123,36 +198,74 @@ class BlockIndex:
         return members, scores
 
 
-def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
+def _usable(rows: DataFrame) -> tuple[DataFrame, dict]:
+    """One vector per id, and their number, greatest length and greatest magnitude."""
     complete = rows.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
     one_each = complete.groupBy(F.expr("bigint(vec_id) AS vec_id"))
-    return materialize_counting(one_each.agg(F.expr("max(cast(vector AS array<long>)) AS vector")))
-
-
-def _search_cell(cell: pa.RecordBatch, k: int, block_size: int) -> Columns:
-    cell = cell.sort_by("vec_id")
-    ids, vectors = cell["vec_id"].to_numpy(), _exact_matrix(cell["vector"])
-    asks = cell["asks"].to_numpy(zero_copy_only=False)
-    index = BlockIndex(ids[~asks], vectors[~asks], block_size)
-    portions = asks.sum() * (~asks).sum() // (block_size * _BOUNDS_AT_ONCE) + 1
-    hits = [
-        index.search(ids[rows], vectors[rows], k)
-        for rows in np.array_split(np.flatnonzero(asks), portions)
-    ]
-    return {name: np.concatenate([some[name] for some in hits]) for name in hits[0]}
-
-
-def _exact_matrix(vectors: pa.Array) -> np.ndarray:
-    """The vectors as rows, in the fastest number type that holds all their products exactly."""
-    values, lengths = vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy()
-    width = int(lengths.max(initial=1))
-    reach = width * max(int(values.max(initial=0)), -int(values.min(initial=0))) ** 2
-    kind = np.float32 if reach <= 2**24 else np.float64 if reach <= 2**53 else object
-    matrix = np.zeros((len(vectors), width), kind)
-    matrix[np.arange(width) < lengths[:, None]] = values.astype(kind)
+    magnitude = "greatest(double(array_max(vector)), -double(array_min(vector)))"
+    vectors, extent = measuring(
+        one_each.agg(F.expr("max(cast(vector AS array<long>)) AS vector")),
+        count="count(*)",
+        width="greatest(max(size(vector)), 1)",
+        reach=f"coalesce(max({magnitude}), 0)",
+    )
+    return materialize(vectors), extent.get
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return hits.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+
+
+def _write_shard(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if batches := list(batches):
+        rows = pa.concat_batches(batches)
+        vectors = _matrix(rows["vector"], width)
+        yield {
+            "shard": rows["shard"][:1],
+            "content": [_pack_vectors(vectors, rows["vec_id"].to_numpy())],
+            "highest": [vectors.max(axis=0)],
+            "lowest": [vectors.min(axis=0)],
+        }
+
+
+def _search_shard(
+    numbers: _Numbers, block_size: int, k: int, visits: Accumulator, _: int, rows: Iterator[dict]
+) -> Iterator[Columns]:
+    """Index the shard, whose row comes first unless it is empty, and search for each batch."""
+    first = next(rows)
+    if first["queries"]:
+        return
+    vectors, members = _unpack_vectors(first["content"])
+    index = BlockIndex(members, numbers.convert(vectors), block_size)
+    for row in rows:
+        queries, ids, floors = _unpack_vectors(row["content"])
+        visits.add(len(ids))
+        portions = len(ids) * len(members) // (block_size * _BOUNDS_AT_ONCE) + 1
+        for some in np.array_split(np.arange(len(ids)), portions):
+            yield index.search(ids[some], numbers.convert(queries[some]), k, floors[some])
+
+
+def _bounds(queries: np.ndarray, maxima: np.ndarray) -> np.ndarray:
+    return _as_longs(np.hstack([queries.clip(0), (-queries).clip(0)]) @ maxima.T)
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    matrix, lengths = np.zeros((len(vectors), width), np.int64), pc.list_value_length(vectors)
+    matrix[np.arange(width) < lengths.to_numpy()[:, None]] = vectors.flatten().to_numpy()
     return matrix
 
 
+def _pack_vectors(vectors: np.ndarray, *per_row: np.ndarray) -> bytes:
+    least = vectors.min(keepdims=True)
+    return pack(least.ravel(), (vectors - least).ravel(), *per_row)
+
+
+def _unpack_vectors(content: bytes) -> list[np.ndarray]:
+    least, values, *per_row = unpack(content)
+    return [(values + least).reshape(len(per_row[0]), -1), *per_row]
+
+
 def _as_longs(values: np.ndarray) -> np.ndarray:
     if values.dtype == object:
         values = values.clip(-_LONG.max, _LONG.max)
