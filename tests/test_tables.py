@@ -56,6 +56,17 @@ def test_a_second_writer_is_refused(reopen, rows):
     assert rows_of(reopen().read()) == [(1, 1, "first")]
 
 
+def test_the_list_of_arrivals_stays_short(spark, reopen, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr(tables, "MAX_ARRIVALS", 3)
+    listed = []
+    for number in range(6):
+        reopen().upsert(rows((number, 1, "a")), ["k"])
+        listed.append(reopen().arrivals_pattern.count(",") + 1)
+    assert listed == [1, 2, 3, 4, 1, 2]
+    assert rows_of(spark.read.parquet(reopen().arrivals_pattern)) == rows_of(reopen().read())
+
+
 def test_the_last_upsert_wins_before_and_after_compaction(reopen, rows, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
     reopen(initial=rows((1, 5, "a"), (2, 5, "b"))).upsert(rows((3, 1, "c")), ["k"])

@@ -6,7 +6,7 @@ jobs, and give Spark true sizes when it chooses between a broadcast and a shuffl
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -83,6 +83,19 @@ def short_lived() -> Iterator[None]:
             folder.remove()
 
 
+def chain_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the written result of the one before, which is removed once it is used."""
+    spark, used = rows.sparkSession, None
+    for step in steps:
+        folder = _StepFolder(spark)
+        with short_lived():
+            step(rows).write.parquet(folder.path, mode="append")
+        if used:
+            used.remove()
+        rows, used = spark.read.parquet(folder.path), folder
+    return rows
+
+
 def counting(rows: DataFrame, **conditions: Sql) -> tuple[DataFrame, Observation]:
     """Count the rows that meet each condition while the returned DataFrame is being written."""
     return measuring(rows, **{name: f"count_if({test})" for name, test in conditions.items()})

@@ -1,7 +1,7 @@
 """Sending a task's share of requests to the ticket service.
 
-Talking to the service is the only work of the ticket jobs that runs in Python on executors. Its
-modules import only one another and are shipped with each task, so executors need no installation.
+The modules that talk to the service import only one another and are shipped with each task, so
+executors need no installation.
 """
 
 import heapq

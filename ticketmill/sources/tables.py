@@ -22,6 +22,9 @@ from ticketmill.sources.files import Location
 
 # Reading applies all pending upserts, so after this many the table is rewritten in one piece.
 MAX_PENDING_UPSERTS = 16
+# Every commit lists the arrivals. Beyond this many, a rewrite takes their place, and streams of the
+# table get its rows once more.
+MAX_ARRIVALS = 1024
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,7 @@ class _Commit:
     file_format: str = "parquet"
     parts: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
-    # The folders that brought rows since the table was last replaced; compacting changes none.
+    # The folders that brought rows since the table was last replaced.
     arrivals: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     version: list[str] = field(default_factory=list)
@@ -149,6 +152,7 @@ class Table:
         if len(self._commit.parts) + len(self._commit.upserts) > 1:
             keys, arrivals = self._commit.keys, self._arrivals()
             part = self._write(self.read().orderBy(*keys) if keys else self.read())
+            arrivals = arrivals if len(arrivals) <= MAX_ARRIVALS else [part]
             self._publish(None, parts=[part], upserts=[], arrivals=arrivals)
 
     def _arrivals(self, *new: str) -> list[str]:
