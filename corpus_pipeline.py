@@ -1,12 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder,
-whose ``labels`` the two classifiers learn from. All but the last return documents.
+whose ``labels`` the two classifiers learn from. All but the last return documents, with any extra
+columns unchanged whatever they are called. Every stage reads texts of any length whole, and gives
+an empty table for an empty one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR NEW_FOLDER
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,35 +20,57 @@ from ticketmill.llm.packing import pack
 from ticketmill.llm.quality import drop_low_quality
 from ticketmill.llm.repeated_passages import remove_repeats
 from ticketmill.llm.simhash import drop_near_copies
-from ticketmill.scratch import application_folder, short_lived
+from ticketmill.scratch import chain_steps
 from ticketmill.session import build_session
 from ticketmill.sources.datasets import read_table
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the labelled ones finds toxic."""
+    """Drop the documents that a classifier trained on the labelled ones finds toxic.
+
+    A null or empty text is scored as one without words. A score of exactly one half goes. Rows that
+    share an id go if any of them is toxic, and rows without an id stay.
+    """
     labels = read_table(spark, sf_dir, "labels")
     return toxicity.drop_toxic(docs, toxicity.train(queries.read_documents(spark, sf_dir), labels))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose perplexity is far above what is usual in their language."""
+    """Drop the documents whose perplexity is far above what is usual in their language.
+
+    Texts that loop or have no words, such as null and empty ones, go too. A perplexity equal to the
+    threshold stays, and a null language is one of its own. Rows that share an id stay or go
+    together, and rows without an id stay.
+    """
     return drop_low_quality(docs, queries.trusted_documents(spark, sf_dir))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    First means the least id, and all rows with that id stay, repeated ones too. Texts without
+    words, such as null and empty ones, are copies of each other. Rows without an id stay.
+    """
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the long passages that an earlier document has, and count the characters again."""
+    """Cut out the long passages that an earlier document has, and count the characters again.
+
+    Earlier means a smaller id, so rows that share an id take nothing from each other, and rows
+    without one are left alone. A document that loses all its words goes. One that had none stays,
+    and a null text has a null count.
+    """
     edited = remove_repeats(docs, queries.REPEAT_WORDS)
     return edited.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece, with its ids, its sequence and its offset there."""
+    """Tokenize and pack: one row per piece, with its ids, its sequence and its offset there.
+
+    A null or empty text is its end token alone. Repeated rows and rows without an id are all
+    packed, pieces of equal length in an order that their content fixes. Extra columns are dropped.
+    """
     return pack(queries.training_tokens(docs), queries.SEQUENCE_TOKENS)
 
 
@@ -59,13 +85,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, with Parquet in the shared folder between."""
-    docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        folder = application_folder(spark)
-        with short_lived():
-            stage(spark, docs, sf_dir).write.parquet(folder, mode="append")
-        docs = spark.read.parquet(folder)
-    return docs
+    steps = [partial(_apply, stage, sf_dir) for _, stage in STAGES]
+    return chain_steps(queries.read_documents(spark, sf_dir), steps)
+
+
+def _apply(stage: Callable, sf_dir: str, docs: DataFrame) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
 
 
 def main() -> None:

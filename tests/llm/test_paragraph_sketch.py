@@ -63,6 +63,13 @@ def test_odd_rows_and_empty_tables(odd_documents, no_documents):
     assert sketch_documents(no_documents).collect() == []
 
 
+def test_repeated_pairs_are_each_compared_and_no_pairs_give_no_rows(spark):
+    pairs = spark.createDataFrame([(1, "a\nb", "a"), (1, "a\nb", "a"), (None, "a", "a")], PAIRS)
+    compared = [(row.doc_id, row.likeness) for row in compare_versions(pairs).collect()]
+    assert compared == [(1, 0.5), (1, 0.5), (None, 1)]
+    assert compare_versions(pairs.limit(0)).collect() == []
+
+
 def test_comparing_needs_no_python_and_no_shuffle(spark, capsys):
     pairs = spark.range(3).selectExpr("id AS doc_id", "string(id) old_text", "'1' new_text")
     plan = plan_of(compare_versions(pairs), capsys)

@@ -1,13 +1,16 @@
 """The stages in order, on the sample with planted documents that are made up for the test."""
 
+import random
+from collections import Counter
 from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import sample_labels, unpacked, words_of
+from tests.llm.corpus import CLASHING, sample_labels, table, unpacked, with_clashes, words_of
 from ticketmill.llm.tokenization import tokenizer_file
 
 
@@ -56,6 +59,48 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample, tmp_path, mon
     assert [n for piece in pieces for n in unpacked(piece.ids)] == [*chain(*expected)]
 
 
+@pytest.fixture(scope="module")
+def odd_corpus(small_sample):
+    """Good documents, and odd rows with negative or null ids that are made of their words."""
+    documents = pq.read_table(f"{small_sample}/documents.parquet").to_pandas()
+    good = documents.merge(sample_labels(small_sample)).query("quality == 1 and toxic == 0")
+    source = words_of(" ".join(good.query("lang == 'en'").text))
+    twice, nameless, tied, long = (
+        " ".join(random.Random(seed).choices(source, k=size))
+        for seed, size in enumerate([200, 200, 200, 30_000])
+    )
+    odd = [(-9, None), (-8, ""), (-7, twice), (-7, twice), (None, nameless), (-6, long)]
+    odd += [(-5, tied), (-4, tied)]
+    return [*odd, *good[["doc_id", "text", "lang"]].itertuples(index=False)]
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("toxicity", []),
+        ("quality", [-9, -8]),
+        ("near_duplicates", [-8, -4]),
+        ("repeated_passages", [-4]),
+    ],
+)
+def test_each_filter_treats_odd_rows_as_it_says(spark, small_sample, odd_corpus, name, dropped):
+    documents = with_clashes(table(spark, odd_corpus)).selectExpr("*", "0L AS n_chars")
+    kept = dict(corpus_pipeline.STAGES)[name](spark, documents, small_sample)
+    assert kept.columns == documents.columns
+    odd = kept.where("doc_id < 0 OR doc_id IS NULL").collect()
+    expected = [row for row in odd_corpus[:8] if row[0] not in dropped]
+    assert Counter((row.doc_id, row.text) for row in odd) == Counter(expected)
+    assert all(row[column] == column for row in odd for column in CLASHING)
+
+
+def test_odd_rows_are_all_packed(spark, small_sample, odd_corpus):
+    rows, library = odd_corpus[:8], Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    pieces = corpus_pipeline.pack_sequences(spark, with_clashes(table(spark, rows)), small_sample)
+    packed = Counter((piece.doc_id, n) for piece in pieces.collect() for n in unpacked(piece.ids))
+    tokens = ((doc_id, n) for doc_id, text in rows for n in [*library.encode(text or "").ids, 0])
+    assert packed == Counter(tokens)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, small_sample, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{small_sample}/{name}").slice(0, 0), tmp_path / name)

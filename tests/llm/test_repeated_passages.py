@@ -1,6 +1,7 @@
 """The FM-index against substring search, and the removal against comparing all windows."""
 
 import random
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_matches_definition, assert_same_rows
-from tests.llm.corpus import odd_rows, prose, table, with_clashes, words_of
+from tests.llm.corpus import odd_rows, prose, sample_texts, table, with_clashes, words_of
 from ticketmill.llm.fm_index import FMIndex, WaveletTree
 from ticketmill.llm.queries import repeated_word_counts
 from ticketmill.llm.ragged import offsets_of
@@ -103,3 +104,11 @@ def test_odd_rows_and_empty_tables(spark, no_documents):
 
 def test_the_sample_matches_its_definition(spark, sample):
     assert_matches_definition(repeated_word_counts(spark, sample), "repeated_word_counts", sample)
+
+
+def test_the_sample_matches_comparing_all_windows(spark, sample):
+    expected = [
+        (doc_id, len(kept) + removed, removed, sha256(" ".join(kept).encode()).hexdigest())
+        for doc_id, kept, removed in kept_words(sample_texts(sample).items(), 50)
+    ]
+    assert_same_rows(repeated_word_counts(spark, sample).collect(), expected)
