@@ -16,7 +16,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketmill.functions.quoting import Sql
 from ticketmill.llm.count_shuffle import BUNDLES, Routes, bundles, contents
 from ticketmill.llm.ragged import offsets_of, ranges, run_starts
 from ticketmill.llm.sparse_counts import FOLDS, NO_FOLD, Lookup, Records
@@ -38,12 +39,14 @@ from ticketmill.llm.tasks import (
     stream_groups,
     texts_of,
 )
-from ticketmill.llm.words import hash_texts
+from ticketmill.llm.words import hash_texts, mix
 from ticketmill.scratch import materialize, measuring
 
 BEGIN, END = 0, 1
 
 _WORD_IDS = 2**42
+# The low bits of a middle word's id are its bucket, and a shard takes a range of buckets.
+_BUCKETS = 2**28
 _FOLD = f"pmod(xxhash64(text), {FOLDS}) + 1 AS fold"
 # The kinds of records. A shard's five tables come first, so that they reach it before requests.
 _WORDS, _MIDDLES, _BIGRAMS, _CONTEXTS, _TRIGRAMS, _REQUESTS, _SUMMARIES = range(7)
@@ -61,18 +64,27 @@ _SCALE = 2**24
 _SAMPLED_PER_SHARD, _DRAWN_PER_SHARD, _MAX_SPLIT = 20_000, 200, 2**20
 # One copy of a shard answers this many times as many trigrams as it was meant to hold.
 _LOAD_PER_COPY = 8
-_REQUESTS_AT_ONCE = 50_000
+_REQUESTS_AT_ONCE, _ANSWERS_AT_ONCE = 15_000, 250_000
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The shards that middle words share by hash, followed by a grid for each ``frequent`` one."""
+    """The shards that middle words share by bucket, followed by a grid for each ``frequent`` one."""
 
     shard_words: int
     fan_out: int
     shared_shards: int
     frequent: np.ndarray
-    sides: np.ndarray
+    loads: np.ndarray
+
+    @cached_property
+    def sides(self) -> np.ndarray:
+        """The rows of each grid, and its columns."""
+        return np.ceil(np.sqrt(self.loads / self.shard_words)).astype(np.int64)
+
+    @property
+    def _buckets_per_shard(self) -> int:
+        return _BUCKETS // self.shared_shards + 1
 
     @cached_property
     def _firsts(self) -> np.ndarray:
@@ -86,12 +98,24 @@ class _Layout:
     def shards_of(self, trigrams: np.ndarray) -> np.ndarray:
         """The shard of each trigram."""
         middle, first, last = trigrams
-        shards, grids = middle % self.shared_shards, np.searchsorted(self.frequent, middle)
+        shards = _bucket(middle) // self._buckets_per_shard
+        grids = np.searchsorted(_bucket_first(self.frequent), _bucket_first(middle))
         (rows,) = (np.append(self.frequent, -1)[grids] == middle).nonzero()
         sides = self.sides[grids[rows]]
         shards[rows] = self._firsts[grids[rows]] + first[rows] % sides * sides + last[rows] % sides
         return shards
 
+    def portions(self, count: int) -> Iterator[tuple[range, Sql]]:
+        """Up to ``count`` ranges of buckets with like loads, and the test for their shards."""
+        buckets = _bucket(self.frequent)
+        owners = buckets // self._buckets_per_shard
+        loads = offsets_of(self.shard_words + np.bincount(owners, self.loads, self.shared_shards))
+        cuts = np.searchsorted(loads, np.linspace(0, loads[-1], count + 1))
+        for first, end in pairwise(np.unique(cuts)):
+            own = range(first * self._buckets_per_shard, end * self._buckets_per_shard)
+            low, high = self._firsts[np.searchsorted(buckets, [own.start, own.stop])]
+            yield own, f"part >= {first} AND part < {end} OR part >= {low} AND part < {high}"
+
     def grid_of(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The shards in the grid of this one, in its row and in its column."""
         grid = np.searchsorted(self._firsts, shard, "right") - 1
@@ -114,13 +138,16 @@ class _Parameters:
         kept = counts - self.discounts_by_order[1][folds, counts.clip(max=3)]
         return kept / self.unigram_totals[folds] + self.unknown_probabilities[folds]
 
-    def interpolate(self, order, counts, tallies, folds, lower) -> np.ndarray:
-        """Blend the estimate from counts and their contexts' tallies with the order below."""
-        amounts = self.discounts_by_order[order]
-        kept = counts - amounts[folds, counts.clip(max=3)]
+    def own_share(self, order, counts, tallies, folds) -> np.ndarray:
+        """The probability that n-grams have by their own discounted counts."""
+        kept = counts - self.discounts_by_order[order][folds, counts.clip(max=3)]
+        return kept / tallies[0].clip(1)
+
+    def lower_share(self, order, tallies, folds) -> np.ndarray:
+        """The weight that contexts give to the order below. An unseen one leaves all to it."""
+        amounts, unseen = self.discounts_by_order[order], tallies[0] == 0
         freed = sum(amounts[:, n].take(folds) * tallies[n] for n in (1, 2, 3))
-        # An unseen context leaves all to the order below.
-        return np.where(tallies[0] > 0, (kept + freed * lower) / tallies[0].clip(1), lower)
+        return (freed + unseen) / (tallies[0] + unseen)
 
 
 @dataclass(frozen=True)
@@ -148,30 +175,30 @@ class TrigramModel:
         load = _LOAD_PER_COPY * layout.shard_words
         busy, words = _estimate_loads(rows, layout.shards_of, layout.shard_words, load)
         copies = F.broadcast(busy.selectExpr("key AS part", f"ceil(words / {load}) AS copies"))
-        passes = min(passes, words // load + 1)
-        shares = [self._score(rows, copies, number, passes) for number in range(passes)]
-        return _add_by_document(reduce(DataFrame.union, shares)).selectExpr(
-            "doc_id", "n_tokens", f"exp(-log_probability / {_SCALE} / n_tokens) AS perplexity"
+        portions = layout.portions(min(passes, words // load + 1))
+        back = Routes(max(parallelism(rows), words // load), layout.fan_out)
+        shares = reduce(DataFrame.union, [self._score(rows, copies, back, *p) for p in portions])
+        return shares.groupBy("doc_id").agg(
+            F.expr("sum(tokens) AS n_tokens"),
+            F.expr(f"exp(-sum(log_probability) / {_SCALE} / sum(tokens)) AS perplexity"),
         )
 
-    def _score(self, rows: DataFrame, copies: DataFrame, number: int, passes: int) -> DataFrame:
+    def _score(
+        self, rows: DataFrame, copies: DataFrame, back: Routes, buckets: range, in_portion: Sql
+    ) -> DataFrame:
         """Each document's sums over one portion of the shards. A busy shard has several copies."""
 
         def with_copy(table: DataFrame, copy: str) -> DataFrame:
             joined = table.join(copies, "part", "left").fillna(1, ["copies"])
             return joined.selectExpr(*table.columns, f"{copy} AS copy")
 
-        routes = self.layout.routes
-        ask = partial(_ask, layout=self.layout, number=number, passes=passes)
-        requests = routes.deliver(map_batches(rows, ask, BUNDLES))
-        counts = self.counts.where(f"part % {passes} = {number}")
-        both = with_copy(counts, "explode(sequence(0, copies - 1))").union(
-            with_copy(requests, "pmod(xxhash64(content), copies)")
-        )
-        answer = partial(_answer, self.parameters)
-        schema = "doc_id long, n_tokens long, log_probability long"
-        shares = stream_groups(both, ["part", "copy"], answer, schema, order=["kind"])
-        return stage(_add_by_document(shares))
+        asked = map_batches(rows, partial(_ask, self.layout, buckets), BUNDLES)
+        requests = with_copy(self.layout.routes.deliver(asked), "pmod(xxhash64(content), copies)")
+        counts = with_copy(self.counts.where(in_portion), "explode(sequence(0, copies - 1))")
+        answer = partial(_answer, self.parameters, back)
+        answers = stream_groups(counts.union(requests), ["part", "copy"], answer, BUNDLES, ["kind"])
+        schema = "doc_id long, tokens long, log_probability long"
+        return stage(stream_groups(back.deliver(answers), ["part"], _add_answers, schema))
 
 
 def train(trusted: DataFrame, shard_words: int = 450_000, fan_out: int = 512) -> TrigramModel:
@@ -208,17 +235,19 @@ def train(trusted: DataFrame, shard_words: int = 450_000, fan_out: int = 512) ->
     return TrigramModel(tables.where(f"kind <> {_SUMMARIES}"), layout, parameters)
 
 
-def trigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram ``v u w`` that ends at each word and each text's end, and how many a text has."""
-    hashes, offsets = hash_texts(texts)
-    ids = (hashes % np.uint64(_WORD_IDS)).view(np.int64).clip(END + 1)
-    sizes = np.diff(offsets) + 1
-    middle, first, last = trigrams = np.empty((3, sizes.sum()), np.int64)
-    last[:] = np.insert(ids, offsets[1:], END)
-    for earlier, later in (middle, last), (first, middle):
-        earlier[1:] = later[:-1]
-        earlier[offsets_of(sizes)[:-1]] = BEGIN
-    return trigrams, sizes
+def trigrams_of(texts: pa.Array, buckets: range = range(_BUCKETS)) -> tuple[np.ndarray, np.ndarray]:
+    """The trigram ``v u w`` that ends at each word and each text's end, and how many a text has.
+
+    Only those whose middle word lies in one of the ``buckets`` are given.
+    """
+    hashes, offsets = hash_texts(texts, before=2, after=1)
+    ids = (hashes.view(np.int64) & _WORD_IDS - 1).clip(END + 1)
+    ids[offsets[:-1]], ids[offsets[:-1] + 1], ids[offsets[1:] - 1] = BEGIN, BEGIN, END
+    middle, first, last = ids[1:-1], ids[:-2], ids[2:]
+    bucket = _bucket(middle)
+    (chosen,) = ((bucket >= buckets.start) & (bucket < buckets.stop) & (last != BEGIN)).nonzero()
+    sizes = np.diff(np.searchsorted(chosen, offsets))
+    return np.array([words.take(chosen) for words in (middle, first, last)]), sizes
 
 
 def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
@@ -254,10 +283,11 @@ def _estimate_loads(
 
 def _plan_layout(rows: DataFrame, shard_words: int, fan_out: int) -> _Layout:
     frequent, words = _estimate_loads(rows, itemgetter(0), shard_words, heavy=shard_words)
-    ids, loads = (column.to_numpy() for column in frequent.toArrow().sort_by("key"))
+    ids, loads = (column.to_numpy() for column in frequent.toArrow())
+    order = np.argsort(_bucket_first(ids))
+    ids, loads = ids[order], loads[order]
     shared = max(2 * parallelism(rows), math.ceil((words - loads.sum()) / shard_words))
-    sides = np.ceil(np.sqrt(loads / shard_words)).astype(np.int64)
-    return _Layout(shard_words, fan_out, shared, ids, sides)
+    return _Layout(shard_words, fan_out, shared, ids, loads)
 
 
 def _count(layout: _Layout, batch: pa.RecordBatch) -> Columns:
@@ -336,6 +366,15 @@ def _add_words(layout: _Layout, key: tuple, rows: Iterator[dict]) -> Iterator[Co
     yield layout.routes.send(_SUMMARIES, _summary(words), part)
 
 
+def _bucket(ids: np.ndarray) -> np.ndarray:
+    return ids & _BUCKETS - 1
+
+
+def _bucket_first(ids: np.ndarray) -> np.ndarray:
+    """Numbers that are as distinct as the ids, and in the order of their buckets."""
+    return _bucket(ids) * (_WORD_IDS // _BUCKETS) + ids // _BUCKETS
+
+
 def _by_middle(counts: Records) -> Records:
     """In this order the middle words take next to no space."""
     return counts.take(np.argsort(counts.words[0]))
@@ -369,20 +408,18 @@ def _estimate(summaries: DataFrame) -> _Parameters:
     return _Parameters(amounts, counted, unknown)
 
 
-def _ask(batch: pa.RecordBatch, layout: _Layout, number: int, passes: int) -> Columns:
+def _ask(layout: _Layout, buckets: range, batch: pa.RecordBatch) -> Columns:
     """The batch's trigrams for one portion of the shards, each with its document."""
-    trigrams, sizes = trigrams_of(batch["text"])
-    shards = layout.shards_of(trigrams)
-    (chosen,) = (shards % passes == number).nonzero()
-    rows = np.searchsorted(sizes.cumsum(), chosen, "right")
+    trigrams, sizes = trigrams_of(batch["text"], buckets)
     documents = batch["fold"], batch["doc_id"].fill_null(0), batch["doc_id"].is_null()
-    owners = (column.to_numpy(zero_copy_only=False)[rows] for column in documents)
-    requests = Records.of(trigrams.take(chosen, 1), *owners)
-    return layout.routes.send(_REQUESTS, requests, shards[chosen])
+    owners = (np.repeat(column.to_numpy(zero_copy_only=False), sizes) for column in documents)
+    return layout.routes.send(_REQUESTS, Records.of(trigrams, *owners), layout.shards_of(trigrams))
 
 
-def _answer(parameters: _Parameters, _: tuple, rows: Iterator[dict]) -> Iterator[Columns]:
-    """Load a shard's tables, which come first, and add up its requests by document."""
+def _answer(
+    parameters: _Parameters, back: Routes, _: tuple, rows: Iterator[dict]
+) -> Iterator[Columns]:
+    """Load a shard's tables, which come first, and send back its sums for each document."""
     tables = {}
     for kind, group in groupby(rows, itemgetter("kind")):
         if kind != _REQUESTS:
@@ -390,15 +427,32 @@ def _answer(parameters: _Parameters, _: tuple, rows: Iterator[dict]) -> Iterator
             continue
         for absent in _WIDTHS.keys() - tables.keys():
             tables[absent] = Lookup(Records.of(np.zeros((1, 0), int), 0, *[0] * _WIDTHS[absent]))
-        for requests in Records.gather(contents(group), _REQUESTS_AT_ONCE):
-            logs = np.rint(np.log(_factors(requests, tables, parameters)) * _SCALE)
-            is_first = np.diff(requests.values, prepend=requests.values[:, :1] - 1).any(axis=0)
-            (starts,), (doc_ids, missing) = is_first.nonzero(), requests.values[:, is_first]
-            yield {
-                "doc_id": pa.array(doc_ids, mask=missing.astype(bool)),
-                "n_tokens": np.diff(starts, append=len(logs)),
-                "log_probability": np.add.reduceat(logs.astype(np.int64), starts),
-            }
+        requests = Records.gather(contents(group), _REQUESTS_AT_ONCE)
+        sums = (_sum_runs(some, _factors(some, tables, parameters)) for some in requests)
+        for some in Records.gather(sums, _ANSWERS_AT_ONCE):
+            yield back.send(_REQUESTS, some, mix(some.words[0].view(np.uint64)) % back.parts)
+
+
+def _sum_runs(requests: Records, factors: np.ndarray) -> Records:
+    """For each run of one document's requests: the document, their number and their logs' sum."""
+    documents, logs = requests.values, np.rint(np.log(factors) * _SCALE).astype(np.int64)
+    starts = np.flatnonzero(np.append(True, (documents[:, 1:] != documents[:, :-1]).any(axis=0)))
+    doc_ids, missing = documents.take(starts, 1)
+    sums = np.diff(starts, append=len(logs)), np.add.reduceat(logs, starts)
+    return Records.of(doc_ids[None], missing, *sums)
+
+
+def _add_answers(_: int, rows: Iterator[dict]) -> Iterator[Columns]:
+    for some in Records.gather(contents(rows), 4 * _ANSWERS_AT_ONCE):
+        doc_ids = pa.array(some.words[0], mask=some.folds.astype(bool))
+        sums = pa.table([doc_ids, *some.values], ["doc_id", "tokens", "logs"])
+        sums = sums.group_by("doc_id", use_threads=False)
+        sums = sums.aggregate([("tokens", "sum"), ("logs", "sum")])
+        yield {
+            "doc_id": sums["doc_id"].combine_chunks(),
+            "tokens": sums["tokens_sum"].combine_chunks(),
+            "log_probability": sums["logs_sum"].combine_chunks(),
+        }
 
 
 def _index(kind: int, records: Records, in_grid: bool) -> dict[int, Lookup]:
@@ -413,24 +467,19 @@ def _index(kind: int, records: Records, in_grid: bool) -> dict[int, Lookup]:
 
 def _factors(requests: Records, tables: dict[int, Lookup], parameters: _Parameters) -> np.ndarray:
     """``P(w | u v) / P(w) * P(v)`` for each trigram."""
-    (middle, first, last), folds = requests.words, requests.folds
-
-    def get(kind: int, *words: np.ndarray) -> np.ndarray:
-        return tables[kind].get(words, folds)
-
-    of_middle, of_last = (
-        parameters.word_probabilities(*get(_WORDS, word), folds)
-        for word in (_as_middles(middle), last)
-    )
-    by_bigram = parameters.interpolate(
-        2, *get(_BIGRAMS, middle, last), get(_MIDDLES, middle), folds, of_last
-    )
-    by_trigram = parameters.interpolate(
-        3, *get(_TRIGRAMS, middle, first, last), get(_CONTEXTS, middle, first), folds, by_bigram
-    )
-    return by_trigram / of_last * of_middle
-
-
-def _add_by_document(shares: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("n_tokens", "log_probability")]
-    return shares.groupBy("doc_id").agg(*sums)
+    (middle, first, last), folds = requests.words, requests.folds.astype(np.intp)
+    (words,) = tables[_WORDS].get([_as_middles(middle)], folds)
+    (bigrams,) = tables[_BIGRAMS].get([middle, last], folds)
+    middles = tables[_MIDDLES].get([middle], folds)
+    contexts = tables[_CONTEXTS].get([middle, first], folds)
+    to_bigram = parameters.lower_share(3, contexts, folds)
+    ratios = to_bigram * parameters.lower_share(2, middles, folds)
+
+    # Only after a bigram that was seen do the two higher orders add anything of their own.
+    (seen,) = bigrams.nonzero()
+    known, own = requests.words.take(seen, 1), folds[seen]
+    (trigrams,), (lasts,) = tables[_TRIGRAMS].get(known, own), tables[_WORDS].get(known[2:], own)
+    by_trigram = parameters.own_share(3, trigrams, contexts[:1, seen], own)
+    by_bigram = parameters.own_share(2, bigrams[seen], middles[:1, seen], own) * to_bigram[seen]
+    ratios[seen] += (by_trigram + by_bigram) / parameters.word_probabilities(lasts, own)
+    return ratios * parameters.word_probabilities(words, folds)

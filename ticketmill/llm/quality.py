@@ -20,6 +20,8 @@ FEW_TOKENS = 30
 # A language with this many unrelated texts is judged by its own quartiles alone.
 ENOUGH_TEXTS = 50
 
+# Looking for loops passes over a batch many times, so it should fit the processor's cache.
+_CACHED_BYTES = 2**18
 _TRAITS = "doc_id long, lang string, has_words boolean, looping double, family long"
 
 
@@ -48,7 +50,8 @@ def judge_quality(
     Rows that share a ``doc_id``, or have none, are all returned and share their perplexity.
     """
     scores = kneser_ney.train(_distinct_texts(trusted)).perplexity(documents, held_out=True)
-    traits = map_batches(texts_of(documents, "string(lang) AS lang"), _traits, _TRAITS)
+    texts = texts_of(documents, "string(lang) AS lang")
+    traits = map_batches(texts, _traits, _TRAITS, batch_bytes=_CACHED_BYTES)
     # Wrapped in a struct, a null key matches itself.
     rows = traits.selectExpr("*", "struct(doc_id) AS document", "struct(lang) AS language")
     keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity")

@@ -8,11 +8,10 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 
-from ticketmill.llm.ragged import run_starts
+from ticketmill.llm.ragged import offsets_of, run_starts
 from ticketmill.llm.words import mix
 
 FOLDS = 10
@@ -20,6 +19,8 @@ FOLDS = 10
 NO_FOLD = 0
 
 _FOLD_BITS = 4
+# As a 64-bit fraction. Multiplying by it spreads a word's id over all bits.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LONG = np.dtype("<i8")
 _RECORDS_BEFORE_ADDING = 1_000_000
 
@@ -79,7 +80,7 @@ class Records:
         """The records in compressed form, with each distinct word spelled out once."""
         encoded = pa.array(self.words.ravel()).dictionary_encode()
         vocabulary, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        places = ranks[encoded.indices.to_numpy()].reshape(self.words.shape)
+        places = ranks.take(encoded.indices.to_numpy()).reshape(self.words.shape)
         return pack(np.array([len(places)]), vocabulary, self.folds, *places, *self.values)
 
     def take(self, chosen: np.ndarray) -> "Records":
@@ -126,7 +127,7 @@ class Lookup:
     def __init__(self, records: Records):
         keys = ngram_keys(records.words)
         starts = run_starts(keys)
-        self._index = pd.Index(keys[starts])
+        self._index = _KeyIndex(keys[starts])
         # The last entry of each array stands for an unknown n-gram.
         self._starts = np.append(starts, 0).astype(np.int32)
         present = np.bitwise_or.reduceat(1 << records.folds.astype(np.int16), starts)
@@ -136,18 +137,39 @@ class Lookup:
 
     def get(self, words: Sequence[np.ndarray], folds: np.ndarray) -> np.ndarray:
         """A column of values for each n-gram, without its fold's share; 0 for an unknown one."""
-        found = self._index.get_indexer(ngram_keys(words))
+        found = self._index.find(ngram_keys(words))
         present, own = self._present[found], 1 << folds.astype(np.int16)
-        share = self._starts[found] + np.bitwise_count(present & own - 1)
-        share[(present & own == 0) | (folds == NO_FOLD)] = -1
+        has_share = (present & own != 0) & (folds != NO_FOLD)
+        share = (self._starts[found] + np.bitwise_count(present & own - 1) + 1) * has_share - 1
         return np.subtract(self._totals.take(found, 1), self._shares.take(share, 1), dtype=_LONG)
 
 
+class _KeyIndex:
+    """Ascending keys that are spread evenly, so that a key's value nearly tells its position."""
+
+    def __init__(self, keys: np.ndarray):
+        self._keys = np.append(keys, np.uint64(2**64 - 1))
+        span = int(keys.max(initial=self._keys[0]) - self._keys[0])
+        self._shift = max(0, span.bit_length() - (3 * len(keys)).bit_length())
+        slots = (keys - self._keys[0] >> self._shift).view(_LONG)
+        self._first_in_slot = offsets_of(np.bincount(slots)).astype(np.int32)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or -1."""
+        slots = (keys - self._keys[0] >> self._shift).view(_LONG)
+        places = self._first_in_slot.take(slots, mode="clip").astype(_LONG)
+        (further,) = (self._keys[places] < keys).nonzero()
+        places[further] += 1
+        further = further[self._keys[places[further]] < keys[further]]
+        places[further] = np.searchsorted(self._keys, keys[further])
+        return (places + 1) * (self._keys[places] == keys) - 1
+
+
 def ngram_keys(words: Sequence[np.ndarray]) -> np.ndarray:
     """A word's id or a 60-bit hash of several words, followed by room for a fold."""
     keys = words[0].view(np.uint64)
     for word in words[1:]:
-        keys = mix(keys) + word.view(np.uint64)
+        keys = mix(keys * _GOLDEN_RATIO + word.view(np.uint64))
     return keys << _FOLD_BITS
 
 

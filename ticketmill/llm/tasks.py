@@ -107,6 +107,8 @@ def stream_groups(
     """Pass ``function`` each key and its rows one by one, for groups of few but large rows."""
 
     def run(batches):
+        # The groups' arrays are large and last a moment, so huge pages only cost time and memory.
+        np._core.multiarray._set_madvise_hugepage(False)
         for key, group in groupby(each_row(batches), itemgetter(*keys)):
             yield from function(key, group)
 

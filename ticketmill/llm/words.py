@@ -12,6 +12,8 @@ SEPARATORS = r"\x20\x09-\x0D"
 
 # Longer words are hashed one by one, and not all together eight bytes at a time.
 _SHORT_WORD_BYTES = 32
+# Of 64 bits, for 0 to 8 bytes.
+_UNUSED_BITS = np.arange(64, -1, -8).astype(np.uint64)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -31,30 +33,37 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return hashes[encoded.indices.to_numpy()]
 
 
-def hash_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the offsets at which each text's words start.
+def hash_texts(texts: pa.Array, before: int = 0, after: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word, and the offsets at which each text's hashes start.
 
-    The hashes are read straight from the texts' bytes. They are not those of ``hash_words``.
+    Each text gets spare entries ``before`` and ``after`` its words. The hashes are read straight
+    from the texts' bytes, and are not those of ``hash_words``.
     """
-    content, offsets = from_binary(pc.binary_join_element_wise(" ", texts, " " * 8, ""))
+    padded = pc.binary_join_element_wise(" " + ". " * before, texts, " ." * after + " " * 8, "")
+    content, offsets = from_binary(padded)
     space = (content == 0x20) | (content - np.uint8(0x09) <= 0x0D - 0x09)
-    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
     eight_bytes = np.ndarray(len(content) - 7, "<u8", content, strides=1)
 
-    hashes, rows = lengths.astype(np.uint64), np.arange(len(starts))
-    for done in range(0, _SHORT_WORD_BYTES, 8):
+    def read(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return eight_bytes[places] << _UNUSED_BITS.take(left, mode="clip")
+
+    hashes, rows = read(starts, lengths) + lengths.view(np.uint64), np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
         left = lengths[rows] - done
-        beyond = (64 - 8 * left.clip(max=8)).view(np.uint64)
-        hashes[rows] = mix(mix(hashes[rows]) + (eight_bytes[starts[rows] + done] << beyond))
+        hashes[rows] = mix(hashes[rows]) + read(starts[rows] + done, left)
         rows = rows[left > 8]
     long_words = (content[start : start + size] for start, size in zip(starts[rows], lengths[rows]))
     hashes[rows] = np.fromiter(map(xxhash.xxh3_64_intdigest, long_words), np.uint64)
-    return hashes, np.searchsorted(starts, offsets)
+    return mix(hashes), np.searchsorted(starts, offsets)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one. The constants are those of SplitMix64."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
+    mixed = values ^ values >> 30
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
