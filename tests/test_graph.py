@@ -9,6 +9,8 @@ import pytest
 from tests.comparing import assert_same_rows
 from ticketmill.operators import descendants, graph
 from ticketmill.operators.descendants import descendant_totals
+from ticketmill.operators.sequences import PIECE_ROWS_SETTING
+from ticketmill.operators.shortcuts import drop_shortcuts
 from ticketmill.scratch import materialize
 
 
@@ -94,20 +96,36 @@ def test_simplifying_changes_no_total(spark):
     assert_same_rows(result.collect(), expected)
 
 
+@pytest.mark.parametrize("piece_rows, most_links", [(10_000, 299), (150, 450)])
+def test_shortcuts_go_whatever_the_ids_and_no_path_is_lost(spark, piece_rows, most_links):
+    ids = random.Random(1).sample(range(2000, 9000), 300)
+    line = [(ids[n], ids[n - step]) for step in (1, 7) for n in range(step, 300)]
+    links = line + [link for link in tangle(extra_links=200)[1] if link[0] != link[1]]
+    spark.conf.set(PIECE_ROWS_SETTING, piece_rows)
+    try:
+        kept = drop_shortcuts(spark.createDataFrame(links, "node bigint, parent bigint")).collect()
+    finally:
+        spark.conf.unset(PIECE_ROWS_SETTING)
+    assert sum(node >= 2000 for node, _ in kept) <= most_links
+    assert all(reachable(kept, node) == reachable(links, node) for node in dict(links))
+
+
 @pytest.mark.parametrize(
-    "parents, total",
+    "parents, total, too_many",
     [
-        ("array(id - 1, id - 2)", "100000 - node"),
+        ("array(id - 1, id - 2)", "100000 - node", 10),
+        *((f"array(id - 1, id - {step})", "100000 - node", 501) for step in (3, 7, 50)),
         (
             "if(id % 3 = 0, array(id - 1, id - 2), array(id - id % 3))",
             "100000 - node - int(node % 3 = 1)",
+            10,
         ),
     ],
-    ids=["two predecessors", "chain of diamonds"],
+    ids=["two predecessors", "skips of 3", "skips of 7", "skips of 50", "chain of diamonds"],
 )
-def test_a_long_line_of_junctions_needs_no_closure(spark, monkeypatch, parents, total):
+def test_a_long_line_of_junctions_needs_no_closure(spark, monkeypatch, parents, total, too_many):
     def trace_few(direct):
-        assert direct.count() < 10
+        assert direct.count() < too_many
         return trace(direct)
 
     trace = descendants._reachable_entries

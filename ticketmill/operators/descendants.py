@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from ticketmill.operators.graph import JUMPS_PER_PASS, find_roots
 from ticketmill.operators.joins import salted_join
+from ticketmill.operators.shortcuts import drop_shortcuts
 from ticketmill.scratch import materialize, materialize_counting
 
 _LINK = ["node", "parent"]
+# Tracing this many links of junctions costs less than looking for long detours.
+_FEW_FORKS = 500
 
 
 def descendant_totals(nodes: DataFrame, links: DataFrame, amounts: Sequence[str]) -> DataFrame:
@@ -25,8 +28,8 @@ def descendant_totals(nodes: DataFrame, links: DataFrame, amounts: Sequence[str]
     ``nodes`` has ``node`` and the non-null amounts. ``links`` has distinct ``(node, parent)`` pairs
     of different nodes. Shared descendants and loops are allowed.
 
-    The work is near-linear where extra parents are implied by others or lead to paths that rejoin.
-    It stays quadratic in the junctions of a deep mesh, such as a grid.
+    The work is near-linear where extra parents are ancestors anyway, however distant, or lead to
+    paths that rejoin. It stays quadratic in the junctions of a deep mesh, such as a grid.
     """
     links, folds = _simplify(materialize(links.select(*_LINK)))
     amounts = [*amounts, "_nodes"]
@@ -43,10 +46,13 @@ def _simplify(links: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     while before:
         links, forks = _drop_implied(links, forks)
         links, fold = _fold_arms(links, forks, folds)
-        if fold is None:
-            break
-        folds.append(fold)
+        folds += [] if fold is None else [fold]
         forks, after = _junction_links(links)
+        if after > max(_FEW_FORKS, 0.9 * before):
+            links = drop_shortcuts(links)
+            forks, after = _junction_links(links)
+        elif fold is None and after <= _FEW_FORKS:
+            break
         # Another pass is worth its cost only while the junctions dwindle quickly.
         before = after if after < 0.9 * before else 0
     return links, folds
