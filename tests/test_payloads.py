@@ -9,7 +9,7 @@ import pytest
 from tests.building import NOON, response, version
 from tests.comparing import last_report, plan_of, rows_of
 from ticketmill.operators import discovery
-from ticketmill.operators.payloads import parsing, with_declared_fields
+from ticketmill.operators.payloads import parsing, with_declared_fields, with_payload
 from ticketmill.plans.extract.landing import read_ticket_json
 from ticketmill.plans.transform.evolving import flatten_evolving_payloads
 from ticketmill.sources.datasets import read_table
@@ -69,7 +69,8 @@ def cells_of(result):
 def test_only_one_whole_object_is_a_payload(spark):
     whole = ["{}", ' \n{"a":\n [1, {"b": "}"}]}\t ', '{"a": 1, "a": 2}']
     bodies = spark.createDataFrame([(b,) for b in [*NOT_ONE_OBJECT, None, *whole]], "body string")
-    with parsing(bodies) as parsed:
+    with parsing(spark):
+        parsed = with_payload(bodies)
         found = rows_of(parsed.where("payload IS NOT NULL").selectExpr("to_json(payload)"))
     assert sorted(found) == [('{"a":2}',), ('{"a":[1,{"b":"}"}]}',), ("{}",)]
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
@@ -82,7 +83,8 @@ def test_a_wrong_type_spoils_only_its_field_and_the_plan_parses_once(spark, caps
         '{"n": 5.5, "flag": 1, "text": {"a": [1]}, "links": []}',
     ]
     declared = "n bigint, flag boolean, text string, links array<struct<id: bigint>>"
-    with parsing(spark.createDataFrame(enumerate(bodies), "k int, body string")) as parsed:
+    with parsing(spark):
+        parsed = with_payload(spark.createDataFrame(enumerate(bodies), "k int, body string"))
         typed = with_declared_fields(parsed.where("payload IS NOT NULL"), declared)
         assert rows_of(typed, "k", "n", "flag", "text", "links") == [
             (0, 5, True, "12", [(1,), (None,), None, (None,)]),

@@ -95,3 +95,4 @@ def test_bodies_are_reduced_before_they_meet_the_listed_tickets(spark, small_sam
     documents = Extraction.from_recording(spark, small_sample, output_dir).documents()
     steps = documents._jdf.queryExecution().optimizedPlan().toString()
     assert steps.index("Join LeftSemi") < steps.rindex("max_by")
+    assert steps.count("parseJson") == 1 and "from_json" not in steps

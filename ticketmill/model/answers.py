@@ -1,14 +1,23 @@
 """From the body that the service sends for a ticket to that ticket's row, in one parse."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from ticketmill.functions import variants
 from ticketmill.model.schemas import DOCUMENT_FIELDS
 from ticketmill.model.ticket_table import SOURCE_FIELDS, to_ticket_rows
-from ticketmill.operators.payloads import parsing, with_declared_fields
+from ticketmill.operators.payloads import parsing, with_declared_fields, with_payload
 from ticketmill.scratch import materialize
 
-_NEEDED = ", ".join(f"{name} {DOCUMENT_FIELDS[name]}" for name in ("id", *SOURCE_FIELDS))
+# The integer ``id`` inside a payload.
+OWN_ID = variants.checked("try_variant_get(payload, '$.id')", LongType())
+
+_SOURCES = ", ".join(f"{name} {DOCUMENT_FIELDS[name]}" for name in SOURCE_FIELDS)
+
+
+def to_documents(payloads: DataFrame) -> DataFrame:
+    """Replace ``payload`` by the fields that a table row is made from, except ``id``."""
+    return with_declared_fields(payloads, _SOURCES).drop("payload")
 
 
 def to_answered_rows(answers: DataFrame) -> DataFrame:
@@ -18,8 +27,7 @@ def to_answered_rows(answers: DataFrame) -> DataFrame:
     for. In the other rows only ``id`` means anything. The result lies in files.
     """
     kept = [name for name in answers.columns if name not in ("ticket_id", "body")]
-    with parsing(answers) as parsed:
-        documents = with_declared_fields(parsed, _NEEDED).withColumns(
-            {"usable": F.expr("id <=> ticket_id"), "id": F.col("ticket_id")}
-        )
+    with parsing(answers.sparkSession):
+        identity = "ticket_id AS id", f"({OWN_ID}) <=> ticket_id AS usable"
+        documents = to_documents(with_payload(answers).selectExpr("*", *identity))
         return materialize(to_ticket_rows(documents, keep=[*kept, "usable"]))

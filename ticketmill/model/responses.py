@@ -13,9 +13,6 @@ PAGE_SIZE = 20
 
 IS_DOCUMENT = f"(http_status <=> 200 AND {json_text.is_object('body')})"
 
-# The ``id`` inside a document. As a generator, it is not parsed again for each filter on it.
-OWN_ID = f"inline(array({json_text.parse('body', 'id bigint')}))"
-
 # A page's elements as JSON text with marked strings, so that one odd element cannot spoil the
 # others and only a real object reads as one; null if the answer is not a page.
 PAGE_ENTRIES = f"""CASE WHEN http_status = 200 AND {json_text.is_array("body")}

@@ -1,9 +1,9 @@
 """Parsing JSON bodies once, into ``VARIANT`` payloads that keep every key."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ticketmill.functions import variants
@@ -21,9 +21,13 @@ _SETTINGS = {
 _OPENS_OBJECT = literal(r"^\s*+\{")
 
 
-@contextmanager
-def parsing(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows with their ``body`` parsed as ``payload``. Write the result inside the block.
+def parsing(spark: SparkSession) -> AbstractContextManager:
+    """The block in which to call ``with_payload`` and to write whatever is made of its result."""
+    return temporary_settings(spark, _SETTINGS)
+
+
+def with_payload(rows: DataFrame) -> DataFrame:
+    """The rows with their ``body`` parsed as ``payload``. See ``parsing``.
 
     The payload is null unless the body is exactly one complete JSON object, so also for text that
     is cut off or goes on after the object. Of a repeated key, the last value counts.
@@ -35,8 +39,7 @@ def parsing(rows: DataFrame) -> Iterator[DataFrame]:
     parse = f"explode(array(if(body RLIKE {_OPENS_OBJECT}, {sealed}, NULL))) AS _sealed"
     is_whole = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(body)"
     payload = f"if({is_whole}, try_variant_get(_sealed, '$[0]'), NULL) AS payload"
-    with temporary_settings(rows.sparkSession, _SETTINGS):
-        yield rows.selectExpr("*", parse).selectExpr("* EXCEPT (_sealed)", payload)
+    return rows.selectExpr("*", parse).selectExpr("* EXCEPT (_sealed)", payload)
 
 
 @contextmanager
@@ -45,8 +48,9 @@ def parse_once(rows: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
 
     Both are read from files that last as long as the block, so no use of them parses again.
     """
-    with short_lived(), parsing(rows) as parsed:
-        either = parsed.selectExpr("* EXCEPT (body)", "if(payload IS NULL, body, NULL) AS body")
+    with short_lived(), parsing(rows.sparkSession):
+        unparsed = "if(payload IS NULL, body, NULL) AS body"
+        either = with_payload(rows).selectExpr("* EXCEPT (body)", unparsed)
         either = materialize(either.selectExpr("*", "payload IS NOT NULL AS _parsed"))
         yield (
             either.where("_parsed").drop("_parsed", "body"),

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketmill.functions import json_text
-from ticketmill.functions.quoting import Sql
-from ticketmill.model import schemas
+from ticketmill.model.answers import OWN_ID, to_documents
 from ticketmill.model.days import LOOKBACK_DAYS, Day, DayRange
-from ticketmill.model.responses import IS_DOCUMENT, OWN_ID, PAGE_SIZE
+from ticketmill.model.responses import IS_DOCUMENT, PAGE_SIZE
 from ticketmill.operators.latest import latest_per_key
+from ticketmill.operators.payloads import with_payload
 from ticketmill.plans.extract.listing import Listing
 from ticketmill.scratch import counting, materialize, new_folder
 from ticketmill.sources.datasets import continue_table, has_table, read_table
@@ -100,39 +99,33 @@ class Extraction:
         )
         outcome = """CASE WHEN request_id IS NOT NULL THEN 'fetched'
             WHEN attempts > 0 THEN 'failed' ELSE 'unanswered' END AS outcome"""
-        payloads = self._last_bodies("ticket_id AS id")
-        return attempts.join(payloads, F.expr("ticket_id = id"), "left").selectExpr(
+        bodies = self.responses.where(IS_DOCUMENT).select(*_REQUEST_KEY, "request_id", "body")
+        last = self._last_listed(latest_per_key(bodies, _REQUEST_KEY, ["request_id"]), "ticket_id")
+        return attempts.join(last, "ticket_id", "left").selectExpr(
             "ticket_id", outcome, "attempts", "request_id", "body AS payload"
         )
 
     def documents(self) -> DataFrame:
         """The typed document received last for each ticket, going by the id inside the document.
 
-        Overlapping scans bring a ticket many times, so only the winning body is parsed in full.
+        Every body is parsed once, so call this while ``parsing``. Only the winners are typed.
         """
-        return parse_bodies(self._last_bodies(OWN_ID))
+        return to_documents(self._last_listed(last_payloads_by_request(self.responses), "id"))
 
-    def _last_bodies(self, identity: Sql) -> DataFrame:
-        """``(id, request_id, body)`` of the last document for each id that was asked for."""
-        asked = last_bodies_by_request(self.responses, identity)
-        listed = asked.join(self.listed, _REQUEST_KEY, "left_semi").drop(*_REQUEST_KEY)
-        return latest_per_key(listed, ["id"], ["request_id"])
+    def _last_listed(self, answers: DataFrame, key: str) -> DataFrame:
+        """For each key, the last of the answers for a ticket that the request's scan listed."""
+        listed = answers.join(self.listed, _REQUEST_KEY, "left_semi")
+        return latest_per_key(listed, [key], ["request_id"])
 
 
-def last_bodies_by_request(responses: DataFrame, identity: Sql) -> DataFrame:
-    """The last document for each scan, requested ticket and ``identity``, a column named ``id``.
+def last_payloads_by_request(responses: DataFrame) -> DataFrame:
+    """The last ``payload`` for each scan, requested ticket and ``id`` inside the payload.
 
     Reduced like this, a ticket that was asked for very often is one row in the joins that follow.
     """
-    bodies = responses.where(IS_DOCUMENT).selectExpr(*_REQUEST_KEY, identity, "request_id", "body")
-    return latest_per_key(bodies, [*_REQUEST_KEY, "id"], ["request_id"])
-
-
-def parse_bodies(bodies: DataFrame) -> DataFrame:
-    """Replace ``body`` by the declared fields of a document, except ``id``, which the rows have."""
-    parsed = bodies.withColumn("body", F.expr(json_text.parse("body", schemas.DOCUMENT)))
-    content = [f"body.{name}" for name in schemas.DOCUMENT_FIELDS if name != "id"]
-    return parsed.selectExpr("* EXCEPT (body)", *content)
+    parsed = with_payload(responses.where("http_status = 200")).where("payload IS NOT NULL")
+    payloads = parsed.selectExpr(*_REQUEST_KEY, f"{OWN_ID} AS id", "request_id", "payload")
+    return latest_per_key(payloads, [*_REQUEST_KEY, "id"], ["request_id"])
 
 
 def extract_changed_tickets(

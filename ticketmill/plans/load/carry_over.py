@@ -4,12 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.model.responses import OWN_ID, PAGE_SIZE
+from ticketmill.model.answers import to_documents
+from ticketmill.model.responses import PAGE_SIZE
 from ticketmill.model.ticket_table import COLUMN_NAMES, TICKET_KEY, to_ticket_rows
 from ticketmill.operators.joins import salted_join
 from ticketmill.operators.latest import latest_per_key
+from ticketmill.operators.payloads import parsing
 from ticketmill.plans.extract.listing import Listing
-from ticketmill.plans.extract.payloads import last_bodies_by_request, parse_bodies
+from ticketmill.plans.extract.payloads import last_payloads_by_request
 from ticketmill.plans.load.target import DATABASE_TABLE, Store, Target, held_rows, open_target
 from ticketmill.scratch import materialize, new_folder, short_lived
 from ticketmill.sources.datasets import read_table
@@ -80,10 +82,11 @@ def _listed(spark: SparkSession, data_dir: str, scans: DataFrame, page_size: int
 
 def _fetched(spark: SparkSession, data_dir: str, scans: DataFrame) -> DataFrame:
     """For each run and ticket, the last document that is the one asked for, as a table row."""
-    bodies = last_bodies_by_request(read_table(spark, data_dir, "detail_responses"), OWN_ID)
-    dated = salted_join(materialize(bodies.where("id = ticket_id")), scans, ["scan_id"], "id")
-    last = parse_bodies(latest_per_key(dated, ["run_day", "id"], ["request_id"]))
-    return materialize(to_ticket_rows(last, keep=["run_day", "request_id"]))
+    with parsing(spark):
+        payloads = last_payloads_by_request(read_table(spark, data_dir, "detail_responses"))
+        dated = salted_join(materialize(payloads.where("id = ticket_id")), scans, ["scan_id"], "id")
+        last = to_documents(latest_per_key(dated, ["run_day", "id"], ["request_id"]))
+        return materialize(to_ticket_rows(last, keep=["run_day", "request_id"]))
 
 
 def _make_run(

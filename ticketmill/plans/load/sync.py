@@ -15,6 +15,7 @@ from ticketmill.model.versions import (
     possibly_updated_since,
 )
 from ticketmill.operators.latest import latest_per_key
+from ticketmill.operators.payloads import parsing
 from ticketmill.plans.extract.landing import compact_landed_documents, landed_since
 from ticketmill.plans.extract.payloads import Extraction
 from ticketmill.plans.load.target import (
@@ -62,7 +63,8 @@ def sync_tickets(
         extraction = Extraction.from_service(spark, service, days, output_dir, missing.read())
     else:
         extraction = Extraction.from_recording(spark, data_dir, output_dir, page_size)
-    tickets = materialize(to_ticket_rows(extraction.documents()))
+    with parsing(spark):
+        tickets = materialize(to_ticket_rows(extraction.documents()))
     target = open_target(spark, data_dir, output_dir, database, table_name)
     loaded = load_tickets(target, tickets)
 
