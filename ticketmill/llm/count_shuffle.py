@@ -17,6 +17,9 @@ from ticketmill.llm.sparse_counts import Records
 from ticketmill.llm.tasks import Columns, stream_groups
 
 BUNDLES = "part long, kind int, content binary"
+# What spreads the rows for one part. A task that is run again may group its records differently, so
+# all its rows must go the same way.
+SENDER = "spark_partition_id()"
 
 _RECORDS_PER_SPLIT = 500_000
 
@@ -37,8 +40,8 @@ class Routes:
         """The records that were sent, in rows that each name the part that they are for."""
         sizes = self._range_sizes()
         for size, smaller in zip(sizes, sizes[1:]):
-            # A range is collected by as many groups as it has parts.
-            dealt = sent.selectExpr("*", f"pmod(xxhash64(content), {size}) AS share")
+            # A range is collected by up to as many groups as it has parts.
+            dealt = sent.selectExpr("*", f"{SENDER} % {size} AS share")
             split = partial(self._split_again, smaller)
             sent = stream_groups(dealt, ["kind", "part", "share"], split, BUNDLES)
         return sent

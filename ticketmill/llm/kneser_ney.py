@@ -25,24 +25,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.functions.quoting import Sql
-from ticketmill.llm.count_shuffle import BUNDLES, Routes, bundles, contents
+from ticketmill.llm.count_shuffle import BUNDLES, SENDER, Routes, bundles, contents
 from ticketmill.llm.ragged import offsets_of, ranges, run_starts
 from ticketmill.llm.sparse_counts import FOLDS, NO_FOLD, Lookup, Records
 from ticketmill.llm.tasks import (
-    TEXT,
     Columns,
+    cut_batches,
     each_row,
     map_batches,
     map_partitions,
     parallelism,
     stage,
     stream_groups,
-    texts_of,
 )
 from ticketmill.llm.words import hash_texts, mix
 from ticketmill.scratch import materialize, measuring
 
 BEGIN, END = 0, 1
+# Words are only hashed, so texts are read as bytes and need not be valid.
+TEXT_BYTES = "binary(coalesce(text, '')) AS text"
+# So much text is split at a time, which keeps its arrays in the processor's cache.
+CACHED_BYTES = 2**18
 
 _WORD_IDS = 2**42
 # The low bits of a middle word's id are its bucket, and a shard takes a range of buckets.
@@ -64,12 +67,12 @@ _SCALE = 2**24
 _SAMPLED_PER_SHARD, _DRAWN_PER_SHARD, _MAX_SPLIT = 20_000, 200, 2**20
 # One copy of a shard answers this many times as many trigrams as it was meant to hold.
 _LOAD_PER_COPY = 8
-_REQUESTS_AT_ONCE, _ANSWERS_AT_ONCE = 15_000, 250_000
+_SENT_AT_ONCE, _SCORED_AT_ONCE, _ANSWERS_AT_ONCE = 450_000, 15_000, 250_000
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The shards that middle words share by bucket, followed by a grid for each ``frequent`` one."""
+    """The shards that middle words share by bucket, and then a grid for each ``frequent`` one."""
 
     shard_words: int
     fan_out: int
@@ -159,7 +162,7 @@ class TrigramModel:
     parameters: _Parameters
 
     def perplexity(
-        self, documents: DataFrame, passes: int = 6, held_out: bool = False
+        self, documents: DataFrame, passes: int = 5, held_out: bool = False
     ) -> DataFrame:
         """``(doc_id, n_tokens, perplexity)``; the tokens are all words and the text's end.
 
@@ -171,8 +174,8 @@ class TrigramModel:
         trigram and count is shuffled once, and only a portion of them is on disk at a time.
         """
         fold = _FOLD if held_out else f"{NO_FOLD} AS fold"
-        rows, layout = texts_of(documents).selectExpr("*", fold), self.layout
-        load = _LOAD_PER_COPY * layout.shard_words
+        rows = documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_BYTES).selectExpr("*", fold)
+        layout, load = self.layout, _LOAD_PER_COPY * self.layout.shard_words
         busy, words = _estimate_loads(rows, layout.shards_of, layout.shard_words, load)
         copies = F.broadcast(busy.selectExpr("key AS part", f"ceil(words / {load}) AS copies"))
         portions = layout.portions(min(passes, words // load + 1))
@@ -192,8 +195,8 @@ class TrigramModel:
             joined = table.join(copies, "part", "left").fillna(1, ["copies"])
             return joined.selectExpr(*table.columns, f"{copy} AS copy")
 
-        asked = map_batches(rows, partial(_ask, self.layout, buckets), BUNDLES)
-        requests = with_copy(self.layout.routes.deliver(asked), "pmod(xxhash64(content), copies)")
+        asked = map_partitions(rows, partial(_ask, self.layout, buckets), BUNDLES)
+        requests = with_copy(self.layout.routes.deliver(asked), f"{SENDER} % copies")
         counts = with_copy(self.counts.where(in_portion), "explode(sequence(0, copies - 1))")
         answer = partial(_answer, self.parameters, back)
         answers = stream_groups(counts.union(requests), ["part", "copy"], answer, BUNDLES, ["kind"])
@@ -207,7 +210,7 @@ def train(trusted: DataFrame, shard_words: int = 450_000, fan_out: int = 512) ->
     Each text is one sequence of words, taken as they are. Repeated rows count repeatedly. Without
     any row the model is uniform. With more than ``fan_out`` shards, records reach them in steps.
     """
-    rows = trusted.selectExpr(f"{TEXT} AS text").selectExpr("text", _FOLD)
+    rows = trusted.selectExpr(TEXT_BYTES).selectExpr("text", _FOLD)
     layout = _plan_layout(rows, shard_words, fan_out)
     routes = layout.routes
 
@@ -221,7 +224,7 @@ def train(trusted: DataFrame, shard_words: int = 450_000, fan_out: int = 512) ->
 
         return map_partitions(table, run, BUNDLES)
 
-    counted = routes.deliver(map_batches(rows, partial(_count, layout), BUNDLES))
+    counted = routes.deliver(map_partitions(rows, partial(_count, layout), BUNDLES))
     trigrams = stage(each_part(counted, _add_trigrams))
     whole = f"kind = {_TRIGRAMS} AND part < {layout.shared_shards}"
     tables = trigrams
@@ -290,11 +293,14 @@ def _plan_layout(rows: DataFrame, shard_words: int, fan_out: int) -> _Layout:
     return _Layout(shard_words, fan_out, shared, ids, loads)
 
 
-def _count(layout: _Layout, batch: pa.RecordBatch) -> Columns:
-    trigrams, sizes = trigrams_of(batch["text"])
-    counts = Records.of(trigrams, np.repeat(batch["fold"].to_numpy(), sizes), 1).summed()
-    counts = _by_middle(counts)
-    return layout.routes.send(_TRIGRAMS, counts, layout.shards_of(counts.words))
+def _count(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def occurrences(batch: pa.RecordBatch) -> Records:
+        trigrams, sizes = trigrams_of(batch["text"])
+        return Records.of(trigrams, np.repeat(batch["fold"].to_numpy(), sizes), 1)
+
+    for some in Records.gather(map(occurrences, cut_batches(batches, CACHED_BYTES)), _SENT_AT_ONCE):
+        counts = _by_middle(some.summed())
+        yield layout.routes.send(_TRIGRAMS, counts, layout.shards_of(counts.words))
 
 
 def _add_trigrams(_: _Layout, key: tuple, rows: Iterator[dict]) -> Iterator[Columns]:
@@ -306,7 +312,7 @@ def _add_trigrams(_: _Layout, key: tuple, rows: Iterator[dict]) -> Iterator[Colu
 def _open_cell(layout: _Layout, shard: int, trigrams: Records) -> Iterator[Columns]:
     """A grid cell's share of the contexts of its row and of the bigrams of its column."""
     trigrams, (_, row, column) = trigrams.summed(), layout.grid_of(shard)
-    yield bundles(_CONTEXTS, {row[0]: trigrams.tallies(trigrams.words[:2]).to_bytes()})
+    yield bundles(_CONTEXTS, {row[0]: trigrams.tallies(2).to_bytes()})
     yield bundles(_BIGRAMS, {column[0]: trigrams.continuations(0, 2).to_bytes()})
 
 
@@ -343,7 +349,7 @@ def _name_words(layout: _Layout, shard: int, counts: Records) -> Iterator[Column
     yield name(Records.of(np.tile(middles, len(grid))[None], NO_FOLD, 0), grid)
     yield routes.send(_SUMMARIES, _summary(bigrams), shard)
     if shard >= layout.shared_shards:
-        tallies = bigrams.tallies(bigrams.words[:1])
+        tallies = bigrams.tallies(1)
         for_all = tallies.take(np.tile(np.arange(len(tallies)), len(grid)))
         yield routes.send(_MIDDLES, for_all, np.repeat(grid, len(tallies)))
 
@@ -387,7 +393,7 @@ def _as_middles(ids: np.ndarray) -> np.ndarray:
 
 def _summary(counts: Records) -> Records:
     """The tallies of some n-grams, under their order as if it were a word."""
-    return counts.tallies(np.full((1, len(counts)), len(counts.words)), _SUMMARY_CLASSES)
+    return counts.tallies(0, _SUMMARY_CLASSES)
 
 
 def _estimate(summaries: DataFrame) -> _Parameters:
@@ -408,12 +414,16 @@ def _estimate(summaries: DataFrame) -> _Parameters:
     return _Parameters(amounts, counted, unknown)
 
 
-def _ask(layout: _Layout, buckets: range, batch: pa.RecordBatch) -> Columns:
-    """The batch's trigrams for one portion of the shards, each with its document."""
-    trigrams, sizes = trigrams_of(batch["text"], buckets)
-    documents = batch["fold"], batch["doc_id"].fill_null(0), batch["doc_id"].is_null()
-    owners = (np.repeat(column.to_numpy(zero_copy_only=False), sizes) for column in documents)
-    return layout.routes.send(_REQUESTS, Records.of(trigrams, *owners), layout.shards_of(trigrams))
+def _ask(layout: _Layout, buckets: range, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The trigrams for one portion of the shards, each with its document."""
+
+    def requests(batch: pa.RecordBatch) -> Records:
+        trigrams, sizes = trigrams_of(batch["text"], buckets)
+        documents = batch["fold"], batch["doc_id"].fill_null(0), batch["doc_id"].is_null()
+        return Records.of(trigrams, *(np.repeat(column, sizes) for column in documents))
+
+    for some in Records.gather(map(requests, cut_batches(batches, CACHED_BYTES)), _SENT_AT_ONCE):
+        yield layout.routes.send(_REQUESTS, some, layout.shards_of(some.words))
 
 
 def _answer(
@@ -427,7 +437,7 @@ def _answer(
             continue
         for absent in _WIDTHS.keys() - tables.keys():
             tables[absent] = Lookup(Records.of(np.zeros((1, 0), int), 0, *[0] * _WIDTHS[absent]))
-        requests = Records.gather(contents(group), _REQUESTS_AT_ONCE)
+        requests = Records.gather(contents(group), _SCORED_AT_ONCE)
         sums = (_sum_runs(some, _factors(some, tables, parameters)) for some in requests)
         for some in Records.gather(sums, _ANSWERS_AT_ONCE):
             yield back.send(_REQUESTS, some, mix(some.words[0].view(np.uint64)) % back.parts)
@@ -459,9 +469,9 @@ def _index(kind: int, records: Records, in_grid: bool) -> dict[int, Lookup]:
     """A table. Outside a grid, the trigrams alone give three more, which are so never stored."""
     tables = {kind: Lookup(records)}
     if kind == _TRIGRAMS and not in_grid:
-        tables[_CONTEXTS] = Lookup(records.tallies(records.words[:2]))
+        tables[_CONTEXTS] = Lookup(records.tallies(2))
         bigrams = records.continuations(0, 2)
-        tables |= {_BIGRAMS: Lookup(bigrams), _MIDDLES: Lookup(bigrams.tallies(bigrams.words[:1]))}
+        tables |= {_BIGRAMS: Lookup(bigrams), _MIDDLES: Lookup(bigrams.tallies(1))}
     return tables
 
 

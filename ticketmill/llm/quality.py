@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketmill.llm import kneser_ney
+from ticketmill.llm.kneser_ney import CACHED_BYTES, TEXT_BYTES
 from ticketmill.llm.ragged import offsets_of, ranges
 from ticketmill.llm.sparse_counts import ngram_keys
-from ticketmill.llm.tasks import TEXT, Columns, map_batches, stage, texts_of
+from ticketmill.llm.tasks import Columns, map_batches, stage
 from ticketmill.llm.words import mix
 from ticketmill.operators.joins import filter_by_keys, salted_join
 from ticketmill.scratch import materialize
@@ -20,8 +21,6 @@ FEW_TOKENS = 30
 # A language with this many unrelated texts is judged by its own quartiles alone.
 ENOUGH_TEXTS = 50
 
-# Looking for loops passes over a batch many times, so it should fit the processor's cache.
-_CACHED_BYTES = 2**18
 _TRAITS = "doc_id long, lang string, has_words boolean, looping double, family long"
 
 
@@ -50,8 +49,8 @@ def judge_quality(
     Rows that share a ``doc_id``, or have none, are all returned and share their perplexity.
     """
     scores = kneser_ney.train(_distinct_texts(trusted)).perplexity(documents, held_out=True)
-    texts = texts_of(documents, "string(lang) AS lang")
-    traits = map_batches(texts, _traits, _TRAITS, batch_bytes=_CACHED_BYTES)
+    texts = documents.selectExpr("bigint(doc_id) AS doc_id", TEXT_BYTES, "string(lang) AS lang")
+    traits = map_batches(texts, _traits, _TRAITS, batch_bytes=CACHED_BYTES)
     # Wrapped in a struct, a null key matches itself.
     rows = traits.selectExpr("*", "struct(doc_id) AS document", "struct(lang) AS language")
     keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity")
@@ -82,7 +81,7 @@ def drop_low_quality(
 
 def _distinct_texts(documents: DataFrame) -> DataFrame:
     """Each text once. Only those whose hash repeats are shuffled to compare them."""
-    texts = documents.selectExpr(f"{TEXT} AS text").selectExpr("text", "xxhash64(text) AS digest")
+    texts = documents.selectExpr(TEXT_BYTES).selectExpr("text", "xxhash64(text) AS digest")
     repeated = materialize(texts.groupBy("digest").count().where("count > 1").select("digest"))
     copies = stage(filter_by_keys(texts, repeated).distinct())
     return filter_by_keys(texts, repeated, keep=False).union(copies)

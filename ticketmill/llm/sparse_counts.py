@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from ticketmill.llm.ragged import offsets_of, run_starts
+from ticketmill.llm.ragged import offsets_of, row_numbers, run_starts
 from ticketmill.llm.words import mix
 
 FOLDS = 10
@@ -102,23 +102,33 @@ class Records:
         folds = np.where(in_one_fold, self.folds[starts], NO_FOLD)
         return Records.of(self.words[list(positions)].take(starts, 1), folds, 1).summed()
 
-    def tallies(self, contexts: np.ndarray, classes: int = 3) -> "Records":
+    def tallies(self, context_words: int, classes: int = 3) -> "Records":
         """From summed counts: each context's total, and its n-grams counted 1, 2, ... times.
 
-        ``contexts`` has a column for each record. The last of the ``classes`` includes all above.
+        The last of the ``classes`` includes all above. A context is the first words of an n-gram;
+        that of no words is given as the n-grams' order.
         """
-
-        def tally(counts):
-            return np.array([counts, *(counts.clip(max=classes) == n + 1 for n in range(classes))])
-
         starts, (counts,) = run_starts(ngram_keys(self.words)), self.values
         sizes, totals = np.diff(starts, append=len(self)), np.add.reduceat(counts, starts)
-        whole = np.repeat(totals, sizes)
-        lost = tally(whole) - tally(whole - counts * (self.folds != NO_FOLD))
-        rest = tally(totals) - np.add.reduceat(lost, starts, 1)
+        contexts = self.words[:context_words].take(starts, 1)
+        contexts = contexts if context_words else np.full((1, len(starts)), len(self.words))
+        firsts, owners = _number(ngram_keys(contexts))
+
+        # Without a fold, an n-gram leaves its class for a lower one, or for none.
+        (losing,) = (self.folds != NO_FOLD).nonzero()
+        ngrams, folds, lost = row_numbers(sizes)[losing], self.folds[losing], counts[losing]
+        chosen, pairs = _number(owners[ngrams] << _FOLD_BITS | folds)
+        shares = _tally(pairs, totals[ngrams], classes)
+        shares -= _tally(pairs, totals[ngrams] - lost, classes)
+
+        rest, sharing = _tally(owners, totals, classes), owners[ngrams[chosen]]
+        for whole, share in zip(rest, shares):
+            np.subtract.at(whole, sharing, share)
         (left,) = rest.any(axis=0).nonzero()
-        remainder = Records.of(contexts.take(starts[left], 1), NO_FOLD, *rest.take(left, 1))
-        return Records.join([Records(contexts, self.folds, lost), remainder]).summed()
+        numbers, values = np.concatenate([left, sharing]), np.hstack([rest.take(left, 1), shares])
+        folds = np.concatenate([np.full(len(left), NO_FOLD, np.uint8), folds[chosen]])
+        both = Records(contexts.take(firsts[numbers], 1), folds, values)
+        return both.take(np.argsort(numbers, kind="stable"))
 
 
 class Lookup:
@@ -208,6 +218,23 @@ def unpack(content: bytes) -> list[np.ndarray]:
     return arrays
 
 
+def _number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct key, in ascending order, and each key's number among those."""
+    distinct, numbers = np.unique(keys, return_inverse=True)
+    positions = np.empty(len(distinct), _LONG)
+    positions[numbers] = np.arange(len(keys))
+    return positions, numbers
+
+
+def _tally(groups: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
+    """For each numbered group, the sum of its counts and how many are 1, 2 and so on."""
+    size = groups.max(initial=-1) + 1
+    cells = counts.clip(max=classes) * size + groups
+    tallies = np.bincount(cells, minlength=(classes + 1) * size).reshape(classes + 1, size)
+    tallies[0] = np.bincount(groups, counts, size)
+    return tallies
+
+
 def _narrow(values: np.ndarray) -> np.ndarray:
     """The values and a column of zeros, in the smallest type that holds them."""
     kind = np.min_scalar_type(-int(abs(values).max(initial=0)) - 1)

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -75,14 +76,18 @@ def map_batches(
     batch_bytes: int = TEXT_BATCH_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to batches with at most ``batch_bytes`` in one column, plus one row."""
+    cut = partial(cut_batches, sized_by=sized_by, batch_bytes=batch_bytes)
+    return map_partitions(rows, lambda batches: map(function, cut(batches)), schema)
 
-    def run(batches):
-        for batch in batches:
-            sizes = pc.binary_length(batch[sized_by]).to_numpy()
-            for first, end in chunk_bounds(sizes, batch_bytes):
-                yield function(batch.slice(first, end - first))
 
-    return map_partitions(rows, run, schema)
+def cut_batches(
+    batches: Iterable[pa.RecordBatch], batch_bytes: int, sized_by: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The batches in slices with at most ``batch_bytes`` in one column, plus one row."""
+    for batch in batches:
+        sizes = pc.binary_length(batch[sized_by]).to_numpy()
+        for first, end in chunk_bounds(sizes, batch_bytes):
+            yield batch.slice(first, end - first)
 
 
 def map_groups(

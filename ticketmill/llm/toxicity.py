@@ -33,7 +33,7 @@ INSULTS = """
     asshole bastard bitch cretin dumbass idiot imbecile jackass loser moron scum scumbag stupid
 """.split()
 
-# The examples of each class are dealt to folds in turn. Fold 0 calibrates, the others grow the trees.
+# Each class is dealt to the folds in turn. Fold 0 calibrates, the others grow the trees.
 _FOLDS = 5
 # The share of a term's documents that must be toxic for it to enter the lexicon.
 _LEAST_PURITY = 0.75

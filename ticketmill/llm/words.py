@@ -39,8 +39,8 @@ def hash_texts(texts: pa.Array, before: int = 0, after: int = 0) -> tuple[np.nda
     Each text gets spare entries ``before`` and ``after`` its words. The hashes are read straight
     from the texts' bytes, and are not those of ``hash_words``.
     """
-    padded = pc.binary_join_element_wise(" " + ". " * before, texts, " ." * after + " " * 8, "")
-    content, offsets = from_binary(padded)
+    pieces = b" " + b". " * before, texts.cast(pa.binary()), b" ." * after + b" " * 8
+    content, offsets = from_binary(pc.binary_join_element_wise(*pieces, b""))
     space = (content == 0x20) | (content - np.uint8(0x09) <= 0x0D - 0x09)
     edges = np.flatnonzero(space[1:] != space[:-1])
     starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
