@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import packed, sample_texts, unpacked, with_clashes
+from ticketmill.llm import cutting_stock
 from ticketmill.llm.cutting_stock import _Program, best_patterns, plan_cuts, plan_patterns
 from ticketmill.llm.packing import assemble_sequences, pack
 from ticketmill.llm.queries import packed_pieces
@@ -47,7 +48,8 @@ def test_the_knapsack_finds_the_best_pattern_for_each_length():
     assert patterns @ prices == pytest.approx(best)
 
 
-def test_generated_columns_beat_the_greedy_start():
+def test_generated_columns_beat_the_greedy_start(monkeypatch):
+    monkeypatch.setattr(cutting_stock, "_most_plentiful_first", cutting_stock._longest_first)
     # Longest first needs 11,000 sequences here, although 9,000 can be filled exactly.
     demand = {51: 6000, 27: 6000, 26: 6000, 23: 12_000}
     assert _Program(*map(np.array, zip(*demand.items())), 100).cost >= 11_000

@@ -9,6 +9,7 @@ a knapsack over the program's dual prices finds those that would improve it.
 import math
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Callable
 from itertools import count
 
 import numpy as np
@@ -18,6 +19,7 @@ Pattern = tuple[int, ...]
 _EPSILON = 1e-9
 _PIVOTS_PER_PRICING = 40
 _PRICINGS_PER_INVERSION = 20
+_PRICINGS_PER_STRETCH = 60
 # Dual prices swing widely between steps, so they are drawn this far to the best ones known.
 _SMOOTHING = 0.9
 
@@ -27,9 +29,9 @@ def plan_patterns(
 ) -> dict[Pattern, int]:
     """How many sequences to fill by each pattern, placing exactly ``demand[length]`` pieces.
 
-    The search ends only on a proof: that no pattern improves the program, that it is within
-    ``tolerance`` or half a sequence of its optimum, or that no plan beats the rounded one by more
-    than one sequence.
+    The search ends on a proof: that the program is within ``tolerance`` or half a sequence of its
+    optimum, or that no plan beats the rounded one by more than one sequence. On some histograms it
+    tails off first, and so it also ends once a long stretch has gained less than ``tolerance``.
     """
     if not demand:
         return {}
@@ -39,7 +41,7 @@ def plan_patterns(
     counts = np.array([demand[length] for length in lengths])
     program = _Program(lengths, counts, capacity)
     # Prices at which no pattern is worth more than a sequence bound the optimum from below.
-    safe_prices, smoothing = lengths / capacity, _SMOOTHING
+    safe_prices, smoothing, before = lengths / capacity, _SMOOTHING, program.cost
     for pricing in count(1):
         prices = smoothing * safe_prices + (1 - smoothing) * program.prices
         candidates = best_patterns(lengths, prices, capacity)
@@ -47,15 +49,16 @@ def plan_patterns(
         least = counts @ safe_prices
         if program.cost - least <= max(0.5, tolerance * program.cost):
             break
-        improved = program.improve(candidates)
-        if not improved and not smoothing:
-            break
-        smoothing = _SMOOTHING if improved else max(0, 3 * smoothing - 2)
+        smoothing = _SMOOTHING if program.improve(candidates) else max(0, 3 * smoothing - 2)
         if pricing % _PRICINGS_PER_INVERSION == 0:
             program.invert()
             plan = _make_whole(program.patterns, program.usage, lengths, counts, capacity)
             if sum(plan.values()) <= math.ceil(least - _EPSILON) + 1:
                 return plan
+        if pricing % _PRICINGS_PER_STRETCH == 0:
+            if before - program.cost <= tolerance * program.cost:
+                break
+            before = program.cost
     return _make_whole(program.patterns, program.usage, lengths, counts, capacity)
 
 
@@ -118,7 +121,9 @@ class _Program:
     def __init__(self, lengths: np.ndarray, counts: np.ndarray, capacity: int):
         # Slightly uneven demands keep the method from cycling between equally good bases.
         self._demand = counts + np.random.default_rng(0).uniform(0, 1e-4, len(counts))
-        self.patterns = _greedy_patterns(lengths, self._demand, capacity)
+        fills = _longest_first, _most_plentiful_first
+        starts = [_greedy_patterns(lengths, self._demand, capacity, fill) for fill in fills]
+        _, self.patterns = min(starts, key=lambda start: start[0])
         self.invert()
 
     @property
@@ -156,20 +161,44 @@ class _Program:
         self._inverse[leaving], self.usage[leaving], self.patterns[leaving] = row, amount, pattern
 
 
-def _greedy_patterns(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """A first basis: take the longest pieces that fit, and repeat until a length runs out."""
-    patterns, left = np.zeros((len(lengths), len(lengths)), int), demand.copy()
-    available = np.ones(len(lengths), bool)
+def _greedy_patterns(
+    lengths: np.ndarray, demand: np.ndarray, capacity: int, fill: Callable[[np.ndarray], list[int]]
+) -> tuple[float, np.ndarray]:
+    """A first basis and its cost: fill a sequence, and repeat that until a length runs out."""
+    patterns, left, cost = np.zeros((len(lengths), capacity + 1), int), np.zeros(capacity + 1), 0
+    left[lengths] = demand
     for pattern in patterns:
-        room = capacity
-        while (fitting := available & (lengths <= room)).any():
-            longest = fitting.argmax()
-            pattern[longest], room = divmod(room, lengths[longest])
-        (held,) = pattern.nonzero()
-        times = left[held] / pattern[held]
-        left -= times.min() * pattern
-        available[held[times.argmin()]] = False
-    return patterns
+        held, copies = np.unique_counts(fill(left))
+        pattern[held], times = copies, left[held] / copies
+        left[held] = (left[held] - times.min() * copies).clip(_EPSILON)
+        left[held[times.argmin()]] = 0
+        cost += times.min()
+    return cost, patterns[:, lengths]
+
+
+def _longest_first(left: np.ndarray) -> list[int]:
+    """The longest pieces that fit, given how many of each length up to the capacity are left."""
+    pieces, room = [], len(left) - 1
+    while len(fitting := np.flatnonzero(left[: room + 1])):
+        copies, room = divmod(room, fitting[-1])
+        pieces += [fitting[-1]] * copies
+    return pieces
+
+
+def _most_plentiful_first(left: np.ndarray) -> list[int]:
+    """The longest piece, filled up exactly if possible by the lengths with the most tokens left."""
+    tokens = np.append(np.inf, left[1:] * np.arange(1, len(left)))
+
+    def pairs(room: int) -> np.ndarray:
+        return np.minimum(tokens[: room + 1], tokens[room::-1])
+
+    pieces = [np.flatnonzero(left)[-1]]
+    while left[: (room := len(left) - 1 - sum(pieces)) + 1].any():
+        most, first = 1 + tokens[1 : room + 1].argmax(), pairs(room).argmax()
+        if 0 < pairs(room)[first] >= min(tokens[most], pairs(room - most).max()):
+            return pieces + [length for length in (first, room - first) if length]
+        pieces.append(most)
+    return pieces
 
 
 def _make_whole(
