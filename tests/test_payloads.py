@@ -137,18 +137,27 @@ def test_odd_keys_clashes_and_mixed_types(spark, folder, output_dir):
     assert sorted(quarantined) == list(enumerate(NOT_ONE_OBJECT, len(documents) + 2))
 
 
-def test_columns_follow_the_payloads_from_run_to_run(spark, folder, output_dir):
+def test_columns_follow_the_payloads_from_run_to_run(spark, folder, output_dir, stop_before_commit):
     def run(*versions):
         folder.add(service_versions=versions)
-        cells = flatten_evolving_payloads(spark, folder.path, output_dir=output_dir).count()
+        result = flatten_evolving_payloads(spark, folder.path, output_dir=output_dir)
+        assert cells_of(result) == plain_cells(folder.path)
         report = last_report(output_dir)
-        return cells, report["new_columns"], report["retyped_columns"]
-
-    assert run() == (0, [], [])
-    usual = [version(n, n, NOON, {"rating": 3}) for n in range(500)]
-    assert run(*usual) == (1000, ["id", "rating"], [])
-    rare = version(500, 1, NOON, {"rating": 3.5, "owner": {"badge": "b"}})
-    assert run(rare) == (1003, ["owner_badge"], ["rating"])
+        return report["new_columns"], report["retyped_columns"]
+
+    def files():
+        return set(read_table(spark, output_dir, "flat_payloads").inputFiles())
+
+    assert run() == ([], [])
+    assert run(*(version(n, n, NOON, {"rating": 3}) for n in range(500))) == (["id", "rating"], [])
+    earlier = files()
+    stop_before_commit("flat_payloads", 3)
+    with pytest.raises(InterruptedError):
+        run(version(-1, 1, NOON, {"Rating": "A", "owner": {"badge": 7}}), version(-2, 1, NOON, "{"))
+    assert run() == (["Rating", "owner_badge"], [])
+    assert earlier < files()
+    assert rows_of(read_table(spark, output_dir, "unreadable_payloads")) == [(-2, "{")]
+    assert run(version(500, 1, NOON, {"rating": 3.5})) == ([], ["rating"])
 
 
 def test_more_keys_than_a_table_can_have_are_an_error(spark, folder, monkeypatch):

@@ -8,7 +8,7 @@ in some rows and something else in others.
 
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +21,7 @@ MAX_KEYS = 5000
 
 KeyPath = tuple[str, ...]
 
+_ABSENT = "CAST(NULL AS variant)"
 _CELL_FIELDS = {"double": "number_value", "json": "json_value"}
 
 
@@ -29,25 +30,36 @@ class FlatColumn:
     """A column, filled from the first of its ``paths`` that a row has.
 
     ``stored_as`` is the ``name``, with a number added if Spark could not tell that from another.
+    ``kinds`` are those of all its values other than null.
     """
 
     name: str
     stored_as: str
-    type: str
-    paths: tuple[KeyPath, ...]
+    kinds: Sequence[str]
+    paths: Sequence[KeyPath]
+
+    @property
+    def type(self) -> str:
+        """``string``, ``boolean``, ``bigint`` or ``double``: the first that fits. Else ``json``."""
+        for fitting in ("string",), ("boolean",), ("bigint",), ("double", "bigint"):
+            if set(self.kinds) <= set(fitting):
+                return fitting[0]
+        return "json"
 
 
 def discover_columns(
-    rows: DataFrame, expanded: Collection[str], reserved: Collection[str] = ()
+    rows: DataFrame,
+    expanded: Collection[str],
+    reserved: Collection[str] = (),
+    known: Sequence[FlatColumn] = (),
 ) -> list[FlatColumn]:
-    """The columns of the objects in ``payload``, by name. ``rows`` should lie in files.
+    """The columns of the objects in ``payload``. ``rows`` should lie in files.
 
     Each top-level key is a column. An ``expanded`` key gives instead a column for every value
     inside it that is no object, at any depth, named like ``key_outer.inner``. Where keys spell the
     same name, a row's shallowest wins. No column is stored under one of the ``reserved`` names.
 
-    The type is ``bigint``, ``double``, ``boolean`` or ``string`` if all values other than null fit
-    it, and otherwise ``json``. Lists stay whole. A column of nothing but nulls is a ``string``.
+    Columns ``known`` from other rows come first, and the new ones follow by name.
     """
     kinds, paths_by_name = _find_keys(rows, expanded), defaultdict(list)
     for path in sorted(kinds, key=lambda path: (len(path), path)):
@@ -59,15 +71,13 @@ def discover_columns(
         found = [f"collect_set({variants.kind(value)})" for value in winners.columns]
         seen |= dict(zip(clashes, winners.selectExpr(*found).first()))
 
-    columns, taken = [], {"", *map(str.casefold, reserved)}
+    columns = {column.name: column for column in known}
+    taken = {name.casefold() for name in ("", *reserved, *(column.stored_as for column in known))}
     for name, paths in sorted(paths_by_name.items()):
-        stored_as, number = name, 1
-        while stored_as.casefold() in taken:
-            number += 1
-            stored_as = f"{name}#{number}"
-        taken.add(stored_as.casefold())
-        columns.append(FlatColumn(name, stored_as, _common_type(seen[name]), tuple(paths)))
-    return columns
+        column = columns.get(name) or FlatColumn(name, _claim(name, taken), (), ())
+        all_kinds = sorted({*column.kinds, *seen[name]} - {"void"})
+        columns[name] = replace(column, kinds=all_kinds, paths=paths)
+    return list(columns.values())
 
 
 def flatten(rows: DataFrame, keys: Sequence[str], columns: Sequence[FlatColumn]) -> DataFrame:
@@ -163,7 +173,7 @@ def _pick(rows: DataFrame, keys: Sequence[str], choices: Sequence[Sequence[KeyPa
     for depth in sorted(set(map(len, parents))):
         level = {name: value_at(path) for path, name in objects.items() if len(path) == depth}
         rows = rows.selectExpr("*", *(f"{variants.members(v)} AS {n}" for n, v in level.items()))
-    firsts = [f"coalesce({', '.join(map(candidate, paths))})" for paths in choices]
+    firsts = [f"coalesce({', '.join(map(candidate, paths)) or _ABSENT})" for paths in choices]
     return rows.selectExpr(*map(quoted, keys), *(f"{v} AS _value{n}" for n, v in enumerate(firsts)))
 
 
@@ -171,12 +181,14 @@ def _name(path: Sequence[str]) -> str:
     return f"{path[0]}_{'.'.join(path[1:])}" if len(path) > 1 else path[0]
 
 
-def _common_type(kinds: Collection[str]) -> str:
-    present = set(kinds) - {"void"}
-    for fitting in ("string",), ("boolean",), ("bigint",), ("double", "bigint"):
-        if present <= set(fitting):
-            return fitting[0]
-    return "json"
+def _claim(name: str, taken: set[str]) -> str:
+    """The name, or else its first numbered form, that is not taken yet in any letter case."""
+    stored_as, number = name, 1
+    while stored_as.casefold() in taken:
+        number += 1
+        stored_as = f"{name}#{number}"
+    taken.add(stored_as.casefold())
+    return stored_as
 
 
 def _text(key: str) -> Sql:

@@ -1,46 +1,85 @@
 """A flat table of payloads whose columns follow whatever the service sends."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketmill.operators.discovery import discover_columns, flatten, list_cells
+from ticketmill.operators.discovery import FlatColumn, discover_columns, flatten, list_cells
+from ticketmill.operators.joins import look_up_keys
 from ticketmill.operators.payloads import parse_once
-from ticketmill.scratch import new_folder
+from ticketmill.scratch import materialize, new_folder
 from ticketmill.sources.datasets import read_table
 from ticketmill.sources.files import write_report
 from ticketmill.sources.tables import Table
 
 PEOPLE = ("owner", "createdBy")
 
-_KEY = ["version_id"]
-
 
 def flatten_evolving_payloads(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str = "service_versions",
+    key: str = "version_id",
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Flatten every version's payload into typed columns that are found in the data.
+    """Flatten every payload into typed columns that are found in the data.
+
+    ``source`` is any table with a ``body`` and an integer ``key``, such as ``detail_responses``
+    with its ``request_id``. Writes ``flat_payloads``, with a column for each top-level key and for
+    each value inside the owner and the author, and ``unreadable_payloads``, with the other bodies
+    unchanged. No value is cleaned.
 
-    Writes ``flat_payloads``, with a column for each top-level key and for each value inside the
-    owner and the author, and ``unreadable_payloads``, with the other bodies unchanged. No value is
-    cleaned. The report names the columns that are new or have another type since the last run.
+    A later run adds only the new payloads, and their new keys as columns that are null in earlier
+    rows. Only if they change a column's type is the table made anew. The report names both kinds.
 
     As the table's columns vary, the result lists its cells that are not null, one in each row.
     """
     output_dir = output_dir or new_folder(spark, "flat-payloads")
-    table = Table(spark, output_dir, "flat_payloads")
-    before = table.progress.get("types", {})
-    bodies = read_table(spark, data_dir, "service_versions").select(*_KEY, "body")
-    with parse_once(bodies.dropDuplicates(_KEY)) as (payloads, unreadable):
-        Table(spark, output_dir, "unreadable_payloads").replace(unreadable)
-        columns = discover_columns(payloads, PEOPLE, reserved=_KEY)
-        types = {column.name: column.type for column in columns}
-        table.replace(flatten(payloads, _KEY, columns), {"types": types})
+    bodies = read_table(spark, data_dir, source).select(key, "body")
+    flat = Table(spark, output_dir, "flat_payloads")
+    quarantine = Table(spark, output_dir, "unreadable_payloads")
+    before = _columns_of(flat)
+    if not (flat.exists and _add_new(bodies, key, flat, quarantine)):
+        with parse_once(bodies.dropDuplicates([key])) as (payloads, unreadable):
+            columns = discover_columns(payloads, PEOPLE, reserved=[key])
+            quarantine.replace(unreadable)
+            flat.replace(flatten(payloads, [key], columns), _as_progress(columns))
 
+    columns = _columns_of(flat)
     write_report(
         spark,
         output_dir,
         "flat-payloads",
-        new_columns=[name for name in types if name not in before],
-        retyped_columns=[name for name in types if before.get(name, types[name]) != types[name]],
+        new_columns=sorted({c.name for c in columns} - {c.name for c in before}),
+        retyped_columns=_retyped(before, columns),
         stored_as={c.name: c.stored_as for c in columns if c.stored_as != c.name},
     )
-    return list_cells(table.read(), _KEY, columns)
+    return list_cells(flat.read(), [key], columns)
+
+
+def _add_new(bodies: DataFrame, key: str, flat: Table, quarantine: Table) -> bool:
+    """Append the bodies that neither table has, unless that would change a column's type."""
+    done = flat.read().select(key).union(quarantine.read().select(key))
+    new = look_up_keys(bodies, materialize(bodies.select(key).subtract(done)), key)
+    with parse_once(new.dropDuplicates([key])) as (payloads, unreadable):
+        known = _columns_of(flat)
+        columns = discover_columns(payloads, PEOPLE, reserved=[key], known=known)
+        if _retyped(known, columns):
+            return False
+        quarantine.append(unreadable)
+        flat.append(flatten(payloads, [key], columns), _as_progress(columns))
+        return True
+
+
+def _as_progress(columns: list[FlatColumn]) -> dict:
+    return {"columns": [asdict(column) | {"paths": ()} for column in columns]}
+
+
+def _columns_of(flat: Table) -> list[FlatColumn]:
+    return [FlatColumn(**column) for column in flat.progress.get("columns", ())]
+
+
+def _retyped(before: list[FlatColumn], after: list[FlatColumn]) -> list[str]:
+    types = {column.name: column.type for column in before}
+    return [column.name for column in after if types.get(column.name, column.type) != column.type]

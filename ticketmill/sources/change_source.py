@@ -4,7 +4,7 @@ The service never says how many ids match, so the work is divided by update time
 through one slice. A slice with very many changes can have several lanes, each of which takes every
 so-many-th page. Like ``endpoint``, this module is shipped with the tasks.
 
-Options, with all times in UTC and ISO form:
+Options, with times in ISO form, and in UTC unless they name a zone:
 
 ``since``, ``until``
     For a batch: the update times to list, both included.
@@ -22,12 +22,14 @@ Options, with all times in UTC and ISO form:
 """
 
 import json
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta, timezone
 from itertools import count
 from urllib.parse import urlencode
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
@@ -35,8 +37,13 @@ from pyspark.sql.datasource import (
     InputPartition,
 )
 
+from ticketmill.functions.times import UTC_OFFSET_HOURS
+from ticketmill.model.days import LOOKBACK_DAYS
+from ticketmill.model.responses import PAGE_SIZE
 from ticketmill.sources.endpoint import Connection, Endpoint
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _SLICES = (
     "polled_at timestamp_ntz, scan_id bigint, slice_start timestamp_ntz, slice_end timestamp_ntz"
 )
@@ -122,7 +129,8 @@ class PageReader(DataSourceReader):
         # Where no partition was planned, Spark still reads one.
         if lane is None:
             return
-        size, connection = int(self._options["page_size"]), Connection(self._endpoint)
+        size = int(self._options.get("page_size", PAGE_SIZE))
+        connection = Connection(self._endpoint)
         for skip in count(lane.number * size, lane.lanes * size):
             query = _query(lane, skip, size)
             request = {"scan_id": lane.scan_id, "page_skip": skip, "query": query}
@@ -162,9 +170,9 @@ class PollReader(DataSourceStreamReader):
         self._planned = max(self._planned or poll, poll)
         if start == end:
             return []
-        shift = timedelta(hours=int(self._options["utc_offset_hours"]))
+        shift = timedelta(hours=int(self._options.get("utc_offset_hours", UTC_OFFSET_HOURS)))
         first, last = (datetime.combine(at + shift, time()) - shift for at in (previous, poll))
-        since = first - timedelta(days=int(self._options["lookback_days"]))
+        since = first - timedelta(days=int(self._options.get("lookback_days", LOOKBACK_DAYS)))
         return _cut(poll, since, last + timedelta(days=1, microseconds=-1), self._options)
 
     def read(self, lane: Lane) -> Iterator[tuple]:
@@ -202,7 +210,8 @@ def _ticket_ids(entries: list) -> list[int]:
 
 
 def _time(text: str | None) -> datetime | None:
-    return datetime.fromisoformat(text) if text else None
+    moment = datetime.fromisoformat(text) if text else None
+    return moment and moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
 
 
 def _offset(poll: datetime | None) -> dict:

@@ -1,12 +1,13 @@
 """Sending a task's share of requests to the ticket service.
 
-The modules that talk to the service import only one another and are shipped with each task, so
-executors need no installation.
+The modules that talk to the service use no other code of the package. They are shipped with each
+task, so executors need no installation.
 """
 
 import heapq
 import json
 import math
+import sys
 import time
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -18,7 +19,9 @@ from urllib.parse import urlencode
 from urllib.request import ProxyHandler, build_opener
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A request's id is its time in microseconds followed by its task's number, which stays below this.
 MAX_CONNECTIONS = 2048

@@ -1,15 +1,19 @@
 """A transport that answers listing requests from recorded traffic. It is shipped with the tasks."""
 
 import re
+import sys
 from collections import defaultdict
 from dataclasses import dataclass, field
 from urllib.parse import quote
 
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem, FileType
+from pyspark import cloudpickle
 
 from ticketmill.sources.endpoint import Answer, Endpoint
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A task holds the answers for this many consecutive offsets of one scan at a time.
 BLOCK_OFFSETS = 20_000
 

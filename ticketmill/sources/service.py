@@ -11,7 +11,6 @@ from datetime import datetime
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,14 +24,9 @@ from ticketmill.model.responses import PAGE_ENTRIES, PAGE_SIZE
 from ticketmill.operators.joins import salted_join
 from ticketmill.operators.latest import latest_per_key
 from ticketmill.scratch import materialize, materialize_counting
-from ticketmill.sources import change_source, recorded_pages
-from ticketmill.sources import endpoint as endpoint_module
 from ticketmill.sources.change_source import TicketChanges
 from ticketmill.sources.endpoint import MAX_CONNECTIONS, Endpoint, send_all
 
-for _shipped in (endpoint_module, change_source, recorded_pages):
-    cloudpickle.register_pickle_by_value(_shipped)
-
 _PAGE_KEY = ["scan_id", "page_skip"]
 _FIRST_WAVE_PAGES = 8
 _SECONDS_PER_DAY = 24 * 60 * 60
