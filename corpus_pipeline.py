@@ -48,8 +48,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of exact and near copies.
 
-    First means the least id, and all rows with that id stay, repeated ones too. Texts without
-    words, such as null and empty ones, are copies of each other. Rows without an id stay.
+    First means the least id. Of rows that share it, one stays: that with the least text. Texts
+    without words, such as null and empty ones, are copies of each other. Rows without an id stay.
     """
     return drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 

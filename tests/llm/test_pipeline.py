@@ -79,7 +79,7 @@ def odd_corpus(small_sample):
     [
         ("toxicity", []),
         ("quality", [-9, -8]),
-        ("near_duplicates", [-8, -4]),
+        ("near_duplicates", [-8, -7, -4]),
         ("repeated_passages", [-4]),
     ],
 )
@@ -88,8 +88,9 @@ def test_each_filter_treats_odd_rows_as_it_says(spark, small_sample, odd_corpus,
     kept = dict(corpus_pipeline.STAGES)[name](spark, documents, small_sample)
     assert kept.columns == documents.columns
     odd = kept.where("doc_id < 0 OR doc_id IS NULL").collect()
-    expected = [row for row in odd_corpus[:8] if row[0] not in dropped]
-    assert Counter((row.doc_id, row.text) for row in odd) == Counter(expected)
+    given = Counter(odd_corpus[:8])
+    expected = given - Counter(row for row in given if row[0] in dropped)
+    assert Counter((row.doc_id, row.text) for row in odd) == expected
     assert all(row[column] == column for row in odd for column in CLASHING)
 
 
