@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.quoting import literal
 from ticketmill.llm.kd_tree import KdTree
 from ticketmill.llm.one_edit import WordIndex, code_points, letter_counts
-from ticketmill.llm.tasks import Columns, map_batches, map_groups
+from ticketmill.llm.tasks import Columns, map_batches, map_groups, parallelism
 from ticketmill.operators.graph import find_roots
 from ticketmill.scratch import materialize, materialize_counting, sized_for
 
@@ -29,6 +29,8 @@ LETTERS = r"A-Za-z\xC0-\xFF"
 # The top levels are fitted on about this many words, which are at most this long.
 _SAMPLE_WORDS, _SAMPLE_LENGTH = 200_000, 64
 _LEAST_SAMPLES_PER_CELL = 8
+# Smaller cells than this are not worth a task.
+_FEW_LETTERS = 20_000
 # What a word is in a cell. A resident is a query in the cell that also indexes it.
 _INDEXED, _RESIDENT, _VISITOR = range(3)
 # The two sides of a cell, and how many times ``cell_letters`` of each a task takes.
@@ -67,7 +69,7 @@ def group_variants(
     one gives the ``root``, which is the word itself if it has no form.
 
     A null or empty word is none, words of any length are compared whole, other columns are ignored,
-    and an empty table gives no rows. ``cell_letters`` sizes the tasks and does not affect the
+    and an empty table gives no rows. ``cell_letters`` bounds the tasks and does not affect the
     result. A task's memory grows with its alphabet, so this is meant for alphabetic scripts.
     """
     if dominance <= 1:
@@ -144,6 +146,8 @@ class _Cells:
 
 def _neighbours(vocabulary: DataFrame, size: int, cell_letters: int) -> DataFrame:
     """``(word, n_near, best)`` for the words that have near words."""
+    # A word has several letters, so this makes several cells for each core.
+    cell_letters = min(cell_letters, max(_FEW_LETTERS, size // parallelism(vocabulary)))
     cells = _Cells.fit(vocabulary, size, cell_letters)
     routed = map_batches(sized_for(vocabulary, size), cells.route, _ROUTED, sized_by="word")
     blocks = _deal_to_blocks(materialize(routed), cell_letters)
