@@ -33,7 +33,7 @@ class Routes:
 
     def send(self, kind: int, records: Records, addresses: np.ndarray | int) -> Columns:
         """The rows that start each record on its way. Pass their table to ``deliver``."""
-        addresses = np.broadcast_to(addresses, len(records))
+        addresses = np.broadcast_to(addresses, len(records)).astype(np.int64)
         return self._split(kind, records, addresses, self._range_sizes()[0])
 
     def deliver(self, sent: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ticketmill.functions.quoting import Sql
 from ticketmill.llm.count_shuffle import BUNDLES, SENDER, Routes, bundles, contents
 from ticketmill.llm.ragged import offsets_of, ranges, run_starts
-from ticketmill.llm.sparse_counts import FOLDS, NO_FOLD, Lookup, Records
+from ticketmill.llm.sparse_counts import FOLDS, NO_FOLD, WORD_BITS, Lookup, Records
 from ticketmill.llm.tasks import (
     Columns,
     cut_batches,
@@ -35,6 +35,7 @@ from ticketmill.llm.tasks import (
     map_batches,
     map_partitions,
     parallelism,
+    reuse_memory,
     stage,
     stream_groups,
 )
@@ -47,7 +48,7 @@ TEXT_BYTES = "binary(coalesce(text, '')) AS text"
 # So much text is split at a time, which keeps its arrays in the processor's cache.
 CACHED_BYTES = 2**18
 
-_WORD_IDS = 2**42
+_WORD_IDS = 2**WORD_BITS
 # The low bits of a middle word's id are its bucket, and a shard takes a range of buckets.
 _BUCKETS = 2**28
 _FOLD = f"pmod(xxhash64(text), {FOLDS}) + 1 AS fold"
@@ -293,19 +294,25 @@ def _plan_layout(rows: DataFrame, shard_words: int, fan_out: int) -> _Layout:
     return _Layout(shard_words, fan_out, shared, ids, loads)
 
 
+def _from_texts(extract: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+    """The records of a task's texts, made a few at a time and gathered to be sent together."""
+    reuse_memory()
+    return Records.gather(map(extract, cut_batches(batches, CACHED_BYTES)), _SENT_AT_ONCE)
+
+
 def _count(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     def occurrences(batch: pa.RecordBatch) -> Records:
         trigrams, sizes = trigrams_of(batch["text"])
         return Records.of(trigrams, np.repeat(batch["fold"].to_numpy(), sizes), 1)
 
-    for some in Records.gather(map(occurrences, cut_batches(batches, CACHED_BYTES)), _SENT_AT_ONCE):
-        counts = _by_middle(some.summed())
+    for some in _from_texts(occurrences, batches):
+        counts = some.by_first_word()
         yield layout.routes.send(_TRIGRAMS, counts, layout.shards_of(counts.words))
 
 
 def _add_trigrams(_: _Layout, key: tuple, rows: Iterator[dict]) -> Iterator[Columns]:
     shard, trigrams = key[0], Records.sum(contents(rows))
-    yield bundles(_TRIGRAMS, {shard: _by_middle(trigrams).to_bytes()})
+    yield bundles(_TRIGRAMS, {shard: trigrams.by_first_word().to_bytes()})
     yield bundles(_SUMMARIES, {shard: _summary(trigrams).to_bytes()})
 
 
@@ -381,11 +388,6 @@ def _bucket_first(ids: np.ndarray) -> np.ndarray:
     return _bucket(ids) * (_WORD_IDS // _BUCKETS) + ids // _BUCKETS
 
 
-def _by_middle(counts: Records) -> Records:
-    """In this order the middle words take next to no space."""
-    return counts.take(np.argsort(counts.words[0]))
-
-
 def _as_middles(ids: np.ndarray) -> np.ndarray:
     """A text's end is never a middle word, so its beginning stands in for it."""
     return ids.clip(END)
@@ -422,7 +424,7 @@ def _ask(layout: _Layout, buckets: range, batches: Iterator[pa.RecordBatch]) ->
         documents = batch["fold"], batch["doc_id"].fill_null(0), batch["doc_id"].is_null()
         return Records.of(trigrams, *(np.repeat(column, sizes) for column in documents))
 
-    for some in Records.gather(map(requests, cut_batches(batches, CACHED_BYTES)), _SENT_AT_ONCE):
+    for some in _from_texts(requests, batches):
         yield layout.routes.send(_REQUESTS, some, layout.shards_of(some.words))
 
 

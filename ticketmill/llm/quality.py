@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketmill.llm import kneser_ney
 from ticketmill.llm.kneser_ney import CACHED_BYTES, TEXT_BYTES
-from ticketmill.llm.ragged import offsets_of, ranges
+from ticketmill.llm.ragged import offsets_of, row_numbers
 from ticketmill.llm.sparse_counts import ngram_keys
 from ticketmill.llm.tasks import Columns, map_batches, stage
 from ticketmill.llm.words import mix
@@ -90,11 +90,10 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
 def _traits(batch: pa.RecordBatch) -> Columns:
     trigrams, sizes = kneser_ney.trigrams_of(batch["text"])
     keys, starts = ngram_keys(trigrams), offsets_of(sizes)[:-1]
-    reach = ranges(np.zeros_like(sizes), sizes).clip(max=LOOP_WORDS).astype(np.uint8)
-    repeated = np.zeros(len(keys), bool)
+    own_keys, repeated = keys + row_numbers(sizes).view(np.uint64), np.zeros(len(keys), bool)
     for lag in range(1, LOOP_WORDS + 1):
-        repeated[lag:] |= (keys[lag:] == keys[:-lag]) & (reach[lag:] >= lag)
-    shingles = mix(keys + mix(np.roll(keys, 2) * (reach >= 2)))
+        repeated[lag:] |= own_keys[lag:] == own_keys[:-lag]
+    shingles = mix(keys + 3 * np.roll(keys, 2) * (trigrams[1] != kneser_ney.BEGIN))
     return {
         "doc_id": batch["doc_id"],
         "lang": batch["lang"],

@@ -18,7 +18,9 @@ FOLDS = 10
 # Of a share: it stays whichever fold is held out. Of a text to be scored: none is held out.
 NO_FOLD = 0
 
-_FOLD_BITS = 4
+WORD_BITS = 42
+
+_FOLD_BITS, _SPARE_BITS = 4, 64 - WORD_BITS
 # As a 64-bit fraction. Multiplying by it spreads a word's id over all bits.
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LONG = np.dtype("<i8")
@@ -73,14 +75,14 @@ class Records:
     def from_bytes(cls, content: bytes) -> "Records":
         """The inverse of ``to_bytes``."""
         (order,), vocabulary, folds, *rest = unpack(content)
-        words, values = vocabulary[np.array(rest[:order])], np.array(rest[order:])
+        words, values = vocabulary.take(np.array(rest[:order])), np.array(rest[order:])
         return cls(words, folds.astype(np.uint8), values)
 
     def to_bytes(self) -> bytes:
         """The records in compressed form, with each distinct word spelled out once."""
         encoded = pa.array(self.words.ravel()).dictionary_encode()
         vocabulary, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        places = ranks.take(encoded.indices.to_numpy()).reshape(self.words.shape)
+        places = ranks.astype(np.int32).take(encoded.indices.to_numpy()).reshape(self.words.shape)
         return pack(np.array([len(places)]), vocabulary, self.folds, *places, *self.values)
 
     def take(self, chosen: np.ndarray) -> "Records":
@@ -90,10 +92,13 @@ class Records:
     def summed(self) -> "Records":
         """One record for each n-gram and fold. Those of an n-gram are adjacent, in fold order."""
         keys = ngram_keys(self.words) | self.folds
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        firsts, sums = order[starts], np.add.reduceat(self.values.take(order, 1), starts, 1)
-        return Records(self.words.take(firsts, 1), self.folds[firsts], sums)
+        return self._add_runs(keys, np.argsort(keys))
+
+    def by_first_word(self) -> "Records":
+        """The records in an order that compresses well, with equal neighbours added up."""
+        keys = ngram_keys(self.words) | self.folds
+        order = np.argsort(self.words[0].view(np.uint64) << _SPARE_BITS | keys & 2**_SPARE_BITS - 1)
+        return self._add_runs(keys, order)
 
     def continuations(self, *positions: int) -> "Records":
         """From summed counts: how many different n-grams have the words at ``positions``."""
@@ -109,7 +114,7 @@ class Records:
         that of no words is given as the n-grams' order.
         """
         starts, (counts,) = run_starts(ngram_keys(self.words)), self.values
-        sizes, totals = np.diff(starts, append=len(self)), np.add.reduceat(counts, starts)
+        sizes, totals = np.diff(starts, append=len(self)), _sum_runs(counts, starts)
         contexts = self.words[:context_words].take(starts, 1)
         contexts = contexts if context_words else np.full((1, len(starts)), len(self.words))
         firsts, owners = _number(ngram_keys(contexts))
@@ -130,6 +135,11 @@ class Records:
         both = Records(contexts.take(firsts[numbers], 1), folds, values)
         return both.take(np.argsort(numbers, kind="stable"))
 
+    def _add_runs(self, keys: np.ndarray, order: np.ndarray) -> "Records":
+        starts = run_starts(keys.take(order))
+        firsts, sums = order.take(starts), _sum_runs(self.values.take(order, 1), starts)
+        return Records(self.words.take(firsts, 1), self.folds.take(firsts), sums)
+
 
 class Lookup:
     """The values of summed records, with any one fold held out."""
@@ -140,9 +150,9 @@ class Lookup:
         self._index = _KeyIndex(keys[starts])
         # The last entry of each array stands for an unknown n-gram.
         self._starts = np.append(starts, 0).astype(np.int32)
-        present = np.bitwise_or.reduceat(1 << records.folds.astype(np.int16), starts)
-        self._present = np.append(present, np.int16(0))
-        totals = np.add.reduceat(records.values, starts, 1)
+        present = _sum_runs(1 << records.folds.astype(_LONG), starts)
+        self._present = np.append(present, 0).astype(np.int16)
+        totals = _sum_runs(records.values, starts)
         self._totals, self._shares = (_narrow(part) for part in (totals, records.values))
 
     def get(self, words: Sequence[np.ndarray], folds: np.ndarray) -> np.ndarray:
@@ -151,7 +161,8 @@ class Lookup:
         present, own = self._present[found], 1 << folds.astype(np.int16)
         has_share = (present & own != 0) & (folds != NO_FOLD)
         share = (self._starts[found] + np.bitwise_count(present & own - 1) + 1) * has_share - 1
-        return np.subtract(self._totals.take(found, 1), self._shares.take(share, 1), dtype=_LONG)
+        values = self._totals.take(found, 0) - self._shares.take(share, 0)
+        return values.T.astype(_LONG, order="C")
 
 
 class _KeyIndex:
@@ -187,12 +198,11 @@ def pack(*arrays: np.ndarray) -> bytes:
     """Compress integer arrays: ascending ones as their steps, bytes of equal weight together."""
     header, planes = [len(arrays)], []
     for array in arrays:
-        values = np.array(array, _LONG)
-        if ascending := bool((values[1:] >= values[:-1]).all()):
-            values[1:] = np.diff(values)
-        width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
+        ascending = bool((array[1:] >= array[:-1]).all())
+        values = np.append(array[:1], np.diff(array)) if ascending else array
+        width = ((int(np.bitwise_or.reduce(values)) % 2**64).bit_length() + 7) // 8
         header += [len(values), width, ascending]
-        planes += [values.view(np.uint8)[byte::8].tobytes() for byte in range(width)]
+        planes += [(values >> 8 * byte).astype(np.uint8) for byte in range(width)]
     header = np.array(header, "<u4").tobytes()
     size = len(header) + sum(map(len, planes))
     stream = zstandard.ZstdCompressor(level=1).compressobj(size)
@@ -218,6 +228,12 @@ def unpack(content: bytes) -> list[np.ndarray]:
     return arrays
 
 
+def _sum_runs(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Like ``add.reduceat`` along the last axis, which is slow for many short runs."""
+    ends = np.append(starts, values.shape[-1])[1:] - 1
+    return np.diff(values.cumsum(axis=-1).take(ends, -1), prepend=0)
+
+
 def _number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct key, in ascending order, and each key's number among those."""
     distinct, numbers = np.unique(keys, return_inverse=True)
@@ -236,6 +252,6 @@ def _tally(groups: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:
-    """The values and a column of zeros, in the smallest type that holds them."""
+    """A row for each record and one of zeros, in the smallest type that holds the values."""
     kind = np.min_scalar_type(-int(abs(values).max(initial=0)) - 1)
-    return np.pad(values.astype(kind), ((0, 0), (0, 1)))
+    return np.pad(values.T.astype(kind, order="C"), ((0, 1), (0, 0)))

@@ -112,8 +112,7 @@ def stream_groups(
     """Pass ``function`` each key and its rows one by one, for groups of few but large rows."""
 
     def run(batches):
-        # The groups' arrays are large and last a moment, so huge pages only cost time and memory.
-        np._core.multiarray._set_madvise_hugepage(False)
+        reuse_memory()
         for key, group in groupby(each_row(batches), itemgetter(*keys)):
             yield from function(key, group)
 
@@ -121,6 +120,13 @@ def stream_groups(
     return map_partitions(grouped, run, schema)
 
 
+def reuse_memory() -> None:
+    """Let a worker's large, short-lived arrays reuse memory, instead of faulting in new pages."""
+    np._core.multiarray._set_madvise_hugepage(False)
+    # Once it has freed a block of this size, glibc stops returning smaller ones to the system.
+    np.empty(31 * 2**20, np.uint8)
+
+
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """The rows of the batches as dictionaries, converted one at a time."""
     for batch in batches:
