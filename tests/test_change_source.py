@@ -77,6 +77,23 @@ def test_a_restarted_reader_plans_from_the_saved_position_plus_the_lookback():
     assert windows == [(july(1, 3), july(11, 3), 10), (july(9, 3), july(13, 3), 4)]
 
 
+def test_a_restarted_stream_continues_from_its_checkpoint_alone(spark, output_dir):
+    def windows(*polls):
+        def note(batch, _):
+            asked.append(batch.selectExpr("min(slice_start)", "max(slice_end)").first())
+
+        asked, options = [], {"polls": ",".join(map(str, polls)), "lookback_days": 1}
+        pages = TicketService(desk(), scans_per_day=1).stream_polls(spark, options)
+        query = pages.writeStream.foreachBatch(note).start(checkpointLocation=output_dir)
+        query.processAllAvailable()
+        query.stop()
+        return [(since, until + TICK) for since, until in asked if since]
+
+    assert windows(july(2)) == [(july(1, 3), july(3, 3))]
+    assert windows(july(2), july(5)) == [(july(1, 3), july(6, 3))]
+    assert windows(july(6)) == [(july(4, 3), july(7, 3))]
+
+
 def test_polls_of_awkward_versions_match_their_definition(spark, awkward):
     log = stream_sync_from_service(spark, awkward)
     assert_matches_definition(log, "stream_sync_from_service", awkward)
@@ -116,6 +133,7 @@ def test_a_stopped_poll_is_finished_once(spark, folder, output_dir, stop_before_
     assert run() == expected == run()
     tickets = read_table(spark, output_dir, "stored_tickets")
     assert rows_of(tickets, "id", "status") == [(1, "3"), (3, "late")]
+    assert rows_of(read_table(spark, output_dir, "missing_documents")) == [(2,)]
 
 
 def test_the_position_waits_for_a_complete_listing_from_the_service(spark, output_dir):

@@ -1,5 +1,6 @@
 """Whole runs, from service responses or landed documents to the ticket table."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -196,11 +197,13 @@ def missing_documents(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, output_dir, "missing_documents", initial=spark.range(0))
 
 
-def update_missing_documents(missing: Table, listed: DataFrame, loaded: DataFrame) -> dict:
+def update_missing_documents(
+    missing: Table, listed: DataFrame, loaded: DataFrame, progress: Mapping | None = None
+) -> dict:
     """Add the ``listed`` ids to the retry list, take the ``loaded`` rows off, and count it."""
     wanted = missing.read().union(listed).distinct()
     absent, counts = counting(wanted.join(loaded, "id", "left_anti"), missing_documents="true")
-    missing.replace(absent)
+    missing.replace(absent, progress)
     return counts.get
 
 

@@ -1,6 +1,6 @@
-"""Jobs that keep tables current as files arrive.
+"""Jobs that keep tables current as files arrive, or as the service reports changes.
 
-Each takes ``(spark, data_dir)``, works through the files that have arrived since its last run with
+Each takes ``(spark, data_dir)``, works through whatever has arrived since its last run with
 the same ``output_dir``, and returns its table. Old versions turn up weeks late, so no job uses a
 watermark: the result is the same for any arrival order, batch boundaries and restarts.
 """

@@ -11,7 +11,9 @@ from ticketmill.functions.times import local_day_of_utc
 from ticketmill.model.answers import to_answered_rows
 from ticketmill.model.days import LOOKBACK_DAYS, Moment, parse_moment
 from ticketmill.model.ticket_table import COLUMN_NAMES, TICKET_KEY
+from ticketmill.operators.latest import latest_per_key
 from ticketmill.operators.merge import ACTIONS
+from ticketmill.plans.load.sync import missing_documents, update_missing_documents
 from ticketmill.plans.load.target import DATABASE_TABLE, Store, Target, held_rows, open_target
 from ticketmill.scratch import counting, materialize, measuring, new_folder, short_lived
 from ticketmill.sources.datasets import read_table
@@ -43,6 +45,8 @@ def stream_sync_from_service(
 
     A poll is first written to ``poll_log``. Its new and changed rows are then upserted from there,
     and that commit saves the position. A poll whose listing breaks off fails, and is made again.
+    A ticket without a document joins ``missing_documents``, which ``sync_tickets`` works off, so
+    that it is not forgotten once it has left the window.
 
     Returns the log: for each poll and listed ticket, whether it was inserted, updated, unchanged or
     failed for lack of a document, and the status and update time that the table then had for it.
@@ -75,6 +79,7 @@ def stream_sync_from_service(
         query.processAllAvailable()
     finally:
         query.stop()
+    _note_failures(log, missing_documents(spark, output_dir))
     return log.read().drop("polled_at", "change")
 
 
@@ -114,3 +119,11 @@ def _record(log: Table, poll: Poll, outcomes: DataFrame, output_dir: str) -> Non
     entries, counts = counting(entries, **tests)
     log.append(entries, {"polled_at": poll.at.isoformat()})
     write_report(log.spark, output_dir, "poll", **poll._asdict(), **counts.get)
+
+
+def _note_failures(log: Table, missing: Table) -> None:
+    """Bring the retry list up to date with the polls that it has not seen."""
+    unseen = log.read().where(f"polled_at > TIMESTAMP_NTZ '{_position(missing)}'")
+    actions = unseen.selectExpr("ticket_id AS id", "polled_at", "action = 'failed' AS failed")
+    last = latest_per_key(actions, TICKET_KEY, ["polled_at"])
+    update_missing_documents(missing, last.select("id"), last.where("NOT failed"), log.progress)

@@ -13,7 +13,8 @@ WITH polls AS (
     SELECT fetch_id AS version_id, struct_pack(*COLUMNS(* EXCLUDE (fetch_id))) AS ticket
     FROM ({{ticket_rows}})
 ), states AS (
-    SELECT poll_day, ticket_id, version_id, ticket FROM listed LEFT JOIN converted USING (version_id)
+    SELECT poll_day, ticket_id, version_id, ticket
+    FROM listed LEFT JOIN converted USING (version_id)
     UNION ALL
     SELECT NULL, id, NULL, struct_pack(*COLUMNS(*)) FROM stored_tickets
 ), steps AS (
