@@ -36,7 +36,7 @@ from ticketmill.llm.tasks import (
     map_partitions,
     parallelism,
     reuse_memory,
-    stage,
+    stage_in_small_batches,
     stream_groups,
 )
 from ticketmill.llm.words import hash_texts, mix
@@ -202,7 +202,8 @@ class TrigramModel:
         answer = partial(_answer, self.parameters, back)
         answers = stream_groups(counts.union(requests), ["part", "copy"], answer, BUNDLES, ["kind"])
         schema = "doc_id long, tokens long, log_probability long"
-        return stage(stream_groups(back.deliver(answers), ["part"], _add_answers, schema))
+        sums = stream_groups(back.deliver(answers), ["part"], _add_answers, schema)
+        return stage_in_small_batches(sums)
 
 
 def train(trusted: DataFrame, shard_words: int = 450_000, fan_out: int = 512) -> TrigramModel:
@@ -226,15 +227,16 @@ def train(trusted: DataFrame, shard_words: int = 450_000, fan_out: int = 512) ->
         return map_partitions(table, run, BUNDLES)
 
     counted = routes.deliver(map_partitions(rows, partial(_count, layout), BUNDLES))
-    trigrams = stage(each_part(counted, _add_trigrams))
+    trigrams = stage_in_small_batches(each_part(counted, _add_trigrams))
     whole = f"kind = {_TRIGRAMS} AND part < {layout.shared_shards}"
     tables = trigrams
     if len(layout.frequent):
         in_grids = trigrams.where(f"kind = {_TRIGRAMS} AND part >= {layout.shared_shards}")
-        tables = trigrams.union(stage(each_part(each_bundle(in_grids, _open_cell), _add_line)))
+        lines = each_part(each_bundle(in_grids, _open_cell), _add_line)
+        tables = trigrams.union(stage_in_small_batches(lines))
 
     named = routes.deliver(each_bundle(tables.where(f"{whole} OR kind = {_BIGRAMS}"), _name_words))
-    tables = tables.union(stage(routes.deliver(each_part(named, _add_words))))
+    tables = tables.union(stage_in_small_batches(routes.deliver(each_part(named, _add_words))))
     parameters = _estimate(tables.where(f"kind = {_SUMMARIES}"))
     return TrigramModel(tables.where(f"kind <> {_SUMMARIES}"), layout, parameters)
 

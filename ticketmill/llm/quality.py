@@ -9,7 +9,7 @@ from ticketmill.llm import kneser_ney
 from ticketmill.llm.kneser_ney import CACHED_BYTES, TEXT_BYTES
 from ticketmill.llm.ragged import offsets_of, row_numbers
 from ticketmill.llm.sparse_counts import ngram_keys
-from ticketmill.llm.tasks import Columns, map_batches, stage
+from ticketmill.llm.tasks import Columns, map_batches, stage, stage_in_small_batches
 from ticketmill.llm.words import mix
 from ticketmill.operators.joins import filter_by_keys, salted_join
 from ticketmill.scratch import materialize
@@ -54,7 +54,7 @@ def judge_quality(
     # Wrapped in a struct, a null key matches itself.
     rows = traits.selectExpr("*", "struct(doc_id) AS document", "struct(lang) AS language")
     keyed = scores.selectExpr("struct(doc_id) AS document", "n_tokens", "perplexity")
-    scored = stage(rows.join(keyed, "document").drop("document"))
+    scored = stage_in_small_batches(rows.join(keyed, "document").drop("document"))
 
     margin = f"{fence} * spread * sqrt(1 + {FEW_TOKENS} / n_tokens)"
     judged = salted_join(scored, _quartiles(scored), ["language"], "doc_id", "left")

@@ -113,27 +113,29 @@ class Records:
         The last of the ``classes`` includes all above. A context is the first words of an n-gram;
         that of no words is given as the n-grams' order.
         """
-        starts, (counts,) = run_starts(ngram_keys(self.words)), self.values
-        sizes, totals = np.diff(starts, append=len(self)), _sum_runs(counts, starts)
+        starts = run_starts(ngram_keys(self.words))
         contexts = self.words[:context_words].take(starts, 1)
         contexts = contexts if context_words else np.full((1, len(starts)), len(self.words))
         firsts, owners = _number(ngram_keys(contexts))
-
-        # Without a fold, an n-gram leaves its class for a lower one, or for none.
-        (losing,) = (self.folds != NO_FOLD).nonzero()
-        ngrams, folds, lost = row_numbers(sizes)[losing], self.folds[losing], counts[losing]
-        chosen, pairs = _number(owners[ngrams] << _FOLD_BITS | folds)
-        shares = _tally(pairs, totals[ngrams], classes)
-        shares -= _tally(pairs, totals[ngrams] - lost, classes)
-
-        rest, sharing = _tally(owners, totals, classes), owners[ngrams[chosen]]
+        sharing, folds, shares = self._lost_tallies(starts, owners, classes)
+        rest = _tally(owners, _sum_runs(self.values[0], starts), classes)
         for whole, share in zip(rest, shares):
-            np.subtract.at(whole, sharing, share)
+            np.subtract.at(whole, sharing, share.astype(whole.dtype))
         (left,) = rest.any(axis=0).nonzero()
         numbers, values = np.concatenate([left, sharing]), np.hstack([rest.take(left, 1), shares])
-        folds = np.concatenate([np.full(len(left), NO_FOLD, np.uint8), folds[chosen]])
-        both = Records(contexts.take(firsts[numbers], 1), folds, values)
-        return both.take(np.argsort(numbers, kind="stable"))
+        folds = np.concatenate([np.full(len(left), NO_FOLD, np.uint8), folds])
+        order = np.argsort(numbers, kind="stable")
+        words = contexts.take(firsts[numbers[order]], 1)
+        return Records(words, folds[order], values.take(order, 1))
+
+    def _lost_tallies(self, starts: np.ndarray, owners: np.ndarray, classes: int) -> tuple:
+        """Contexts, folds and what each pair loses, as n-grams fall to a lower class or to none."""
+        (losing,), (counts,) = (self.folds != NO_FOLD).nonzero(), self.values
+        ngrams, folds = row_numbers(np.diff(starts, append=len(self)))[losing], self.folds[losing]
+        totals, owners = _sum_runs(counts, starts)[ngrams], owners[ngrams]
+        chosen, pairs = _number(owners << _FOLD_BITS | folds)
+        shares = _tally(pairs, totals, classes) - _tally(pairs, totals - counts[losing], classes)
+        return owners[chosen], folds[chosen], shares
 
     def _add_runs(self, keys: np.ndarray, order: np.ndarray) -> "Records":
         starts = run_starts(keys.take(order))
@@ -244,10 +246,11 @@ def _number(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _tally(groups: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
     """For each numbered group, the sum of its counts and how many are 1, 2 and so on."""
-    size = groups.max(initial=-1) + 1
-    cells = counts.clip(max=classes) * size + groups
-    tallies = np.bincount(cells, minlength=(classes + 1) * size).reshape(classes + 1, size)
-    tallies[0] = np.bincount(groups, counts, size)
+    sums, capped = np.bincount(groups, counts), counts.clip(max=classes).astype(np.uint8)
+    tallies = np.empty((classes + 1, len(sums)), np.int32 if counts.sum() < 2**31 else _LONG)
+    tallies[0] = sums
+    for times in range(1, classes + 1):
+        tallies[times] = np.bincount(groups[capped == times], minlength=len(sums))
     return tallies
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from ticketmill.llm.ragged import chunk_bounds
 from ticketmill.scratch import application_folder, materialize
+from ticketmill.session import temporary_settings
 from ticketmill.sources.files import Location
 
 # Output columns by name, as Arrow arrays, numpy arrays or lists.
@@ -36,6 +37,7 @@ LARGE_ROW_OPTIONS = {
 }
 
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = WeakSet()
 
 
@@ -51,13 +53,14 @@ def parallelism(rows: DataFrame) -> int:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and let Spark free the shuffles that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES_SETTING)
-    settings.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
+    with temporary_settings(rows.sparkSession, {_FREE_SHUFFLES_SETTING: "true"}):
         return materialize(rows, **LARGE_ROW_OPTIONS)
-    finally:
-        settings.set(_FREE_SHUFFLES_SETTING, before)
+
+
+def stage_in_small_batches(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for tasks that need their memory for more than a batch of input."""
+    with temporary_settings(rows.sparkSession, {_BATCH_BYTES_SETTING: str(TEXT_BATCH_BYTES)}):
+        return stage(rows)
 
 
 def map_partitions(
@@ -124,7 +127,9 @@ def reuse_memory() -> None:
     """Let a worker's large, short-lived arrays reuse memory, instead of faulting in new pages."""
     np._core.multiarray._set_madvise_hugepage(False)
     # Once it has freed a block of this size, glibc stops returning smaller ones to the system.
-    np.empty(31 * 2**20, np.uint8)
+    np.empty(12 * 2**20, np.uint8)
+    # Arrow has a pool of its own, where earlier tasks may have left much.
+    pa.default_memory_pool().release_unused()
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
