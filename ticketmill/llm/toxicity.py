@@ -33,7 +33,7 @@ INSULTS = """
     asshole bastard bitch cretin dumbass idiot imbecile jackass loser moron scum scumbag stupid
 """.split()
 
-# Each class is dealt to the folds in turn. Fold 0 calibrates, the others grow the trees.
+# Each class is dealt evenly to the folds. Fold 0 calibrates, the others grow the trees.
 _FOLDS = 5
 # The share of a term's documents that must be toxic for it to enter the lexicon.
 _LEAST_PURITY = 0.75
@@ -139,10 +139,13 @@ def _choose_examples(
 
 
 def _deal_folds(examples: DataFrame) -> DataFrame:
-    """Add a ``fold``. The window and the broadcast hold a few numbers for each bounded example."""
-    turn = "row_number() OVER (PARTITION BY toxic ORDER BY digest) - 1"
-    folds = materialize(examples.selectExpr("digest", f"({turn}) % {_FOLDS} AS fold"))
-    return examples.join(F.broadcast(folds), "digest")
+    """Add a ``fold``: which fifth of its class an example lies in, by the order of the digests."""
+    drawn, folds = examples.select("toxic", "digest").toArrow().sort_by("digest"), []
+    for toxic in 0, 1:
+        digests = drawn["digest"].to_numpy()[drawn["toxic"].to_numpy() == toxic]
+        firsts = [part[0] for part in np.array_split(digests, _FOLDS)[1:] if len(part)]
+        folds.append(" + ".join(["0", *(f"int(digest >= {first}L)" for first in firsts)]))
+    return examples.selectExpr("*", f"if(toxic = 0, {folds[0]}, {folds[1]}) AS fold")
 
 
 def _learn_lexicon(examples: DataFrame, base_rate: float) -> Lexicon:
