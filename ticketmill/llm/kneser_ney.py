@@ -142,10 +142,10 @@ class _Parameters:
         kept = counts - self.discounts_by_order[1][folds, counts.clip(max=3)]
         return kept / self.unigram_totals[folds] + self.unknown_probabilities[folds]
 
-    def own_share(self, order, counts, tallies, folds) -> np.ndarray:
+    def own_share(self, order, counts, totals, folds) -> np.ndarray:
         """The probability that n-grams have by their own discounted counts."""
         kept = counts - self.discounts_by_order[order][folds, counts.clip(max=3)]
-        return kept / tallies[0].clip(1)
+        return kept / totals.clip(1)
 
     def lower_share(self, order, tallies, folds) -> np.ndarray:
         """The weight that contexts give to the order below. An unseen one leaves all to it."""
@@ -439,10 +439,9 @@ def _answer(
         if kind != _REQUESTS:
             tables |= _index(kind, Records.sum(contents(group)), in_grid=_BIGRAMS in tables)
             continue
-        for absent in _WIDTHS.keys() - tables.keys():
-            tables[absent] = Lookup(Records.of(np.zeros((1, 0), int), 0, *[0] * _WIDTHS[absent]))
+        shard = _Shard(tables, parameters)
         requests = Records.gather(contents(group), _SCORED_AT_ONCE)
-        sums = (_sum_runs(some, _factors(some, tables, parameters)) for some in requests)
+        sums = (_sum_runs(some, shard.factors(some)) for some in requests)
         for some in Records.gather(sums, _ANSWERS_AT_ONCE):
             yield back.send(_REQUESTS, some, mix(some.words[0].view(np.uint64)) % back.parts)
 
@@ -479,21 +478,38 @@ def _index(kind: int, records: Records, in_grid: bool) -> dict[int, Lookup]:
     return tables
 
 
-def _factors(requests: Records, tables: dict[int, Lookup], parameters: _Parameters) -> np.ndarray:
-    """``P(w | u v) / P(w) * P(v)`` for each trigram."""
-    (middle, first, last), folds = requests.words, requests.folds.astype(np.intp)
-    (words,) = tables[_WORDS].get([_as_middles(middle)], folds)
-    (bigrams,) = tables[_BIGRAMS].get([middle, last], folds)
-    middles = tables[_MIDDLES].get([middle], folds)
-    contexts = tables[_CONTEXTS].get([middle, first], folds)
-    to_bigram = parameters.lower_share(3, contexts, folds)
-    ratios = to_bigram * parameters.lower_share(2, middles, folds)
-
-    # Only after a bigram that was seen do the two higher orders add anything of their own.
-    (seen,) = bigrams.nonzero()
-    known, own = requests.words.take(seen, 1), folds[seen]
-    (trigrams,), (lasts,) = tables[_TRIGRAMS].get(known, own), tables[_WORDS].get(known[2:], own)
-    by_trigram = parameters.own_share(3, trigrams, contexts[:1, seen], own)
-    by_bigram = parameters.own_share(2, bigrams[seen], middles[:1, seen], own) * to_bigram[seen]
-    ratios[seen] += (by_trigram + by_bigram) / parameters.word_probabilities(lasts, own)
-    return ratios * parameters.word_probabilities(words, folds)
+class _Shard:
+    """The tables of one shard. Its middle words are few, so their terms are worked out at once."""
+
+    def __init__(self, tables: dict[int, Lookup], parameters: _Parameters):
+        for absent in _WIDTHS.keys() - tables.keys():
+            tables[absent] = Lookup(Records.of(np.zeros((1, 0), int), 0, *[0] * _WIDTHS[absent]))
+        self._tables, self._parameters = tables, parameters
+        # There is an entry for each middle word and fold. The last word stands for unknown ones.
+        ids = np.append(tables[_MIDDLES].single_words, _WORD_IDS)
+        middles, folds = np.repeat(ids, FOLDS + 1), np.tile(np.arange(FOLDS + 1), len(ids))
+        tallies = tables[_MIDDLES].get([middles], folds)
+        (counts,) = tables[_WORDS].get([_as_middles(middles)], folds)
+        self._totals = tallies[0].copy()
+        self._to_unigram = parameters.lower_share(2, tallies, folds)
+        self._of_middle = parameters.word_probabilities(counts, folds)
+
+    def factors(self, requests: Records) -> np.ndarray:
+        """``P(w | u v) / P(w) * P(v)`` for each trigram."""
+        tables, parameters = self._tables, self._parameters
+        (middle, first, last), folds = requests.words, requests.folds.astype(np.intp)
+        entries = tables[_MIDDLES].numbers([middle]) * (FOLDS + 1) + folds
+        to_bigram, totals = np.ones(len(folds)), np.zeros(len(folds))
+        rows, tallies = tables[_CONTEXTS].known([middle, first], folds)
+        to_bigram[rows], totals[rows] = parameters.lower_share(3, tallies, folds[rows]), tallies[0]
+        ratios = to_bigram * self._to_unigram[entries]
+
+        # Only after a bigram that was seen do the two higher orders add anything of their own.
+        seen, (bigrams,) = tables[_BIGRAMS].known([middle, last], folds)
+        words, own = requests.words.take(seen, 1), folds[seen]
+        (trigrams,) = tables[_TRIGRAMS].get(words, own)
+        (lasts,) = tables[_WORDS].get(words[2:], own)
+        by_bigram = parameters.own_share(2, bigrams, self._totals[entries[seen]], own)
+        added = parameters.own_share(3, trigrams, totals[seen], own) + by_bigram * to_bigram[seen]
+        ratios[seen] += added / parameters.word_probabilities(lasts, own)
+        return ratios * self._of_middle[entries]

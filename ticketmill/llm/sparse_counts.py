@@ -150,42 +150,62 @@ class Lookup:
         keys = ngram_keys(records.words)
         starts = run_starts(keys)
         self._index = _KeyIndex(keys[starts])
-        # The last entry of each array stands for an unknown n-gram.
-        self._starts = np.append(starts, 0).astype(np.int32)
         present = _sum_runs(1 << records.folds.astype(_LONG), starts)
-        self._present = np.append(present, 0).astype(np.int16)
+        # An n-gram's first record, followed by a bit for each fold that has a record.
+        self._entries = starts << FOLDS + 1 | present
         totals = _sum_runs(records.values, starts)
         self._totals, self._shares = (_narrow(part) for part in (totals, records.values))
 
+    @property
+    def single_words(self) -> np.ndarray:
+        """The ids in a table of single words, in the order of their numbers."""
+        return (self._index.keys[:-1] >> _FOLD_BITS).view(_LONG)
+
+    def numbers(self, words: Sequence[np.ndarray]) -> np.ndarray:
+        """Each n-gram's number in the table, or -1."""
+        return self._index.find(ngram_keys(words))
+
+    def known(self, words: Sequence[np.ndarray], folds: np.ndarray) -> tuple:
+        """The positions of the known n-grams, and for each its values without its fold's share."""
+        found = self.numbers(words)
+        (rows,) = (found >= 0).nonzero()
+        found, own = found.take(rows), 1 << folds.take(rows)
+        entries, values = self._entries.take(found), self._totals.take(found, 0)
+        (sharing,) = (entries & own > 1 << NO_FOLD).nonzero()
+        entries, own = entries.take(sharing), own.take(sharing)
+        shares = self._shares.take((entries >> FOLDS + 1) + np.bitwise_count(entries & own - 1), 0)
+        values = values.T.astype(_LONG, order="C")
+        for totals, share in zip(values, shares.T):
+            totals[sharing] -= share
+        return rows, values
+
     def get(self, words: Sequence[np.ndarray], folds: np.ndarray) -> np.ndarray:
-        """A column of values for each n-gram, without its fold's share; 0 for an unknown one."""
-        found = self._index.find(ngram_keys(words))
-        present, own = self._present[found], 1 << folds.astype(np.int16)
-        has_share = (present & own != 0) & (folds != NO_FOLD)
-        share = (self._starts[found] + np.bitwise_count(present & own - 1) + 1) * has_share - 1
-        values = self._totals.take(found, 0) - self._shares.take(share, 0)
-        return values.T.astype(_LONG, order="C")
+        """The values of ``known`` for all n-grams, with zeros for the unknown ones."""
+        rows, known = self.known(words, folds)
+        values = np.zeros((len(known), len(folds)), _LONG)
+        values[:, rows] = known
+        return values
 
 
 class _KeyIndex:
     """Ascending keys that are spread evenly, so that a key's value nearly tells its position."""
 
     def __init__(self, keys: np.ndarray):
-        self._keys = np.append(keys, np.uint64(2**64 - 1))
-        span = int(keys.max(initial=self._keys[0]) - self._keys[0])
+        self.keys = np.append(keys, np.uint64(2**64 - 1))
+        span = int(keys.max(initial=self.keys[0]) - self.keys[0])
         self._shift = max(0, span.bit_length() - (3 * len(keys)).bit_length())
-        slots = (keys - self._keys[0] >> self._shift).view(_LONG)
+        slots = (keys - self.keys[0] >> self._shift).view(_LONG)
         self._first_in_slot = offsets_of(np.bincount(slots)).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The position of each key, or -1."""
-        slots = (keys - self._keys[0] >> self._shift).view(_LONG)
+        slots = (keys - self.keys[0] >> self._shift).view(_LONG)
         places = self._first_in_slot.take(slots, mode="clip").astype(_LONG)
-        (further,) = (self._keys[places] < keys).nonzero()
+        (further,) = (self.keys[places] < keys).nonzero()
         places[further] += 1
-        further = further[self._keys[places[further]] < keys[further]]
-        places[further] = np.searchsorted(self._keys, keys[further])
-        return (places + 1) * (self._keys[places] == keys) - 1
+        further = further[self.keys[places[further]] < keys[further]]
+        places[further] = np.searchsorted(self.keys, keys[further])
+        return (places + 1) * (self.keys[places] == keys) - 1
 
 
 def ngram_keys(words: Sequence[np.ndarray]) -> np.ndarray:
@@ -255,6 +275,6 @@ def _tally(groups: np.ndarray, counts: np.ndarray, classes: int) -> np.ndarray:
 
 
 def _narrow(values: np.ndarray) -> np.ndarray:
-    """A row for each record and one of zeros, in the smallest type that holds the values."""
+    """A row for each record, in the smallest type that holds the values."""
     kind = np.min_scalar_type(-int(abs(values).max(initial=0)) - 1)
-    return np.pad(values.T.astype(kind, order="C"), ((0, 1), (0, 0)))
+    return values.T.astype(kind, order="C")

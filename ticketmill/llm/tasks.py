@@ -1,5 +1,6 @@
 """Running array code inside Spark tasks, and keeping what it produces."""
 
+import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -130,6 +131,9 @@ def reuse_memory() -> None:
     np.empty(12 * 2**20, np.uint8)
     # Arrow has a pool of its own, where earlier tasks may have left much.
     pa.default_memory_pool().release_unused()
+    # Spark collects garbage after every task, which need not go through all loaded modules.
+    if not gc.get_freeze_count():
+        gc.freeze()
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
