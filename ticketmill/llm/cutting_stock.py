@@ -133,6 +133,9 @@ class _Program:
 
     def invert(self) -> None:
         """Derive usage and prices afresh from the patterns, which clears accumulated error."""
+        # Launching Spark forks this process, which ends OpenBLAS's threads. A large product starts
+        # them again, whereas an inversion that has to do so can deadlock.
+        np.ones((512, 512)) @ np.ones((512, 512))
         self._inverse = np.linalg.inv(self.patterns.T)
         self.usage = (self._inverse @ self._demand).clip(0)
         self.prices = self._inverse.sum(axis=0)
